@@ -1,0 +1,39 @@
+"""Exact distinct counts at every level of a cube."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+LEVEL = "rolled_up"
+
+
+def cube_distinct(rows: DataFrame, axes: Sequence[str], counted: str, name: str) -> DataFrame:
+    """Count the distinct non-null values of ``counted`` for every subset of ``axes``.
+
+    ``rolled_up`` is the subset's ``grouping_id``. Cells in which no value occurs are left out.
+
+    A cube with a distinct count shuffles each row once per subset. Here each value is reduced to
+    the set of finest cells it occurs in, which the size of the cube bounds however many rows the
+    value has. Values share few such sets, and only these are expanded to the subsets.
+    """
+    footprints = (
+        rows.dropna(subset=counted)
+        .groupBy(counted)
+        .agg(F.sort_array(F.collect_set(F.struct(*axes))).alias("cells"))
+        .groupBy("cells")
+        .count()
+    )
+    at_every_level = F.concat(*(_cells_at(axes, level) for level in range(2 ** len(axes))))
+    cells = footprints.select(F.inline(at_every_level), "count")
+    return cells.groupBy(LEVEL, *axes).agg(F.sum("count").alias(name))
+
+
+def _cells_at(axes: Sequence[str], level: int) -> Column:
+    left_out = {axis for bit, axis in enumerate(reversed(axes)) if level >> bit & 1}
+
+    def roll_up(cell: Column) -> Column:
+        kept = (F.when(F.lit(axis not in left_out), cell[axis]).alias(axis) for axis in axes)
+        return F.struct(F.lit(level).alias(LEVEL), *kept)
+
+    return F.array_distinct(F.transform("cells", roll_up))

@@ -1,0 +1,23 @@
+"""Tuning knobs. They are ordinary Spark settings, so ``--conf`` changes them for a job."""
+
+from pyspark.sql import SparkSession
+
+BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
+HOT_KEY_ROWS = "spark.tallyhouse.hotKeyRows"
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The largest table, uncompressed, that may be sent to every executor."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which one join key is spread over many tasks."""
+    return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,0 +1,56 @@
+"""The few folder operations that the jobs need, on any file system that Spark can read."""
+
+from __future__ import annotations
+
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on a local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._entry = self._files.makeQualified(given)
+        self.path: str = self._entry.toString()
+
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> Location:
+        """The location behind a percent-encoded URI, the form in which Spark names input files."""
+        return cls(spark, unquote(uri))
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def __repr__(self) -> str:
+        return f"Location({self.path!r})"
+
+    def exists(self) -> bool:
+        return self._files.exists(self._entry)
+
+    def size(self) -> int:
+        """The length of a file in bytes."""
+        return self._files.getFileStatus(self._entry).getLen()
+
+    def names(self) -> list[str]:
+        """The names in a folder, sorted; none if the folder is missing."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._entry))
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._entry)
+
+    def make_marker(self) -> None:
+        """Create an empty file, failing if it is there already."""
+        self._files.create(self._entry, False).close()
+
+    def make_temporary_folder(self) -> None:
+        """Create a new folder that is removed when this application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.make_folder()
+        self._files.deleteOnExit(self._entry)

@@ -1,0 +1,77 @@
+"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.sources.filesystem import Location
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+WORD_BYTES = 8
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new, empty folder that lasts as long as this application."""
+    folder = Location(spark, f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}")
+    folder.make_temporary_folder()
+    return folder
+
+
+@dataclass(frozen=True)
+class Staged:
+    """A flat table written to scratch space, and what was measured while writing it."""
+
+    rows: DataFrame
+    row_count: int
+    text_bytes: Mapping[str, int]
+    metrics: Mapping[str, Any]
+
+    def select(self, *columns: str) -> Staged:
+        return replace(self, rows=self.rows.select(*columns))
+
+    @property
+    def size_in_bytes(self) -> int:
+        """The uncompressed size: a word per field and per row, plus the text."""
+        columns = self.rows.columns
+        fixed = self.row_count * WORD_BYTES * (len(columns) + 1)
+        return fixed + sum(self.text_bytes.get(name, 0) for name in columns)
+
+
+def stage(rows: DataFrame, **metrics: Column) -> Staged:
+    """Compute ``rows`` once and cut their lineage; ``metrics`` are aggregated on the way."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark).path}/rows"
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    observation = Observation()
+    rows.observe(
+        observation,
+        F.count("*").alias("_rows"),
+        *(F.sum(F.octet_length(name)).alias(name) for name in texts),
+        *(metric.alias(f"_metric_{name}") for name, metric in metrics.items()),
+    ).write.parquet(path)
+    measured = observation.get
+    return Staged(
+        rows=spark.read.schema(rows.schema).parquet(path),
+        row_count=measured["_rows"],
+        text_bytes={name: measured[name] or 0 for name in texts},
+        metrics={name: measured[f"_metric_{name}"] for name in metrics},
+    )

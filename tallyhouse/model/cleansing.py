@@ -89,16 +89,15 @@ def repair_amounts(
 ) -> DataFrame:
     """Rebuild a line's amount from its price, and its price from its amount, where unusable.
 
+    Quantity times price decides the amount; only without one of them does a positive amount stand.
     Both repairs read the delivered values, so they have to be made in the same step. They can
     disagree; the arithmetic check reports the lines on which they do.
     """
     amount, quantity, price = (
         F.col(name).cast("bigint") for name in ("sls_sales", "sls_quantity", "sls_price")
     )
-    implied_amount = quantity * price
-    amount_holds = (amount > 0) & (amount == F.coalesce(implied_amount, amount))
     repairs = {
-        "sls_sales": F.when(amount_holds, amount).otherwise(F.abs(implied_amount)),
+        "sls_sales": F.coalesce(F.abs(quantity * price), F.when(amount > 0, amount)),
         "sls_price": F.when(price > 0, price).otherwise(F.abs(whole_quotient(amount, quantity))),
     }
     return sales.withColumns({name: repairs[name] for name in columns})

@@ -20,6 +20,7 @@ from tallyhouse.plans import (
     tables,
     time_series,
 )
+from tallyhouse.schemas import BRONZE
 
 MODULES = (
     loads,
@@ -50,7 +51,9 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def sql_statements() -> dict[str, str]:
     """For each query that has one, a self-contained DuckDB statement that gives the same rows."""
-    return {name: with_views(_sql_files()[name]) for name in named_queries() if name in _sql_files()}
+    files = _sql_files()
+    statements = {name: with_views(files[name]) for name in named_queries() if name in files}
+    return statements | {"warehouse_refresh": over_delivery(statements["warehouse_refresh"])}
 
 
 def with_views(statement: str) -> str:
@@ -59,6 +62,12 @@ def with_views(statement: str) -> str:
     return f"WITH {views}\nSELECT * FROM (\n{statement})" if views else statement
 
 
+def over_delivery(statement: str) -> str:
+    """Let a complete statement read the tables that the delivery loads, in place of the extracts."""
+    loaded = (f"{feed} AS ({with_views(_sql_files()[f'bronze_{feed}'])})" for feed in BRONZE)
+    return f"WITH {', '.join(loaded)}\nSELECT * FROM (\n{statement})"
+
+
 def _views_behind(statement: str) -> dict[str, None]:
     """The files that a statement reads, directly or not, each after those that it reads."""
     ordered: dict[str, None] = {}

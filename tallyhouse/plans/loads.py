@@ -92,3 +92,9 @@ def table_inventory(spark: SparkSession, folder: str, as_of: date = REPORTING_DA
     jobs.load_silver(warehouse, as_of, bronze=open_bronze(spark, folder))
     jobs.publish_gold(warehouse, as_of)
     return warehouse.catalog.inventory()
+
+
+def _load_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    warehouse = trial_warehouse(spark)
+    jobs.load_bronze(folder, warehouse, [feed])
+    return warehouse.bronze()[feed]

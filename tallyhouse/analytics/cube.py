@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import sum_or_zero
 from tallyhouse.model.star import Star
-from tallyhouse.operators.cubes import LEVEL, cube_distinct
+from tallyhouse.operators.aggregation import LEVEL, cube_distinct
 from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.scratch import stage
 

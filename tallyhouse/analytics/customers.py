@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.magnitudes import REVENUE
 from tallyhouse.functions.dates import calendar_months
 from tallyhouse.model.segments import DOCUMENTED_RULE, REPORTED_RULE, SegmentRule
-from tallyhouse.model.star import Star
+from tallyhouse.model.star import FIRST_ORDER, LAST_ORDER, REVENUE, Star
 from tallyhouse.operators.numbering import accumulate_rows
 
 NO_SEGMENT = "none"
@@ -112,8 +111,6 @@ def customer_revenue_concentration(star: Star) -> DataFrame:
 
 def _histories(star: Star, customer: str) -> DataFrame:
     """Spend and lifespan per customer, undated lines included. Unmatched sales form one row."""
-    totals = star.totals(
-        customer, total_spending=REVENUE, first=(F.min, "order_date"), last=(F.max, "order_date")
-    )
+    totals = star.totals(customer, total_spending=REVENUE, first=FIRST_ORDER, last=LAST_ORDER)
     lifespan = calendar_months("first", "last").alias("lifespan")
     return totals.select(customer, "total_spending", lifespan)

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import percentage_text, whole_average
 from tallyhouse.functions.labels import band_up_to
-from tallyhouse.model.star import Star
-
-REVENUE = (F.sum, "sales_amount")
+from tallyhouse.model.star import REVENUE, UNITS, Star
 
 # Cost bands by their highest cost.
 COST_BANDS = {99: "BELOW 100", 500: "100 - 500", 1000: "500 - 1000"}
@@ -56,7 +54,7 @@ def revenue_by_customer(star: Star) -> DataFrame:
 
 def items_sold_by(star: Star, attribute: str) -> DataFrame:
     """Units sold, net of returns, for each value of a customer or product attribute."""
-    totals = star.totals(attribute, total_sold_items=(F.sum, "quantity"))
+    totals = star.totals(attribute, total_sold_items=UNITS)
     return totals.orderBy(F.desc("total_sold_items"), attribute)
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.magnitudes import REVENUE, revenue_by
-from tallyhouse.model.star import Star
+from tallyhouse.analytics.magnitudes import revenue_by
+from tallyhouse.model.star import REVENUE, Star
 from tallyhouse.operators.ranking import rank_top
 
 

@@ -6,10 +6,9 @@ Windows here run over totals per period, so the calendar bounds their rows.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.magnitudes import REVENUE
 from tallyhouse.functions.arithmetic import sum_or_zero, whole_average
 from tallyhouse.functions.labels import sign_label
-from tallyhouse.model.star import Star
+from tallyhouse.model.star import REVENUE, Star
 
 
 def sales_by_day(star: Star) -> DataFrame:

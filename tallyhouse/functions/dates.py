@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAYS_IN_MONTH = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
+
 
 def calendar_years(start: Column | str, end: Column | str) -> Column:
     """New Year's Days between two dates: 31 December to 1 January is one year."""
@@ -17,17 +19,16 @@ def calendar_months(start: Column | str, end: Column | str) -> Column:
 def date_from_digits(column: str) -> Column:
     """Read an integer column as ``yyyymmdd``; null unless it has eight digits and is a real day.
 
-    The digits are taken apart by arithmetic, which is some twenty times faster than parsing
-    them as text. ``make_date`` raises on an impossible day, so each part is checked first.
+    The digits are taken apart by arithmetic, which is many times faster than parsing them as
+    text. ``make_date`` raises on an impossible day, so the day is checked first.
+
+    Keep this expression short. Pushed-down filters repeat it, and a stage whose generated code
+    outgrows the JIT compiler's limit runs several times slower.
     """
     value = f"`{column}`"
-    year, month, day = f"int({value} div 10000)", f"int({value} div 100 % 100)", f"{value} % 100"
-    return F.expr(
-        f"""
-        CASE WHEN {value} < 10000101 OR {value} > 99991231 THEN NULL
-             WHEN {month} = 0 OR {month} > 12 OR {day} = 0 THEN NULL
-             WHEN {day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1)))
-             THEN make_date({year}, {month}, {day})
-        END
-        """
-    )
+    year, month, day = f"int({value} div 10000)", f"int({value} div 100) % 100", f"{value} % 100"
+    is_common_day = f"{day} > 0 AND {day} <= get(array{(0, *DAYS_IN_MONTH)}, {month})"
+    # 29 February, in a year that divides by 4 and, if by 100, also by 400.
+    is_leap_day = f"{value} % 40000 = 229 AND ({value} % 1000000 != 229 OR {value} % 4000000 = 229)"
+    is_real = f"{value} >= 10000101 AND {value} <= 99991231 AND ({is_common_day} OR {is_leap_day})"
+    return F.expr(f"if({is_real}, make_date({year}, {month}, {day}), NULL)")

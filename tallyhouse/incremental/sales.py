@@ -1,8 +1,5 @@
 """The silver sales table, partitioned by order month so that late lines rewrite little."""
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +10,8 @@ from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.tables import PartitionedTable
 
 MONTH = "order_month"
+# A day number on which no month starts, to stand for the null month.
+UNDATED = -1
 STORED_LINE = schemas.schema_of(schemas.CLEANED[schemas.SALES], **{MONTH: schemas.DATE})
 
 
@@ -32,8 +31,10 @@ class MonthlySales:
 
     def reload_months(self, all_lines: DataFrame, late_lines: DataFrame) -> DataFrame:
         """Rebuild from ``all_lines`` each month that has a late line, and report on every month."""
-        late_months = _with_month(late_lines).select(MONTH).distinct()
-        is_affected = _in_months([row[MONTH] for row in late_months.collect()])
+        month_number = F.coalesce(F.unix_date(MONTH), F.lit(UNDATED))
+        late_months = _with_month(late_lines).select(month_number).distinct()
+        # The calendar bounds this list, however many lines are late.
+        is_affected = month_number.isin([number for (number,) in late_months.collect()])
         before = self.read()
         self.table.patch(_with_month(all_lines).where(is_affected))
         return _compare(before, self.read(), is_affected)
@@ -46,11 +47,6 @@ def _with_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn(MONTH, F.trunc("sls_order_dt", "month"))
 
 
-def _in_months(months: Collection[date | None]) -> Column:
-    dated = [month for month in months if month]
-    return F.when(F.isnull(MONTH), None in months).otherwise(F.col(MONTH).isin(dated))
-
-
 def _compare(before: DataFrame, after: DataFrame, is_affected: Column) -> DataFrame:
     both = union_all(
         [before.selectExpr(MONTH, "1 AS was"), after.selectExpr(MONTH, "1 AS now", "sls_sales")]

@@ -10,8 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.magnitudes import REVENUE
-from tallyhouse.model.star import Star
+from tallyhouse.model.star import REVENUE, Star
 
 HISTORY_YEARS = 4
 # The part of last year's growth that is expected to continue.

@@ -11,7 +11,10 @@ from tallyhouse.functions.dates import calendar_months, calendar_years
 from tallyhouse.functions.labels import band_from, band_up_to
 from tallyhouse.functions.text import full_name
 from tallyhouse.model.segments import REPORTED_RULE, SegmentRule
-from tallyhouse.model.star import Star
+from tallyhouse.model.star import FIRST_ORDER, LAST_ORDER, REVENUE, UNITS, Star
+from tallyhouse.operators.aggregation import totals_with_distinct
+from tallyhouse.operators.joins import balanced_join, prepare_lookup
+from tallyhouse.sources.scratch import stage
 
 # Report labels, spelt as dashboards expect them: by highest age and by lowest sales.
 AGE_GROUPS = {19: "UNDER 20", 29: "20 - 29", 39: "30 - 39", 49: "40 - 49"}
@@ -19,6 +22,7 @@ OLDEST_AGE_GROUP = "50 and above"
 PERFORMANCE_TIERS = {500_000: "High-performer", 200_000: "Mid-RAGE"}
 LOWEST_PERFORMANCE_TIER = "low-performer"
 
+ACTIVITY = {"total_sales": REVENUE, "first_order_date": FIRST_ORDER, "last_order_date": LAST_ORDER}
 PRODUCT_ATTRIBUTES = (
     "product_id",
     "product_name",
@@ -39,11 +43,11 @@ def report_customers(star: Star, as_of: date, rule: SegmentRule = REPORTED_RULE)
     lines = star.dated().sales(
         "customer_key", "product_ref", "order_number", "order_date", "sales_amount", "quantity"
     )
-    activity = lines.groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("product_ref").alias("total_products"),
-        F.sum("quantity").alias("total_quantity"),
-        *_sales_and_order_dates(),
+    activity = totals_with_distinct(
+        lines,
+        by=["customer_key"],
+        distinct={"total_orders": "order_number", "total_products": "product_ref"},
+        measures={**ACTIVITY, "total_quantity": UNITS},
     )
     customers = star.customers.select(
         "customer_key", "customer_number", "first_name", "last_name", "birthdate"
@@ -70,20 +74,21 @@ def report_products(star: Star, as_of: date) -> DataFrame:
 
     Undated sales count too. Sales without a known product form one row per price.
     """
-    grain = (*PRODUCT_ATTRIBUTES, "price")
     lines = star.sales(
-        *grain, "customer_ref", "order_number", "order_date", "sales_amount", "quantity"
+        "product_key", "price", "customer_ref", "order_number", "order_date", "sales_amount", "quantity"
     )
-    activity = lines.groupBy(*grain).agg(
-        F.count_distinct("customer_ref").alias("total_customers"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.sum("quantity").alias("total_quantity_sold"),
-        *_sales_and_order_dates(),
+    products = star.products.select("product_key", *PRODUCT_ATTRIBUTES)
+    activity = totals_with_distinct(
+        _merge_twins(lines, products),
+        by=["product_key", "price"],
+        distinct={"total_orders": "order_number", "total_customers": "customer_ref"},
+        measures={**ACTIVITY, "total_quantity_sold": UNITS},
     )
     tier = band_from(F.col("total_sales"), PERFORMANCE_TIERS, LOWEST_PERFORMANCE_TIER)
     has_no_orders = F.col("total_orders") == 0
     return (
-        activity.withColumns(_spans(as_of))
+        activity.join(products, "product_key", "left")
+        .withColumns(_spans(as_of))
         .withColumns(
             {
                 "product_age": calendar_months("start_date", F.lit(as_of)),
@@ -96,12 +101,17 @@ def report_products(star: Star, as_of: date) -> DataFrame:
     )
 
 
-def _sales_and_order_dates() -> list[Column]:
-    return [
-        F.sum("sales_amount").alias("total_sales"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    ]
+def _merge_twins(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Give one key to the dimension rows that the report cannot tell apart."""
+    described = products.select("product_key", F.to_json(F.struct(*PRODUCT_ATTRIBUTES)).alias("look"))
+    groups = prepare_lookup(
+        described.groupBy("look")
+        .agg(F.min("product_key").alias("first_key"), F.count("*").alias("rows"))
+        .where("rows > 1")
+    )
+    twins = stage(balanced_join(described, groups, on="look", how="inner").select("product_key", "first_key"))
+    merged = balanced_join(lines, twins, on="product_key")
+    return merged.withColumn("product_key", F.coalesce("first_key", "product_key"))
 
 
 def _spans(as_of: date) -> dict[str, Column]:

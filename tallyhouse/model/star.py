@@ -19,6 +19,7 @@ from tallyhouse import schemas
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.text import match_key
 from tallyhouse.model import dimensions
+from tallyhouse.operators.aggregation import Measure
 from tallyhouse.operators.frames import repeat_rows
 from tallyhouse.operators.joins import Lookup, balanced_join, is_small, prepare_lookup
 from tallyhouse.operators.numbering import number_rows
@@ -29,8 +30,10 @@ FACT_COLUMNS = tuple(schemas.GOLD["fact_sales"].names)
 CUSTOMER_LINK = "_customer_link"
 PRODUCT_LINK = "_product_link"
 
-# A sum, min or max and the column it reads. Applied to its own results, each gives the same.
-Measure = tuple[Callable[[str], Column], str]
+REVENUE: Measure = (F.sum, "sales_amount")
+UNITS: Measure = (F.sum, "quantity")
+FIRST_ORDER: Measure = (F.min, "order_date")
+LAST_ORDER: Measure = (F.max, "order_date")
 
 
 class Dimension(ABC):

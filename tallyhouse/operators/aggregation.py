@@ -1,12 +1,37 @@
-"""Exact distinct counts at every level of a cube."""
+"""Exact distinct counts, with fewer shuffled rows than Spark's own plans for them need."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEVEL = "rolled_up"
 
+# A sum, min or max and the column it reads. Applied to its own results, each gives the same.
+Measure = tuple[Callable[[Column | str], Column], str]
+
+
+def totals_with_distinct(
+    rows: DataFrame, by: Sequence[str], distinct: Mapping[str, str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Group ``rows``, count the distinct non-null values of some columns and compute measures.
+
+    Spark would copy each row once per distinct count and once more for the measures. Here the
+    measures travel with the first count. A large group is spread by the values being counted.
+    """
+    counted = list(distinct.values())
+    per_value = rows.groupingSets([[*by, column] for column in counted], *by, *counted).agg(
+        (F.grouping(counted[0]) == 0).alias("_is_first"),
+        *(total(source).alias(name) for name, (total, source) in measures.items()),
+    )
+    return per_value.groupBy(*by).agg(
+        *(F.count(column).alias(name) for name, column in distinct.items()),
+        *(
+            total(F.when(F.col("_is_first"), F.col(name))).alias(name)
+            for name, (total, _) in measures.items()
+        ),
+    )
+
 
 def cube_distinct(rows: DataFrame, axes: Sequence[str], counted: str, name: str) -> DataFrame:
     """Count the distinct non-null values of ``counted`` for every subset of ``axes``.

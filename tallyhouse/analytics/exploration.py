@@ -22,6 +22,7 @@ MEASURES = {
     "total_sales": ("sales", F.sum, "sales_amount"),
     "total_quantity": ("sales", F.sum, "quantity"),
     "average_selling_price": ("sales", whole_average, "sales_amount"),
+    "average_unit_price": ("sales", whole_average, "price"),
     "order_lines": ("sales", F.count, "order_number"),
     "total_orders": ("sales", F.count_distinct, "order_number"),
     "ordering_customers": ("sales", F.count_distinct, "customer_ref"),

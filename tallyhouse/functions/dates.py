@@ -16,19 +16,23 @@ def calendar_months(start: Column | str, end: Column | str) -> Column:
     return calendar_years(start, end) * 12 + F.month(end) - F.month(start)
 
 
-def date_from_digits(column: str) -> Column:
+def date_from_digits(column: str, strict: bool = False) -> Column:
     """Read an integer column as ``yyyymmdd``; null unless it has eight digits and is a real day.
 
     The digits are taken apart by arithmetic, which is many times faster than parsing them as
-    text. ``make_date`` raises on an impossible day, so the day is checked first.
+    text. ``make_date`` raises on an impossible day, so unless ``strict`` the day is checked first.
 
     Keep this expression short. Pushed-down filters repeat it, and a stage whose generated code
     outgrows the JIT compiler's limit runs several times slower.
     """
     value = f"`{column}`"
-    year, month, day = f"int({value} div 10000)", f"int({value} div 100) % 100", f"{value} % 100"
-    is_common_day = f"{day} > 0 AND {day} <= get(array{(0, *DAYS_IN_MONTH)}, {month})"
-    # 29 February, in a year that divides by 4 and, if by 100, also by 400.
-    is_leap_day = f"{value} % 40000 = 229 AND ({value} % 1000000 != 229 OR {value} % 4000000 = 229)"
-    is_real = f"{value} >= 10000101 AND {value} <= 99991231 AND ({is_common_day} OR {is_leap_day})"
-    return F.expr(f"if({is_real}, make_date({year}, {month}, {day}), NULL)")
+    # Scaling makes less code than dividing. No real day lands near enough to a whole number to slip.
+    year, month, day = f"int({value} * 1e-4)", f"int({value} * 1e-2) % 100", f"{value} % 100"
+    # Counted from 0, day 00 wraps to 99 and so fits no month.
+    is_common_day = f"({value} - 1) % 100 < get(array{(0, *DAYS_IN_MONTH)}, {month})"
+    # 29 February, in a year that divides by 4 or, at the turn of a century, by 400.
+    is_leap_day = f"{value} % if({value} % 1000000 = 229, 4000000, 40000) = 229"
+    readable = f"{value} >= 10000000 AND {value} <= 99999999"
+    if not strict:
+        readable += f" AND ({is_common_day} OR {is_leap_day})"
+    return F.expr(f"if({readable}, make_date({year}, {month}, {day}), NULL)")

@@ -1,7 +1,5 @@
 """Behavioural customer groups, as a data-driven alternative to the fixed segments."""
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -24,18 +22,21 @@ def customer_clusters(report: DataFrame, groups: int = 4, seed: int = 1) -> Data
     Features are scaled to equal weight. Clusters are numbered by rising spend, so that a number
     keeps its meaning from run to run.
     """
+    labels = ("customer_key", "customer_segment")
     customers = stage(
         report.dropna(subset=["customer_key", "total_sales"]).selectExpr(
-            "customer_key",
-            "customer_segment",
-            *(f"{formula} AS {name}" for name, formula in FEATURES.items()),
-        )
+            *labels, *(f"{formula} AS {name}" for name, formula in FEATURES.items())
+        ),
+        distinct_points=F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*FEATURES))),
+        **{name: _mean_and_deviation(name) for name in FEATURES},
     )
-    labels = ("customer_key", "customer_segment")
-    if customers.row_count < 2:
+    # K-means fails on fewer distinct points than groups. The sketch counts a few points exactly.
+    groups = min(groups, customers.metrics["distinct_points"])
+    if groups < 2:
         return customers.rows.select(*labels, F.lit(0).alias("cluster_id"))
 
-    points = customers.rows.withColumn("features", _standardised(customers.rows, list(FEATURES)))
+    scaled = [_standardised(name, *customers.metrics[name]) for name in FEATURES]
+    points = customers.rows.withColumn("features", array_to_vector(F.array(*scaled)))
     # One seeding step per group finds enough centres even when nearly all points coincide.
     model = KMeans(k=groups, initSteps=groups, maxIter=40, tol=0.02, seed=seed).fit(points)
     spend = [centre[0] for centre in model.clusterCenters()]
@@ -44,15 +45,11 @@ def customer_clusters(report: DataFrame, groups: int = 4, seed: int = 1) -> Data
     return model.transform(points).select(*labels, cluster_id.alias("cluster_id"))
 
 
-def _standardised(rows: DataFrame, features: Sequence[str]) -> Column:
-    """The features as a vector, each with mean 0 and deviation 1; a constant one is 0."""
+def _mean_and_deviation(feature: str) -> Column:
+    """The deviation is null for a constant feature, where it might not come out as exactly 0."""
+    deviation = F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature))
+    return F.array(F.avg(feature), deviation)
 
-    def moments(name: str) -> Column:
-        deviation = F.when(F.min(name) < F.max(name), F.stddev_pop(name))
-        return F.array(F.avg(name), deviation)
 
-    scaled = [
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(features, rows.agg(*map(moments, features)).first())
-    ]
-    return array_to_vector(F.array(*scaled))
+def _standardised(feature: str, mean: float, deviation: float | None) -> Column:
+    return (F.col(feature) - mean) / deviation if deviation else F.lit(0.0)

@@ -85,7 +85,7 @@ def _with_own_pattern(months: DataFrame, series: str) -> DataFrame:
     own_season = _shrunk(
         F.median("residual").over(same_month),
         toward=F.lit(1.0),
-        variance=F.try_divide(F.avg("noise").over(whole), F.count("residual").over(same_month)),
+        variance=F.try_divide(F.median("noise").over(whole), F.count("residual").over(same_month)),
     )
     growth = _shrunk(
         F.median("change").over(whole),
@@ -95,7 +95,7 @@ def _with_own_pattern(months: DataFrame, series: str) -> DataFrame:
     last_year = F.expr("if(years_back = 1 AND overall IS NOT NULL, try_divide(known, season), NULL)")
     return (
         months.withColumn("pooled_growth", pooled_growth)
-        .withColumn("residual", F.try_divide(adjusted, F.avg(adjusted).over(same_year)))
+        .withColumn("residual", F.try_divide(adjusted, F.median(adjusted).over(same_year)))
         .withColumn("noise", F.var_samp("residual").over(same_month))
         .withColumn("change", _change_on_year("known", same_month))
         .withColumn("season", F.col("pooled_season") * own_season)

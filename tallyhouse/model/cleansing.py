@@ -79,9 +79,11 @@ def decode_product_line(products: DataFrame) -> DataFrame:
     return products.withColumn("prd_line", decode("prd_line", PRODUCT_LINES, UNKNOWN_PRODUCT_LINE))
 
 
-def convert_int_dates(rows: DataFrame, columns: Sequence[str] = SALES_DATES) -> DataFrame:
-    """Turn ``yyyymmdd`` integers into dates; anything that is not a real day becomes null."""
-    return rows.withColumns({name: date_from_digits(name) for name in columns})
+def convert_int_dates(
+    rows: DataFrame, columns: Sequence[str] = SALES_DATES, strict: bool = False
+) -> DataFrame:
+    """Turn ``yyyymmdd`` integers into dates. An impossible day is null, or if ``strict`` an error."""
+    return rows.withColumns({name: date_from_digits(name, strict) for name in columns})
 
 
 def repair_amounts(

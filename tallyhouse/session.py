@@ -10,6 +10,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Split even a file of a few megabytes among the cores.
+    "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # A refresh generates several hundred classes; by default most would be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

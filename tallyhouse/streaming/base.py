@@ -1,7 +1,8 @@
 """What the streaming jobs share: a source of arriving files, a checkpoint and two kinds of sink."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,14 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.tables import KeyedTable, read_rows
 
+# State grows with the customers, so it is kept off the heap and checkpointed by its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -94,9 +103,26 @@ class UpsertJob(StreamJob):
         super().__init__(spark, target)
         self.table = KeyedTable(self.target / "table", self.schema, self.keys)
 
+    def start(self, arrivals: Arrivals, every: str | None = None) -> StreamingQuery:
+        with _unless_configured(arrivals.spark, STATE_ON_DISK):
+            return super().start(arrivals, every)
+
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.outputMode("update")
         return writer.foreachBatch(lambda changed, _batch_id: self.table.patch(changed))
+
+
+@contextmanager
+def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a moment; a stream takes its own copy of them when it starts."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -16,7 +16,7 @@ EXTRACTS = {**schemas.BRONZE, "feed_lines": schemas.FEED_LINES}
 
 IDS = [None, -1, 0, 2**62, *range(1, 13), 7, 7, 7]
 NUMBERS = [None, "", "  ", " CN1", "cn2 ", "CN2", "É3", "é3", *(f"CN{n}" for n in range(1, 10))]
-NAMES = [None, "", " ", " Ada", "Ada ", "Ada", "ada", "\tBo", " Cy", '"Di"', "Ｚ", "😀"]
+NAMES = [None, "", " ", " Ada", "Ada ", "Ada", "ada", "\tBo", "\u00a0Cy", '"Di"', "Ｚ", "😀"]
 PRODUCTS = [None, "", "p1 ", " P1", "GONE", "P1", "P1", "P1", "P2", "P2", "P3", "P3", "P4", "P5"]
 DAYS = [None, date(2022, 12, 31), date(2023, 1, 1), date(2023, 1, 1), date(2024, 2, 29)]
 STARTS = [
@@ -70,7 +70,7 @@ VALUES = {
     ),
     schemas.LOCATIONS: (
         [*NUMBERS, "CN-1", "C-N-2", "CN_3", "-", "cn-4"],
-        [None, "", " ", "DE", " de", "US", "usa ", "Germany", "france", "Perú", "Perú"],
+        [None, "", " ", "DE", " de", "US", "usa ", "Germany", "france", "Perú", "Peru\u0301"],
     ),
     schemas.CATEGORIES: (
         [None, "AA_BB", "aa_bb ", "CC_DD", "EE_FF", "EE_FF"],
@@ -127,7 +127,7 @@ def _delivered(feed: str, rows: Sequence[tuple], pick: random.Random) -> list[tu
     texts = [",".join(record) for record in records] + ["", header, ",", "cut short"]
     pick.shuffle(texts)
     files = {
-        f"{feed}_0.csv": [f"{text}\r" for text in (f"﻿{header.upper()}", *texts[::2])],
+        f"{feed}_0.csv": [f"{text}\r" for text in (f"\ufeff{header.upper()}", *texts[::2])],
         f"{feed}_1.csv": [header, *texts[1::2]],
         f"{feed}_2.csv": [header],
     }

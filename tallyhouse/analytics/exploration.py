@@ -12,11 +12,6 @@ from tallyhouse.model.star import Star
 from tallyhouse.operators.frames import merge_totals, union_all
 from tallyhouse.operators.profiling import profile_columns
 
-
-def _row_count(_column: str) -> Column:
-    return F.count("*")
-
-
 # Each headline measure: the relation it reads, its aggregate and the column that this takes.
 MEASURES = {
     "total_sales": ("sales", F.sum, "sales_amount"),
@@ -26,9 +21,9 @@ MEASURES = {
     "order_lines": ("sales", F.count, "order_number"),
     "total_orders": ("sales", F.count_distinct, "order_number"),
     "ordering_customers": ("sales", F.count_distinct, "customer_ref"),
-    "total_products": ("products", _row_count, "product_id"),
+    "total_products": ("products", F.count, "product_ref"),
     "product_names": ("products", F.count_distinct, "product_name"),
-    "total_customers": ("customers", _row_count, "customer_id"),
+    "total_customers": ("customers", F.count, "customer_ref"),
 }
 
 # The measures of the key metrics report, and their captions.

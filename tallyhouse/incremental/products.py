@@ -8,7 +8,7 @@ from tallyhouse.functions.labels import first_match
 from tallyhouse.model.cleansing import rebuild_product_validity
 from tallyhouse.model.silver import tidy_product_fields
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import join_on_values
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.tables import KeyedTable
 
@@ -37,15 +37,11 @@ class ProductHistory:
         a product's versions from an earlier merge of the same delivery are replaced.
         """
         arriving = versions.select(*DELIVERED_VERSION.names).withColumns(
-            {
-                # Versions without a key form one history, so they too need a value to join on.
-                "dwh_product": F.to_json(F.array("prd_key")),
-                "dwh_inserted_by": F.lit(delivery),
-            }
+            {"dwh_product": F.col("prd_key"), "dwh_inserted_by": F.lit(delivery)}
         )
         touched = arriving.select("dwh_product").distinct()
         stored = (
-            balanced_join(self.table.read(), touched, on="dwh_product", how="inner")
+            join_on_values(self.table.read(), touched, ["dwh_product"], "inner")
             .where(F.col("dwh_inserted_by") != delivery)
             .selectExpr(
                 "dwh_source.*",

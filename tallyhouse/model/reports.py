@@ -13,7 +13,7 @@ from tallyhouse.functions.text import full_name
 from tallyhouse.model.segments import REPORTED_RULE, SegmentRule
 from tallyhouse.model.star import FIRST_ORDER, LAST_ORDER, REVENUE, UNITS, Star
 from tallyhouse.operators.aggregation import totals_with_distinct
-from tallyhouse.operators.joins import balanced_join, prepare_lookup
+from tallyhouse.operators.joins import balanced_join, join_on_values
 from tallyhouse.sources.scratch import stage
 
 # Report labels, spelt as dashboards expect them: by highest age and by lowest sales.
@@ -22,6 +22,7 @@ OLDEST_AGE_GROUP = "50 and above"
 PERFORMANCE_TIERS = {500_000: "High-performer", 200_000: "Mid-RAGE"}
 LOWEST_PERFORMANCE_TIER = "low-performer"
 
+ACTIVITY_COLUMNS = ("order_number", "order_date", "sales_amount", "quantity")
 ACTIVITY = {"total_sales": REVENUE, "first_order_date": FIRST_ORDER, "last_order_date": LAST_ORDER}
 PRODUCT_ATTRIBUTES = (
     "product_id",
@@ -40,9 +41,7 @@ def report_customers(star: Star, as_of: date, rule: SegmentRule = REPORTED_RULE)
     Sales without a known customer form one row. The fact is aggregated on the key alone, and
     names are joined to the result.
     """
-    lines = star.dated().sales(
-        "customer_key", "product_ref", "order_number", "order_date", "sales_amount", "quantity"
-    )
+    lines = star.dated().sales("customer_key", "product_ref", *ACTIVITY_COLUMNS)
     activity = totals_with_distinct(
         lines,
         by=["customer_key"],
@@ -74,9 +73,7 @@ def report_products(star: Star, as_of: date) -> DataFrame:
 
     Undated sales count too. Sales without a known product form one row per price.
     """
-    lines = star.sales(
-        "product_key", "price", "customer_ref", "order_number", "order_date", "sales_amount", "quantity"
-    )
+    lines = star.sales("product_key", "price", "customer_ref", *ACTIVITY_COLUMNS)
     products = star.products.select("product_key", *PRODUCT_ATTRIBUTES)
     activity = totals_with_distinct(
         _merge_twins(lines, products),
@@ -103,13 +100,13 @@ def report_products(star: Star, as_of: date) -> DataFrame:
 
 def _merge_twins(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Give one key to the dimension rows that the report cannot tell apart."""
-    described = products.select("product_key", F.to_json(F.struct(*PRODUCT_ATTRIBUTES)).alias("look"))
-    groups = prepare_lookup(
-        described.groupBy("look")
+    groups = (
+        products.groupBy(*PRODUCT_ATTRIBUTES)
         .agg(F.min("product_key").alias("first_key"), F.count("*").alias("rows"))
         .where("rows > 1")
     )
-    twins = stage(balanced_join(described, groups, on="look", how="inner").select("product_key", "first_key"))
+    members = join_on_values(products, groups, PRODUCT_ATTRIBUTES, "inner")
+    twins = stage(members.select("product_key", "first_key"))
     merged = balanced_join(lines, twins, on="product_key")
     return merged.withColumn("product_key", F.coalesce("first_key", "product_key"))
 

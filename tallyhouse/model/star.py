@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
@@ -21,8 +21,9 @@ from tallyhouse.functions.text import match_key
 from tallyhouse.model import dimensions
 from tallyhouse.operators.aggregation import Measure
 from tallyhouse.operators.frames import repeat_rows
-from tallyhouse.operators.joins import Lookup, balanced_join, is_small, prepare_lookup
+from tallyhouse.operators.joins import Lookup, balanced_join, prepare_lookup
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.skew import is_small
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.scratch import Staged, stage
 
@@ -68,7 +69,7 @@ class PublishedDimension(Dimension):
 
     def __init__(self, entity: str, table: DataFrame) -> None:
         super().__init__(entity)
-        self._table = table
+        self._table = table.withColumn(self.ref, F.col(self.key))
 
     def select(self, *columns: str) -> DataFrame:
         return self._table.select(*columns or self.columns)
@@ -89,30 +90,38 @@ class DerivedDimension(Dimension):
         super().__init__(entity)
         self._build_rows = build_rows
         self._key_order = key_order
+        self._staged: list[Staged] = []
 
     @cached_property
     def _rows(self) -> DataFrame:
-        return self._build_rows()
-
-    @cached_property
-    def _keyed(self) -> Staged:
-        return number_rows(self._rows, self._key_order, self.key)
+        return self._build_rows().withColumn(self.ref, F.monotonically_increasing_id())
 
     def select(self, *columns: str) -> DataFrame:
         columns = columns or self.columns
-        return (self._keyed.rows if self.key in columns else self._rows).select(*columns)
+        staged = self._staged_with(columns)
+        return (staged.rows if staged else self._rows).select(*columns)
 
     def lookup(self, columns: Sequence[str]) -> Lookup:
-        if self.key in columns:
-            with_ref = self._keyed.rows.withColumn(self.ref, F.col(self.key))
-            return replace(self._keyed, rows=with_ref.select(self.link, *columns))
         if columns:
-            with_ref = self._rows.withColumn(self.ref, F.monotonically_increasing_id())
-            return stage(with_ref.select(self.link, *columns))
+            wanted = [self.link, *columns]
+            if not self._staged_with(wanted):
+                self._staged.append(stage(self._rows.select(*wanted)))
+            return self._staged_with(wanted).select(*wanted)
         # With no column to hand over, only a repeated business key matters: it multiplies lines.
         repeated = self._rows.groupBy(self.link).count().where("count > 1").dropna()
         return stage(repeat_rows(repeated, "count").select(self.link))
 
+    def _staged_with(self, columns: Sequence[str]) -> Staged | None:
+        """A stored copy that has all of ``columns``. Keys exist only in one, made on first use."""
+        for staged in self._staged:
+            if set(columns) <= set(staged.rows.columns):
+                return staged
+        if self.key not in columns:
+            return None
+        keyed = number_rows(self._rows.drop(self.ref), self._key_order, self.key)
+        self._staged.append(replace(keyed, rows=keyed.rows.withColumn(self.ref, F.col(self.key))))
+        return self._staged[-1]
+
 
 @dataclass(frozen=True)
 class Star:

@@ -3,20 +3,16 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import settings
 from tallyhouse.concurrency import side_by_side
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.operators.skew import hot_keys, is_small, scatter
 from tallyhouse.sources.scratch import Staged, stage
 
 SLOT = "_slot"
-MIN_SALTS = 64
-# Keys beyond the hottest thousand hold under 0.1% of the rows each; they join unsalted.
-MAX_HOT_KEYS = 1000
-SAMPLED_ROWS_PER_HOT_KEY = 100
-TYPICAL_COMPRESSION = 8
+MIN_SALTS = 256
 
 Lookup = DataFrame | Staged
 
@@ -32,11 +28,13 @@ def balanced_join(
     """Left or inner join ``rows`` to each of ``tables`` without overloading any task.
 
     Tables that pass the size check of ``is_small`` are broadcast. Otherwise all sides are
-    shuffled, with the hot values of ``on`` salted. ``also_on`` names further key columns.
+    shuffled, with the hot values of ``on`` salted. ``also_on`` names further key columns, and
+    the tables should then have few rows for each value of ``on``.
 
-    Hot keys are found by sampling, which decides only where rows go and never which rows come
-    out. ``key_source`` is sampled in place of ``rows`` when it has the same keys at a lower cost.
+    ``key_source`` is sampled in place of ``rows`` when it has the same keys at a lower cost.
     """
+    if how not in ("left", "inner"):
+        raise ValueError(f"Only left and inner joins can be balanced, not {how!r}.")
     if all(is_small(table) for table in tables):
         for table in tables:
             # Spark checks the size of unmeasured rows itself before it broadcasts them.
@@ -44,22 +42,19 @@ def balanced_join(
             rows = rows.join(small, [on, *also_on], how)
         return rows
     others = [table.rows if isinstance(table, Staged) else table for table in tables]
-    samples = [rows if key_source is None else key_source, *others]
-    hot = side_by_side(rows.sparkSession, *(partial(hot_keys, side, on) for side in samples))
-    return salted_join([rows, *others], hot, on, how, also_on)
+    sampled = [rows if key_source is None else key_source, *([] if also_on else others)]
+    hot = side_by_side(rows.sparkSession, *(partial(hot_keys, side, on) for side in sampled))
+    return _salted_join([rows, *others], hot, [on, *also_on], how)
 
 
-def is_small(table: Lookup) -> bool:
-    """Whether a table is within the broadcast limit: as measured if staged, else by its files."""
-    if isinstance(table, Staged):
-        return table.size_in_bytes < settings.broadcast_bytes(table.rows.sparkSession)
-    allowance = settings.broadcast_bytes(table.sparkSession) // TYPICAL_COMPRESSION
-    files = table.inputFiles()
-    for uri in files:
-        allowance -= Location.from_uri(table.sparkSession, uri).size()
-        if allowance <= 0:
-            return False
-    return bool(files)
+def join_on_values(
+    rows: DataFrame, table: DataFrame, columns: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``balanced_join`` to a table that is unique in ``columns``, with null matching null."""
+    identity = {"_hash": F.xxhash64(*columns), "_values": F.struct(*columns)}
+    lookup = prepare_lookup(table.withColumns(identity).drop(*columns))
+    identified = rows.withColumns(identity)
+    return balanced_join(identified, lookup, on="_hash", also_on=["_values"], how=how).drop(*identity)
 
 
 def prepare_lookup(table: DataFrame) -> Lookup:
@@ -67,41 +62,26 @@ def prepare_lookup(table: DataFrame) -> Lookup:
     return table if is_small(table) else stage(table)
 
 
-def hot_keys(rows: DataFrame, key: str, threshold: int | None = None) -> list:
-    """The non-null values of ``key`` on about ``threshold`` rows or more, hottest first."""
-    threshold = threshold or settings.hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    counts = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
-    hot = counts.where(F.col("count") >= threshold * fraction)
-    return [row[key] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-
-
-def salted_join(
-    sides: Sequence[DataFrame],
-    hot_by_side: Sequence[Sequence],
-    on: str,
-    how: str,
-    also_on: Sequence[str] = (),
+def _salted_join(
+    sides: Sequence[DataFrame], hot_by_side: Sequence[Sequence], keys: Sequence[str], how: str
 ) -> DataFrame:
-    """Left or inner join the first side to the others, given the hot keys of each.
+    """Join the first side to the others, given the hot values that each has in the first key.
 
-    A hot key is scattered over many slots on the first side where it is hot, and copied to all
-    of those slots on the other sides. Null keys match nothing, so they are only scattered.
+    A hot value is scattered over many slots on the first side where it is hot, and copied to all
+    of those slots on the other sides. Nulls match nothing, so they are only scattered.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"Only left and inner joins can be salted, not {how!r}.")
+    on = keys[0]
     scattered_on: dict[object, int] = {}
-    for position, keys in enumerate(hot_by_side):
-        for key in keys:
-            scattered_on.setdefault(key, position)
+    for position, values in enumerate(hot_by_side):
+        for value in values:
+            scattered_on.setdefault(value, position)
 
     joined = _with_slot(sides[0], on, scattered_on, 0)
     for position, side in enumerate(sides[1:], start=1):
         partners = _with_slot(side.dropna(subset=on), on, scattered_on, position)
-        partners = partners.withColumn("_matched", F.lit(True))
-        joined = joined.join(partners, [SLOT, on, *also_on], how)
-        # A key that is hot here does have partners, so a copy that met none is not "unmatched".
-        hot_here = [key for key, owner in scattered_on.items() if owner == position]
+        joined = joined.join(partners.withColumn("_matched", F.lit(True)), [SLOT, *keys], how)
+        # A value that is hot here does have partners, so a copy that met none is not "unmatched".
+        hot_here = [value for value, owner in scattered_on.items() if owner == position]
         if hot_here:
             is_spare_copy = F.col(on).isin(hot_here) & F.isnull("_matched")
             joined = joined.where(~is_spare_copy.eqNullSafe(True))
@@ -109,21 +89,13 @@ def salted_join(
     return joined.drop(SLOT)
 
 
-def scatter(salts: int) -> Column:
-    """A number below ``salts`` that parts even identical rows, by the input split they are in.
-
-    It does not depend on the order of the rows, so a retried task sends each the same way.
-    """
-    return F.spark_partition_id() % salts
-
-
 def _with_slot(
     rows: DataFrame, on: str, scattered_on: Mapping[object, int], position: int
 ) -> DataFrame:
     """Add the key's hash plus a salt. Sorting on that first also spares most text comparisons."""
     salts = max(MIN_SALTS, settings.shuffle_partitions(rows.sparkSession))
-    scattered = [key for key, owner in scattered_on.items() if owner == position]
-    copied = [key for key, owner in scattered_on.items() if owner != position]
+    scattered = [value for value, owner in scattered_on.items() if owner == position]
+    copied = [value for value, owner in scattered_on.items() if owner != position]
     key = F.col(on)
     salt = F.when(key.isNull() | key.isin(scattered), scatter(salts)).otherwise(0)
     rows = rows.withColumn(SLOT, salt)

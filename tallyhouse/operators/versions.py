@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import scatter
+from tallyhouse.operators.skew import has_hot_group, scatter
 
 SLICE = "_slice"
 SLICES_PER_KEY = 1024
@@ -40,21 +40,31 @@ def derive_validity(
 
     Versions follow each other by ``start`` and then ``ties``, nulls first. Null is a key too.
 
-    No task sees all versions of a key. They are first dealt into slices; a version followed on
-    the same day within its slice is also followed on that day overall, and is settled. That
-    leaves at most one version per slice and day, and the next of those starts on the right day.
+    If a key has very many versions, no task sees them all. A version that has a follower on its
+    own day needs no more looking at, so two knock-out passes, within slices and then within
+    days, leave one version per day to be lined up by key.
     """
     day = F.to_date(start)
-    in_slice = Window.partitionBy(key, SLICE).orderBy(start, *ties)
-    overall = Window.partitionBy(key, "_settled_in").orderBy(start, *ties)
-    has_follower = F.lead(SLICE).over(in_slice).isNotNull()
-    is_settled = has_follower & F.lead(day).over(in_slice).eqNullSafe(day)
-    next_day = F.when(F.isnull("_settled_in"), F.lead(day).over(overall)).otherwise(day)
+    # Versions that are out go on in their slices, away from those still in.
+    out_in_slice = F.when(F.col("_followed"), F.col(SLICE))
+
+    def in_line(*group: Column | str) -> WindowSpec:
+        return Window.partitionBy(key, *group).orderBy(start, *ties)
+
+    def knock_out(versions: DataFrame, *group: Column | str) -> DataFrame:
+        has_follower = F.lead(SLICE).over(in_line(day, *group)).isNotNull()
+        return versions.withColumn("_followed", F.col("_followed") | has_follower)
+
+    if not has_hot_group(rows, key):
+        return rows.withColumn(end, F.date_sub(F.lead(day).over(in_line()), 1))
+    slices = scatter(SLICES_PER_KEY, *rows.columns)
+    next_day = F.when(F.col("_followed"), day).otherwise(F.lead(day).over(in_line(out_in_slice)))
     return (
-        rows.withColumn(SLICE, scatter(SLICES_PER_KEY))
-        .withColumn("_settled_in", F.when(is_settled, F.col(SLICE)))
+        rows.withColumns({SLICE: slices, "_followed": F.lit(False)})
+        .transform(knock_out, SLICE)
+        .transform(knock_out, out_in_slice)
         .withColumn(end, F.date_sub(next_day, 1))
-        .drop(SLICE, "_settled_in")
+        .drop(SLICE, "_followed")
     )
 
 

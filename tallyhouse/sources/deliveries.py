@@ -76,11 +76,11 @@ def _read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
             "monotonically_increasing_id() AS id",
             "value AS raw_line",
         )
-    ).rows
-    split = ("task", "file", "offset")
+    ).rows.withColumn("file_hash", F.xxhash64("file"))
+    split = ("task", "offset", "file_hash")
     lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("offset"))
     shifts = (
-        lines.groupBy(*split)
+        lines.groupBy("file", *split)
         .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
         .select(*split, (lines_so_far - F.col("last_id")).alias("shift"))
     )

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.operators.frames import literal_table
+from tallyhouse.operators.joins import join_on_values
 from tallyhouse.sources.filesystem import Location
 
 VERSION = "version"
@@ -150,12 +151,9 @@ class KeyedTable(Table):
         live = self.versions.live()
         rows = self._scan(live)
         if len(live) > 1:
-            patched = self._scan(live[1:]).groupBy(*self.keys).agg(F.max(VERSION).alias(VERSION))
-            is_outdated = [
-                *(F.col(f"stored.{key}").eqNullSafe(F.col(f"patched.{key}")) for key in self.keys),
-                F.col(f"stored.{VERSION}") < F.col(f"patched.{VERSION}"),
-            ]
-            rows = rows.alias("stored").join(patched.alias("patched"), is_outdated, "left_anti")
+            patched = self._scan(live[1:]).groupBy(*self.keys).agg(F.max(VERSION).alias("_newest"))
+            is_current = f"_newest IS NULL OR _newest = {VERSION}"
+            rows = join_on_values(rows, patched, self.keys).where(is_current).drop("_newest")
         return rows.drop(VERSION)
 
     def patch(self, rows: DataFrame) -> None:

@@ -14,8 +14,9 @@ from tallyhouse.operators import frames
 from tallyhouse.operators.aggregation import cube_distinct, totals_with_distinct
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.itemsets import frequent_itemsets
-from tallyhouse.operators.joins import balanced_join, hot_keys, is_small
+from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.numbering import accumulate_rows, number_rows
+from tallyhouse.operators.skew import hot_keys, is_small
 from tallyhouse.operators.versions import derive_validity, keep_latest, running_latest
 from tallyhouse.sources.scratch import stage
 from tests.helpers import bag_of, frame, rows_of, values_of
@@ -27,7 +28,7 @@ def random_rows(seed, count, *columns):
 
 
 def largest_partition_share(rows):
-    sizes = Counter(values_of(rows.select("*", F.spark_partition_id().alias("part")), "part"))
+    sizes = Counter(row[-1] for row in rows_of(rows.select("*", F.spark_partition_id())))
     return max(sizes.values()) / sizes.total()
 
 
@@ -116,6 +117,14 @@ def test_validity_equals_one_window_per_key(spread_spark):
     assert bag_of(derive_validity(rows, "k", "start", ["tie"], "end")) == bag_of(expected)
 
 
+@pytest.mark.parametrize("start", ["NULL", "id % 400"])
+def test_a_third_of_all_versions_under_one_key_are_spread(wide_spark, start):
+    versions = wide_spark.range(0, 30_000, 1, 1).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS k", f"date_from_unix_date(int({start})) AS start", "id"
+    )
+    assert largest_partition_share(derive_validity(versions, "k", "start", ["id"], "end")) < 0.12
+
+
 def test_repeat_rows_numbers_every_copy(spark, monkeypatch):
     monkeypatch.setattr(frames, "COPIES_PER_CHUNK", 3)
     counts = [("a", 1), ("b", 3), ("c", 7)]

@@ -20,7 +20,9 @@ def sales_cube(star: Star, axes: Sequence[str] = DASHBOARD_AXES) -> DataFrame:
     ``rolled_up`` has a bit for each axis left out, the last axis lowest, which tells a subtotal
     from a real null.
     """
-    lines = stage(star.sales(*axes, "order_number", "customer_ref", "sales_amount", "quantity")).rows
+    columns = (*axes, "order_number", "customer_ref", "sales_amount", "quantity")
+    # Three aggregations read these rows, so the joins behind them are made only once.
+    lines = stage(star.sales(*columns)).rows
     sums = [F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity")]
     finest = lines.groupBy(*axes).agg(*sums)
     parts = [

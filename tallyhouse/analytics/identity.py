@@ -16,7 +16,7 @@ def customer_identity_groups(records: DataFrame) -> DataFrame:
     many ids share adds one link per id.
     """
     identified = records.dropna(subset="cst_id")
-    numbers = identified.select("cst_id", match_key("cst_key").alias("number")).where("number != ''")
+    numbers = identified.withColumn("number", match_key("cst_key")).where("number != ''")
     shared = prepare_lookup(
         numbers.groupBy("number")
         .agg(F.min("cst_id").alias("first_id"), F.max("cst_id").alias("last_id"))

@@ -26,7 +26,7 @@ def date_from_digits(column: str, strict: bool = False) -> Column:
     outgrows the JIT compiler's limit runs several times slower.
     """
     value = f"`{column}`"
-    # Scaling makes less code than dividing. No real day lands near enough to a whole number to slip.
+    # Scaling makes less code than dividing, and no real day scales to nearly a whole number.
     year, month, day = f"int({value} * 1e-4)", f"int({value} * 1e-2) % 100", f"{value} % 100"
     # Counted from 0, day 00 wraps to 99 and so fits no month.
     is_common_day = f"({value} - 1) % 100 < get(array{(0, *DAYS_IN_MONTH)}, {month})"

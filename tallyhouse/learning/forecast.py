@@ -80,7 +80,8 @@ def _with_own_pattern(months: DataFrame, series: str) -> DataFrame:
     same_year = Window.partitionBy(series, "years_back")
     same_month = Window.partitionBy(series, "month")
 
-    adjusted = F.when(F.isnotnull("overall"), F.col("known") / F.col("pooled_season"))
+    traded = F.when(F.isnotnull("overall"), F.col("known"))
+    adjusted = traded / F.col("pooled_season")
     pooled_growth = F.coalesce(F.median("overall_change").over(whole), F.lit(1.0))
     own_season = _shrunk(
         F.median("residual").over(same_month),
@@ -92,7 +93,7 @@ def _with_own_pattern(months: DataFrame, series: str) -> DataFrame:
         toward=F.col("pooled_growth"),
         variance=F.try_divide(F.var_samp("change").over(whole), F.count("change").over(whole)),
     )
-    last_year = F.expr("if(years_back = 1 AND overall IS NOT NULL, try_divide(known, season), NULL)")
+    last_year = F.when(F.col("years_back") == 1, F.try_divide(traded, "season"))
     return (
         months.withColumn("pooled_growth", pooled_growth)
         .withColumn("residual", F.try_divide(adjusted, F.median(adjusted).over(same_year)))
@@ -106,10 +107,11 @@ def _with_own_pattern(months: DataFrame, series: str) -> DataFrame:
 
 def _change_on_year(column: str, same_month: WindowSpec) -> Column:
     """The ratio of a month's value last year to its value the year before."""
-    last, before = (
-        F.max(F.when(F.col("years_back") == back, F.col(column))).over(same_month) for back in (1, 2)
-    )
-    return F.try_divide(last, before)
+
+    def value(years_back: int) -> Column:
+        return F.max(F.when(F.col("years_back") == years_back, F.col(column))).over(same_month)
+
+    return F.try_divide(value(1), value(2))
 
 
 def _shrunk(estimate: Column, toward: Column, variance: Column) -> Column:

@@ -55,7 +55,8 @@ def product_recommendations(star: Star, n: int = 5) -> DataFrame:
     seen = stage(
         repeat_rows(visits, "depth").selectExpr("customer_key", "rate", "front + copy - 1 AS place")
     ).rows
-    candidates = balanced_join(seen, places.select("place", "product_key", "popularity"), on="place")
+    occupants = places.select("place", "product_key", "popularity")
+    candidates = balanced_join(seen, occupants, on="place")
     offers = (
         union_all(
             [
@@ -80,7 +81,8 @@ def _fill_shelves(star: Star, purchases: DataFrame) -> Staged:
     products = star.products.select("product_key", "product_number", "subcategory")
     orderable = products.withColumn("number", match_key("product_number")).dropna(subset="number")
     catalogue = rank_top(orderable, ["product_key"], 1, "rank", per=["number"])
-    shelved = catalogue.join(purchases.groupBy("product_key").count(), "product_key", "left").selectExpr(
+    buyers = purchases.groupBy("product_key").count()
+    shelved = catalogue.join(buyers, "product_key", "left").selectExpr(
         "product_key",
         "coalesce(count, 0) + 1 AS popularity",
         f"explode(array('{ALL_PRODUCTS}', {SUBCATEGORY_SHELF})) AS shelf",

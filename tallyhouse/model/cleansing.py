@@ -82,7 +82,7 @@ def decode_product_line(products: DataFrame) -> DataFrame:
 def convert_int_dates(
     rows: DataFrame, columns: Sequence[str] = SALES_DATES, strict: bool = False
 ) -> DataFrame:
-    """Turn ``yyyymmdd`` integers into dates. An impossible day is null, or if ``strict`` an error."""
+    """Turn ``yyyymmdd`` integers into dates; an impossible day is null, or raises if strict."""
     return rows.withColumns({name: date_from_digits(name, strict) for name in columns})
 
 

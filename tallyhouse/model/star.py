@@ -177,7 +177,8 @@ class Star:
         """Group the fact rows by columns as in ``sales`` and compute the named measures.
 
         If the last dimension to be joined is too large to broadcast, the lines are first
-        aggregated on its link, which shrinks that shuffle and leaves no hot key in it.
+        aggregated on its link. That shrinks the shuffle and leaves even the hottest member only
+        one row per period or other grouping value, so there is nothing to sample for.
         """
 
         def aggregate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

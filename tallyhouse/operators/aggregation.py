@@ -49,16 +49,22 @@ def cube_distinct(rows: DataFrame, axes: Sequence[str], counted: str, name: str)
         .groupBy("cells")
         .count()
     )
-    at_every_level = F.concat(*(_cells_at(axes, level) for level in range(2 ** len(axes))))
-    cells = footprints.select(F.inline(at_every_level), "count")
-    return cells.groupBy(LEVEL, *axes).agg(F.sum("count").alias(name))
+    levels = F.array(*(_sorted_cells_at(axes, level) for level in range(2 ** len(axes))))
+    # Sorted, so that repeats are neighbours; array_distinct would compare all structs pairwise.
+    once_each = F.filter("cells", lambda cell, index: ~cell.eqNullSafe(F.get("cells", index - 1)))
+    return (
+        footprints.select("count", F.posexplode(levels).alias(LEVEL, "cells"))
+        .select("count", LEVEL, F.inline(once_each))
+        .groupBy(LEVEL, *axes)
+        .agg(F.sum("count").alias(name))
+    )
 
 
-def _cells_at(axes: Sequence[str], level: int) -> Column:
+def _sorted_cells_at(axes: Sequence[str], level: int) -> Column:
     left_out = {axis for bit, axis in enumerate(reversed(axes)) if level >> bit & 1}
 
     def roll_up(cell: Column) -> Column:
         kept = (F.when(F.lit(axis not in left_out), cell[axis]).alias(axis) for axis in axes)
-        return F.struct(F.lit(level).alias(LEVEL), *kept)
+        return F.struct(*kept)
 
-    return F.array_distinct(F.transform("cells", roll_up))
+    return F.sort_array(F.transform("cells", roll_up))

@@ -54,7 +54,8 @@ def join_on_values(
     identity = {"_hash": F.xxhash64(*columns), "_values": F.struct(*columns)}
     lookup = prepare_lookup(table.withColumns(identity).drop(*columns))
     identified = rows.withColumns(identity)
-    return balanced_join(identified, lookup, on="_hash", also_on=["_values"], how=how).drop(*identity)
+    joined = balanced_join(identified, lookup, on="_hash", also_on=["_values"], how=how)
+    return joined.drop(*identity)
 
 
 def prepare_lookup(table: DataFrame) -> Lookup:

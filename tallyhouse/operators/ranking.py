@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def rank_top(
     rows: DataFrame, order: Sequence[Column | str], n: int, name: str, per: Sequence[str] = ()
 ) -> DataFrame:
-    """The first ``n`` rows in ``order``, overall or ``per`` group, with their position as ``name``."""
+    """The first ``n`` rows in ``order``, overall or ``per`` group, numbered as ``name``."""
     contenders = rows if per else rows.orderBy(*order).limit(n)
     position = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
     return contenders.withColumn(name, position).where(F.col(name) <= n)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.inputs import REPORTING_DATE, open_bronze, open_checks, open_silver, open_star
-from tallyhouse.quality import reconciliation
+from tallyhouse.quality import impact, reconciliation
 from tallyhouse.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 
@@ -111,3 +111,8 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def source_match_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Customer numbers that one of the three customer feeds lacks or repeats."""
     return reconciliation.source_match_coverage(open_silver(spark, folder))
+
+
+def cleansing_impact(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """How many values of each column cleansing fills in, blanks or alters."""
+    return impact.cleansing_impact(open_bronze(spark, folder), as_of)

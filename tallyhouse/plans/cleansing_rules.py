@@ -1,6 +1,6 @@
 """Each cleansing rule applied alone to its bronze table, to see what that one rule does."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,3 +87,9 @@ def strip_id_separators(spark: SparkSession, folder: str) -> DataFrame:
 def normalise_country(spark: SparkSession, folder: str) -> DataFrame:
     """Locations with country codes spelt out."""
     return cleansing.normalise_country(open_bronze(spark, folder)[LOCATIONS])
+
+
+def stamp_load_time(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Order lines with the start of ``as_of`` as their load time."""
+    loaded_at = datetime.combine(as_of, time.min)
+    return cleansing.stamp_load_time(open_bronze(spark, folder)[SALES], loaded_at)

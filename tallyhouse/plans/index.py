@@ -63,7 +63,7 @@ def with_views(statement: str) -> str:
 
 
 def over_delivery(statement: str) -> str:
-    """Let a complete statement read the tables that the delivery loads, in place of the extracts."""
+    """Let a complete statement read what the delivery loads, in place of the extracts."""
     loaded = (f"{feed} AS ({with_views(_sql_files()[f'bronze_{feed}'])})" for feed in BRONZE)
     return f"WITH {', '.join(loaded)}\nSELECT * FROM (\n{statement})"
 

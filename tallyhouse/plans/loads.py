@@ -63,12 +63,19 @@ def bronze_erp_loc_a101(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_silver(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Clean and store the six tables, stamped with the start of ``as_of``; returns control totals."""
+    """Clean and store the six tables, stamped with ``as_of``; returns control totals."""
     warehouse, bronze = trial_warehouse(spark), open_bronze(spark, folder)
     jobs.load_silver(warehouse, as_of, datetime.combine(as_of, time.min), bronze)
     return summaries.silver_summary(warehouse, bronze)
 
 
+def load_audit(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Clean and store the six tables; returns that load's audit, apart from its timings."""
+    warehouse = trial_warehouse(spark)
+    jobs.load_silver(warehouse, as_of, bronze=open_bronze(spark, folder))
+    return warehouse.audit().drop("started_at", "seconds")
+
+
 def quality_checks_silver(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
@@ -84,6 +91,13 @@ def publish_gold(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE)
     return summaries.gold_summary(warehouse)
 
 
+def scan_gold(spark: SparkSession, folder: str, relation: str = "fact_sales") -> DataFrame:
+    """Publish the gold layer; returns all rows of one relation, read by its SQL name."""
+    warehouse = trial_warehouse(spark)
+    jobs.publish_gold(warehouse, REPORTING_DATE, open_silver(spark, folder))
+    return warehouse.catalog.table("gold", relation)
+
+
 def table_inventory(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Build silver and gold on top of the extracts; returns every relation with its size."""
     warehouse = trial_warehouse(spark)

@@ -1,4 +1,4 @@
-"""Trial runs of the streaming jobs: each streams a folder's extract to its end, into scratch space."""
+"""Trial runs of the streaming jobs: each streams an extract to its end, into scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -41,6 +41,11 @@ def resolve_gender(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.resolve_gender(open_silver(spark, folder))
 
 
+def assign_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The CRM id behind each customer key, for systems that need to translate between them."""
+    return open_star(spark, folder).customers.select("customer_key", "customer_id")
+
+
 def dim_customers(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The customer dimension: CRM customers with ERP birthdate and country, keyed from 1."""
     return open_star(spark, folder, as_of).customers.select()

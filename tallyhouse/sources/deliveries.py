@@ -6,7 +6,7 @@ by line. Either way it is a function from a feed's name to its lines (``schemas.
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
@@ -51,25 +51,29 @@ def csv_folder(spark: SparkSession, folder: str, files: Mapping[str, str] = FEED
     root = Location(spark, folder)
 
     def lines(feed: str) -> DataFrame:
-        numbered = _read_numbered_lines(spark, f"{root.path}/{_in_any_case(files[feed])}")
-        relative = F.substring_index("file", "/", -len(files[feed].split("/")))
-        # Spark names files by URI, in which a plus sign stands for itself.
-        file_name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-        return numbered.withColumns({"file_name": file_name, "feed": F.lit(feed)}).select(
-            *schemas.FEED_LINES.names
+        subfolder, _, pattern = files[feed].rpartition("/")
+        text = spark.read.text(
+            (root / subfolder).path,
+            lineSep="\n",
+            pathGlobFilter=_in_any_case(pattern),
+            recursiveFileLookup=True,
         )
+        if not text.inputFiles():
+            raise FileNotFoundError(f"{root.path} holds no {files[feed]}.")
+        origin = {"file_name": _relative_path("file", root), "feed": F.lit(feed)}
+        return _number_lines(text).withColumns(origin).select(*schemas.FEED_LINES.names)
 
     return lines
 
 
-def _read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
+def _number_lines(text: DataFrame) -> DataFrame:
     """Number the lines of each file from 1, while a large file is still read by many tasks.
 
     Lines get consecutive ids within their split. They are staged, so that the splits cannot
     change, and each split is then shifted by the number of lines before it in its file.
     """
     lines = stage(
-        spark.read.text(pattern, lineSep="\n").selectExpr(
+        text.selectExpr(
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS offset",
             "spark_partition_id() AS task",
@@ -88,5 +92,12 @@ def _read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return numbered.selectExpr("file", "id + shift AS line_no", "raw_line")
 
 
+def _relative_path(uri: str, root: Location) -> Column:
+    """The part of a file's URI below ``root``, decoded. A plus sign in it stands for itself."""
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    root_part = "/" + root.path.partition(":")[2].lstrip("/") + "/"
+    return F.substr(path, F.instr(path, root_part) + len(root_part))
+
+
 def _in_any_case(pattern: str) -> str:
     return "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in pattern)

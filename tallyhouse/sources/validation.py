@@ -4,12 +4,11 @@ The feeds are plain comma-separated text: quotes are data, padding stays and an
 null. Spark's CSV reader is more lenient than that, and cannot give a reason for a bad line.
 """
 
-import operator
-from functools import reduce
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tallyhouse import schemas
 from tallyhouse.functions.labels import first_match
@@ -36,45 +35,56 @@ REASONS = {
 }
 
 
-def validate_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One row per data line, with its place, its typed fields and its ``outcome``.
+def validate_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per data line, with its typed fields and its ``outcome``.
 
-    A file's first line is its header and is skipped, as are empty lines. Only a rejected line
-    has a ``reason`` and keeps its ``raw_line``. Nothing is shuffled, so this works on streams.
+    A file's first line is its header and is skipped, as are empty lines. A rejected line has a
+    ``reason`` and its columns of ``lines``; a loaded one has only those named in ``keep``.
+    Nothing is shuffled, so this works on streams.
     """
-    place = ("file_name", "line_no", "feed")
     text = r"if(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)"
-    split = lines.where(r"line_no != 1 AND raw_line NOT IN ('', '\r')").selectExpr(
-        *place, "raw_line", f"split({text}, ',') AS fields"
+    origin = (
+        name if name in keep else f"if(reason IS NULL, NULL, {name}) AS {name}"
+        for name in schemas.FEED_LINES.names
     )
-    typed = split.withColumns(
-        {field.name: _field_value(index, field.dataType) for index, field in enumerate(schema)}
-    )
-    return typed.withColumn("reason", _reason(schema)).selectExpr(
-        *place,
-        *schema.names,
-        "reason",
-        "if(reason IS NULL, NULL, raw_line) AS raw_line",
-        f"if(reason IS NULL, '{LOADED}', '{REJECTED}') AS {OUTCOME}",
+    outcome = f"if(reason IS NULL, '{LOADED}', '{REJECTED}') AS {OUTCOME}"
+    return (
+        lines.where(r"line_no != 1 AND raw_line NOT IN ('', '\r')")
+        .selectExpr("*", f"split({text}, ',') AS fields")
+        .selectExpr("*", *(_typed_value(index, field) for index, field in enumerate(schema)))
+        .withColumn("reason", _reason(schema))
+        .selectExpr(*schema.names, *origin, "reason", outcome)
     )
 
 
-def _field_value(index: int, kind: DataType) -> Column:
-    """The field as its type; null when it is empty or breaks a rule."""
-    field = F.get("fields", index)
-    if kind == schemas.TEXT:
-        return F.when(F.length(field).between(1, schemas.MAX_TEXT_LENGTH), field)
-    return F.when(field.rlike(rf"\A{NOTATIONS[kind]}\z"), field.try_cast(kind))
+def _typed_value(index: int, field: StructField) -> str:
+    """The field as its type; null when it is empty or does not fit."""
+    text = f"get(fields, {index})"
+    if field.dataType == schemas.TEXT:
+        fits = f"{text} != '' AND length({text}) <= {schemas.MAX_TEXT_LENGTH}"
+        return f"if({fits}, {text}, NULL) AS `{field.name}`"
+    return f"try_cast({text} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
 
 def _reason(schema: StructType) -> Column:
     cases = [(F.size("fields") != len(schema), "field_count")]
     for reason, kinds in REASONS.items():
-        unreadable = [
-            F.expr(f"`{field.name}` IS NULL AND get(fields, {index}) != ''")
+        misfits = [
+            f"`{field.name}` IS NULL AND get(fields, {index}) != ''"
             for index, field in enumerate(schema)
             if field.dataType in kinds
         ]
-        if unreadable:
-            cases.append((reduce(operator.or_, unreadable), reason))
+        if misfits:
+            cases.append((F.expr(" OR ".join(misfits)), reason))
+        if misfits and kinds[0] in NOTATIONS:
+            cases.append((~F.col("raw_line").rlike(_line_pattern(schema, kinds)), reason))
     return first_match(cases, None)
+
+
+def _line_pattern(schema: StructType, kinds: Collection[DataType]) -> str:
+    """Matches a whole line whose fields of the given types are empty or properly written."""
+    fields = (
+        f"(?:{NOTATIONS[field.dataType]})?" if field.dataType in kinds else "[^,]*"
+        for field in schema
+    )
+    return rf"\A{','.join(fields)}\r?\z"

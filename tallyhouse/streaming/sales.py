@@ -37,7 +37,7 @@ class SalesIngest(AppendJob):
 
     def transform(self, arrivals: Arrivals) -> DataFrame:
         lines = arrivals.stream().where(F.col("feed") == schemas.SALES)
-        return clean_sales(validate_lines(lines, schemas.BRONZE[schemas.SALES]))
+        return clean_sales(validate_lines(lines, schemas.BRONZE[schemas.SALES], keep=["file_name"]))
 
     def silver_sales(self) -> DataFrame:
         return self.read().where(F.col(OUTCOME) == LOADED).select(*CLEANED_SALES.names)

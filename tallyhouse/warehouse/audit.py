@@ -6,7 +6,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 
@@ -85,17 +85,23 @@ class LayerLoad:
                 table: pool.submit(inheritable_thread_target(spark)(self._timed), table, write)
                 for table, write in writers.items()
             }
-            for table, future in pending.items():
-                entry = self._entries[table]
-                try:
-                    row_count = future.result()
-                    commit(table)
-                except Exception as error:
-                    entry.fail(error)
-                    spark.sparkContext.cancelJobsWithTag(self._job_tag)
-                    raise LoadError(self._layer, table) from error
-                entry.status, entry.row_count = "loaded", row_count
-                log.info("%s.%s: %d rows in %.1f s", self._layer, table, row_count, entry.seconds)
+            try:
+                for table, written in pending.items():
+                    self._finish(table, written, commit)
+            except BaseException:
+                spark.sparkContext.cancelJobsWithTag(self._job_tag)
+                raise
+
+    def _finish(self, table: str, written: Future[int], commit: Callable[[str], None]) -> None:
+        entry = self._entries[table]
+        try:
+            row_count = written.result()
+            commit(table)
+        except Exception as error:
+            entry.fail(error)
+            raise LoadError(self._layer, table) from error
+        entry.status, entry.row_count = "loaded", row_count
+        log.info("%s.%s: %d rows in %.1f s", self._layer, table, row_count, entry.seconds)
 
     def _timed(self, table: str, write: Callable[[], int]) -> int:
         self._warehouse.spark.sparkContext.addJobTag(self._job_tag)

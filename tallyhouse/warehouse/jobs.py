@@ -1,11 +1,12 @@
 """The load jobs. Each replaces its layer in full, so after any stop it is simply run again."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.model.cleansing import stamp_load_time
@@ -14,6 +15,7 @@ from tallyhouse.model.silver import clean_layer
 from tallyhouse.model.star import Star
 from tallyhouse.quality.silver_checks import SilverChecks, summarise_findings
 from tallyhouse.sources.deliveries import Delivery, open_delivery
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.tables import Versions, read_rows, write_rows
 from tallyhouse.sources.validation import LOADED, OUTCOME, REJECTED, validate_lines
@@ -93,14 +95,10 @@ def check_silver(
     The layers default to the warehouse's own. ``Warehouse.quality`` reads what was stored.
     """
     checks = SilverChecks(bronze or warehouse.bronze(), silver or warehouse.silver(), as_of)
-    tables = {"findings": checks.findings, "value_domains": checks.value_domains}
     draft = warehouse.versions("quality").begin()
-
-    def write(name: str) -> int:
-        return write_rows(tables[name](), schemas.QUALITY[name], draft / name)
-
-    with LayerLoad(warehouse, "quality", tables) as attempt:
-        attempt.load({name: partial(write, name) for name in tables})
+    writers = partial(_writers, draft, schemas.QUALITY)
+    with LayerLoad(warehouse, "quality", schemas.QUALITY) as attempt:
+        attempt.load(writers(findings=checks.findings, value_domains=checks.value_domains))
         Versions.commit(draft)
     return summarise_findings(warehouse.quality("findings"))
 
@@ -117,19 +115,16 @@ def publish_gold(
     at all. ``silver`` defaults to the warehouse's own layer.
     """
     draft = warehouse.versions("gold").begin()
-
-    def writers(**builders) -> dict:
-        def write(name: str) -> int:
-            return write_rows(builders[name](), schemas.GOLD[name], draft / name)
-
-        return {name: partial(write, name) for name in builders}
+    writers = partial(_writers, draft, schemas.GOLD)
 
     def written(name: str) -> DataFrame:
         return read_rows(draft / name, schemas.GOLD[name])
 
     with LayerLoad(warehouse, "gold", schemas.GOLD) as attempt:
         star = Star.from_silver(silver or warehouse.silver(), erp_gender_fallback)
-        attempt.load(writers(dim_customers=star.customers.select, dim_products=star.products.select))
+        attempt.load(
+            writers(dim_customers=star.customers.select, dim_products=star.products.select)
+        )
         attempt.load(writers(fact_sales=star.sales))
         stored = Star.from_tables(*map(written, ("dim_customers", "dim_products", "fact_sales")))
         attempt.load(
@@ -140,3 +135,14 @@ def publish_gold(
         )
         Versions.commit(draft)
         warehouse.catalog.expose("gold", {name: draft / name for name in schemas.GOLD})
+
+
+def _writers(
+    draft: Location, declared: Mapping[str, StructType], **builders: Callable[[], DataFrame]
+) -> dict[str, Callable[[], int]]:
+    """For each named table, an action that builds it and writes it into a shared version."""
+
+    def write(name: str) -> int:
+        return write_rows(builders[name](), declared[name], draft / name)
+
+    return {name: partial(write, name) for name in builders}

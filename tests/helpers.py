@@ -21,7 +21,8 @@ AS_OF = date(2025, 1, 1)
 
 
 def frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    return literal_table(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return literal_table(spark, rows, columns)
 
 
 def record(feed: str, **values) -> tuple:

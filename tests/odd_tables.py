@@ -18,6 +18,7 @@ IDS = [None, -1, 0, 2**62, *range(1, 13), 7, 7, 7]
 NUMBERS = [None, "", "  ", " CN1", "cn2 ", "CN2", "É3", "é3", *(f"CN{n}" for n in range(1, 10))]
 NAMES = [None, "", " ", " Ada", "Ada ", "Ada", "ada", "\tBo", "\u00a0Cy", '"Di"', "Ｚ", "😀"]
 PRODUCTS = [None, "", "p1 ", " P1", "GONE", "P1", "P1", "P1", "P2", "P2", "P3", "P3", "P4", "P5"]
+PRODUCT_KEYS = ["aa-bb-p1", "CC-DD-P1", "CC-DD-P2 ", "EE-FF-P3", "AA-BB-P4", "ZZ-ZZ-P5"]
 DAYS = [None, date(2022, 12, 31), date(2023, 1, 1), date(2023, 1, 1), date(2024, 2, 29)]
 STARTS = [
     None,
@@ -44,7 +45,7 @@ VALUES = {
     ),
     schemas.PRODUCTS: (
         [None, *range(1, 30)],
-        [None, "AA", "AA-BB", "aa-bb-p1", "CC-DD-P1", "CC-DD-P2 ", "EE-FF-P3", "AA-BB-P4", "ZZ-ZZ-P5"],
+        [None, "AA", "AA-BB", *PRODUCT_KEYS],
         [None, "Tent", "Tent ", " Tent", "TENT", "Stove", "Mat", "Boot", "Kettle", "  "],
         [None, -5, 0, 99, 100, 500, 501, 1000, 1001],
         [None, "M ", "r", " S", "T", "X"],
@@ -106,7 +107,7 @@ def write_extracts(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     for name, schema in EXTRACTS.items():
         rows = tables.get(name, [])
         for part in range(2):
-            write_parquet(folder / f"{name}.parquet" / f"part-{part}.parquet", rows[part::2], schema)
+            write_parquet(folder / f"{name}.parquet/part-{part}.parquet", rows[part::2], schema)
     return str(folder)
 
 

@@ -32,7 +32,8 @@ def test_merges_and_streams_see_the_same_customers(spark, odd_data, tmp_path):
     keys, latest = str(tmp_path / "keys"), str(tmp_path / "latest")
     main(["assign-keys", *source, "--target", keys, "--number", "1"])
     main(["stream", "customers", *source, "--target", latest])
-    assert CustomerKeys(spark, keys).read().count() == LatestCustomers(spark, latest).read().count() > 0
+    customers = LatestCustomers(spark, latest).read().count()
+    assert CustomerKeys(spark, keys).read().count() == customers > 0
 
 
 def test_queries_are_listed_with_their_purpose(capsys):

@@ -41,7 +41,8 @@ def before_held_out_year(star):
 
 def area_under_curve(scores, outcomes):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +66,8 @@ def test_distinct_estimates_are_within_five_percent(spark, folder):
         """,
         folder,
     )
-    found = {row[:2]: row[2:] for row in rows_of(estimates.approx_customers_by_period(spark, folder))}
+    periods = rows_of(estimates.approx_customers_by_period(spark, folder))
+    found = {row[:2]: row[2:] for row in periods}
     assert found == {row[:2]: pytest.approx(row[2:], rel=0.05, abs=2) for row in truth}
 
 

@@ -136,9 +136,9 @@ def test_segments_at_their_limits(spark):
         (5001, 11, "NEW", "NEW"),
     ]
     lines = [
-        line
+        sale(number, None, day, amount)
         for number, (spend, months, *_) in enumerate(expected)
-        for line in (sale(number, None, 20230131, 1), sale(number, None, last_days[months], spend - 1))
+        for day, amount in ((20230131, 1), (last_days[months], spend - 1))
     ]
     star = star_of(spark, crm_cust_info=[*map(customer, range(5))], crm_sales_details=lines)
     segments = customers.customer_segments(star).orderBy("customer_key").drop("customer_key")

@@ -122,7 +122,8 @@ def test_a_third_of_all_versions_under_one_key_are_spread(wide_spark, start):
     versions = wide_spark.range(0, 30_000, 1, 1).selectExpr(
         "if(id % 3 = 0, NULL, id) AS k", f"date_from_unix_date(int({start})) AS start", "id"
     )
-    assert largest_partition_share(derive_validity(versions, "k", "start", ["id"], "end")) < 0.12
+    one_file = stage(versions).rows
+    assert largest_partition_share(derive_validity(one_file, "k", "start", ["id"], "end")) < 0.12
 
 
 def test_repeat_rows_numbers_every_copy(spark, monkeypatch):
@@ -141,7 +142,8 @@ def test_distinct_counts_equal_sparks_own(spark):
     assert bag_of(totals) == bag_of(expected)
 
     cube = rows.cube("a", "b").agg(F.grouping_id().alias("id"), F.count_distinct("v").alias("vs"))
-    assert bag_of(cube_distinct(rows, ["a", "b"], "v", "vs")) == bag_of(cube.select("id", "a", "b", "vs"))
+    counts = cube_distinct(rows, ["a", "b"], "v", "vs")
+    assert bag_of(counts) == bag_of(cube.select("id", "a", "b", "vs"))
 
 
 def test_components_of_long_chains_hubs_and_cycles(spark):
@@ -169,7 +171,8 @@ def test_components_of_long_chains_hubs_and_cycles(spark):
 @pytest.mark.parametrize("oversized_from", [5, 2000])
 def test_itemsets_equal_brute_force_with_or_without_baskets_set_aside(spark, oversized_from):
     pick = random.Random(7)
-    baskets = [list("abcdefghij"), *(pick.choices("abcdefgh", k=pick.randint(1, 7)) for _ in range(50))]
+    ordinary = [pick.choices("abcdefgh", k=pick.randint(1, 7)) for _ in range(50)]
+    baskets = [list("abcdefghij"), *ordinary]
     counts = Counter(
         subset
         for basket in baskets

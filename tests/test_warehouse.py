@@ -24,7 +24,7 @@ def statuses(warehouse, layer):
 
 def unreadable(rows):
     """The same columns, in a table that fails once a task reads it."""
-    return rows.where(f"assert_true(spark_partition_id() < 0 AND {rows.columns[0]} IS NULL) IS NULL")
+    return rows.where("assert_true(spark_partition_id() < 0) IS NULL")
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +69,8 @@ def test_rejected_lines_and_offending_rows_are_kept(refreshed):
     ]
     [(check, row)] = rows_of(refreshed.quality("findings"))
     assert (check, json.loads(row)["sls_ord_num"]) == ("sales_date_order", "SO2")
-    assert (schemas.CATEGORIES, "maintenance", "Yes", 1) in bag_of(refreshed.quality("value_domains"))
+    domains = rows_of(refreshed.quality("value_domains"))
+    assert (schemas.CATEGORIES, "maintenance", "Yes", 1) in domains
 
 
 def test_audit_times_every_table_and_layer(refreshed):
@@ -144,7 +145,7 @@ def test_a_table_that_owns_its_data_is_never_replaced(spark, tmp_path):
 
 
 @pytest.fixture(scope="module")
-def published_odd_data(spark, odd_data, tmp_path_factory):
+def published(spark, odd_data, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("published")), "published_")
     jobs.publish_gold(warehouse, AS_OF, open_silver(spark, odd_data))
     return warehouse.root.path
@@ -152,8 +153,14 @@ def published_odd_data(spark, odd_data, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "name",
-    ["key_metrics", "revenue_by_customer", "top_products_by_country", "cohort_retention", "sales_cube"],
+    [
+        "key_metrics",
+        "revenue_by_customer",
+        "top_products_by_country",
+        "cohort_retention",
+        "sales_cube",
+    ],
 )
-def test_a_published_star_answers_like_a_derived_one(name, spread_spark, odd_data, published_odd_data):
+def test_a_published_star_answers_like_a_derived_one(name, spread_spark, odd_data, published):
     expected = run_sql(sql_statements()[name], odd_data)
-    assert_same_result(named_queries()[name](spread_spark, published_odd_data), expected)
+    assert_same_result(named_queries()[name](spread_spark, published), expected)

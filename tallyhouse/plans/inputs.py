@@ -41,5 +41,8 @@ def open_checks(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE)
 
 
 def trial_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in scratch space, under SQL names that clash with no real one."""
+    """An empty warehouse in scratch space, under SQL names that clash with no real one.
+
+    Its files go when the application ends. A lasting metastore keeps the ``trial_`` names.
+    """
     return Warehouse(spark, scratch_folder(spark).path, f"trial_{uuid.uuid4().hex[:12]}_")

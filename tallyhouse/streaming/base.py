@@ -1,5 +1,6 @@
 """What the streaming jobs share: a source of arriving files, a checkpoint and two kinds of sink."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -32,11 +34,14 @@ class Arrivals:
     files_per_batch: int = 1000
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
         # A file stream insists on a folder unless its path is a pattern.
         parent, _, name = Location(self.spark, self.path).path.rpartition("/")
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(
-            f"{parent}/{{{name}}}"
+        return (
+            self.spark.readStream.schema(self.schema)
+            .option("maxFilesPerTrigger", self.files_per_batch)
+            # By default, a file stamped a week before the newest one would be skipped.
+            .option("maxFileAge", "36500d")
+            .parquet(f"{parent}/{{{name}}}")
         )
 
     def so_far(self) -> DataFrame:
@@ -105,7 +110,7 @@ class UpsertJob(StreamJob):
         self.table = KeyedTable(self.target / "table", self.schema, self.keys)
 
     def start(self, arrivals: Arrivals, every: str | None = None) -> StreamingQuery:
-        with _unless_configured(arrivals.spark, STATE_ON_DISK):
+        with _STARTING, _unless_configured(arrivals.spark, STATE_ON_DISK):
             return super().start(arrivals, every)
 
     def read(self) -> DataFrame:

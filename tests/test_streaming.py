@@ -1,5 +1,8 @@
 """Streams must end where a batch does, whatever the batch boundaries and however they stop."""
 
+import os
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,7 +19,7 @@ PARTS = 3
 
 
 class Inbox:
-    """A folder into which the odd rows of one table arrive, part by part."""
+    """A folder into which the odd rows of one table arrive, in parts written a year apart."""
 
     def __init__(self, spark, folder, table):
         self._folder, self._table = folder / "inbox", table
@@ -26,7 +29,10 @@ class Inbox:
     def deliver(self, *parts):
         for part in parts:
             rows = odd_rows()[self._table][part::PARTS]
-            write_parquet(self._folder / f"{part}.parquet", rows, EXTRACTS[self._table])
+            path = self._folder / f"{part}.parquet"
+            write_parquet(path, rows, EXTRACTS[self._table])
+            written = datetime(2020 + part, 1, 1).timestamp()
+            os.utime(path, (written, written))
         return self.arrivals
 
 

@@ -9,7 +9,7 @@ from tallyhouse.functions.arithmetic import sum_or_zero
 from tallyhouse.model.star import Star
 from tallyhouse.operators.aggregation import LEVEL, cube_distinct
 from tallyhouse.operators.frames import union_all
-from tallyhouse.sources.scratch import stage
+from tallyhouse.runtime.scratch import stage
 
 DASHBOARD_AXES = ("order_year", "country", "category")
 

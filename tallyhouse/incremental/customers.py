@@ -8,7 +8,7 @@ from tallyhouse.functions.labels import first_match
 from tallyhouse.model.cleansing import latest_customer_records
 from tallyhouse.model.silver import tidy_customer_fields
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.runtime.filesystem import Location
 from tallyhouse.sources.tables import KeyedTable, Table
 
 CUSTOMER = schemas.CLEANED[schemas.CUSTOMERS]

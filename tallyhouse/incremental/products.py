@@ -9,7 +9,7 @@ from tallyhouse.model.cleansing import rebuild_product_validity
 from tallyhouse.model.silver import tidy_product_fields
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import join_on_values
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.runtime.filesystem import Location
 from tallyhouse.sources.tables import KeyedTable
 
 DELIVERED_VERSION = schemas.BRONZE[schemas.PRODUCTS]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions.labels import first_match
 from tallyhouse.operators.frames import union_all
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.runtime.filesystem import Location
 from tallyhouse.sources.tables import PartitionedTable
 
 MONTH = "order_month"

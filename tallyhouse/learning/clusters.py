@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import stage
+from tallyhouse.runtime.scratch import stage
 
 # Spend and orders have long tails, so they enter as logarithms. Spend must stay first.
 FEATURES = {

@@ -18,7 +18,7 @@ from tallyhouse.operators.frames import repeat_rows, union_all
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.ranking import rank_top
-from tallyhouse.sources.scratch import Staged, stage
+from tallyhouse.runtime.scratch import Staged, stage
 
 ALL_PRODUCTS = "all"
 SUBCATEGORY_SHELF = "to_json(array(subcategory))"

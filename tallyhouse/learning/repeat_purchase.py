@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model.star import Star
-from tallyhouse.sources.scratch import stage
+from tallyhouse.runtime.scratch import stage
 
 # What the model knows about a buyer on a given day, from the fields of ``_history_before``.
 FEATURES = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions.text import match_key
 from tallyhouse.model.cleansing import UNKNOWN
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, prepare_lookup
 from tallyhouse.sources.layer import Layer
 
 NUMBER = "_number"
@@ -67,9 +67,7 @@ def product_rows(silver: Layer) -> DataFrame:
     A product whose category the lookup lists twice comes twice.
     """
     current = silver[schemas.PRODUCTS].where(F.isnull("prd_end_dt"))
-    categories = silver[schemas.CATEGORIES].select(
-        match_key("id").alias(NUMBER), "cat", "subcat", "maintenance"
-    )
+    categories = prepare_lookup(silver[schemas.CATEGORIES].withColumn(NUMBER, match_key("id")))
     joined = balanced_join(current.withColumn(NUMBER, match_key("cat_id")), categories, on=NUMBER)
     return joined.selectExpr(
         "prd_id AS product_id",

@@ -14,7 +14,7 @@ from tallyhouse.model.segments import REPORTED_RULE, SegmentRule
 from tallyhouse.model.star import FIRST_ORDER, LAST_ORDER, REVENUE, UNITS, Star
 from tallyhouse.operators.aggregation import totals_with_distinct
 from tallyhouse.operators.joins import balanced_join, join_on_values
-from tallyhouse.sources.scratch import stage
+from tallyhouse.runtime.scratch import stage
 
 # Report labels, spelt as dashboards expect them: by highest age and by lowest sales.
 AGE_GROUPS = {19: "UNDER 20", 29: "20 - 29", 39: "30 - 39", 49: "40 - 49"}

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.text import match_key
 from tallyhouse.model import dimensions
 from tallyhouse.operators.aggregation import Measure
@@ -24,8 +23,9 @@ from tallyhouse.operators.frames import repeat_rows
 from tallyhouse.operators.joins import Lookup, balanced_join, prepare_lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.skew import is_small
+from tallyhouse.runtime.concurrency import side_by_side
+from tallyhouse.runtime.scratch import Staged, stage
 from tallyhouse.sources.layer import Layer
-from tallyhouse.sources.scratch import Staged, stage
 
 FACT_COLUMNS = tuple(schemas.GOLD["fact_sales"].names)
 CUSTOMER_LINK = "_customer_link"

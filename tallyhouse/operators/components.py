@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import balanced_join, prepare_lookup
-from tallyhouse.sources.scratch import stage
+from tallyhouse.runtime.scratch import stage
 
 
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -22,12 +22,12 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
     current = stage(downward)
     unsettled = current.row_count
     while unsettled:
-        current = stage(_contract(current.rows), moved=F.count_if("moved"))
+        current = stage(_shorten(current.rows), moved=F.count_if("moved"))
         unsettled = current.metrics["moved"]
     return current.rows.select("node", "root")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _shorten(edges: DataFrame) -> DataFrame:
     """Point every edge at a lower node of the same component, where one is in sight.
 
     A node keeps only the edge to its lowest neighbour and passes its other neighbours on to that

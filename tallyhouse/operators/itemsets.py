@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.skew import hot_keys
-from tallyhouse.sources.scratch import Staged, stage
+from tallyhouse.runtime.scratch import Staged, stage
 
 ASIDE_BITS = 10
 

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse import settings
-from tallyhouse.concurrency import side_by_side
 from tallyhouse.operators.skew import hot_keys, is_small, scatter
-from tallyhouse.sources.scratch import Staged, stage
+from tallyhouse.runtime import settings
+from tallyhouse.runtime.concurrency import side_by_side
+from tallyhouse.runtime.scratch import Staged, stage
 
 SLOT = "_slot"
 MIN_SALTS = 256

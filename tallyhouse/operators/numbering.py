@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import sum_or_zero
-from tallyhouse.sources.scratch import Staged, stage
+from tallyhouse.runtime.scratch import Staged, stage
 
 BLOCK = "_block"
 ROW_ID = "_row_id"

@@ -6,27 +6,26 @@ Sizes and samples decide only where rows go. They never decide which rows come o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse import settings
-from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.scratch import Staged
+from tallyhouse.runtime import settings
+from tallyhouse.runtime.filesystem import Location
+from tallyhouse.runtime.scratch import Staged
 
 # Keys beyond the hottest thousand hold under 0.1% of the rows each; they are treated as ordinary.
 MAX_HOT_KEYS = 1000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 TYPICAL_COMPRESSION = 8
+MAX_SMALL_FILES = 64
 
 
 def is_small(table: DataFrame | Staged) -> bool:
     """Whether a table is within the broadcast limit: as measured if staged, else by its files."""
     if isinstance(table, Staged):
         return table.size_in_bytes < settings.broadcast_bytes(table.rows.sparkSession)
-    allowance = settings.broadcast_bytes(table.sparkSession) // TYPICAL_COMPRESSION
-    files = table.inputFiles()
-    for uri in files:
-        allowance -= Location.from_uri(table.sparkSession, uri).size()
-        if allowance <= 0:
-            return False
-    return bool(files)
+    spark, files = table.sparkSession, table.inputFiles()
+    if not (settings.broadcasts_by_estimate(spark) and 0 < len(files) <= MAX_SMALL_FILES):
+        return False
+    on_disk = sum(Location.from_uri(spark, uri).size() for uri in files)
+    return on_disk * TYPICAL_COMPRESSION < settings.broadcast_bytes(spark)
 
 
 def hot_keys(rows: DataFrame, key: str, threshold: int | None = None) -> list:

@@ -8,8 +8,8 @@ from tallyhouse.analytics import approximate
 from tallyhouse.learning import clusters, forecast, recommendations, repeat_purchase
 from tallyhouse.model.reports import report_customers
 from tallyhouse.plans.inputs import REPORTING_DATE, open_bronze, open_silver, open_star
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.schemas import SALES
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import Table
 
 

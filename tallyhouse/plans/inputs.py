@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 from tallyhouse.model.silver import clean_layer
 from tallyhouse.model.star import Star
 from tallyhouse.quality.silver_checks import SilverChecks
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.layer import Layer, read_extracts
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.warehouse.store import Warehouse
 
 # The day on which ready-made queries report, unless they are given another. It is fixed so that

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.plans.inputs import REPORTING_DATE, open_bronze, open_silver, trial_warehouse
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.runtime.filesystem import Location
 from tallyhouse.sources.layer import extract_path
 from tallyhouse.warehouse import jobs, summaries
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.plans.inputs import open_star
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.deliveries import LINE_TABLE
 from tallyhouse.sources.layer import extract_path
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.streaming.base import Arrivals
 from tallyhouse.streaming.customers import CustomerSegments, LatestCustomers
 from tallyhouse.streaming.sales import DailyCategorySales, SalesFact, SalesIngest

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.runtime.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 WORD_BYTES = 8

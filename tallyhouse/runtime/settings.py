@@ -8,11 +8,14 @@ HOT_KEY_ROWS = "spark.tallyhouse.hotKeyRows"
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest table, uncompressed, that may be sent to every executor."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return 0
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
+def broadcasts_by_estimate(spark: SparkSession) -> bool:
+    """Whether Spark may broadcast a table on the strength of its own size estimate."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which one join key is spread over many tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, "100000"))

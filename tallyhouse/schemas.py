@@ -1,7 +1,6 @@
 """Declared schemas of the three layers. Nothing in the warehouse infers a schema."""
 
 from pyspark.sql.types import (
-    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -17,7 +16,6 @@ TEXT = StringType()
 INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()
-BOOLEAN = BooleanType()
 DATE = DateType()
 TIMESTAMP = TimestampNTZType()
 

@@ -1 +1 @@
-"""Where rows come from and go to: deliveries, extracts, stored tables and scratch space."""
+"""Where rows come from and go to: deliveries, extracts and stored tables."""

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators.joins import balanced_join, prepare_lookup
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.runtime.filesystem import Location
+from tallyhouse.runtime.scratch import stage
 from tallyhouse.sources.layer import extract_path
-from tallyhouse.sources.scratch import stage
 
 Delivery = Callable[[str], DataFrame]
 
@@ -47,16 +47,19 @@ def line_table(spark: SparkSession, path: str) -> Delivery:
 
 
 def csv_folder(spark: SparkSession, folder: str, files: Mapping[str, str] = FEED_FILES) -> Delivery:
-    """A delivery of CSV files. Asking for a feed that has no file is an error."""
+    """A delivery of CSV files. Asking for a feed that has no file is an error.
+
+    ``files`` gives each feed's ``subfolder/pattern``, or ``subfolder/**/pattern`` for any depth.
+    """
     root = Location(spark, folder)
 
     def lines(feed: str) -> DataFrame:
         subfolder, _, pattern = files[feed].rpartition("/")
         text = spark.read.text(
-            (root / subfolder).path,
+            (root / subfolder.removesuffix("**")).path,
             lineSep="\n",
             pathGlobFilter=_in_any_case(pattern),
-            recursiveFileLookup=True,
+            recursiveFileLookup=subfolder.endswith("**"),
         )
         if not text.inputFiles():
             raise FileNotFoundError(f"{root.path} holds no {files[feed]}.")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tallyhouse import schemas
 from tallyhouse.operators.frames import literal_table
 from tallyhouse.operators.joins import join_on_values
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.runtime.filesystem import Location
 
 VERSION = "version"
 # A full version replaces all before it; a patch adds to them.

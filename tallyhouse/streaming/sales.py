@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.concurrency import side_by_side
 from tallyhouse.model.silver import clean_sales
 from tallyhouse.model.star import (
     CUSTOMER_LINK,
@@ -18,7 +17,8 @@ from tallyhouse.model.star import (
     order_lines,
 )
 from tallyhouse.operators.joins import Lookup, balanced_join, prepare_lookup
-from tallyhouse.sources.scratch import stage
+from tallyhouse.runtime.concurrency import side_by_side
+from tallyhouse.runtime.scratch import stage
 from tallyhouse.sources.tables import Versions, read_rows, write_rows
 from tallyhouse.sources.validation import LOADED, OUTCOME, REJECTED, validate_lines
 from tallyhouse.streaming.base import AppendJob, Arrivals, UpsertJob

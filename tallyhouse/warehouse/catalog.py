@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators.frames import literal_table, union_all
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.runtime.filesystem import Location
 
 LAYERS = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.GOLD}
 INVENTORY = schemas.schema_of(

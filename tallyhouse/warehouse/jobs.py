@@ -14,8 +14,8 @@ from tallyhouse.model.reports import report_customers, report_products
 from tallyhouse.model.silver import clean_layer
 from tallyhouse.model.star import Star
 from tallyhouse.quality.silver_checks import SilverChecks, summarise_findings
+from tallyhouse.runtime.filesystem import Location
 from tallyhouse.sources.deliveries import Delivery, open_delivery
-from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.tables import Versions, read_rows, write_rows
 from tallyhouse.sources.validation import LOADED, OUTCOME, REJECTED, validate_lines

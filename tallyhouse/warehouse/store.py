@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas
 from tallyhouse.model.star import Star
 from tallyhouse.operators.frames import union_all
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.runtime.filesystem import Location
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.tables import Table, Versions, read_rows
 from tallyhouse.sources.validation import LOADED, OUTCOME, REJECTED

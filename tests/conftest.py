@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse import settings
+from tallyhouse.runtime import settings
 from tallyhouse.session import build_session
 from tests import odd_tables
 
@@ -38,6 +38,7 @@ def spread_spark(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    session.conf.set(settings.BROADCAST_BYTES, "0")
     session.conf.set(settings.HOT_KEY_ROWS, "3")
     return session
 

@@ -20,7 +20,7 @@ from tallyhouse.model.star import Star
 from tallyhouse.plans import estimates
 from tallyhouse.plans.index import named_queries, with_views
 from tallyhouse.plans.inputs import open_star
-from tallyhouse.sources.scratch import stage
+from tallyhouse.runtime.scratch import stage
 from tests.helpers import AS_OF, bag_of, frame, rows_of, run_sql, sale, values_of
 
 ESTIMATES = [run for run in named_queries().values() if run.__module__ == estimates.__name__]

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse import settings
 from tallyhouse.operators import frames
 from tallyhouse.operators.aggregation import cube_distinct, totals_with_distinct
 from tallyhouse.operators.components import component_roots
@@ -18,7 +17,8 @@ from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.numbering import accumulate_rows, number_rows
 from tallyhouse.operators.skew import hot_keys, is_small
 from tallyhouse.operators.versions import derive_validity, keep_latest, running_latest
-from tallyhouse.sources.scratch import stage
+from tallyhouse.runtime import settings
+from tallyhouse.runtime.scratch import stage
 from tests.helpers import bag_of, frame, rows_of, values_of
 
 
@@ -38,6 +38,7 @@ def wide_spark(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set(settings.BROADCAST_BYTES, "0")
     session.conf.set(settings.HOT_KEY_ROWS, "1000")
     return session
 

@@ -10,7 +10,7 @@ from tallyhouse.model.star import Star
 from tallyhouse.plans import checks, tables
 from tallyhouse.plans.index import named_queries
 from tallyhouse.plans.inputs import open_star
-from tallyhouse.sources.scratch import stage
+from tallyhouse.runtime.scratch import stage
 
 # HotSpot interprets, rather than compiles, any method with more bytes than this.
 JIT_LIMIT = 8000

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.runtime.filesystem import Location
+from tallyhouse.runtime.scratch import shared_folder, stage
 from tallyhouse.sources.deliveries import csv_folder
-from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.scratch import shared_folder, stage
 from tallyhouse.sources.tables import KeyedTable, Table
 from tallyhouse.sources.validation import validate_lines
 from tests.helpers import bag_of, frame, rows_of, values_of
@@ -32,7 +32,8 @@ def test_csv_files_come_back_line_for_line_across_splits(spark, tmp_path):
         "source_erp/loc_a101 b+c.csv": ["", "", "a\rb,c", '"x,y" , ', "x" * 900, "CN-1,"],
     }
     folder = tmp_path / "in box"
-    (folder / "source_erp").mkdir(parents=True)
+    (folder / "source_erp/archive").mkdir(parents=True)
+    (folder / "source_erp/archive/loc_a101.csv").write_text("not,delivered")
     for name, lines in files.items():
         (folder / name).write_bytes("\n".join(lines).encode())
     assert sorted(rows_of(csv_folder(session, str(folder))(schemas.LOCATIONS))) == [

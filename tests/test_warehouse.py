@@ -7,7 +7,7 @@ import pytest
 from tallyhouse import schemas
 from tallyhouse.plans.index import named_queries, sql_statements
 from tallyhouse.plans.inputs import open_silver
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.runtime.filesystem import Location
 from tallyhouse.warehouse import jobs, summaries
 from tallyhouse.warehouse.audit import LoadError
 from tallyhouse.warehouse.store import Warehouse

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.magnitudes import revenue_by
 from tallyhouse.model.star import REVENUE, Star
 from tallyhouse.operators.ranking import rank_top
+from tallyhouse.runtime.scratch import stage
 
 
 def top_by_revenue(star: Star, attribute: str, n: int = 5) -> DataFrame:
@@ -49,8 +50,9 @@ def least_active_customers(star: Star, n: int = 3) -> DataFrame:
     return _with_names(fewest, star, "first_name", "last_name").orderBy(*order)
 
 
-def _with_names(winners: DataFrame, star: Star, *names: str) -> DataFrame:
-    """Add names to the few rows of a top-n report, without shuffling the dimension."""
+def _with_names(top: DataFrame, star: Star, *names: str) -> DataFrame:
+    """Add names to the n rows of a top-n report, without shuffling the dimension."""
+    winners = stage(top).rows
     keys = F.broadcast(winners.select("customer_key"))
     named = star.customers.select("customer_key", *names).join(keys, "customer_key", "left_semi")
     return winners.join(F.broadcast(named), "customer_key", "left").select(

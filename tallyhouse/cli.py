@@ -15,6 +15,7 @@ from tallyhouse.incremental.sales import MonthlySales
 from tallyhouse.model.silver import clean_sales
 from tallyhouse.plans.index import named_queries
 from tallyhouse.plans.inputs import open_star
+from tallyhouse.quality.silver_checks import CHECK_NAMES
 from tallyhouse.session import build_session
 from tallyhouse.streaming.base import Arrivals
 from tallyhouse.streaming.customers import CustomerSegments, LatestCustomers
@@ -73,7 +74,11 @@ def load_silver(spark: SparkSession, args: Namespace) -> None:
 
 def check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the quality checks on the silver tables and store their findings."""
-    return jobs.check_silver(_warehouse(spark, args), args.as_of)
+    summary = jobs.check_silver(_warehouse(spark, args), args.as_of)
+    failed = {row.check_name for row in summary.where("NOT passed").collect()}
+    if blocking := sorted(failed.intersection(args.fail_on)):
+        raise SystemExit(f"Checks with findings: {', '.join(blocking)}")
+    return summary
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -164,7 +169,9 @@ def build_parser() -> ArgumentParser:
     add(refresh, "--source", *IN_WAREHOUSE, "--as-of")
     add(load_bronze, "--source", *IN_WAREHOUSE)
     add(load_silver, *IN_WAREHOUSE, "--as-of")
-    add(check, *IN_WAREHOUSE, "--as-of")
+    add(check, *IN_WAREHOUSE, "--as-of").add_argument(
+        "--fail-on", nargs="+", default=(), choices=CHECK_NAMES, help="checks that must pass"
+    )
     add(publish, *IN_WAREHOUSE, "--as-of").add_argument(
         "--erp-gender-fallback", action="store_true", help="let the ERP fill unknown genders"
     )

@@ -19,8 +19,8 @@ FEATURES = {
 def customer_clusters(report: DataFrame, groups: int = 4, seed: int = 1) -> DataFrame:
     """Sort the known customers of the customer report into ``groups`` by k-means.
 
-    Features are scaled to equal weight. Clusters are numbered by rising spend, so that a number
-    keeps its meaning from run to run.
+    The report's ``customer_activity`` is enough. Features are scaled to equal weight. Clusters
+    are numbered by rising spend, so that a number keeps its meaning from run to run.
     """
     labels = ("customer_key", "customer_segment")
     customers = stage(

@@ -35,32 +35,43 @@ PRODUCT_ATTRIBUTES = (
 )
 
 
-def report_customers(star: Star, as_of: date, rule: SegmentRule = REPORTED_RULE) -> DataFrame:
-    """Orders, spend, age group, segment and recency of every customer with a dated sale.
+def customer_activity(
+    star: Star, as_of: date, rule: SegmentRule = REPORTED_RULE, **also_distinct: str
+) -> DataFrame:
+    """Orders, spend, spans and segment per customer key, over the dated sales.
 
-    Sales without a known customer form one row. The fact is aggregated on the key alone, and
-    names are joined to the result.
+    Sales without a known customer form one row. Each keyword names a further distinct count and
+    the column that it counts.
     """
-    lines = star.dated().sales("customer_key", "product_ref", *ACTIVITY_COLUMNS)
+    lines = star.dated().sales("customer_key", *ACTIVITY_COLUMNS, *also_distinct.values())
     activity = totals_with_distinct(
         lines,
         by=["customer_key"],
-        distinct={"total_orders": "order_number", "total_products": "product_ref"},
+        distinct={"total_orders": "order_number", **also_distinct},
         measures={**ACTIVITY, "total_quantity": UNITS},
     )
+    segment = rule.segment(F.col("lifespan"), F.col("total_sales"))
+    return activity.withColumns(_spans(as_of)).withColumn("customer_segment", segment)
+
+
+def report_customers(star: Star, as_of: date, rule: SegmentRule = REPORTED_RULE) -> DataFrame:
+    """Orders, spend, age group, segment and recency of every customer with a dated sale.
+
+    The fact is aggregated on the key alone, and names are joined to the result.
+    """
+    activity = customer_activity(star, as_of, rule, total_products="product_ref")
     customers = star.customers.select(
         "customer_key", "customer_number", "first_name", "last_name", "birthdate"
     )
-    sales = F.col("total_sales")
+    has_no_sales = F.col("total_sales") == 0
     return (
         activity.join(customers, "customer_key", "left")
-        .withColumns({"age": calendar_years("birthdate", F.lit(as_of)), **_spans(as_of)})
+        .withColumn("age", calendar_years("birthdate", F.lit(as_of)))
         .withColumns(
             {
                 "customer_name": full_name("first_name", "last_name"),
                 "age_group": band_up_to(F.col("age"), AGE_GROUPS, OLDEST_AGE_GROUP),
-                "customer_segment": rule.segment(F.col("lifespan"), sales),
-                "avg_order_value": F.when(sales == 0, 0).otherwise(_sales_per_order()),
+                "avg_order_value": F.when(has_no_sales, 0).otherwise(_sales_per_order()),
                 "avg_monthly_spend": _sales_per_month(),
             }
         )

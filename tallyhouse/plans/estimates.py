@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import approximate
 from tallyhouse.learning import clusters, forecast, recommendations, repeat_purchase
-from tallyhouse.model.reports import report_customers
+from tallyhouse.model.reports import customer_activity
 from tallyhouse.plans.inputs import REPORTING_DATE, open_bronze, open_silver, open_star
 from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.schemas import SALES
@@ -32,7 +32,7 @@ def approx_heavy_sales_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_clusters(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Four learned groups of customers who behave alike, beside their fixed segments."""
-    return clusters.customer_clusters(report_customers(open_star(spark, folder, as_of), as_of))
+    return clusters.customer_clusters(customer_activity(open_star(spark, folder, as_of), as_of))
 
 
 def repeat_purchase_scores(

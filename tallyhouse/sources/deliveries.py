@@ -54,21 +54,28 @@ def csv_folder(spark: SparkSession, folder: str, files: Mapping[str, str] = FEED
     root = Location(spark, folder)
 
     def lines(feed: str) -> DataFrame:
-        subfolder, _, pattern = files[feed].rpartition("/")
-        text = spark.read.text(
-            (root / subfolder.removesuffix("**")).path,
-            lineSep="\n",
-            pathGlobFilter=_in_any_case(pattern),
-            recursiveFileLookup=subfolder.endswith("**"),
-        )
-        if not text.inputFiles():
-            raise FileNotFoundError(f"{root.path} holds no {files[feed]}.")
+        text = _read_text(root, files[feed])
         origin = {"file_name": _relative_path("file", root), "feed": F.lit(feed)}
         return _number_lines(text).withColumns(origin).select(*schemas.FEED_LINES.names)
 
     return lines
 
 
+def _read_text(root: Location, files: str) -> DataFrame:
+    subfolder, _, pattern = files.rpartition("/")
+    folder = root / subfolder.removesuffix("**")
+    if folder.exists():
+        text = root.spark.read.text(
+            folder.path,
+            lineSep="\n",
+            pathGlobFilter=_in_any_case(pattern),
+            recursiveFileLookup=subfolder.endswith("**"),
+        )
+        if text.inputFiles():
+            return text
+    raise FileNotFoundError(f"{root.path} holds no {files}.")
+
+
 def _number_lines(text: DataFrame) -> DataFrame:
     """Number the lines of each file from 1, while a large file is still read by many tasks.
 

@@ -125,7 +125,8 @@ def publish_gold(
         attempt.load(
             writers(dim_customers=star.customers.select, dim_products=star.products.select)
         )
-        attempt.load(writers(fact_sales=star.sales))
+        # In date order within each file, Parquet's statistics let a date range skip the rest.
+        attempt.load(writers(fact_sales=lambda: star.sales().sortWithinPartitions("order_date")))
         stored = Star.from_tables(*map(written, ("dim_customers", "dim_products", "fact_sales")))
         attempt.load(
             writers(

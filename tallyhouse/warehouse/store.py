@@ -61,6 +61,8 @@ class Warehouse:
             for feed in schemas.BRONZE
             for version in self.versions("bronze", feed).live()
         ]
+        if not paths:
+            raise FileNotFoundError(f"No feed has been loaded into {self.root.path} yet.")
         return self.spark.read.schema(schemas.QUARANTINE).parquet(*paths)
 
     def quality(self, table: str) -> DataFrame:

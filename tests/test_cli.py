@@ -15,6 +15,8 @@ def test_layers_load_one_by_one_and_can_be_queried(spark, tmp_path, capsys):
     target = ["--warehouse", root, "--schema-prefix", "cli_"]
     main(["load-bronze", "--source", write_delivery(tmp_path / "source"), *target])
     main(["load-silver", *target])
+    with pytest.raises(SystemExit, match="findings: sales_date_order$"):
+        main(["check", *target, "--fail-on", "customer_key", "sales_date_order"])
     main(["publish", *target, "--as-of", "2030-01-01"])
 
     main(["sql", "SELECT max(age) FROM cli_gold.report_customers", *target])

@@ -197,8 +197,9 @@ def test_forecast_learns_own_seasons_and_growth_and_ignores_a_freak_month(spark)
     assert [row[2] for row in rows] == pytest.approx([row[3] for row in rows], rel=0.1)
 
 
-def test_recommendations_equal_scoring_every_product_for_everyone(spread_spark, sample_data):
-    star = open_star(spread_spark, sample_data)
+@pytest.mark.parametrize("case", [("spark", "sample_data"), ("spread_spark", "odd_data")], ids=str)
+def test_recommendations_equal_scoring_every_product_for_everyone(case, request):
+    star = open_star(*map(request.getfixturevalue, case))
     found = product_recommendations(star).toPandas().sort_values(["customer_key", "rank"])
 
     products = star.products.select().toPandas().sort_values("product_key").set_index("product_key")
@@ -236,6 +237,26 @@ def test_recommendations_foresee_more_purchases_than_best_sellers_do(star):
     assert len(offers & later) > 1.1 * len(best_sellers & later)
 
 
+def test_outcomes_beside_the_predictions_are_exact_on_odd_rows(spark, odd_data):
+    scores = estimates.repeat_purchase_scores(spark, odd_data).drop("probability")
+    assert rows_of(scores.orderBy("customer_key")) == exact(
+        """
+        SELECT customer_key, bool_or(order_year = 2024) FROM dated_sales
+        WHERE customer_key IS NOT NULL GROUP BY ALL HAVING min(order_year) < 2024 ORDER BY ALL
+        """,
+        odd_data,
+    )
+    forecast = estimates.subcategory_sales_forecast(spark, odd_data).drop("forecast_sales")
+    assert rows_of(forecast.orderBy("subcategory", "order_month")) == exact(
+        """
+        SELECT subcategory, day, coalesce(sum(sales_amount) FILTER (month_start = day), 0)::BIGINT
+        FROM (SELECT *, make_date(2024, unnest(generate_series(1, 12)), 1) AS day FROM dated_sales)
+        GROUP BY 1, 2 HAVING min(order_year) < 2024 ORDER BY ALL NULLS FIRST
+        """,
+        odd_data,
+    )
+
+
 @pytest.mark.parametrize("query", ESTIMATES, ids=lambda query: query.__name__)
 def test_estimates_cope_with_odd_and_empty_tables(query, spark, odd_data, empty_data):
     odd = query(spark, odd_data).toPandas()

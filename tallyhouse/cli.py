@@ -95,8 +95,10 @@ def show(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a SQL statement on the warehouse's tables."""
-    _warehouse(spark, args).register()
+    """Run a SQL statement on the warehouse's tables and its ``audit``."""
+    warehouse = _warehouse(spark, args)
+    warehouse.register()
+    warehouse.audit().createOrReplaceTempView("audit")
     return spark.sql(args.statement)
 
 

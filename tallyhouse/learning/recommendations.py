@@ -36,17 +36,20 @@ def product_recommendations(star: Star, n: int = 5) -> DataFrame:
         .dropna(subset=["customer_key", "product_key"])
         .distinct()
     ).rows
-    places = _fill_shelves(star, purchases)
-    shelves = stage(
-        places.rows.groupBy("shelf").agg(
-            F.min("place").alias("front"),
-            F.count("*").alias("length"),
-            F.sum("popularity").alias("shelf_popularity"),
-        )
-        # One row per subcategory, so the window is small.
-        .withColumn("shelf_share", F.expr("shelf_popularity / max(shelf_popularity) OVER ()"))
+    offers = (
+        union_all([_candidates(star, purchases, n), purchases.drop("subcategory")])
+        .groupBy("customer_key", "product_key")
+        .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
+        .where("is_new")
     )
-    visits = _visits(star, purchases, shelves).selectExpr(
+    best = rank_top(offers, [F.desc("score"), "product_key"], n, "rank", per=["customer_key"])
+    return best.select("customer_key", "rank", "product_key", "score")
+
+
+def _candidates(star: Star, purchases: DataFrame, n: int) -> DataFrame:
+    """Score the front of each customer's shelves, far enough to hold ``n`` unbought products."""
+    places = _fill_shelves(star, purchases)
+    visits = _visits(star, purchases, _describe_shelves(places)).selectExpr(
         "customer_key",
         "front",
         "chance / shelf_popularity AS rate",
@@ -54,22 +57,11 @@ def product_recommendations(star: Star, n: int = 5) -> DataFrame:
     )
     seen = stage(
         repeat_rows(visits, "depth").selectExpr("customer_key", "rate", "front + copy - 1 AS place")
-    ).rows
+    )
     occupants = places.select("place", "product_key", "popularity")
-    candidates = balanced_join(seen, occupants, on="place")
-    offers = (
-        union_all(
-            [
-                candidates.selectExpr("customer_key", "product_key", "rate * popularity AS score"),
-                purchases.select("customer_key", "product_key"),
-            ]
-        )
-        .groupBy("customer_key", "product_key")
-        .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
-        .where("is_new")
+    return balanced_join(seen.rows, occupants, on="place").selectExpr(
+        "customer_key", "product_key", "rate * popularity AS score"
     )
-    best = rank_top(offers, [F.desc("score"), "product_key"], n, "rank", per=["customer_key"])
-    return best.select("customer_key", "rank", "product_key", "score")
 
 
 def _fill_shelves(star: Star, purchases: DataFrame) -> Staged:
@@ -90,6 +82,17 @@ def _fill_shelves(star: Star, purchases: DataFrame) -> Staged:
     return number_rows(shelved, ["shelf", F.desc("popularity"), "product_key"], "place")
 
 
+def _describe_shelves(places: Staged) -> Staged:
+    """A row per shelf, so per subcategory: its first place, length and share of all popularity."""
+    shelves = places.rows.groupBy("shelf").agg(
+        F.min("place").alias("front"),
+        F.count("*").alias("length"),
+        F.sum("popularity").alias("shelf_popularity"),
+    )
+    share = F.col("shelf_popularity") / F.max("shelf_popularity").over(Window.partitionBy())
+    return stage(shelves.withColumn("shelf_share", share))
+
+
 def _visits(star: Star, purchases: DataFrame, shelves: Staged) -> DataFrame:
     """The shelves worth reading for each customer, with how many of their products they bought.
 

@@ -10,11 +10,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tallyhouse.runtime.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 WORD_BYTES = 8
+VARIABLE_WIDTH = (StringType, BinaryType, StructType, ArrayType, MapType)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,11 +40,11 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 @dataclass(frozen=True)
 class Staged:
-    """A flat table written to scratch space, and what was measured while writing it."""
+    """A table written to scratch space, and what was measured while writing it."""
 
     rows: DataFrame
     row_count: int
-    text_bytes: Mapping[str, int]
+    content_bytes: Mapping[str, int]
     metrics: Mapping[str, Any]
 
     def select(self, *columns: str) -> Staged:
@@ -50,28 +52,48 @@ class Staged:
 
     @property
     def size_in_bytes(self) -> int:
-        """The uncompressed size: a word per field and per row, plus the text."""
+        """The uncompressed size: a word per field and per row, plus what does not fit in one."""
         columns = self.rows.columns
         fixed = self.row_count * WORD_BYTES * (len(columns) + 1)
-        return fixed + sum(self.text_bytes.get(name, 0) for name in columns)
+        return fixed + sum(self.content_bytes.get(name, 0) for name in columns)
 
 
 def stage(rows: DataFrame, **metrics: Column) -> Staged:
     """Compute ``rows`` once and cut their lineage; ``metrics`` are aggregated on the way."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark).path}/rows"
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    sizes = {
+        field.name: F.sum(_content_bytes(F.col(field.name), field.dataType))
+        for field in rows.schema
+        if isinstance(field.dataType, VARIABLE_WIDTH)
+    }
     observation = Observation()
     rows.observe(
         observation,
-        F.count("*").alias("_rows"),
-        *(F.sum(F.octet_length(name)).alias(name) for name in texts),
-        *(metric.alias(f"_metric_{name}") for name, metric in metrics.items()),
+        F.count("*").alias("rows"),
+        *(size.alias(f"bytes_{name}") for name, size in sizes.items()),
+        *(metric.alias(f"metric_{name}") for name, metric in metrics.items()),
     ).write.parquet(path)
     measured = observation.get
     return Staged(
         rows=spark.read.schema(rows.schema).parquet(path),
-        row_count=measured["_rows"],
-        text_bytes={name: measured[name] or 0 for name in texts},
-        metrics={name: measured[f"_metric_{name}"] for name in metrics},
+        row_count=measured["rows"],
+        content_bytes={name: measured[f"bytes_{name}"] or 0 for name in sizes},
+        metrics={name: measured[f"metric_{name}"] for name in metrics},
     )
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    """The bytes that a value of variable width takes beyond its own word."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.octet_length(value)
+    if isinstance(kind, StructType):
+        contents = (
+            F.zeroifnull(_content_bytes(value[field.name], field.dataType))
+            for field in kind
+            if isinstance(field.dataType, VARIABLE_WIDTH)
+        )
+        return sum(contents, F.lit(WORD_BYTES * (len(kind) + 1)))
+    if isinstance(kind, ArrayType) and not isinstance(kind.elementType, VARIABLE_WIDTH):
+        return F.array_size(value) * WORD_BYTES
+    return F.octet_length(F.to_json(value)) * WORD_BYTES

@@ -20,9 +20,11 @@ def test_layers_load_one_by_one_and_can_be_queried(spark, tmp_path, capsys):
     main(["publish", *target, "--as-of", "2030-01-01"])
 
     main(["sql", "SELECT max(age) FROM cli_gold.report_customers", *target])
+    main(["sql", "SELECT DISTINCT status FROM audit", *target])
     main(["show", "quarantine", *target])
     printed = capsys.readouterr().out
     assert "|40 " in printed
+    assert "|loaded|" in printed
     assert "bad_number" in printed
 
     main(["query", "revenue_by_category", "--data", root, "--output", str(tmp_path / "out")])

@@ -70,10 +70,14 @@ def test_hot_keys_come_hottest_first(wide_spark):
     assert hot_keys(rows, "k") == [-2, -1]
 
 
-def test_only_measured_bytes_under_the_limit_are_broadcast(spark):
+@pytest.mark.parametrize(
+    "bulky",
+    ["repeat('x', 99)", "struct(id, repeat('x', 99) AS s)", "sequence(1, 20)", "map(id, 'text')"],
+)
+def test_only_measured_bytes_under_the_limit_are_broadcast(spark, bulky):
     session = spark.newSession()
     session.conf.set(settings.BROADCAST_BYTES, "50000")
-    table = stage(session.range(1000).selectExpr("id", "repeat('x', 100) AS text"))
+    table = stage(session.range(1000).selectExpr("id", f"{bulky} AS bulky"))
     assert not is_small(table)
     assert is_small(table.select("id"))
 

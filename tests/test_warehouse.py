@@ -151,6 +151,12 @@ def published(spark, odd_data, tmp_path_factory):
     return warehouse.root.path
 
 
+def test_the_fact_is_stored_in_date_order(spark, published):
+    for file in Warehouse(spark, published).gold()["fact_sales"].inputFiles():
+        days = values_of(spark.read.parquet(file).dropna(subset="order_date"), "order_date")
+        assert days == sorted(days)
+
+
 @pytest.mark.parametrize(
     "name",
     [

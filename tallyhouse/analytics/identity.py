@@ -15,8 +15,10 @@ def customer_identity_groups(records: DataFrame) -> DataFrame:
     ids of a number are tied to its lowest id rather than to each other, so a number that very
     many ids share adds one link per id.
     """
-    identified = records.dropna(subset="cst_id")
-    numbers = identified.withColumn("number", match_key("cst_key")).where("number != ''")
+    identified = records.dropna(subset="cst_id").select(
+        "cst_id", match_key("cst_key").alias("number")
+    )
+    numbers = identified.where("number != ''")
     shared = prepare_lookup(
         numbers.groupBy("number")
         .agg(F.min("cst_id").alias("first_id"), F.max("cst_id").alias("last_id"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions.text import match_key
 from tallyhouse.model import dimensions
-from tallyhouse.operators.aggregation import Measure
+from tallyhouse.operators.aggregation import Measure, grouped_totals
 from tallyhouse.operators.frames import repeat_rows
 from tallyhouse.operators.joins import Lookup, balanced_join, prepare_lookup
 from tallyhouse.operators.numbering import number_rows
@@ -171,7 +171,7 @@ class Star:
         and ``order_month`` (its first day). Unmatched lines have null dimension columns.
         """
         columns = columns or FACT_COLUMNS
-        return self._enrich(self._lookups(columns)).select(*columns)
+        return self._enrich(columns, self._lookups(columns)).select(*columns)
 
     def totals(self, *by: str, **measures: Measure) -> DataFrame:
         """Group the fact rows by columns as in ``sales`` and compute the named measures.
@@ -180,21 +180,19 @@ class Star:
         aggregated on its link. That shrinks the shuffle and leaves even the hottest member only
         one row per period or other grouping value, so there is nothing to sample for.
         """
-
-        def aggregate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-            totals = [combine(name).alias(name) for name, (combine, _) in measures.items()]
-            return rows.groupBy(*keys).agg(*totals)
-
+        sources = [source for _, source in measures.values()]
         lookups = self._lookups(by)
-        deferred = lookups.pop() if lookups and not is_small(lookups[-1][1]) else None
-        sources = {name: F.col(source) for name, (_, source) in measures.items()}
-        rows = self._enrich(lookups).withColumns(sources)
-        if deferred:
-            dimension, table = deferred
-            known = [name for name in by if name not in dimension.among(by)]
-            rows = aggregate(rows, [dimension.link, *known])
-            rows = balanced_join(rows, table, on=dimension.link, key_source=rows.limit(0))
-        return aggregate(rows, by)
+        if not lookups or is_small(lookups[-1][1]):
+            return grouped_totals(self._enrich([*by, *sources], lookups), by, measures)
+
+        *earlier, (dimension, table) = lookups
+        known = [dimension.link, *(name for name in by if name not in dimension.among(by))]
+        partial_totals = grouped_totals(self._enrich([*known, *sources], earlier), known, measures)
+        joined = balanced_join(
+            partial_totals, table, on=dimension.link, key_source=partial_totals.limit(0)
+        )
+        combined = {name: (total, name) for name, (total, _) in measures.items()}
+        return grouped_totals(joined, by, combined)
 
     def _lookups(self, columns: Sequence[str]) -> list[tuple[Dimension, Lookup]]:
         """Prepare the joins that ``columns`` call for; those that add no column come first."""
@@ -205,9 +203,12 @@ class Star:
         )
         return [pair for pair in zip(ordered, tables) if pair[1] is not None]
 
-    def _enrich(self, lookups: Sequence[tuple[Dimension, Lookup]]) -> DataFrame:
-        """Join the order lines to prepared lookups."""
-        rows = self.lines
+    def _enrich(
+        self, columns: Sequence[str], lookups: Sequence[tuple[Dimension, Lookup]]
+    ) -> DataFrame:
+        """Join the order lines, cut down to their share of ``columns``, to prepared lookups."""
+        needed = {*columns, *(dimension.link for dimension, _ in lookups)}
+        rows = self.lines.select(*(name for name in self.lines.columns if name in needed))
         for dimension, table in lookups:
             rows = balanced_join(rows, table, on=dimension.link, key_source=self.lines)
         return rows

@@ -1,4 +1,4 @@
-"""Exact distinct counts, with fewer shuffled rows than Spark's own plans for them need."""
+"""Totals, and exact distinct counts that shuffle fewer rows than Spark's own plans do."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -11,6 +11,14 @@ LEVEL = "rolled_up"
 Measure = tuple[Callable[[Column | str], Column], str]
 
 
+def grouped_totals(
+    rows: DataFrame, by: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Group ``rows`` and compute the named measures."""
+    totals = (total(source).alias(name) for name, (total, source) in measures.items())
+    return rows.groupBy(*by).agg(*totals)
+
+
 def totals_with_distinct(
     rows: DataFrame, by: Sequence[str], distinct: Mapping[str, str], measures: Mapping[str, Measure]
 ) -> DataFrame:

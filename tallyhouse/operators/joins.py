@@ -31,6 +31,7 @@ def balanced_join(
     shuffled, with the hot values of ``on`` salted. ``also_on`` names further key columns, and
     the tables should then have few rows for each value of ``on``.
 
+    A salt is a hash of the whole row, so pass only the columns that are needed.
     ``key_source`` is sampled in place of ``rows`` when it has the same keys at a lower cost.
     """
     if how not in ("left", "inner"):
@@ -98,7 +99,8 @@ def _with_slot(
     scattered = [value for value, owner in scattered_on.items() if owner == position]
     copied = [value for value, owner in scattered_on.items() if owner != position]
     key = F.col(on)
-    salt = F.when(key.isNull() | key.isin(scattered), scatter(salts)).otherwise(0)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    salt = F.when(key.isNull() | key.isin(scattered), scatter(salts, *hashable)).otherwise(0)
     rows = rows.withColumn(SLOT, salt)
     if copied:
         every_salt = F.sequence(F.lit(0), F.lit(salts - 1))

@@ -1,5 +1,6 @@
 """Streams of order lines: into silver, into the fact and into a daily summary."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,8 +123,9 @@ class DailyCategorySales(UpsertJob):
     def transform(self, arrivals: Arrivals) -> DataFrame:
         products = link_products(self._star.products.select("product_number", "category"))
         categories = stage(products.select(PRODUCT_LINK, "category"))
+        columns = (PRODUCT_LINK, "order_date", "sales_amount", "quantity")
         return (
-            _enriched_lines(arrivals, {PRODUCT_LINK: categories})
+            _enriched_lines(arrivals, {PRODUCT_LINK: categories}, columns)
             .where("order_date IS NOT NULL")
             .groupBy(*self.keys)
             .agg(
@@ -134,9 +136,11 @@ class DailyCategorySales(UpsertJob):
         )
 
 
-def _enriched_lines(arrivals: Arrivals, lookups: dict[str, Lookup]) -> DataFrame:
-    """Clean the stream and left join it to static tables, each on its link."""
-    rows = order_lines(clean_sales(arrivals.stream()))
+def _enriched_lines(
+    arrivals: Arrivals, lookups: Mapping[str, Lookup], columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Clean the stream and left join its ``columns`` to static tables, each on its link."""
+    rows = order_lines(clean_sales(arrivals.stream())).select(*columns)
     earlier = order_lines(clean_sales(arrivals.so_far()))
     for link, table in lookups.items():
         rows = balanced_join(rows, table, on=link, key_source=earlier)

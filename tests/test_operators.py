@@ -58,8 +58,11 @@ def test_salted_join_equals_plain_join_whichever_side_is_hot(spread_spark, how):
 
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
-def test_a_key_on_a_third_of_the_rows_is_spread(wide_spark, hot_key):
-    rows = wide_spark.range(0, 30_000, 1, 48).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS k")
+@pytest.mark.parametrize(("splits", "payload"), [(48, "1"), (2, "id")], ids=["copies", "varied"])
+def test_a_key_on_a_third_of_the_rows_is_spread(wide_spark, hot_key, splits, payload):
+    rows = wide_spark.range(0, 30_000, 1, splits).selectExpr(
+        f"if(id % 3 = 0, {hot_key}, id) AS k", f"{payload} AS payload"
+    )
     table = wide_spark.range(30_000).selectExpr("id AS k", "id AS v")
     assert largest_partition_share(rows.join(table, "k", "left")) > 1 / 3
     assert largest_partition_share(balanced_join(rows, table, on="k")) < 0.12

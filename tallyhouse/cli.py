@@ -17,6 +17,7 @@ from tallyhouse.plans.index import named_queries
 from tallyhouse.plans.inputs import open_star
 from tallyhouse.quality.silver_checks import CHECK_NAMES
 from tallyhouse.session import build_session
+from tallyhouse.sources.deliveries import csv_folder
 from tallyhouse.streaming.base import Arrivals
 from tallyhouse.streaming.customers import CustomerSegments, LatestCustomers
 from tallyhouse.streaming.sales import DailyCategorySales, SalesFact, SalesIngest
@@ -143,6 +144,11 @@ def load_months(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return None
 
 
+def lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read a feed's CSV files as numbered lines, to inspect them or land them for a stream."""
+    return csv_folder(spark, args.source)(args.feed)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from Parquet files that arrive in a folder."""
     job_type, schema = {**STREAMS, **STAR_STREAMS}[args.job]
@@ -190,6 +196,7 @@ def build_parser() -> ArgumentParser:
         add(merge, "--source", "--target", "--number")
     add(load_months, "--source", "--target").add_argument("--late", help="the late lines alone")
 
+    add(lines, "--source").add_argument("feed", choices=schemas.BRONZE)
     streaming = add(stream, "--source", "--target", "--as-of")
     streaming.add_argument("job", choices=[*STREAMS, *STAR_STREAMS])
     streaming.add_argument("--dimensions", help="a warehouse or a folder of extracts")

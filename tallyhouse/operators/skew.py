@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.runtime import settings
-from tallyhouse.runtime.filesystem import Location
+from tallyhouse.runtime.filesystem import Location, input_file_count
 from tallyhouse.runtime.scratch import Staged
 
 # Keys beyond the hottest thousand hold under 0.1% of the rows each; they are treated as ordinary.
@@ -21,10 +21,11 @@ def is_small(table: DataFrame | Staged) -> bool:
     """Whether a table is within the broadcast limit: as measured if staged, else by its files."""
     if isinstance(table, Staged):
         return table.size_in_bytes < settings.broadcast_bytes(table.rows.sparkSession)
-    spark, files = table.sparkSession, table.inputFiles()
-    if not (settings.broadcasts_by_estimate(spark) and 0 < len(files) <= MAX_SMALL_FILES):
+    spark = table.sparkSession
+    has_few_files = 0 < input_file_count(table) <= MAX_SMALL_FILES
+    if not (has_few_files and settings.broadcasts_by_estimate(spark)):
         return False
-    on_disk = sum(Location.from_uri(spark, uri).size() for uri in files)
+    on_disk = sum(Location.from_uri(spark, uri).size() for uri in table.inputFiles())
     return on_disk * TYPICAL_COMPRESSION < settings.broadcast_bytes(spark)
 
 

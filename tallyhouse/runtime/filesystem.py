@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -54,3 +54,8 @@ class Location:
             raise FileExistsError(self.path)
         self.make_folder()
         self._files.deleteOnExit(self._entry)
+
+
+def input_file_count(rows: DataFrame) -> int:
+    """How many files ``rows`` come from. ``inputFiles`` would fetch every name, one call each."""
+    return len(rows._jdf.inputFiles())

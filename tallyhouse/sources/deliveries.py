@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators.joins import balanced_join, prepare_lookup
-from tallyhouse.runtime.filesystem import Location
+from tallyhouse.runtime.filesystem import Location, input_file_count
 from tallyhouse.runtime.scratch import stage
 from tallyhouse.sources.layer import extract_path
 
@@ -71,7 +71,7 @@ def _read_text(root: Location, files: str) -> DataFrame:
             pathGlobFilter=_in_any_case(pattern),
             recursiveFileLookup=subfolder.endswith("**"),
         )
-        if text.inputFiles():
+        if input_file_count(text):
             return text
     raise FileNotFoundError(f"{root.path} holds no {files}.")
 

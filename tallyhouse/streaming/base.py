@@ -26,7 +26,7 @@ _STARTING = threading.Lock()
 
 @dataclass(frozen=True)
 class Arrivals:
-    """Parquet files of a declared schema that arrive in a folder, or a single such file."""
+    """Parquet files of a declared schema that arrive anywhere below a folder, or one such file."""
 
     spark: SparkSession
     path: str
@@ -41,12 +41,12 @@ class Arrivals:
             .option("maxFilesPerTrigger", self.files_per_batch)
             # By default, a file stamped a week before the newest one would be skipped.
             .option("maxFileAge", "36500d")
-            .parquet(f"{parent}/{{{name}}}")
+            .parquet(f"{parent}/{{{name}}}", recursiveFileLookup=True)
         )
 
     def so_far(self) -> DataFrame:
         """What has arrived until now. Joins sample it for hot keys, as a stream cannot be."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
 
 class StreamJob(ABC):

@@ -19,6 +19,8 @@ from tallyhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+Commit = Callable[[str], None]
+
 
 class LoadError(RuntimeError):
     """A table could not be loaded. The cause is chained, and recorded in the audit."""
@@ -31,7 +33,7 @@ class LoadError(RuntimeError):
 
 @dataclass
 class AuditEntry:
-    """How one table fared; without a table, the layer as a whole."""
+    """How a table, or without one the layer, fared: loaded, failed, skipped or discarded."""
 
     table_name: str | None = None
     load_order: int | None = None
@@ -51,6 +53,7 @@ class LayerLoad:
         self._warehouse = warehouse
         self._layer = layer
         self._entries = {name: AuditEntry(name, order) for order, name in enumerate(tables, 1)}
+        self._awaiting_commit: list[AuditEntry] = []
         self._job_tag = f"tallyhouse-{layer}-{uuid.uuid4().hex}"
         self._started_at = datetime.now(UTC).replace(tzinfo=None)
         self._clock = time.monotonic()
@@ -62,6 +65,8 @@ class LayerLoad:
         whole = AuditEntry(status="loaded", seconds=time.monotonic() - self._clock)
         if error:
             whole.fail(error)
+            for entry in self._awaiting_commit:
+                entry.status = "discarded"
         else:
             whole.row_count = sum(entry.row_count or 0 for entry in self._entries.values())
         audit = self._warehouse.audit_table(self._layer)
@@ -69,15 +74,12 @@ class LayerLoad:
         rows = [(*run, *astuple(entry)) for entry in (*self._entries.values(), whole)]
         audit.patch(literal_table(self._warehouse.spark, rows, schemas.AUDIT).coalesce(1))
 
-    def load(
-        self,
-        writers: Mapping[str, Callable[[], int]],
-        commit: Callable[[str], None] = lambda table: None,
-    ) -> None:
+    def load(self, writers: Mapping[str, Callable[[], int]], commit: Commit | None = None) -> None:
         """Run writers that return their row count, and stop at the first table that fails.
 
         The tables are written side by side but committed strictly in order. After a failure the
-        earlier tables are new, and it and all later ones are as they were.
+        earlier tables are new, and it and all later ones are as they were. Without ``commit``,
+        the caller commits the whole layer at the end, and a failure discards every table.
         """
         spark = self._warehouse.spark
         with ThreadPoolExecutor(len(writers)) as pool:
@@ -92,11 +94,14 @@ class LayerLoad:
                 spark.sparkContext.cancelJobsWithTag(self._job_tag)
                 raise
 
-    def _finish(self, table: str, written: Future[int], commit: Callable[[str], None]) -> None:
+    def _finish(self, table: str, written: Future[int], commit: Commit | None) -> None:
         entry = self._entries[table]
         try:
             row_count = written.result()
-            commit(table)
+            if commit:
+                commit(table)
+            else:
+                self._awaiting_commit.append(entry)
         except Exception as error:
             entry.fail(error)
             raise LoadError(self._layer, table) from error

@@ -6,7 +6,8 @@ from tallyhouse import schemas
 from tallyhouse.cli import main
 from tallyhouse.incremental.customers import CustomerKeys
 from tallyhouse.streaming.customers import LatestCustomers
-from tests.deliveries import write_delivery
+from tallyhouse.streaming.sales import SalesIngest
+from tests.deliveries import SALES_FILE, write_delivery
 from tests.helpers import rows_of
 
 
@@ -40,6 +41,14 @@ def test_merges_and_streams_see_the_same_customers(spark, odd_data, tmp_path):
     assert CustomerKeys(spark, keys).read().count() == customers > 0
 
 
+def test_csv_files_are_landed_and_ingested_as_they_come(spark, tmp_path):
+    source, target = write_delivery(tmp_path / "source"), str(tmp_path / "sales")
+    for day in ("monday", "tuesday"):
+        main(["lines", schemas.SALES, "--source", source, "--output", f"{tmp_path}/inbox/{day}"])
+        main(["stream", "ingest", "--source", f"{tmp_path}/inbox", "--target", target])
+    assert rows_of(SalesIngest(spark, target).file_summary()) == [(SALES_FILE, 4, 2, 0, 600)]
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert "The seven headline measures" in capsys.readouterr().out

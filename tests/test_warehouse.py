@@ -97,7 +97,8 @@ def test_a_failed_publication_leaves_the_earlier_one_whole(refreshed):
     )
     with pytest.raises(LoadError, match="gold.fact_sales"):
         jobs.publish_gold(refreshed, AS_OF, broken)
-    assert statuses(refreshed, "gold")[2:] == ["failed", "skipped", "skipped", "failed"]
+    outcome = ["discarded", "discarded", "failed", "skipped", "skipped", "failed"]
+    assert statuses(refreshed, "gold") == outcome
     assert {name: bag_of(rows) for name, rows in refreshed.gold().items()} == before
     assert bag_of(refreshed.catalog.table("gold", "dim_customers")) == before["dim_customers"]
 

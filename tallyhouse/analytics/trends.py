@@ -104,6 +104,30 @@ def product_yearly_performance(star: Star) -> DataFrame:
     )
 
 
+def shipping_times_by_month(star: Star) -> DataFrame:
+    """How many days each month's order lines took to ship, and how many left after falling due.
+
+    Lines without a ship date, or shipped before they were ordered, are left out. Lines are first
+    counted per number of days, so the percentiles are exact and still need little memory.
+    """
+    histogram = (
+        star.sales("order_month", "order_date", "shipping_date", "due_date")
+        .groupBy("order_month", F.datediff("shipping_date", "order_date").alias("days"))
+        .agg(F.count("*").alias("lines"), F.expr("count_if(shipping_date > due_date) AS late"))
+        .where("days >= 0")
+    )
+    return (
+        histogram.groupBy("order_month")
+        .agg(
+            F.sum("lines").alias("shipped_lines"),
+            F.percentile("days", 0.5, F.col("lines")).alias("median_days"),
+            F.percentile("days", 0.95, F.col("lines")).alias("p95_days"),
+            F.sum("late").alias("shipped_after_due"),
+        )
+        .orderBy("order_month")
+    )
+
+
 def rolling_daily_sales(star: Star, days: int = 30) -> DataFrame:
     """Every calendar day's sales, with the sales and distinct customers of the last ``days`` days.
 

@@ -55,3 +55,8 @@ def rolling_daily_sales(spark: SparkSession, folder: str, days: int = 30) -> Dat
 def product_yearly_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's yearly sales against its own average and its previous year."""
     return trends.product_yearly_performance(open_star(spark, folder))
+
+
+def shipping_times_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's typical and slow shipping times, and its lines shipped after falling due."""
+    return trends.shipping_times_by_month(open_star(spark, folder))

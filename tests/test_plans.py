@@ -43,6 +43,7 @@ def static_spark(spark):
         "customer_revenue_concentration",
         "product_yearly_performance",
         "segment_migration",
+        "shipping_times_by_month",
         "margin_at_order_date",
     ],
 )

@@ -5,6 +5,8 @@ import json
 import pytest
 
 from tallyhouse import schemas
+from tallyhouse.analytics import magnitudes, trends
+from tallyhouse.incremental.customers import CustomerTable
 from tallyhouse.plans.index import named_queries, sql_statements
 from tallyhouse.plans.inputs import open_silver
 from tallyhouse.runtime.filesystem import Location
@@ -12,7 +14,16 @@ from tallyhouse.warehouse import jobs, summaries
 from tallyhouse.warehouse.audit import LoadError
 from tallyhouse.warehouse.store import Warehouse
 from tests.deliveries import FILES, SALES_FILE, write_delivery
-from tests.helpers import AS_OF, assert_same_result, bag_of, rows_of, run_sql, values_of
+from tests.helpers import (
+    AS_OF,
+    assert_same_result,
+    bag_of,
+    frame,
+    record,
+    rows_of,
+    run_sql,
+    values_of,
+)
 
 
 def statuses(warehouse, layer):
@@ -152,6 +163,23 @@ def published(spark, odd_data, tmp_path_factory):
     return warehouse.root.path
 
 
+def test_a_maintained_table_can_stand_in_for_its_silver_table(spark, refreshed, tmp_path):
+    customers = CustomerTable(spark, str(tmp_path / "customers"))
+    customers.merge(refreshed.bronze()[schemas.CUSTOMERS], delivery=1)
+    renamed = record(schemas.CUSTOMERS, cst_id=2, cst_firstname="Bob", cst_create_date=AS_OF)
+    customers.merge(frame(spark, [renamed], schemas.BRONZE[schemas.CUSTOMERS]), delivery=2)
+
+    target = Warehouse(spark, str(tmp_path / "warehouse"), "maintained_")
+    silver = refreshed.silver().with_table(schemas.CUSTOMERS, customers.read())
+    jobs.publish_gold(target, AS_OF, silver)
+    assert rows_of(magnitudes.revenue_by(target.star(), "first_name", "product_line")) == [
+        ("Ada", "Mountain", 200),
+        ("Bob", "Mountain", 100),
+    ]
+    running = trends.running_sales(target.star(), quarter_to_date="quarter")
+    assert values_of(running, "quarter_to_date") == [200, 300]
+
+
 def test_the_fact_is_stored_in_date_order(spark, published):
     for file in Warehouse(spark, published).gold()["fact_sales"].inputFiles():
         days = values_of(spark.read.parquet(file).dropna(subset="order_date"), "order_date")

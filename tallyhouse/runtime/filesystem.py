@@ -12,7 +12,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._entry = self._files.makeQualified(given)
         self.path: str = self._entry.toString()

@@ -14,7 +14,8 @@ from pyspark import inheritable_thread_target
 
 from tallyhouse import schemas
 from tallyhouse.operators.frames import literal_table
-from tallyhouse.sources.tables import version_number
+from tallyhouse.runtime.filesystem import Location
+from tallyhouse.sources.tables import Versions, version_number
 from tallyhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -79,7 +80,7 @@ class LayerLoad:
 
         The tables are written side by side but committed strictly in order. After a failure the
         earlier tables are new, and it and all later ones are as they were. Without ``commit``,
-        the caller commits the whole layer at the end, and a failure discards every table.
+        the tables wait for ``commit_together``, and a failure before that discards them all.
         """
         spark = self._warehouse.spark
         with ThreadPoolExecutor(len(writers)) as pool:
@@ -94,6 +95,11 @@ class LayerLoad:
                 spark.sparkContext.cancelJobsWithTag(self._job_tag)
                 raise
 
+    def commit_together(self, version: Location) -> None:
+        """Let all the tables that were written into one version take effect."""
+        Versions.commit(version)
+        self._awaiting_commit.clear()
+
     def _finish(self, table: str, written: Future[int], commit: Commit | None) -> None:
         entry = self._entries[table]
         try:

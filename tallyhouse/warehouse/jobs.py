@@ -41,7 +41,7 @@ def load_bronze(source: str | Delivery, warehouse: Warehouse, feeds: Sequence[st
 
     Each feed is read and validated once; its rows and its rejects are committed together.
     """
-    delivery = open_delivery(warehouse.spark, source) if isinstance(source, str) else source
+    delivery = source if callable(source) else open_delivery(warehouse.spark, source)
     drafts = {feed: warehouse.versions("bronze", feed).begin() for feed in feeds}
 
     def write(feed: str) -> int:
@@ -99,7 +99,7 @@ def check_silver(
     writers = partial(_writers, draft, schemas.QUALITY)
     with LayerLoad(warehouse, "quality", schemas.QUALITY) as attempt:
         attempt.load(writers(findings=checks.findings, value_domains=checks.value_domains))
-        Versions.commit(draft)
+        attempt.commit_together(draft)
     return summarise_findings(warehouse.quality("findings"))
 
 
@@ -134,7 +134,7 @@ def publish_gold(
                 report_products=partial(report_products, stored, as_of),
             )
         )
-        Versions.commit(draft)
+        attempt.commit_together(draft)
         warehouse.catalog.expose("gold", {name: draft / name for name in schemas.GOLD})
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,11 @@ class Location:
         """Create an empty file, failing if it is there already."""
         self._files.create(self._entry, False).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, failing if it is there already."""
+        with closing(self._files.create(self._entry, False)) as stream:
+            stream.write(content)
+
     def make_temporary_folder(self) -> None:
         """Create a new folder that is removed when this application ends."""
         if self.exists():

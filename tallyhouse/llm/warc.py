@@ -91,7 +91,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     found = spark.read.load(
         folder, format="binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
-    return found.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("file"))
+    return found.select(F.col("path").alias("file"))
 
 
 def read_archives(files: DataFrame, max_record_bytes: int = 512 << 20) -> DataFrame:

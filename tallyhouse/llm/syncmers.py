@@ -6,14 +6,12 @@ anchors wherever it stands, and texts that share 2k - s - 1 bytes in a row share
 Edgar, "Syncmers are more sensitive than minimizers" (PeerJ 2021).
 """
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import as_hex, bind, runs_of
 
-KMER_BYTES = 24
+KMER_BYTES = 32
 INNER_BYTES = 5
 # Long texts are searched this many k-mers at a time, which bounds the arrays of inner hashes.
 BLOCK_KMERS = 16_384
@@ -75,31 +73,65 @@ def shared_spans(one: Column, other: Column) -> Column:
 
 
 def _syncmer_starts(data: Column, k: int, s: int) -> Column:
-    last_start = F.length(data) - k
+    last_start, reach = F.length(data) - k, k - s
+    cell = (reach + 1) // 2
+
+    def in_block(first: Column, last_place: Column) -> Column:
+        def inner_hashes(place: Column) -> Column:
+            places = F.sequence(place, F.least(place + (cell - 1), last_place))
+            return F.transform(places, lambda at: F.crc32(F.substring(data, at, s)))
 
-    def in_block(first: Column) -> Column:
-        last = F.least(first + (BLOCK_KMERS - 1), last_start)
-        places = F.sequence(first + 1, last + (k - s + 1))
-        inner = F.transform(places, lambda place: F.crc32(F.substring(data, place, s)))
-        offsets = F.sequence(F.lit(0), last - first)
-        closed = bind(inner, lambda order: F.filter(offsets, lambda at: _is_closed(order, at, k - s)))
-        return F.transform(closed, lambda offset: first + offset)
+        cells = F.transform(F.sequence(first + 1, last_place, F.lit(cell)), inner_hashes)
+        closed = bind(cells, lambda hashes: _closed_windows(hashes, cell, reach))
+        return F.transform(F.sort_array(closed), lambda offset: first + offset)
 
-    blocks = F.sequence(F.lit(0), last_start, F.lit(BLOCK_KMERS))
-    return F.when(last_start >= 0, F.flatten(F.transform(blocks, in_block))).otherwise(F.array())
+    firsts = F.sequence(F.lit(0), last_start, F.lit(BLOCK_KMERS))
+    lasts = F.transform(firsts, lambda first: F.least(first + BLOCK_KMERS, last_start + 1) + reach)
+    found = F.flatten(F.zip_with(firsts, lasts, in_block))
+    return F.when(last_start >= 0, found).otherwise(F.array())
 
 
-def _is_closed(order: Column, at: Column, reach: int) -> Column:
-    """Whether the least of ``order[at]`` to ``order[at + reach]`` is one of those two.
+def _closed_windows(cells: Column, cell: int, reach: int) -> Column:
+    """Each place at which, of it and the next ``reach`` values, the first or last is the least.
 
-    The conditions nest to the right, so most positions are settled by a few comparisons.
+    The values come in cells of half a window, so a window covers the whole cell next to its edge.
+    One comparison with the neighbouring minima thus rules out most values as edges. Whatever could
+    still beat one of the remaining suspects is itself a suspect, in its own cell or two cells on.
     """
-    window = [F.get(order, at), *(F.get(order, at + step) for step in range(1, reach + 1))]
 
-    def is_least(edge: Column, others: list[Column]) -> Column:
-        return reduce(lambda rest, check: check & rest, (edge <= other for other in others))
+    def search(values: Column, minima: Column) -> Column:
+        def suspects_in(limit: Column, number: Column) -> Column:
+            places = F.sequence(number * cell, number * cell + (cell - 1))
+            return F.filter(places, lambda at: F.get(values, at) <= limit)
+
+        def edges(suspects: Column, inwards: int) -> Column:
+            def is_least(at: Column, own: Column, number: Column) -> Column:
+                def is_rival(other: Column) -> Column:
+                    is_inside = ((other - at) * inwards).between(1, reach)
+                    return (F.get(values, other) < F.get(values, at)) & is_inside
+
+                return (
+                    (F.get(values, at) <= F.get(minima, number + inwards))
+                    & ~F.exists(own, is_rival)
+                    & ~F.exists(F.get(suspects, number + 2 * inwards), is_rival).eqNullSafe(True)
+                    & F.get(values, at + inwards * reach).isNotNull()
+                )
+
+            return F.flatten(
+                F.transform(suspects, lambda own, n: F.filter(own, lambda at: is_least(at, own, n)))
+            )
+
+        def starts(suspects: Column) -> Column:
+            from_ends = F.transform(edges(suspects, -1), lambda end: end - reach)
+            return F.array_union(edges(suspects, 1), from_ends)
+
+        limits = F.transform(
+            minima, lambda _, n: F.greatest(F.get(minima, n - 1), F.get(minima, n + 1))
+        )
+        return bind(F.transform(limits, suspects_in), starts)
 
-    return is_least(window[0], window[1:]) | is_least(window[-1], window[:-1])
+    least = F.transform(cells, lambda hashes: F.array_min(hashes))
+    return bind(F.flatten(cells), lambda values: bind(least, lambda minima: search(values, minima)))
 
 
 def _paired_anchors(one: Column, other: Column) -> Column:

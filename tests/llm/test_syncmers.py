@@ -31,7 +31,7 @@ def compared(spark, pairs):
     return rows_of(prints.select(are_equal, syncmers.likeness(a, b), syncmers.shared_spans(a, b)))
 
 
-@pytest.mark.parametrize(("k", "s"), [(24, 5), (7, 6)])
+@pytest.mark.parametrize(("k", "s"), [(32, 5), (24, 4), (7, 6)])
 def test_anchors_equal_the_definition_across_blocks(spark, k, s):
     texts = frame(spark, ODD_ROWS, "doc_id bigint, text string")
     found = rows_of(texts.select("text", syncmers.fingerprint(F.col("text"), k, s)))

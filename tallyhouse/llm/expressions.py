@@ -6,8 +6,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a run of digits, of the letters a to z, and of anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of letters, digits and anything beyond ASCII. The separators are listed one by
+# one, because Java looks single characters up in a table but tests ranges one after another.
+WORD = "[^" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def text_of(column: str = "text") -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import balanced_join, prepare_lookup
-from tallyhouse.runtime.scratch import stage
+from tallyhouse.runtime.scratch import Staged, stage
 
 
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -22,12 +22,13 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
     current = stage(downward)
     unsettled = current.row_count
     while unsettled:
-        current = stage(_shorten(current.rows), moved=F.count_if("moved"))
+        previous, current = current, _shorten(current.rows)
+        previous.release()
         unsettled = current.metrics["moved"]
     return current.rows.select("node", "root")
 
 
-def _shorten(edges: DataFrame) -> DataFrame:
+def _shorten(edges: DataFrame) -> Staged:
     """Point every edge at a lower node of the same component, where one is in sight.
 
     A node keeps only the edge to its lowest neighbour and passes its other neighbours on to that
@@ -43,4 +44,8 @@ def _shorten(edges: DataFrame) -> DataFrame:
     skipped = balanced_join(passed_on, lowest, on="at").selectExpr(
         "node", "coalesce(lowest, at) AS root", "moved OR lowest IS NOT NULL AS moved"
     )
-    return skipped.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
+    distinct = skipped.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
+    shortened = stage(distinct, moved=F.count_if("moved"))
+    if isinstance(lowest, Staged):
+        lowest.release()
+    return shortened

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 from urllib.parse import unquote
 
@@ -33,8 +34,8 @@ class Location:
         return self._files.exists(self._entry)
 
     def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._files.getFileStatus(self._entry).getLen()
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._entry).getLength()
 
     def names(self) -> list[str]:
         """The names in a folder, sorted; none if the folder is missing."""
@@ -54,13 +55,26 @@ class Location:
         with closing(self._files.create(self._entry, False)) as stream:
             stream.write(content)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed when this application ends."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._entry)) as stream:
+            return bytes(stream.readAllBytes())
+
+
+class TemporaryFolder(Location):
+    """A new folder with a name of its own, removed when this application ends or before."""
+
+    def __init__(self, parent: Location) -> None:
+        super().__init__(parent.spark, f"{parent.path}/tallyhouse-{uuid.uuid4().hex}")
         if self.exists():
             raise FileExistsError(self.path)
         self.make_folder()
         self._files.deleteOnExit(self._entry)
 
+    def remove(self) -> None:
+        self._files.delete(self._entry, True)
+        self._files.cancelDeleteOnExit(self._entry)
+
 
 def input_file_count(rows: DataFrame) -> int:
     """How many files ``rows`` come from. ``inputFiles`` would fetch every name, one call each."""

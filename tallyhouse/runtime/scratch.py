@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -12,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tallyhouse.runtime.filesystem import Location
+from tallyhouse.runtime.filesystem import Location, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 WORD_BYTES = 8
 VARIABLE_WIDTH = (StringType, BinaryType, StructType, ArrayType, MapType)
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,13 +33,26 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> Location:
-    """A new, empty folder that lasts as long as this application."""
-    folder = Location(spark, f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder that lasts as long as this application, or its ``scratch_scope``."""
+    folder = TemporaryFolder(Location(spark, shared_folder(spark)))
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, free the scratch folders that this thread made inside, as a stream must."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 @dataclass(frozen=True)
 class Staged:
     """A table written to scratch space, and what was measured while writing it."""
@@ -46,6 +61,11 @@ class Staged:
     row_count: int
     content_bytes: Mapping[str, int]
     metrics: Mapping[str, Any]
+    folder: TemporaryFolder
+
+    def release(self) -> None:
+        """Free the space now. Nothing that reads these rows may run afterwards."""
+        self.folder.remove()
 
     def select(self, *columns: str) -> Staged:
         return replace(self, rows=self.rows.select(*columns))
@@ -61,9 +81,10 @@ class Staged:
 def stage(rows: DataFrame, **metrics: Column) -> Staged:
     """Compute ``rows`` once and cut their lineage; ``metrics`` are aggregated on the way."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark).path}/rows"
+    folder = scratch_folder(spark)
+    path = f"{folder.path}/rows"
     sizes = {
-        field.name: F.sum(_content_bytes(F.col(field.name), field.dataType))
+        field.name: F.sum(_content_bytes(_column(field.name), field.dataType))
         for field in rows.schema
         if isinstance(field.dataType, VARIABLE_WIDTH)
     }
@@ -80,9 +101,15 @@ def stage(rows: DataFrame, **metrics: Column) -> Staged:
         row_count=measured["rows"],
         content_bytes={name: measured[f"bytes_{name}"] or 0 for name in sizes},
         metrics={name: measured[f"metric_{name}"] for name in metrics},
+        folder=folder,
     )
 
 
+def _column(name: str) -> Column:
+    """The column of exactly this name, even if that has dots in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _content_bytes(value: Column, kind: DataType) -> Column:
     """The bytes that a value of variable width takes beyond its own word."""
     if isinstance(kind, (StringType, BinaryType)):

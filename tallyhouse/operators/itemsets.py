@@ -4,9 +4,10 @@ Two frequent sets that differ in their last item are tried as one larger set, an
 baskets that hold both (Zaki, "Scalable Algorithms for Association Mining", TKDE 2000). Every
 step is a distributed aggregate or join, so the item catalogue need not fit on one machine.
 
-Oversized baskets are never expanded. Fewer of them are set aside than a set needs baskets, so
-each frequent set still turns up in an ordinary one. The low bits of an item's code say which
-of them hold it, and a set's count is completed from the bits that all of its items share.
+A large basket is cut into blocks, and each pair of blocks is a unit of work of its own, so no task
+gathers or expands a whole one. The very largest need no expanding at all: if fewer are set aside
+than a set needs baskets, each frequent set still turns up in another. The low bits of an item's
+code say which of them hold it, and a set's count is completed from the bits its items share.
 """
 
 from collections.abc import Sequence
@@ -14,24 +15,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import repeat_rows, union_all
 from tallyhouse.operators.joins import balanced_join
-from tallyhouse.operators.skew import hot_keys
+from tallyhouse.operators.skew import WEIGHT, hot_keys
+from tallyhouse.runtime import settings
 from tallyhouse.runtime.scratch import Staged, stage
 
 ASIDE_BITS = 10
+BLOCK_ITEMS = 500
 
 
 def frequent_itemsets(
-    rows: DataFrame, basket: str, item: str, min_baskets: int, oversized_from: int = 2000
+    rows: DataFrame, basket: str, item: str, min_baskets: int, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
     """Every set of two or more items that at least ``min_baskets`` baskets hold in full.
 
     Returns ``items``, sorted, and their exact number of ``baskets``. Rows with a null are ignored
-    and repeats count once. ``oversized_from`` is a number of rows that only affects speed.
+    and repeats count once. ``block_items`` only affects how the work is divided.
     """
     entries = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
-    aside = hot_keys(entries, "basket", oversized_from)[: min(min_baskets - 1, ASIDE_BITS)]
+    largest = hot_keys([entries], "basket", block_items).rows.orderBy(F.desc(WEIGHT))
+    aside = [row.basket for row in largest.take(min(min_baskets - 1, ASIDE_BITS))]
     codes = _item_codes(entries, aside, min_baskets)
     ordinary = entries.where(~F.col("basket").isin(aside))
     occurrences = balanced_join(ordinary, codes, on="item", how="inner").select(
@@ -41,14 +45,35 @@ def frequent_itemsets(
     members, levels = ["item_1"], []
     while True:
         members = [*members, f"item_{len(members) + 1}"]
-        candidates = _extend(occurrences, members)
+        candidates = candidate_sets(occurrences, members, block_items)
         frequent = _count(candidates, members, min_baskets)
         levels.append(frequent.rows.select(F.array(*members).alias("codes"), "baskets"))
         # A frequent set of the next size has that many frequent subsets of this size.
         if frequent.row_count <= len(members):
             return _name_items(union_all(levels), codes)
-        known = frequent.select("set_hash", *members)
-        occurrences = balanced_join(candidates, known, on="set_hash", also_on=members, how="inner")
+        # The counts already tell which sets are hot, so the candidates need not be sampled.
+        hot = frequent.rows.where(F.col("baskets") >= settings.hot_key_rows(rows.sparkSession))
+        occurrences = balanced_join(
+            candidates,
+            frequent.select("set_hash", *members),
+            on="set_hash",
+            also_on=members,
+            how="inner",
+            key_source=repeat_rows(hot.select("set_hash", "baskets"), "baskets"),
+        )
+
+
+def candidate_sets(occurrences: DataFrame, members: Sequence[str], block_items: int) -> DataFrame:
+    """Within each ``basket``, merge the sets of all but one of ``members`` that differ last."""
+    *prefix, last, added = members
+    family = ["basket", *prefix]
+    blocks = _blocks(occurrences.select(*family, last), family, last, block_items)
+    candidates = blocks.rows.select("*", F.posexplode("endings").alias("position", last)).select(
+        *family, last, F.expr("explode(slice(endings, position + 2, size(endings)))").alias(added)
+    )
+    if blocks.metrics["has_several"]:
+        candidates = candidates.union(_across_blocks(blocks.rows, family))
+    return candidates.select("basket", F.xxhash64(*members).alias("set_hash"), *members)
 
 
 def _item_codes(entries: DataFrame, aside: Sequence, min_baskets: int) -> Staged:
@@ -63,19 +88,40 @@ def _item_codes(entries: DataFrame, aside: Sequence, min_baskets: int) -> Staged
     )
 
 
-def _extend(occurrences: DataFrame, members: Sequence[str]) -> DataFrame:
-    """Within each basket, merge the frequent sets that differ only in their last item."""
-    *prefix, last, added = members
-    siblings = stage(
-        occurrences.groupBy("basket", *prefix)
+def _blocks(occurrences: DataFrame, family: Sequence[str], last: str, block_items: int) -> Staged:
+    """The distinct ``endings`` of each family of sets, hashed into blocks of about that size."""
+    stored = stage(occurrences)
+    rows = stored.rows.withColumn("family", F.xxhash64(*family))
+    large = hot_keys([rows], "family", block_items).select("family", WEIGHT)
+    blocks = stage(
+        balanced_join(rows, large, on="family")
+        .withColumn("blocks", F.coalesce(F.ceil(F.col(WEIGHT) / block_items), F.lit(1)))
+        .groupBy(*family, "blocks", F.pmod(F.xxhash64(last), "blocks").alias("block"))
         .agg(F.sort_array(F.collect_set(last)).alias("endings"))
-        .where("size(endings) > 1")
-        .withColumn("basket", F.monotonically_increasing_id())
+        .where("size(endings) > 1 OR blocks > 1"),
+        has_several=F.bool_or(F.col("blocks") > 1),
+    )
+    stored.release()
+    return blocks
+
+
+def _across_blocks(blocks: DataFrame, family: Sequence[str]) -> DataFrame:
+    """The pairs of endings from two blocks of one family. Each pair of blocks has its own key."""
+    lower = blocks.where("block < blocks - 1").selectExpr(
+        *family, "block AS low", "explode(sequence(block + 1, blocks - 1)) AS high", "endings"
+    )
+    upper = blocks.where("block > 0").selectExpr(
+        *family, "explode(sequence(0, block - 1)) AS low", "block AS high", "endings AS others"
     )
+    keys = [*family, "low", "high"]
+    # A stated number of tasks keeps Spark from merging them by their small input.
+    tasks = settings.shuffle_partitions(blocks.sparkSession)
     return (
-        siblings.rows.select("*", F.posexplode("endings").alias("position", last))
-        .withColumn(added, F.expr("explode(slice(endings, position + 2, size(endings)))"))
-        .select("basket", F.xxhash64(*members).alias("set_hash"), *members)
+        lower.repartition(tasks, *keys)
+        .join(upper.repartition(tasks, *keys), keys)
+        .withColumn("one", F.explode("endings"))
+        .withColumn("other", F.explode("others"))
+        .select(*family, F.least("one", "other"), F.greatest("one", "other"))
     )
 
 

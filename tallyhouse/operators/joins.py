@@ -1,18 +1,19 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import hot_keys, is_small, scatter
+from tallyhouse.operators.skew import SIDE, WEIGHT, hot_keys, is_small, scatter
 from tallyhouse.runtime import settings
-from tallyhouse.runtime.concurrency import side_by_side
 from tallyhouse.runtime.scratch import Staged, stage
 
 SLOT = "_slot"
-MIN_SALTS = 256
+SALTS = "_salts"
+NULL_SALTS = 2**30
+# Hot keys are cut no finer than into this many slices per task, all of them together.
+SLICES_PER_TASK = 32
 
 Lookup = DataFrame | Staged
 
@@ -42,10 +43,10 @@ def balanced_join(
             small = F.broadcast(table.rows) if isinstance(table, Staged) else table
             rows = rows.join(small, [on, *also_on], how)
         return rows
-    others = [table.rows if isinstance(table, Staged) else table for table in tables]
+    others = [lookup_rows(table) for table in tables]
     sampled = [rows if key_source is None else key_source, *([] if also_on else others)]
-    hot = side_by_side(rows.sparkSession, *(partial(hot_keys, side, on) for side in sampled))
-    return _salted_join([rows, *others], hot, [on, *also_on], how)
+    salts = _plan_salts(hot_keys(sampled, on), rows, on)
+    return _salted_join([rows, *others], salts, [on, *also_on], how)
 
 
 def join_on_values(
@@ -64,46 +65,70 @@ def prepare_lookup(table: DataFrame) -> Lookup:
     return table if is_small(table) else stage(table)
 
 
+def lookup_rows(table: Lookup) -> DataFrame:
+    return table.rows if isinstance(table, Staged) else table
+
+
+def narrow_lookup(table: Lookup, rows: DataFrame, on: str) -> Lookup:
+    """The part of a table that a few ``rows`` ask for. A large table is scanned, not shuffled."""
+    if is_small(table):
+        return table
+    keys = stage(rows.select(on).distinct())
+    return stage(balanced_join(lookup_rows(table), keys, on=on, how="inner"))
+
+
+def _plan_salts(hot: Staged, first_side: DataFrame, on: str) -> DataFrame | None:
+    """For each hot value, the ``SIDE`` on which to scatter it and over how many ``SALTS``.
+
+    A value gets a salt for each slice of its rows, and none if the first side lacks it. As every
+    listed value fills a slice, they are at most ``SLICES_PER_TASK`` per task and can be broadcast.
+    """
+    if not hot.row_count:
+        return None
+    spark = first_side.sparkSession
+    finest = hot.metrics["weight"] / (SLICES_PER_TASK * settings.shuffle_partitions(spark))
+    slice_rows = max(finest, settings.hot_key_rows(spark) / 4, 1)
+    salts = hot.rows.where(F.col(WEIGHT) >= slice_rows).select(
+        on, SIDE, F.ceil(F.col(WEIGHT) / slice_rows).cast("int").alias(SALTS)
+    )
+    if not hot.metrics["last_side"]:
+        return salts
+    wanted = first_side.join(F.broadcast(salts), on, "left_semi").groupBy(on).count()
+    needed = F.when(F.isnull("count"), 0).otherwise(F.col(SALTS))
+    return stage(salts.join(wanted, on, "left").select(on, SIDE, needed.alias(SALTS))).rows
+
+
 def _salted_join(
-    sides: Sequence[DataFrame], hot_by_side: Sequence[Sequence], keys: Sequence[str], how: str
+    sides: Sequence[DataFrame], salts: DataFrame | None, keys: Sequence[str], how: str
 ) -> DataFrame:
-    """Join the first side to the others, given the hot values that each has in the first key.
+    """Join the first side to the others, given the salts of the first key's hot values.
 
-    A hot value is scattered over many slots on the first side where it is hot, and copied to all
-    of those slots on the other sides. Nulls match nothing, so they are only scattered.
+    A hot value is scattered over its slots on one side, and copied to all of those slots on the
+    other sides. Nulls match nothing, so they are only scattered.
     """
     on = keys[0]
-    scattered_on: dict[object, int] = {}
-    for position, values in enumerate(hot_by_side):
-        for value in values:
-            scattered_on.setdefault(value, position)
-
-    joined = _with_slot(sides[0], on, scattered_on, 0)
+    joined = _with_slot(sides[0], on, salts, 0)
     for position, side in enumerate(sides[1:], start=1):
-        partners = _with_slot(side.dropna(subset=on), on, scattered_on, position)
+        partners = _with_slot(side.dropna(subset=on), on, salts, position).drop(SIDE)
         joined = joined.join(partners.withColumn("_matched", F.lit(True)), [SLOT, *keys], how)
-        # A value that is hot here does have partners, so a copy that met none is not "unmatched".
-        hot_here = [value for value, owner in scattered_on.items() if owner == position]
-        if hot_here:
-            is_spare_copy = F.col(on).isin(hot_here) & F.isnull("_matched")
-            joined = joined.where(~is_spare_copy.eqNullSafe(True))
+        if salts is not None:
+            # A value that is scattered here does have partners, so a copy that met none is spare.
+            joined = joined.where(f"_matched OR NOT {SIDE} <=> {position}")
         joined = joined.drop("_matched")
-    return joined.drop(SLOT)
+    return joined.drop(SLOT, SIDE)
 
 
-def _with_slot(
-    rows: DataFrame, on: str, scattered_on: Mapping[object, int], position: int
-) -> DataFrame:
+def _with_slot(rows: DataFrame, on: str, salts: DataFrame | None, position: int) -> DataFrame:
     """Add the key's hash plus a salt. Sorting on that first also spares most text comparisons."""
-    salts = max(MIN_SALTS, settings.shuffle_partitions(rows.sparkSession))
-    scattered = [value for value, owner in scattered_on.items() if owner == position]
-    copied = [value for value, owner in scattered_on.items() if owner != position]
-    key = F.col(on)
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    salt = F.when(key.isNull() | key.isin(scattered), scatter(salts, *hashable)).otherwise(0)
-    rows = rows.withColumn(SLOT, salt)
-    if copied:
-        every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-        choices = F.when(key.isin(copied), every_salt).otherwise(F.array(SLOT))
-        rows = rows.withColumn(SLOT, F.explode(choices))
-    return rows.withColumn(SLOT, F.hash(on).cast("bigint") + F.col(SLOT))
+    salt = F.when(F.isnull(on), scatter(NULL_SALTS, *hashable)).otherwise(0)
+    if salts is not None:
+        is_scattered = F.col(SIDE) == position
+        copies = F.when(~is_scattered, F.col(SALTS)).otherwise(1)
+        rows = (
+            rows.join(F.broadcast(salts), on, "left")
+            .where(f"NOT {SALTS} <=> 0")
+            .withColumn(SLOT, F.explode(F.sequence(F.lit(0), copies - 1)))
+        )
+        salt = F.when(is_scattered, scatter(F.col(SALTS), *hashable)).otherwise(salt + F.col(SLOT))
+    return rows.withColumn(SLOT, F.hash(on).cast("bigint") + salt).drop(SALTS)

@@ -3,15 +3,18 @@
 Sizes and samples decide only where rows go. They never decide which rows come out.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import union_all
 from tallyhouse.runtime import settings
 from tallyhouse.runtime.filesystem import Location, input_file_count
-from tallyhouse.runtime.scratch import Staged
+from tallyhouse.runtime.scratch import Staged, stage
 
-# Keys beyond the hottest thousand hold under 0.1% of the rows each; they are treated as ordinary.
-MAX_HOT_KEYS = 1000
+SIDE = "_side"
+WEIGHT = "_weight"
 SAMPLED_ROWS_PER_HOT_KEY = 100
 TYPICAL_COMPRESSION = 8
 MAX_SMALL_FILES = 64
@@ -29,21 +32,35 @@ def is_small(table: DataFrame | Staged) -> bool:
     return on_disk * TYPICAL_COMPRESSION < settings.broadcast_bytes(spark)
 
 
-def hot_keys(rows: DataFrame, key: str, threshold: int | None = None) -> list:
-    """The non-null values of ``key`` on about ``threshold`` rows or more, hottest first."""
-    threshold = threshold or settings.hot_key_rows(rows.sparkSession)
+def hot_keys(sides: Sequence[DataFrame], key: str, threshold: int | None = None) -> Staged:
+    """A table of all non-null values of ``key`` that a side has on about ``threshold`` rows or more.
+
+    Each comes with the position of the ``SIDE`` that has it most often, and its estimated number
+    of rows there as ``WEIGHT``. The metrics are the total ``weight`` and the ``last_side`` named.
+    """
+    threshold = threshold or settings.hot_key_rows(sides[0].sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    counts = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
-    hot = counts.where(F.col("count") >= threshold * fraction)
-    return [row[key] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    sample = union_all(
+        side.select(key).sample(fraction, seed=0).dropna().withColumn(SIDE, F.lit(position))
+        for position, side in enumerate(sides)
+    )
+    hot = (
+        sample.groupBy(key, SIDE)
+        .agg((F.count("*") / fraction).alias(WEIGHT))
+        .where(F.col(WEIGHT) >= threshold)
+        .groupBy(key)
+        .agg(F.max_by(SIDE, WEIGHT).alias(SIDE), F.max(WEIGHT).alias(WEIGHT))
+    )
+    return stage(hot, weight=F.sum(WEIGHT), last_side=F.max(SIDE))
 
 
 def has_hot_group(rows: DataFrame, key: str) -> bool:
     """Whether any value of ``key``, null included, has too many rows for one task."""
-    return not is_small(rows) and bool(hot_keys(rows.select(F.xxhash64(key).alias(key)), key))
+    hashes = rows.select(F.xxhash64(key).alias(key))
+    return not is_small(rows) and hot_keys([hashes], key).row_count > 0
 
 
-def scatter(salts: int, *columns: str) -> Column:
+def scatter(salts: Column | int, *columns: str) -> Column:
     """A number below ``salts``, from ``columns`` and the input split, which parts even equal rows.
 
     It does not depend on the order of the rows, so a retried task sends each the same way.

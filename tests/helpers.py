@@ -64,6 +64,17 @@ def values_of(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(result.select(column))]
 
 
+def shuffled_rows(collected: DataFrame) -> int:
+    """The rows that the exchanges of a plan wrote, once it has run without adaptive execution."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB, over the extracts in a folder."""
     with duckdb.connect(config={"threads": 2}) as database:

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import frames
 from tallyhouse.operators.aggregation import cube_distinct, totals_with_distinct
 from tallyhouse.operators.components import component_roots
-from tallyhouse.operators.itemsets import frequent_itemsets
+from tallyhouse.operators.itemsets import candidate_sets, frequent_itemsets
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.numbering import accumulate_rows, number_rows
-from tallyhouse.operators.skew import hot_keys, is_small
+from tallyhouse.operators.skew import WEIGHT, hot_keys, is_small
 from tallyhouse.operators.versions import derive_validity, keep_latest, running_latest
 from tallyhouse.runtime import settings
 from tallyhouse.runtime.scratch import stage
-from tests.helpers import bag_of, frame, rows_of, values_of
+from tests.helpers import bag_of, frame, rows_of, shuffled_rows, values_of
 
 
 def random_rows(seed, count, *columns):
@@ -32,17 +32,6 @@ def largest_partition_share(rows):
     return max(sizes.values()) / sizes.total()
 
 
-@pytest.fixture
-def wide_spark(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    session.conf.set(settings.BROADCAST_BYTES, "0")
-    session.conf.set(settings.HOT_KEY_ROWS, "1000")
-    return session
-
-
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_join_equals_plain_join_whichever_side_is_hot(spread_spark, how):
     def side(name, **copies):
@@ -68,9 +57,30 @@ def test_a_key_on_a_third_of_the_rows_is_spread(wide_spark, hot_key, splits, pay
     assert largest_partition_share(balanced_join(rows, table, on="k")) < 0.12
 
 
-def test_hot_keys_come_hottest_first(wide_spark):
+def test_hot_keys_are_weighed_by_their_rows(wide_spark):
     rows = wide_spark.range(30_000).selectExpr("if(id < 3000, -1, if(id < 12000, -2, id)) AS k")
-    assert hot_keys(rows, "k") == [-2, -1]
+    weights = dict(rows_of(hot_keys([rows], "k").rows.select("k", WEIGHT)))
+    assert weights == pytest.approx({-2: 9000, -1: 3000}, rel=0.2)
+
+
+def test_every_one_of_many_hot_keys_is_spread(wide_spark):
+    wide_spark.conf.set("spark.sql.shuffle.partitions", "200")
+    wide_spark.conf.set(settings.HOT_KEY_ROWS, "20")
+    rows = wide_spark.range(60_000).selectExpr("id % 1500 AS k", "id")
+    joined = balanced_join(rows, wide_spark.range(1500).selectExpr("id AS k", "-id AS v"), on="k")
+    placed = rows_of(joined.select("k", "v", F.spark_partition_id()))
+    assert Counter(row[:2] for row in placed) == {(k, -k): 40 for k in range(1500)}
+    assert min(Counter(k for k, _, _ in set(placed)).values()) > 1
+
+
+def test_a_key_that_is_hot_on_two_sides_but_unwanted_is_not_shuffled(wide_spark):
+    def side(name, key):
+        return wide_spark.range(30_000).selectExpr(f"{key} AS k", f"id AS {name}")
+
+    feeds = [side(name, "if(id % 3 = 0, '', string(id))") for name in "yz"]
+    joined = balanced_join(side("x", "string(id)"), *feeds, on="k")
+    assert len(joined.collect()) == 30_000
+    assert shuffled_rows(joined) == 30_000 + 2 * 20_000
 
 
 @pytest.mark.parametrize(
@@ -176,11 +186,12 @@ def test_components_of_long_chains_hubs_and_cycles(spark):
     assert bag_of(component_roots(frame(spark, edges, "a bigint, b bigint"), "a", "b")) == expected
 
 
-@pytest.mark.parametrize("oversized_from", [5, 2000])
-def test_itemsets_equal_brute_force_with_or_without_baskets_set_aside(spark, oversized_from):
+@pytest.mark.parametrize(("large", "block_items"), [(1, 5), (1, 2000), (30, 3)])
+def test_itemsets_equal_brute_force_however_many_baskets_are_large(spark, large, block_items):
     pick = random.Random(7)
     ordinary = [pick.choices("abcdefgh", k=pick.randint(1, 7)) for _ in range(50)]
-    baskets = [list("abcdefghij"), *ordinary]
+    others = [pick.sample("abcdefghijklmnopqrstuvwxyz", 9) for _ in range(large - 1)]
+    baskets = [list("abcdefghij"), *ordinary, *others]
     counts = Counter(
         subset
         for basket in baskets
@@ -189,6 +200,13 @@ def test_itemsets_equal_brute_force_with_or_without_baskets_set_aside(spark, ove
     )
     entries = [(f"B{number}", item) for number, basket in enumerate(baskets) for item in basket]
     rows = frame(spark, [*entries, (None, "a"), ("B1", None)], "o string, p string")
-    found = rows_of(frequent_itemsets(rows, "o", "p", 4, oversized_from))
+    found = rows_of(frequent_itemsets(rows, "o", "p", 4, block_items))
     assert sorted(found) == sorted((list(items), n) for items, n in counts.items() if n >= 4)
     assert max(len(items) for items, _ in found) >= 4
+
+
+def test_the_candidates_of_one_basket_are_spread(wide_spark):
+    basket = wide_spark.range(400).selectExpr("'only' AS basket", "id AS first")
+    candidates = candidate_sets(basket, ["first", "second"], 20).select("first", "second")
+    assert sorted(rows_of(candidates)) == list(combinations(range(400), 2))
+    assert largest_partition_share(candidates) < 0.15

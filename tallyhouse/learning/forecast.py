@@ -1,8 +1,9 @@
 """A year's monthly sales per subcategory, forecast as level x growth x season.
 
 Season and growth are first learned from the whole business, where noise is lowest. A subcategory
-departs from them only as far as its own history supports. Estimates are medians, so one freak
-month does not carry into the forecast. After the first aggregate, a series is at most 60 rows.
+departs from them only as far as its own history supports. Patterns are medians and the level is a
+capped mean, so one freak month does not carry into the forecast. The whole history is used; after
+the first aggregate, a series has one row per calendar month.
 """
 
 from datetime import date
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model.star import REVENUE, Star
 
-HISTORY_YEARS = 4
 # The part of last year's growth that is expected to continue.
 GROWTH_DAMPING = 0.7
 # A departure from the pooled estimate counts once it exceeds this many standard errors.
 EVIDENCE = 2.0
+# Towards the level, a month counts up to this many times the typical month that has sales.
+FREAK_FACTOR = 2.0
 
 
 def subcategory_sales_forecast(star: Star, year: int) -> DataFrame:
@@ -34,7 +36,7 @@ def forecast_months(monthly: DataFrame, series: str, year: int) -> DataFrame:
             "known": F.when(F.year("order_month") < year, F.col("actual_sales")),
         }
     )
-    fitted = _with_own_pattern(_with_pooled_pattern(months), series)
+    fitted = _with_level(_with_own_pattern(_with_pooled_pattern(months), series), series)
     forecast = F.col("level") * F.pow("growth", F.lit(GROWTH_DAMPING)) * F.col("season")
     return fitted.where("years_back = 0").select(
         series,
@@ -46,16 +48,16 @@ def forecast_months(monthly: DataFrame, series: str, year: int) -> DataFrame:
 
 def _every_month(monthly: DataFrame, series: str, year: int) -> DataFrame:
     """Each series from the start of the history to the end of ``year``, with 0 for no sales."""
-    first, last = F.lit(date(year - HISTORY_YEARS, 1, 1)), F.lit(date(year, 12, 1))
-    in_range = F.when(F.col("order_month").between(first, last), F.struct("order_month", "sales"))
+    last = F.lit(date(year, 12, 1))
     return (
         monthly.groupBy(series)
         .agg(
-            F.map_from_entries(F.collect_list(in_range)).alias("by_month"),
-            F.year(F.min("order_month")).alias("first_year"),
+            F.map_from_entries(F.collect_list(F.struct("order_month", "sales"))).alias("by_month"),
+            F.min("order_month").alias("first"),
         )
-        .where(F.col("first_year") < year)
-        .withColumn("order_month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+        .where(F.year("first") < year)
+        .withColumn("first", F.min("first").over(Window.partitionBy()))
+        .withColumn("order_month", F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))))
         .selectExpr(series, "order_month", "coalesce(by_month[order_month], 0) AS actual_sales")
     )
 
@@ -75,7 +77,7 @@ def _with_pooled_pattern(months: DataFrame) -> DataFrame:
 
 
 def _with_own_pattern(months: DataFrame, series: str) -> DataFrame:
-    """Add each series' ``season``, ``growth`` and last year's ``level``."""
+    """Add each series' ``season`` and ``growth``."""
     whole = Window.partitionBy(series)
     same_year = Window.partitionBy(series, "years_back")
     same_month = Window.partitionBy(series, "month")
@@ -93,7 +95,6 @@ def _with_own_pattern(months: DataFrame, series: str) -> DataFrame:
         toward=F.col("pooled_growth"),
         variance=F.try_divide(F.var_samp("change").over(whole), F.count("change").over(whole)),
     )
-    last_year = F.when(F.col("years_back") == 1, F.try_divide(traded, "season"))
     return (
         months.withColumn("pooled_growth", pooled_growth)
         .withColumn("residual", F.try_divide(adjusted, F.median(adjusted).over(same_year)))
@@ -101,17 +102,26 @@ def _with_own_pattern(months: DataFrame, series: str) -> DataFrame:
         .withColumn("change", _change_on_year("known", same_month))
         .withColumn("season", F.col("pooled_season") * own_season)
         .withColumn("growth", growth)
-        .withColumn("level", F.median(last_year).over(whole))
     )
 
 
+def _with_level(months: DataFrame, series: str) -> DataFrame:
+    """Add last year's ``level``. Months without sales lower it, but do not set what is typical."""
+    whole = Window.partitionBy(series)
+    counts = (F.col("years_back") == 1) & F.isnotnull("overall")
+    typical = F.median(F.when(counts, F.try_divide(F.nullifzero("known"), "season"))).over(whole)
+    capped = F.least("known", FREAK_FACTOR * F.col("typical") * F.nullifzero("season"))
+    sales, seasons = (F.sum(F.when(counts, part)).over(whole) for part in (capped, F.col("season")))
+    return months.withColumn("typical", typical).withColumn("level", F.try_divide(sales, seasons))
+
+
 def _change_on_year(column: str, same_month: WindowSpec) -> Column:
-    """The ratio of a month's value last year to its value the year before."""
+    """The ratio of a month's value last year to that of the year before, if it sold in both."""
 
     def value(years_back: int) -> Column:
         return F.max(F.when(F.col("years_back") == years_back, F.col(column))).over(same_month)
 
-    return F.try_divide(value(1), value(2))
+    return F.try_divide(F.nullifzero(value(1)), value(2))
 
 
 def _shrunk(estimate: Column, toward: Column, variance: Column) -> Column:

@@ -1,6 +1,6 @@
 """How likely each past buyer is to order again within a year."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -12,77 +12,92 @@ from tallyhouse.runtime.scratch import stage
 
 # What the model knows about a buyer on a given day, from the fields of ``_history_before``.
 FEATURES = (
-    "days_idle / 365",
-    "sqrt(days_idle / 365)",
-    "log1p((days_known - days_idle) / 30)",
-    "days_idle / days_known",
+    "idle",
+    "sqrt(idle)",
+    "log1p((known - idle) * 12)",
+    "idle / known",
     "log1p(lines)",
-    "log1p(lines_last_year)",
-    "log1p(lines_last_quarter)",
-    "log1p(lines * days_idle / (days_known - days_idle + 90))",
+    "log1p(lines_in_period)",
+    "log1p(lines_in_last_quarter)",
+    "log1p(lines * idle / (known - idle + 0.25))",
 )
-# With fewer past examples of either outcome than this, there is nothing to learn from.
-MIN_EXAMPLES = 5
+YEAR_DAYS = 365
+# At least this share of the past order lines precedes the period whose outcome is learned.
+HISTORY_SHARE = 1 / 3
 PROBABILITY_DIGITS = 6
 
 
 def repeat_purchase_scores(star: Star, year: int) -> DataFrame:
     """Score everyone who bought before ``year``, beside whether they did buy in it.
 
-    A logistic regression learns how buyers looked a year earlier and who then came back. It sees
-    no sale from ``year`` on, so ``bought_again`` is a fair test of ``probability``.
+    A logistic regression learns how buyers looked one period earlier and who then came back. The
+    period is a year, or as much as a younger business has to spare. Times are measured in periods,
+    so the model carries over to a year. It sees no sale from ``year`` on, so ``bought_again`` is a
+    fair test of ``probability``.
     """
+    today = date(year, 1, 1)
+    period = _period_days(star, today)
+    cut_off = today - timedelta(period)
     buyers = stage(
         star.dated()
         .sales("customer_key", "order_date", "order_year")
         .dropna(subset="customer_key")
         .groupBy("customer_key")
         .agg(
-            _history_before(date(year - 1, 1, 1)).alias("earlier"),
-            F.bool_or(F.col("order_year") == year - 1).alias("came_back"),
-            _history_before(date(year, 1, 1)).alias("latest"),
+            _history_before(cut_off, period).alias("earlier"),
+            F.bool_or(F.col("order_date").between(cut_off, today - timedelta(1))).alias("came_back"),
+            _history_before(today, YEAR_DAYS).alias("latest"),
             F.bool_or(F.col("order_year") == year).alias("bought_again"),
         )
         .where("latest.lines > 0"),
-        returned=F.expr("count_if(earlier.lines > 0 AND came_back)"),
-        lapsed=F.expr("count_if(earlier.lines > 0 AND NOT came_back)"),
+        examples=F.expr("count_if(earlier.lines > 0)"),
     )
-    returned, lapsed = buyers.metrics["returned"], buyers.metrics["lapsed"]
-    if min(returned, lapsed) < MIN_EXAMPLES:
-        log_odds = F.log(F.lit((returned + 1) / (lapsed + 1))) + 0.5 - F.col("days_idle") / 365
-    else:
-        examples = buyers.rows.where("earlier.lines > 0").select("earlier.*", "came_back")
-        log_odds = _learn_log_odds(examples, returned + lapsed)
+    examples = buyers.rows.where("earlier.lines > 0").select("earlier.*", "came_back")
+    log_odds = _learn_log_odds(examples, buyers.metrics["examples"])
     probability = F.round(1 / (1 + F.exp(-log_odds)), PROBABILITY_DIGITS)
     return buyers.rows.select("customer_key", "latest.*", "bought_again").select(
         "customer_key", probability.alias("probability"), "bought_again"
     )
 
 
-def _history_before(day: date) -> Column:
-    """An aggregate of a buyer's recency and frequency as they stood on the morning of ``day``."""
-    age = f"datediff(DATE '{day}', order_date)"
+def _period_days(star: Star, today: date) -> int:
+    """How far before ``today`` the model looks at its examples."""
+    age = F.datediff(F.lit(today), "order_date")
+    spare = star.lines.where(age > 0).agg(F.percentile(age, 1 - HISTORY_SHARE)).first()[0]
+    return min(YEAR_DAYS, int(spare or YEAR_DAYS))
+
+
+def _history_before(day: date, period: int) -> Column:
+    """An aggregate of a buyer's recency, in periods, and frequency on the morning of ``day``."""
+    age = f"datediff(DATE '{day}', order_date) / {period}"
     return F.expr(
         f"""
         struct(
-            min({age}) FILTER (WHERE {age} > 0) AS days_idle,
-            max({age}) FILTER (WHERE {age} > 0) AS days_known,
+            min({age}) FILTER (WHERE {age} > 0) AS idle,
+            max({age}) FILTER (WHERE {age} > 0) AS known,
             count_if({age} > 0) AS lines,
-            count_if({age} > 0 AND {age} <= 365) AS lines_last_year,
-            count_if({age} > 0 AND {age} <= 91) AS lines_last_quarter
+            count_if({age} > 0 AND {age} <= 1) AS lines_in_period,
+            count_if({age} > 0 AND {age} <= 0.25) AS lines_in_last_quarter
         )
         """
     )
 
 
 def _learn_log_odds(examples: DataFrame, example_count: int) -> Column:
-    """Fit the model and return it as an expression. The penalty fades as examples grow."""
+    """Fit the model and return it as an expression. The penalty fades as examples grow.
+
+    One blank example of each outcome smooths the fit, so that it exists for any history.
+    """
     features = [F.expr(formula) for formula in FEATURES]
-    training = examples.select(
-        array_to_vector(F.array(*features)).alias("features"),
-        F.col("came_back").cast("double").alias("label"),
+    blanks = examples.sparkSession.range(2, numPartitions=1).select(
+        F.array_repeat(F.lit(0.0), len(features)), "id"
+    )
+    training = (
+        examples.select(F.array(*features).alias("values"), F.col("came_back").cast("double"))
+        .union(blanks)
+        .select(array_to_vector("values").alias("features"), F.col("came_back").alias("label"))
     )
-    penalty = 0.001 + 5 / example_count
+    penalty = 0.001 + 5 / (example_count + 2)
     model = LogisticRegression(regParam=penalty, maxIter=25, tol=1e-5).fit(training)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))

@@ -158,10 +158,14 @@ def test_repeat_scores_beat_recency_and_never_see_the_held_out_year(star):
     assert dict(rows_of(blind)) == pytest.approx(scores.probability.to_dict(), abs=2e-6)
 
 
-def test_repeat_scores_fall_back_on_recency_without_a_year_to_learn_from(star):
-    scores = repeat_purchase_scores(star, 2021).toPandas()
-    assert scores.probability.between(0, 1).all()
-    assert area_under_curve(scores.probability, scores.bought_again) > 0.5
+def test_repeat_scores_are_learned_from_a_single_year_too(star):
+    scores = repeat_purchase_scores(star, 2021).toPandas().set_index("customer_key")
+    past = star.sales().where("year(order_date) < 2021")
+    latest = past.groupBy("customer_key").agg(F.unix_date(F.max("order_date"))).dropna()
+    recency, outcome = pd.Series(dict(rows_of(latest))), scores.bought_again
+    assert area_under_curve(scores.probability, outcome) > area_under_curve(recency, outcome) - 0.03
+    assert ((scores.probability - outcome) ** 2).mean() < outcome.var(ddof=0)
+    assert scores.probability.groupby(recency).nunique().max() > 1
 
 
 def test_forecast_beats_repeating_last_year_and_never_sees_the_held_out_year(star):
@@ -197,6 +201,29 @@ def test_forecast_learns_own_seasons_and_growth_and_ignores_a_freak_month(spark)
     assert [row[2] for row in rows] == pytest.approx([row[3] for row in rows], rel=0.1)
 
 
+def forecast_of(spark, history):
+    monthly = frame(spark, history, "name string, order_month date, sales bigint")
+    rows = rows_of(forecast_months(monthly, "name", 2024))
+    return {(name, month.month): forecast for name, month, forecast, _ in rows}
+
+
+def test_forecast_learns_a_season_from_years_long_past(spark):
+    history = [
+        ("skis", date(year, month, 1), 2000 if month == 1 and year < 2020 else 1000)
+        for year in range(2014, 2024)
+        for month in range(1, 13)
+    ]
+    forecast = forecast_of(spark, history)
+    assert forecast["skis", 1] == pytest.approx(2 * forecast["skis", 2], rel=0.01)
+
+
+def test_a_series_that_rarely_sells_is_not_forecast_as_nothing(spark):
+    steady = [("tents", date(year, n, 1), 10**6) for year in (2022, 2023) for n in range(1, 13)]
+    months = ((2022, 2), (2022, 7), (2023, 3), (2023, 9))
+    forecast = forecast_of(spark, steady + [("oars", date(*month, 1), 600) for month in months])
+    assert sum(forecast["oars", month] for month in range(1, 13)) == pytest.approx(1200, rel=0.01)
+
+
 @pytest.mark.parametrize("case", [("spark", "sample_data"), ("spread_spark", "odd_data")], ids=str)
 def test_recommendations_equal_scoring_every_product_for_everyone(case, request):
     star = open_star(*map(request.getfixturevalue, case))

@@ -1,5 +1,5 @@
-SELECT ['BELOW 100', '100 - 500', '500 - 1000', 'Above 1000'][1 + (cost >= 100)::INT + (cost > 500)::INT + (cost > 1000)::INT]
-           AS cost_range,
+SELECT CASE WHEN cost < 100 THEN 'BELOW 100' WHEN cost <= 500 THEN '100 - 500'
+            WHEN cost <= 1000 THEN '500 - 1000' ELSE 'Above 1000' END AS cost_range,
        count(*) AS total_products
 FROM dim_products
 GROUP BY ALL

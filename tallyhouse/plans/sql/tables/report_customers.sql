@@ -1,7 +1,8 @@
 SELECT
     customer_key, customer_number, concat(first_name, ' ', last_name) AS customer_name,
     (2025 - year(birthdate))::INT AS age,
-    ['UNDER 20', '20 - 29', '30 - 39', '40 - 49', '50 and above'][greatest(least(age // 10, 5), 1)] AS age_group,
+    CASE WHEN age <= 19 THEN 'UNDER 20' WHEN age <= 29 THEN '20 - 29' WHEN age <= 39 THEN '30 - 39'
+         WHEN age <= 49 THEN '40 - 49' ELSE '50 and above' END AS age_group,
     if(spending > 5000 AND lifespan >= 12, 'VIP', if(spending <= 5000 AND lifespan <= 12, 'Regular', 'NEW')) AS customer_segment,
     last_order_date, date_diff('month', last_order_date, DATE '2025-01-01')::INT AS recency,
     total_orders, spending AS total_sales, total_quantity, total_products, lifespan,

@@ -4,10 +4,10 @@ WITH years AS (
 SELECT *,
        (sum(current_sales) OVER product // nullif(count(current_sales) OVER product, 0))::BIGINT AS avg_sales,
        current_sales - avg_sales AS diff_avg,
-       ['Below Avg', 'Avg', 'Above Avg'][2 + coalesce(sign(diff_avg), 0)] AS avg_change,
+       CASE WHEN diff_avg > 0 THEN 'Above Avg' WHEN diff_avg < 0 THEN 'Below Avg' ELSE 'Avg' END AS avg_change,
        lag(current_sales) OVER (product ORDER BY order_year) AS py_sales,
        current_sales - py_sales AS diff_py,
-       ['Decrease', 'No Change', 'Increase'][2 + coalesce(sign(diff_py), 0)] AS py_change
+       CASE WHEN diff_py > 0 THEN 'Increase' WHEN diff_py < 0 THEN 'Decrease' ELSE 'No Change' END AS py_change
 FROM years
 WINDOW product AS (PARTITION BY product_name)
 ORDER BY product_name NULLS FIRST, order_year

@@ -1,6 +1,7 @@
 """The cleansing rules, one function each. The silver tables are compositions of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,14 +14,28 @@ from tallyhouse.functions.labels import decode
 from tallyhouse.functions.text import without_prefix
 from tallyhouse.operators.versions import derive_validity, keep_latest
 
+
+@dataclass(frozen=True)
+class Codes:
+    """The labels that reports show for the source systems' codes, which are in upper case."""
+
+    marital_statuses: Mapping[str, str]
+    crm_genders: Mapping[str, str]
+    erp_genders: Mapping[str, str]
+    product_lines: Mapping[str, str]
+    countries: Mapping[str, str]
+
+
 # Codes of the source systems and the labels that reports show for them.
+SOURCE_CODES = Codes(
+    marital_statuses={"M": "Married", "S": "Single"},
+    crm_genders={"F": "Female", "M": "Male"},
+    erp_genders={"F": "Female", "FEMALE": "Female", "M": "Male", "MALE": "Male"},
+    product_lines={"M": "Mountain", "R": "Road", "S": "Other sales", "T": "Touring"},
+    countries={"DE": "Germany", "US": "United States", "USA": "United States"},
+)
 UNKNOWN = "n/a"
-MARITAL_STATUSES = {"M": "Married", "S": "Single"}
-CRM_GENDERS = {"F": "Female", "M": "Male"}
-ERP_GENDERS = {"F": "Female", "FEMALE": "Female", "M": "Male", "MALE": "Male"}
-PRODUCT_LINES = {"M": "Mountain", "R": "Road", "S": "Other sales", "T": "Touring"}
 UNKNOWN_PRODUCT_LINE = "na"
-COUNTRIES = {"DE": "Germany", "US": "United States", "USA": "United States"}
 ERP_ID_PREFIX = "NAS"
 
 CUSTOMER_NAMES = ("cst_firstname", "cst_lastname")
@@ -38,15 +53,15 @@ def trim_text(rows: DataFrame, columns: Sequence[str] = CUSTOMER_NAMES) -> DataF
     return rows.withColumns({name: F.trim(name) for name in columns})
 
 
-def decode_marital_status(customers: DataFrame) -> DataFrame:
+def decode_marital_status(customers: DataFrame, codes: Codes = SOURCE_CODES) -> DataFrame:
     """Spell out the CRM's marital status code."""
-    status = decode("cst_marital_status", MARITAL_STATUSES, UNKNOWN)
+    status = decode("cst_marital_status", codes.marital_statuses, UNKNOWN)
     return customers.withColumn("cst_marital_status", status)
 
 
-def decode_crm_gender(customers: DataFrame) -> DataFrame:
+def decode_crm_gender(customers: DataFrame, codes: Codes = SOURCE_CODES) -> DataFrame:
     """Spell out the CRM's gender code. The CRM sends letters, so a whole word is unknown."""
-    return customers.withColumn("cst_gndr", decode("cst_gndr", CRM_GENDERS, UNKNOWN))
+    return customers.withColumn("cst_gndr", decode("cst_gndr", codes.crm_genders, UNKNOWN))
 
 
 def rebuild_product_validity(products: DataFrame, last_ties: Sequence[Column] = ()) -> DataFrame:
@@ -74,9 +89,10 @@ def default_cost(products: DataFrame) -> DataFrame:
     return products.fillna({"prd_cost": 0})
 
 
-def decode_product_line(products: DataFrame) -> DataFrame:
+def decode_product_line(products: DataFrame, codes: Codes = SOURCE_CODES) -> DataFrame:
     """Spell out the product line code."""
-    return products.withColumn("prd_line", decode("prd_line", PRODUCT_LINES, UNKNOWN_PRODUCT_LINE))
+    line = decode("prd_line", codes.product_lines, UNKNOWN_PRODUCT_LINE)
+    return products.withColumn("prd_line", line)
 
 
 def convert_int_dates(
@@ -115,9 +131,9 @@ def null_future_dates(rows: DataFrame, as_of: date, column: str = "bdate") -> Da
     return rows.withColumn(column, F.when(F.col(column) <= as_of, F.col(column)))
 
 
-def decode_erp_gender(demographics: DataFrame) -> DataFrame:
+def decode_erp_gender(demographics: DataFrame, codes: Codes = SOURCE_CODES) -> DataFrame:
     """Standardise the ERP's gender, which comes as a letter or as a word."""
-    return demographics.withColumn("gen", decode("gen", ERP_GENDERS, UNKNOWN))
+    return demographics.withColumn("gen", decode("gen", codes.erp_genders, UNKNOWN))
 
 
 def strip_id_separators(locations: DataFrame) -> DataFrame:
@@ -125,10 +141,10 @@ def strip_id_separators(locations: DataFrame) -> DataFrame:
     return locations.withColumn("cid", F.replace("cid", F.lit("-")))
 
 
-def normalise_country(locations: DataFrame) -> DataFrame:
+def normalise_country(locations: DataFrame, codes: Codes = SOURCE_CODES) -> DataFrame:
     """Spell out known country codes and keep any other name as it was written, trimmed."""
     as_written = F.coalesce(F.nullif(F.trim("cntry"), F.lit("")), F.lit(UNKNOWN))
-    return locations.withColumn("cntry", decode("cntry", COUNTRIES, as_written))
+    return locations.withColumn("cntry", decode("cntry", codes.countries, as_written))
 
 
 def stamp_load_time(rows: DataFrame, loaded_at: datetime) -> DataFrame:

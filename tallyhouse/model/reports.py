@@ -1,5 +1,7 @@
 """The customer and product reports that are published beside the star."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,16 +13,35 @@ from tallyhouse.functions.dates import calendar_months, calendar_years
 from tallyhouse.functions.labels import band_from, band_up_to
 from tallyhouse.functions.text import full_name
 from tallyhouse.model.segments import REPORTED_RULE, SegmentRule
-from tallyhouse.model.star import FIRST_ORDER, LAST_ORDER, REVENUE, UNITS, Star
+from tallyhouse.model.star import (
+    FIRST_ORDER,
+    FIRST_TWIN,
+    LAST_ORDER,
+    REVENUE,
+    UNITS,
+    Star,
+    TwinnedDimension,
+)
 from tallyhouse.operators.aggregation import totals_with_distinct
-from tallyhouse.operators.joins import balanced_join, join_on_values
-from tallyhouse.runtime.scratch import stage
 
-# Report labels, spelt as dashboards expect them: by highest age and by lowest sales.
-AGE_GROUPS = {19: "UNDER 20", 29: "20 - 29", 39: "30 - 39", 49: "40 - 49"}
-OLDEST_AGE_GROUP = "50 and above"
-PERFORMANCE_TIERS = {500_000: "High-performer", 200_000: "Mid-RAGE"}
-LOWEST_PERFORMANCE_TIER = "low-performer"
+
+@dataclass(frozen=True)
+class Bands:
+    """The labels of age groups by their highest age, and of tiers by their lowest sales."""
+
+    age_groups: Mapping[int, str]
+    oldest_age_group: str
+    performance_tiers: Mapping[int, str]
+    lowest_performance_tier: str
+
+
+# Report labels and their limits, spelt as dashboards expect them.
+REPORTED_BANDS = Bands(
+    age_groups={19: "UNDER 20", 29: "20 - 29", 39: "30 - 39", 49: "40 - 49"},
+    oldest_age_group="50 and above",
+    performance_tiers={500_000: "High-performer", 200_000: "Mid-RAGE"},
+    lowest_performance_tier="low-performer",
+)
 
 ACTIVITY_COLUMNS = ("order_number", "order_date", "sales_amount", "quantity")
 ACTIVITY = {"total_sales": REVENUE, "first_order_date": FIRST_ORDER, "last_order_date": LAST_ORDER}
@@ -54,7 +75,9 @@ def customer_activity(
     return activity.withColumns(_spans(as_of)).withColumn("customer_segment", segment)
 
 
-def report_customers(star: Star, as_of: date, rule: SegmentRule = REPORTED_RULE) -> DataFrame:
+def report_customers(
+    star: Star, as_of: date, rule: SegmentRule = REPORTED_RULE, bands: Bands = REPORTED_BANDS
+) -> DataFrame:
     """Orders, spend, age group, segment and recency of every customer with a dated sale.
 
     The fact is aggregated on the key alone, and names are joined to the result.
@@ -66,11 +89,10 @@ def report_customers(star: Star, as_of: date, rule: SegmentRule = REPORTED_RULE)
     has_no_sales = F.col("total_sales") == 0
     return (
         activity.join(customers, "customer_key", "left")
-        .withColumn("age", calendar_years("birthdate", F.lit(as_of)))
+        .withColumns(_ages(as_of, bands))
         .withColumns(
             {
                 "customer_name": full_name("first_name", "last_name"),
-                "age_group": band_up_to(F.col("age"), AGE_GROUPS, OLDEST_AGE_GROUP),
                 "avg_order_value": F.when(has_no_sales, 0).otherwise(_sales_per_order()),
                 "avg_monthly_spend": _sales_per_month(),
             }
@@ -79,27 +101,28 @@ def report_customers(star: Star, as_of: date, rule: SegmentRule = REPORTED_RULE)
     )
 
 
-def report_products(star: Star, as_of: date) -> DataFrame:
+def report_products(star: Star, as_of: date, bands: Bands = REPORTED_BANDS) -> DataFrame:
     """Customers, orders, revenue, tier and recency of every sold product, at each of its prices.
 
-    Undated sales count too. Sales without a known product form one row per price.
+    Undated sales count too. Sales without a known product form one row per price. Products that
+    the report cannot tell apart count as one.
     """
-    lines = star.sales("product_key", "price", "customer_ref", *ACTIVITY_COLUMNS)
+    twinned = replace(star, products=TwinnedDimension(star.products, PRODUCT_ATTRIBUTES))
+    lines = twinned.sales("product_key", FIRST_TWIN, "price", "customer_ref", *ACTIVITY_COLUMNS)
     products = star.products.select("product_key", *PRODUCT_ATTRIBUTES)
     activity = totals_with_distinct(
-        _merge_twins(lines, products),
+        lines.withColumn("product_key", F.coalesce(FIRST_TWIN, "product_key")),
         by=["product_key", "price"],
         distinct={"total_orders": "order_number", "total_customers": "customer_ref"},
         measures={**ACTIVITY, "total_quantity_sold": UNITS},
     )
-    tier = band_from(F.col("total_sales"), PERFORMANCE_TIERS, LOWEST_PERFORMANCE_TIER)
+    tier = band_from(F.col("total_sales"), bands.performance_tiers, bands.lowest_performance_tier)
     has_no_orders = F.col("total_orders") == 0
     return (
         activity.join(products, "product_key", "left")
-        .withColumns(_spans(as_of))
+        .withColumns(_spans(as_of) | _product_age(as_of))
         .withColumns(
             {
-                "product_age": calendar_months("start_date", F.lit(as_of)),
                 "product_performance": tier,
                 "avg_order_revenue": F.when(has_no_orders, 0).otherwise(_sales_per_order()),
                 "average_monthly_revenue": _sales_per_month(),
@@ -109,24 +132,34 @@ def report_products(star: Star, as_of: date) -> DataFrame:
     )
 
 
-def _merge_twins(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Give one key to the dimension rows that the report cannot tell apart."""
-    groups = (
-        products.groupBy(*PRODUCT_ATTRIBUTES)
-        .agg(F.min("product_key").alias("first_key"), F.count("*").alias("rows"))
-        .where("rows > 1")
-    )
-    members = join_on_values(products, groups, PRODUCT_ATTRIBUTES, "inner")
-    twins = stage(members.select("product_key", "first_key"))
-    merged = balanced_join(lines, twins, on="product_key")
-    return merged.withColumn("product_key", F.coalesce("first_key", "product_key"))
+def redate_customers(
+    report: DataFrame, star: Star, as_of: date, bands: Bands = REPORTED_BANDS
+) -> DataFrame:
+    """A stored customer report as of another day. The fact is not read."""
+    born = report.join(star.customers.select("customer_key", "birthdate"), "customer_key", "left")
+    return born.withColumns(_ages(as_of, bands) | _recency(as_of)).select(*report.columns)
+
+
+def redate_products(report: DataFrame, as_of: date) -> DataFrame:
+    """A stored product report as of another day."""
+    return report.withColumns(_product_age(as_of) | _recency(as_of))
+
+
+def _ages(as_of: date, bands: Bands) -> dict[str, Column]:
+    age = calendar_years("birthdate", F.lit(as_of))
+    return {"age": age, "age_group": band_up_to(age, bands.age_groups, bands.oldest_age_group)}
+
+
+def _product_age(as_of: date) -> dict[str, Column]:
+    return {"product_age": calendar_months("start_date", F.lit(as_of))}
+
+
+def _recency(as_of: date) -> dict[str, Column]:
+    return {"recency": calendar_months("last_order_date", F.lit(as_of))}
 
 
 def _spans(as_of: date) -> dict[str, Column]:
-    return {
-        "lifespan": calendar_months("first_order_date", "last_order_date"),
-        "recency": calendar_months("last_order_date", F.lit(as_of)),
-    }
+    return {"lifespan": calendar_months("first_order_date", "last_order_date")} | _recency(as_of)
 
 
 def _sales_per_order() -> Column:

@@ -8,51 +8,52 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.model import cleansing
+from tallyhouse.model.cleansing import SOURCE_CODES, Codes
 from tallyhouse.sources.layer import Layer
 
 
-def clean_layer(bronze: Layer, as_of: date) -> Layer:
+def clean_layer(bronze: Layer, as_of: date, codes: Codes = SOURCE_CODES) -> Layer:
     """The cleaned form of all six bronze tables. Nothing runs until a table is used."""
     cleaners = {
-        schemas.CUSTOMERS: clean_customers,
-        schemas.PRODUCTS: clean_products,
+        schemas.CUSTOMERS: partial(clean_customers, codes=codes),
+        schemas.PRODUCTS: partial(clean_products, codes=codes),
         schemas.SALES: clean_sales,
-        schemas.DEMOGRAPHICS: partial(clean_demographics, as_of=as_of),
-        schemas.LOCATIONS: clean_locations,
+        schemas.DEMOGRAPHICS: partial(clean_demographics, as_of=as_of, codes=codes),
+        schemas.LOCATIONS: partial(clean_locations, codes=codes),
         schemas.CATEGORIES: clean_categories,
     }
     return Layer(bronze.spark, lambda feed: cleaners[feed](bronze[feed]), origin=bronze)
 
 
-def clean_customers(customers: DataFrame) -> DataFrame:
+def clean_customers(customers: DataFrame, codes: Codes = SOURCE_CODES) -> DataFrame:
     """The latest record of each customer, with trimmed names and readable codes."""
-    return customers.transform(cleansing.latest_customer_records).transform(tidy_customer_fields)
+    return tidy_customer_fields(cleansing.latest_customer_records(customers), codes)
 
 
-def tidy_customer_fields(customers: DataFrame) -> DataFrame:
+def tidy_customer_fields(customers: DataFrame, codes: Codes = SOURCE_CODES) -> DataFrame:
     """The customer rules that look at one record at a time."""
     return (
         customers.transform(cleansing.trim_text)
-        .transform(cleansing.decode_marital_status)
-        .transform(cleansing.decode_crm_gender)
+        .transform(cleansing.decode_marital_status, codes)
+        .transform(cleansing.decode_crm_gender, codes)
     )
 
 
-def clean_products(products: DataFrame) -> DataFrame:
+def clean_products(products: DataFrame, codes: Codes = SOURCE_CODES) -> DataFrame:
     """Every product version, with its key split, its codes decoded and its validity rebuilt."""
     return (
         products.transform(cleansing.rebuild_product_validity)
-        .transform(tidy_product_fields)
+        .transform(tidy_product_fields, codes)
         .select(*schemas.CLEANED[schemas.PRODUCTS].names)
     )
 
 
-def tidy_product_fields(products: DataFrame) -> DataFrame:
+def tidy_product_fields(products: DataFrame, codes: Codes = SOURCE_CODES) -> DataFrame:
     """The product rules that look at one version at a time."""
     return (
         products.transform(cleansing.split_product_key)
         .transform(cleansing.default_cost)
-        .transform(cleansing.decode_product_line)
+        .transform(cleansing.decode_product_line, codes)
         .withColumn("prd_start_dt", F.to_date("prd_start_dt"))
     )
 
@@ -62,18 +63,20 @@ def clean_sales(sales: DataFrame) -> DataFrame:
     return sales.transform(cleansing.convert_int_dates).transform(cleansing.repair_amounts)
 
 
-def clean_demographics(demographics: DataFrame, as_of: date) -> DataFrame:
+def clean_demographics(
+    demographics: DataFrame, as_of: date, codes: Codes = SOURCE_CODES
+) -> DataFrame:
     """Every demographics row, with a CRM-style number, no future birthdate and a plain gender."""
     return (
         demographics.transform(cleansing.strip_id_prefix)
         .transform(cleansing.null_future_dates, as_of)
-        .transform(cleansing.decode_erp_gender)
+        .transform(cleansing.decode_erp_gender, codes)
     )
 
 
-def clean_locations(locations: DataFrame) -> DataFrame:
+def clean_locations(locations: DataFrame, codes: Codes = SOURCE_CODES) -> DataFrame:
     """Every location row, with a CRM-style number and a standard country name."""
-    return locations.transform(cleansing.strip_id_separators).transform(cleansing.normalise_country)
+    return cleansing.normalise_country(cleansing.strip_id_separators(locations), codes)
 
 
 def clean_categories(categories: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyhouse.functions.text import match_key
 from tallyhouse.model import dimensions
 from tallyhouse.operators.aggregation import Measure, grouped_totals
 from tallyhouse.operators.frames import repeat_rows
-from tallyhouse.operators.joins import Lookup, balanced_join, prepare_lookup
+from tallyhouse.operators.joins import Lookup, balanced_join, join_on_values, prepare_lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.skew import is_small
 from tallyhouse.runtime.concurrency import side_by_side
@@ -30,6 +30,7 @@ from tallyhouse.sources.layer import Layer
 FACT_COLUMNS = tuple(schemas.GOLD["fact_sales"].names)
 CUSTOMER_LINK = "_customer_link"
 PRODUCT_LINK = "_product_link"
+FIRST_TWIN = "first_twin"
 
 REVENUE: Measure = (F.sum, "sales_amount")
 UNITS: Measure = (F.sum, "quantity")
@@ -46,6 +47,7 @@ class Dimension(ABC):
     """
 
     def __init__(self, entity: str) -> None:
+        self.entity = entity
         self.columns = tuple(schemas.GOLD[f"dim_{entity}s"].names)
         self.key = f"{entity}_key"
         self.ref = f"{entity}_ref"
@@ -69,7 +71,7 @@ class PublishedDimension(Dimension):
 
     def __init__(self, entity: str, table: DataFrame) -> None:
         super().__init__(entity)
-        self._table = table.withColumn(self.ref, F.col(self.key))
+        self._table = table.withColumns({self.ref: F.col(self.key), self.link: F.col(self.key)})
 
     def select(self, *columns: str) -> DataFrame:
         return self._table.select(*columns or self.columns)
@@ -78,7 +80,7 @@ class PublishedDimension(Dimension):
         attributes = [name for name in columns if name not in (self.key, self.ref)]
         if not attributes:
             return None
-        return prepare_lookup(self._table.select(F.col(self.key).alias(self.link), *attributes))
+        return prepare_lookup(self._table.select(self.link, *attributes))
 
 
 class DerivedDimension(Dimension):
@@ -123,6 +125,35 @@ class DerivedDimension(Dimension):
         return self._staged[-1]
 
 
+class TwinnedDimension(Dimension):
+    """Another dimension's keys, and ``FIRST_TWIN``: the lowest key of the rows with equal attributes.
+
+    That is null for a row without a twin. It comes with the join that gives a line its key, and a
+    fact that already has keys is joined to the twins alone.
+    """
+
+    def __init__(self, plain: Dimension, attributes: Sequence[str]) -> None:
+        super().__init__(plain.entity)
+        self.columns = (self.key, FIRST_TWIN)
+        self._plain = plain
+        self._attributes = attributes
+
+    def select(self, *columns: str) -> DataFrame:
+        return self._with_first_twin("left").select(*columns or self.columns)
+
+    def lookup(self, columns: Sequence[str]) -> Lookup:
+        if self._plain.lookup([self.key]) is None:
+            return stage(self._with_first_twin("inner").select(self.link, FIRST_TWIN))
+        return stage(self.select(self.link, *columns))
+
+    def _with_first_twin(self, how: str) -> DataFrame:
+        rows = self._plain.select(self.link, self.key, *self._attributes)
+        groups = rows.groupBy(*self._attributes).agg(
+            F.min(self.key).alias(FIRST_TWIN), F.count("*").alias("rows")
+        )
+        return join_on_values(rows, groups.where("rows > 1"), self._attributes, how)
+
+
 @dataclass(frozen=True)
 class Star:
     """Order lines and the two dimensions that they link to."""

@@ -6,7 +6,7 @@ changes nothing, and running queries keep their files. Old versions are never re
 ``Versions.superseded`` lists them for a retention job. A table has one writer at a time.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -18,58 +18,80 @@ from tallyhouse.operators.joins import join_on_values
 from tallyhouse.runtime.filesystem import Location
 
 VERSION = "version"
-# A full version replaces all before it; a patch adds to them.
+# A full version replaces all before it, and a patch adds to them. A merged version stands for all
+# patches since the version whose number it notes as its base.
 FULL = "_FULL"
 PATCH = "_PATCH"
+MERGED = "_MERGED"
+BASE_NUMBER = "_BASE"
+LOAD_NUMBER = "_LOAD"
+# Patches are folded into the table once they amount to this share of its bytes.
+REWRITE_SHARE = 0.5
 
 
 class Versions:
-    """The version folders under one location."""
+    """The version folders under one location.
+
+    The folder is listed once. Numbers are consecutive, so later versions are found by asking for
+    the next, and a long-running writer's work does not grow with the versions behind it.
+    """
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
+        self._known = range(0)
 
     def begin(self) -> Location:
         """Where to write the next version. It has no effect until it is committed."""
-        return self._at(max(self._numbers(), default=0) + 1)
+        return self._at(self._numbers().stop)
 
     @staticmethod
     def commit(version: Location, kind: str = FULL) -> None:
         (version / kind).make_marker()
 
     def live(self) -> list[Location]:
-        """The newest full version and the patches since, oldest first."""
+        """The newest full version and the patches that apply to it, oldest first."""
         found = []
         for version, kind in self._newest_first():
             found.append(version)
-            if kind == FULL:
+            if kind == MERGED:
+                found.append(self._at(int((version / BASE_NUMBER).read_bytes())))
+            if kind != PATCH:
                 break
         return found[::-1]
 
+    def newest(self) -> Location | None:
+        """The newest committed version, if there is any."""
+        return next((version for version, _ in self._newest_first()), None)
+
     def current(self) -> Location:
         """The newest committed version."""
-        for version, _ in self._newest_first():
+        if version := self.newest():
             return version
         raise FileNotFoundError(f"Nothing has been loaded into {self.folder.path} yet.")
 
-    def history(self) -> list[Location]:
-        """Every committed version, oldest first."""
-        return [version for version, _ in self._newest_first()][::-1]
-
     def superseded(self) -> list[Location]:
-        """The folders, committed or abandoned, that are older than every live version."""
-        live = self.live()
-        numbers = self._numbers() if live else []
-        return [self._at(number) for number in numbers if number < version_number(live[0].path)]
+        """The folders, committed or abandoned, that precede the newest version and are not live."""
+        live = {version_number(version.path) for version in self.live()}
+        older = range(max(live, default=0))
+        return [self._at(n) for n in self._listed() if n in older and n not in live]
 
     def _newest_first(self) -> Iterator[tuple[Location, str]]:
         for number in reversed(self._numbers()):
             version = self._at(number)
-            kind = next((kind for kind in (FULL, PATCH) if (version / kind).exists()), None)
+            kind = next((kind for kind in (FULL, PATCH, MERGED) if (version / kind).exists()), None)
             if kind:
                 yield version, kind
 
-    def _numbers(self) -> list[int]:
+    def _numbers(self) -> range:
+        if not (self._known and self._at(self._known[-1]).exists()):
+            listed = self._listed()
+            self._known = range(listed[0], listed[-1] + 1) if listed else range(1, 1)
+            return self._known
+        while self._at(self._known.stop).exists():
+            self._known = range(self._known.start, self._known.stop + 1)
+        return self._known
+
+    def _listed(self) -> list[int]:
         names = self.folder.names()
         return sorted(version_number(name) for name in names if name.startswith(f"{VERSION}="))
 
@@ -101,22 +123,38 @@ class Table:
         self.schema = schema
 
     def exists(self) -> bool:
-        return bool(self.versions.live())
+        return self.versions.newest() is not None
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not show in the result."""
         return self._scan(self.versions.live()).drop(VERSION)
 
+    def last_written(self) -> DataFrame:
+        """The rows of the newest version alone."""
+        return self._scan([self.versions.current()]).drop(VERSION)
+
     def replace(self, rows: DataFrame) -> None:
         self._commit(rows, FULL)
 
-    def patch(self, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
-        self._commit(rows, PATCH)
+    def patch(self, rows: DataFrame, load: int | None = None) -> None:
+        """Add ``rows`` to the table. The number of the ``load`` is committed along with them."""
+        self._commit(rows, PATCH, {LOAD_NUMBER: load})
 
-    def _commit(self, rows: DataFrame, kind: str) -> None:
+    def has_load(self, load: int) -> bool:
+        """Whether a load with this number, or a higher one, has been committed."""
+        newest = self.versions.newest()
+        if not (newest and (newest / LOAD_NUMBER).exists()):
+            return False
+        return int((newest / LOAD_NUMBER).read_bytes()) >= load
+
+    def _commit(
+        self, rows: DataFrame, kind: str, notes: Mapping[str, int | None] | None = None
+    ) -> None:
         version = self.versions.begin()
         self._write(rows.to(self.schema), version)
+        for name, number in (notes or {}).items():
+            if number is not None:
+                (version / name).write_bytes(str(number).encode())
         Versions.commit(version, kind)
 
     def _write(self, rows: DataFrame, version: Location) -> None:
@@ -136,8 +174,8 @@ class Table:
 class KeyedTable(Table):
     """A table in which a patch replaces all rows of the keys that it holds; null is a key too.
 
-    Only the changed keys are written. After ``max_patches`` the table is rewritten as one
-    version, which keeps reading cheap.
+    Only the changed keys are written. After ``max_patches`` the patches are merged into one, which
+    keeps reading cheap. The whole table is rewritten only when they are a large share of it.
     """
 
     def __init__(
@@ -148,20 +186,29 @@ class KeyedTable(Table):
         self.max_patches = max_patches
 
     def read(self) -> DataFrame:
-        live = self.versions.live()
-        rows = self._scan(live)
-        if len(live) > 1:
-            patched = self._scan(live[1:]).groupBy(*self.keys).agg(F.max(VERSION).alias("_newest"))
+        return self._newest_rows(self.versions.live())
+
+    def patch(self, rows: DataFrame, load: int | None = None) -> None:
+        """Insert the keys of ``rows`` that are new and replace those that are stored."""
+        super().patch(rows, load)
+        base, *patches = self.versions.live()
+        if len(patches) < self.max_patches:
+            return
+        if sum(patch.size() for patch in patches) >= REWRITE_SHARE * base.size():
+            self._commit(self.read(), FULL, {LOAD_NUMBER: load})
+        else:
+            notes = {LOAD_NUMBER: load, BASE_NUMBER: version_number(base.path)}
+            self._commit(self._newest_rows(patches), MERGED, notes)
+
+    def _newest_rows(self, versions: Sequence[Location]) -> DataFrame:
+        rows = self._scan(versions)
+        if len(versions) > 1:
+            newest = F.max(VERSION).alias("_newest")
+            patched = self._scan(versions[1:]).groupBy(*self.keys).agg(newest)
             is_current = f"_newest IS NULL OR _newest = {VERSION}"
             rows = join_on_values(rows, patched, self.keys).where(is_current).drop("_newest")
         return rows.drop(VERSION)
 
-    def patch(self, rows: DataFrame) -> None:
-        """Insert the keys of ``rows`` that are new and replace those that are stored."""
-        super().patch(rows)
-        if len(self.versions.live()) > self.max_patches:
-            self.replace(self.read())
-
 
 class PartitionedTable(Table):
     """A table in which a patch replaces the partitions that it holds and leaves the others."""

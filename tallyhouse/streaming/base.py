@@ -1,4 +1,4 @@
-"""What the streaming jobs share: a source of arriving files, a checkpoint and two kinds of sink."""
+"""What the streaming jobs share: a source of arriving files, a checkpoint and their sinks."""
 
 import threading
 from abc import ABC, abstractmethod
@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.runtime.filesystem import Location
-from tallyhouse.sources.tables import KeyedTable, read_rows
+from tallyhouse.runtime.scratch import scratch_scope
+from tallyhouse.sources.tables import KeyedTable, Table, read_rows
 
 # State grows with the customers, so it is kept off the heap and checkpointed by its changes.
 STATE_ON_DISK = {
@@ -44,10 +45,6 @@ class Arrivals:
             .parquet(f"{parent}/{{{name}}}", recursiveFileLookup=True)
         )
 
-    def so_far(self) -> DataFrame:
-        """What has arrived until now. Joins sample it for hot keys, as a stream cannot be."""
-        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
-
 
 class StreamJob(ABC):
     """A stream and the table that it maintains, with its checkpoint, in one target folder.
@@ -117,8 +114,35 @@ class UpsertJob(StreamJob):
         return self.table.read()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        writer = rows.writeStream.outputMode("update")
-        return writer.foreachBatch(lambda changed, _batch_id: self.table.patch(changed))
+        return rows.writeStream.outputMode("update").foreachBatch(self._store)
+
+    def _store(self, changed: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            self.table.patch(changed)
+
+
+class BatchJob(StreamJob):
+    """Treats each batch as a table, so that its joins can be planned for its own size and hot keys.
+
+    A batch's number is committed along with its rows, and a replayed batch is passed over.
+    """
+
+    table: Table
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    @abstractmethod
+    def changes(self, batch: DataFrame) -> DataFrame:
+        """The rows to store for one batch of the transformed stream."""
+
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.foreachBatch(self._store)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.table.has_load(batch_id):
+            with scratch_scope():
+                self.table.patch(self.changes(batch), batch_id)
 
 
 @contextmanager

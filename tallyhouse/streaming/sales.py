@@ -1,6 +1,6 @@
 """Streams of order lines: into silver, into the fact and into a daily summary."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +17,12 @@ from tallyhouse.model.star import (
     link_products,
     order_lines,
 )
-from tallyhouse.operators.joins import Lookup, balanced_join, prepare_lookup
+from tallyhouse.operators.joins import Lookup, balanced_join, join_on_values, narrow_lookup
 from tallyhouse.runtime.concurrency import side_by_side
 from tallyhouse.runtime.scratch import stage
-from tallyhouse.sources.tables import Versions, read_rows, write_rows
+from tallyhouse.sources.tables import KeyedTable, Table, Versions, read_rows, write_rows
 from tallyhouse.sources.validation import LOADED, OUTCOME, REJECTED, validate_lines
-from tallyhouse.streaming.base import AppendJob, Arrivals, UpsertJob
+from tallyhouse.streaming.base import AppendJob, Arrivals, BatchJob
 
 CLEANED_SALES = schemas.CLEANED[schemas.SALES]
 
@@ -61,7 +61,7 @@ class SalesIngest(AppendJob):
         )
 
 
-class SalesFact(AppendJob):
+class SalesFact(BatchJob):
     """The sales fact, from raw order lines.
 
     The first start stores the dimensions of ``star`` beside the fact and later starts use those,
@@ -72,7 +72,9 @@ class SalesFact(AppendJob):
 
     def __init__(self, spark: SparkSession, target: str, star: Star) -> None:
         super().__init__(spark, target)
+        self.table = Table(self.target / "table", self.schema)
         self._star = star
+        self._lookups: dict[str, Lookup] = {}
         self._dimensions = Versions(self.target / "dimensions")
 
     def transform(self, arrivals: Arrivals) -> DataFrame:
@@ -80,11 +82,14 @@ class SalesFact(AppendJob):
             self._store_dimensions()
         customers = link_customers(self.dimension("dim_customers"))
         products = link_products(self.dimension("dim_products"))
-        lookups = {
-            CUSTOMER_LINK: prepare_lookup(customers.select(CUSTOMER_LINK, "customer_key")),
-            PRODUCT_LINK: prepare_lookup(products.select(PRODUCT_LINK, "product_key")),
+        self._lookups = {
+            CUSTOMER_LINK: stage(customers.select(CUSTOMER_LINK, "customer_key")),
+            PRODUCT_LINK: stage(products.select(PRODUCT_LINK, "product_key")),
         }
-        return _enriched_lines(arrivals, lookups)
+        return order_lines(clean_sales(arrivals.stream()))
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        return _enriched(batch, self._lookups)
 
     def dimension(self, name: str) -> DataFrame:
         """``dim_customers`` or ``dim_products``, as the keys of this fact refer to them."""
@@ -104,7 +109,7 @@ class SalesFact(AppendJob):
         Versions.commit(draft)
 
 
-class DailyCategorySales(UpsertJob):
+class DailyCategorySales(BatchJob):
     """Lines, sales and units per day and category, from raw order lines however late."""
 
     schema = schemas.schema_of(
@@ -118,30 +123,36 @@ class DailyCategorySales(UpsertJob):
 
     def __init__(self, spark: SparkSession, target: str, star: Star) -> None:
         super().__init__(spark, target)
+        self.table = KeyedTable(self.target / "table", self.schema, self.keys)
         self._star = star
+        self._lookups: dict[str, Lookup] = {}
 
     def transform(self, arrivals: Arrivals) -> DataFrame:
         products = link_products(self._star.products.select("product_number", "category"))
-        categories = stage(products.select(PRODUCT_LINK, "category"))
-        columns = (PRODUCT_LINK, "order_date", "sales_amount", "quantity")
-        return (
-            _enriched_lines(arrivals, {PRODUCT_LINK: categories}, columns)
-            .where("order_date IS NOT NULL")
-            .groupBy(*self.keys)
-            .agg(
-                F.count("*").alias("order_lines"),
-                F.sum("sales_amount").alias("total_sales"),
-                F.sum("quantity").alias("total_quantity"),
-            )
+        self._lookups = {PRODUCT_LINK: stage(products.select(PRODUCT_LINK, "category"))}
+        dated = order_lines(clean_sales(arrivals.stream())).where("order_date IS NOT NULL")
+        return dated.selectExpr(
+            PRODUCT_LINK,
+            "order_date",
+            "1 AS order_lines",
+            "sales_amount AS total_sales",
+            "quantity AS total_quantity",
         )
 
+    def changes(self, batch: DataFrame) -> DataFrame:
+        """The stored totals of the days and categories in the batch, with its own added."""
+        added = stage(self._totals(_enriched(batch, self._lookups))).rows
+        stored = join_on_values(self.read(), added.select(*self.keys), self.keys, "inner")
+        return self._totals(added.unionByName(stored))
+
+    def _totals(self, rows: DataFrame) -> DataFrame:
+        measures = (name for name in self.schema.names if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in measures))
+
 
-def _enriched_lines(
-    arrivals: Arrivals, lookups: Mapping[str, Lookup], columns: Sequence[str] = ("*",)
-) -> DataFrame:
-    """Clean the stream and left join its ``columns`` to static tables, each on its link."""
-    rows = order_lines(clean_sales(arrivals.stream())).select(*columns)
-    earlier = order_lines(clean_sales(arrivals.so_far()))
+def _enriched(batch: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
+    """Left join a batch of lines to the parts of some tables that it needs, each on its link."""
+    rows = batch
     for link, table in lookups.items():
-        rows = balanced_join(rows, table, on=link, key_source=earlier)
+        rows = balanced_join(rows, narrow_lookup(table, batch, link), on=link, key_source=batch)
     return rows

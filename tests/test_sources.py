@@ -3,15 +3,16 @@
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock, create_autospec
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.runtime.filesystem import Location
-from tallyhouse.runtime.scratch import shared_folder, stage
+from tallyhouse.runtime.scratch import scratch_scope, shared_folder, stage
 from tallyhouse.sources.deliveries import csv_folder
-from tallyhouse.sources.tables import KeyedTable, Table
+from tallyhouse.sources.tables import KeyedTable, Table, version_number
 from tallyhouse.sources.validation import validate_lines
 from tests.helpers import bag_of, frame, rows_of, values_of
 
@@ -106,6 +107,49 @@ def test_patches_replace_whole_keys_before_and_after_compaction(spark, tmp_path)
     assert len(table.versions.live()) == 1
 
 
+def test_small_patches_are_merged_without_rewriting_the_table(spark, tmp_path):
+    table = KeyedTable(Location(spark, str(tmp_path)), PAIR, ["k"], max_patches=2)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS k", "0 AS v"))
+    for load, key in enumerate("121", 1):
+        table.patch(frame(spark, [(key, load)], PAIR), load)
+    reopened = KeyedTable(table.versions.folder, PAIR, ["k"])
+    assert bag_of(reopened.read().select("v")) == {(0,): 19_998, (2,): 1, (3,): 1}
+    assert [version_number(version.path) for version in reopened.versions.live()] == [1, 6]
+    assert [version_number(old.path) for old in reopened.versions.superseded()] == [2, 3, 4, 5]
+    assert reopened.has_load(3)
+    assert not reopened.has_load(4)
+
+
+def test_a_patch_asks_no_more_of_the_folder_after_many_versions(spark, tmp_path, monkeypatch):
+    def calls_after(versions):
+        folder = tmp_path / str(versions)
+        for number in range(1, versions + 1):
+            (folder / f"version={number}").mkdir(parents=True)
+            (folder / f"version={number}/_FULL").touch()
+        table, calls = KeyedTable(Location(spark, str(folder)), PAIR, ["k"]), Mock()
+        table.patch(frame(spark, [("a", 1)], PAIR))
+        with monkeypatch.context() as patched:
+            for name in ("names", "exists"):
+                spy = create_autospec(getattr(Location, name), side_effect=getattr(Location, name))
+                calls.attach_mock(spy, name)
+                patched.setattr(Location, name, spy)
+            table.patch(frame(spark, [("a", 2)], PAIR))
+        return [name for name, *_ in calls.mock_calls]
+
+    few, many = calls_after(2), calls_after(500)
+    assert few == many
+    assert set(many) == {"exists"}
+
+
+def test_a_scratch_scope_frees_only_what_was_made_inside_it(spark):
+    outside = stage(spark.range(3))
+    with scratch_scope():
+        inside = stage(outside.rows)
+        assert inside.folder.exists()
+    assert not inside.folder.exists()
+    assert outside.rows.count() == 3
+
+
 def test_scratch_space_is_the_configured_folder_and_never_local_on_a_cluster():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = {"spark.checkpoint.dir": "hdfs:///shared"}

@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from tallyhouse.plans.inputs import open_star
 from tallyhouse.streaming.base import Arrivals
 from tallyhouse.streaming.customers import CustomerSegments, LatestCustomers
 from tallyhouse.streaming.sales import DailyCategorySales, SalesFact, SalesIngest
-from tests.helpers import assert_same_result, run_sql, star_of
+from tests.helpers import assert_same_result, record, run_sql, sale, star_of, values_of
 from tests.odd_tables import EXTRACTS, odd_rows, write_parquet
 
 PARTS = 3
@@ -72,18 +73,22 @@ def test_daily_sales_are_corrected_by_late_lines(spread_spark, odd_data, tmp_pat
     [
         (LatestCustomers, schemas.CUSTOMERS, "stream_latest_customers"),
         (CustomerSegments, schemas.SALES, "stream_customer_segments"),
+        (SalesFact, schemas.SALES, "stream_fact_sales"),
+        (DailyCategorySales, schemas.SALES, "stream_daily_category_sales"),
     ],
 )
 def test_a_batch_replayed_after_a_crash_counts_once(
     job_type, table, name, spread_spark, odd_data, tmp_path, monkeypatch
 ):
+    if job_type in (SalesFact, DailyCategorySales):
+        job_type = partial(job_type, star=open_star(spread_spark, odd_data))
     inbox = Inbox(spread_spark, tmp_path, table)
     crashing = job_type(spread_spark, inbox.target)
     crashing.catch_up(inbox.deliver(2))
     store = crashing.table.patch
 
-    def store_then_crash(rows):
-        store(rows)
+    def store_then_crash(*batch):
+        store(*batch)
         raise OSError("stopped before the checkpoint")
 
     monkeypatch.setattr(crashing.table, "patch", store_then_crash)
@@ -92,3 +97,29 @@ def test_a_batch_replayed_after_a_crash_counts_once(
 
     result = job_type(spread_spark, inbox.target).catch_up(inbox.deliver(1))
     assert_same_result(result, expected(name, odd_data))
+
+
+def test_a_key_that_turns_hot_after_the_start_is_spread(wide_spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    star = star_of(
+        wide_spark,
+        crm_cust_info=[record(schemas.CUSTOMERS, cst_id=7)],
+        crm_prd_info=[record(schemas.PRODUCTS, prd_key="AA-BB-P1")],
+    )
+    job = SalesFact(wide_spark, str(tmp_path / "target"), star)
+    running = job.start(Arrivals(wide_spark, str(inbox), EXTRACTS[schemas.SALES]), "1 second")
+    try:
+        running.processAllAvailable()
+        lines = [sale(7, "P1", order=f"SO{number}") for number in range(20_000)]
+        write_parquet(tmp_path / "lines.parquet", lines, EXTRACTS[schemas.SALES])
+        (tmp_path / "lines.parquet").rename(inbox / "lines.parquet")
+        while not job.table.exists():
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    fact = wide_spark.read.parquet(job.table.versions.current().path)
+    keyed = fact.where("customer_key = 1 AND product_key = 1")
+    per_task = values_of(keyed.groupBy("_metadata.file_name").count(), "count")
+    assert sum(per_task) == 20_000
+    assert max(per_task) < 4000

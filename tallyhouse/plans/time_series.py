@@ -1,9 +1,12 @@
 """Sales over time: series, running totals and year-on-year comparisons."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import trends
-from tallyhouse.plans.inputs import open_star
+from tallyhouse.analytics import backlog, bridge, trends
+from tallyhouse.plans.inputs import REPORTING_DATE, open_silver, open_star
+from tallyhouse.schemas import SALES
 
 
 def sales_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +63,15 @@ def product_yearly_performance(spark: SparkSession, folder: str) -> DataFrame:
 def shipping_times_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's typical and slow shipping times, and its lines shipped after falling due."""
     return trends.shipping_times_by_month(open_star(spark, folder))
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's yearly change in revenue, split into price, volume, new and lost products."""
+    return bridge.revenue_bridge(open_star(spark, folder))
+
+
+def daily_order_backlog(
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """The lines, orders and sales that were ordered but not yet shipped at the end of each day."""
+    return backlog.daily_order_backlog(open_silver(spark, folder, as_of)[SALES], as_of)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.inputs import REPORTING_DATE, open_bronze, open_checks, open_silver, open_star
 from tallyhouse.quality import impact, reconciliation
-from tallyhouse.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from tallyhouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +39,11 @@ def check_product_spaces(spark: SparkSession, folder: str) -> DataFrame:
     return open_checks(spark, folder).product_spaces()
 
 
+def check_category_spaces(spark: SparkSession, folder: str) -> DataFrame:
+    """Category rows in which a label starts with a space."""
+    return open_checks(spark, folder).category_spaces()
+
+
 def check_product_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Product versions with a negative or missing cost."""
     return open_checks(spark, folder).product_cost()
@@ -96,6 +101,11 @@ def domain_country(spark: SparkSession, folder: str) -> DataFrame:
     return open_checks(spark, folder).domain(LOCATIONS)
 
 
+def domain_maintenance(spark: SparkSession, folder: str) -> DataFrame:
+    """The spellings of the maintenance flag in silver."""
+    return open_checks(spark, folder).domain(CATEGORIES)
+
+
 def check_star_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated business keys, orphaned or multiplied sales and unused members in the star."""
     star = open_star(spark, folder)

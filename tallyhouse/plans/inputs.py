@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 from tallyhouse.model.silver import clean_layer
 from tallyhouse.model.star import Star
 from tallyhouse.quality.silver_checks import SilverChecks
+from tallyhouse.runtime.filesystem import Location
 from tallyhouse.runtime.scratch import scratch_folder
-from tallyhouse.sources.layer import Layer, read_extracts
+from tallyhouse.schemas import BRONZE, LOAD_TIME
+from tallyhouse.sources.layer import Layer, extract_path, read_extracts
 from tallyhouse.warehouse.store import Warehouse
 
 # The day on which ready-made queries report, unless they are given another. It is fixed so that
@@ -22,10 +24,19 @@ def open_bronze(spark: SparkSession, folder: str) -> Layer:
     return warehouse.bronze() if warehouse.holds("bronze") else read_extracts(spark, folder)
 
 
+def bronze_folders(spark: SparkSession, folder: str) -> dict[str, Location]:
+    """Where ``open_bronze`` finds the files of each table."""
+    warehouse = Warehouse(spark, folder)
+    if warehouse.holds("bronze"):
+        return {feed: warehouse.folder("bronze", feed) for feed in BRONZE}
+    return {feed: Location(spark, extract_path(folder, feed)) for feed in BRONZE}
+
+
 def open_silver(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> Layer:
     warehouse = Warehouse(spark, folder)
     if warehouse.holds("silver"):
-        return warehouse.silver()
+        stored = warehouse.silver()
+        return Layer(spark, lambda feed: stored[feed].drop(LOAD_TIME))
     return clean_layer(open_bronze(spark, folder), as_of)
 
 

@@ -2,19 +2,28 @@
 
 Each runs the real job into a warehouse in scratch space and returns what it stored, which shows
 what a delivery would do before it is let into the real warehouse. The bronze loads and the full
-refresh take a folder with a delivery; the others take one with typed extracts.
+refresh take a folder with a delivery; the others take a warehouse or typed extracts.
 """
 
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.plans.inputs import REPORTING_DATE, open_bronze, open_silver, trial_warehouse
-from tallyhouse.runtime.filesystem import Location
-from tallyhouse.sources.layer import extract_path
+from tallyhouse.operators.frames import union_all
+from tallyhouse.plans.inputs import (
+    REPORTING_DATE,
+    bronze_folders,
+    open_bronze,
+    open_silver,
+    trial_warehouse,
+)
+from tallyhouse.quality.gate import STATUSES
 from tallyhouse.warehouse import jobs, summaries
 
+LATER_REPORTING_DATE = date(2026, 7, 15)
+
 
 def warehouse_refresh(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Run every layer on a delivery; returns row counts, findings and key metrics."""
@@ -62,6 +71,11 @@ def bronze_erp_loc_a101(spark: SparkSession, folder: str) -> DataFrame:
     return _load_feed(spark, folder, schemas.LOCATIONS)
 
 
+def bronze_erp_px_cat_g1v2(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the ERP category feed; returns its typed rows."""
+    return _load_feed(spark, folder, schemas.CATEGORIES)
+
+
 def load_silver(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Clean and store the six tables, stamped with ``as_of``; returns control totals."""
     warehouse, bronze = trial_warehouse(spark), open_bronze(spark, folder)
@@ -84,6 +98,17 @@ def quality_checks_silver(
     return jobs.check_silver(trial_warehouse(spark), as_of, bronze, silver)
 
 
+def sales_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Store trusted and quarantined order lines apart; returns both, with status and reasons."""
+    warehouse = trial_warehouse(spark)
+    jobs.gate_sales(warehouse, open_bronze(spark, folder), open_silver(spark, folder))
+    columns = schemas.CLEANED[schemas.SALES].names
+    return union_all(
+        warehouse.gated_sales(status).select(*columns, F.lit(status).alias("status"), "reasons")
+        for status in STATUSES
+    )
+
+
 def publish_gold(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Publish the star and both reports; returns control totals, read by their SQL names."""
     warehouse = trial_warehouse(spark)
@@ -91,6 +116,16 @@ def publish_gold(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE)
     return summaries.gold_summary(warehouse)
 
 
+def report_refresh(
+    spark: SparkSession, folder: str, as_of: date = LATER_REPORTING_DATE
+) -> DataFrame:
+    """Publish, then move both reports to ``as_of``; returns their rows' ages and recency."""
+    warehouse = trial_warehouse(spark)
+    jobs.publish_gold(warehouse, REPORTING_DATE, open_silver(spark, folder))
+    jobs.refresh_reports(warehouse, as_of)
+    return summaries.report_ages(warehouse)
+
+
 def scan_gold(spark: SparkSession, folder: str, relation: str = "fact_sales") -> DataFrame:
     """Publish the gold layer; returns all rows of one relation, read by its SQL name."""
     warehouse = trial_warehouse(spark)
@@ -99,10 +134,9 @@ def scan_gold(spark: SparkSession, folder: str, relation: str = "fact_sales") ->
 
 
 def table_inventory(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Build silver and gold on top of the extracts; returns every relation with its size."""
+    """Build silver and gold on top of bronze; returns every relation with its size."""
     warehouse = trial_warehouse(spark)
-    extracts = {feed: Location(spark, extract_path(folder, feed)) for feed in schemas.BRONZE}
-    warehouse.catalog.expose("bronze", extracts)
+    warehouse.catalog.expose("bronze", bronze_folders(spark, folder))
     jobs.load_silver(warehouse, as_of, bronze=open_bronze(spark, folder))
     jobs.publish_gold(warehouse, as_of)
     return warehouse.catalog.inventory()

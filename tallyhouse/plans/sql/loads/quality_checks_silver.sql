@@ -10,8 +10,5 @@ FROM (
            ('sales_date_order', (SELECT count(*) FROM check_sales_date_order)),
            ('sales_arithmetic', (SELECT count(*) FROM check_sales_arithmetic)),
            ('birthdate_range', (SELECT count(*) FROM check_birthdate_range)),
-           ('category_spaces', (
-               SELECT count(*) FROM erp_px_cat_g1v2
-               WHERE list_bool_or(list_transform([cat, subcat, maintenance], lambda v: regexp_matches(v, '^ +[^ ]')))
-           ))
+           ('category_spaces', (SELECT count(*) FROM check_category_spaces))
 ) checks(check_name, findings)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import dimensions, reports
 from tallyhouse.plans.inputs import REPORTING_DATE, open_silver, open_star
-from tallyhouse.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from tallyhouse.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 
 def silver_crm_cust_info(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +36,11 @@ def silver_erp_loc_a101(spark: SparkSession, folder: str) -> DataFrame:
     return open_silver(spark, folder)[LOCATIONS]
 
 
+def silver_erp_px_cat_g1v2(spark: SparkSession, folder: str) -> DataFrame:
+    """The ERP category lookup, as delivered."""
+    return open_silver(spark, folder)[CATEGORIES]
+
+
 def resolve_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's gender from both systems, with the ERP filling the CRM's gaps."""
     return dimensions.resolve_gender(open_silver(spark, folder))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
@@ -15,6 +15,7 @@ from tallyhouse.sources.layer import Layer
 DUE_DATE_RANGE = (19000101, 20500101)
 EARLIEST_BIRTHDATE = date(1924, 1, 1)
 
+AMOUNTS = ("sls_sales", "sls_quantity", "sls_price")
 PRIMARY_KEYS = {schemas.CUSTOMERS: "cst_id", schemas.PRODUCTS: "prd_id"}
 UNTRIMMED_COLUMNS = {
     schemas.CUSTOMERS: ("cst_key",),
@@ -44,6 +45,22 @@ CHECK_NAMES = (
 )
 
 
+def has_bad_raw_due_date() -> Column:
+    """Whether a bronze line's due date is malformed or implausible."""
+    return ~F.col("sls_due_dt").between(*DUE_DATE_RANGE)
+
+
+def has_dates_out_of_order() -> Column:
+    """Whether a cleaned line was ordered after it was shipped or due."""
+    return F.col("sls_order_dt") > F.least("sls_ship_dt", "sls_due_dt")
+
+
+def has_bad_arithmetic() -> Column:
+    """Whether a cleaned line's amount is anything but a positive quantity times a positive price."""
+    amount, quantity, price = map(F.col, AMOUNTS)
+    return ~((quantity > 0) & (price > 0) & (amount == quantity * price)).eqNullSafe(True)
+
+
 class SilverChecks:
     """The checks of ``CHECK_NAMES``, a method each, and some listings for a person to inspect."""
 
@@ -79,21 +96,18 @@ class SilverChecks:
 
     def raw_due_date(self) -> DataFrame:
         """Bronze lines whose due date is malformed or implausible; cleansing would hide them."""
-        wrong = self.bronze[schemas.SALES].where(~F.col("sls_due_dt").between(*DUE_DATE_RANGE))
+        wrong = self.bronze[schemas.SALES].where(has_bad_raw_due_date())
         due = F.nullifzero("sls_due_dt").alias("sls_due_dt")
         return wrong.select("sls_ord_num", "sls_prd_key", due)
 
     def sales_date_order(self) -> DataFrame:
         """Lines that were ordered after they were shipped or due."""
-        return self._table(schemas.SALES).where("sls_order_dt > least(sls_ship_dt, sls_due_dt)")
+        return self._table(schemas.SALES).where(has_dates_out_of_order())
 
     def sales_arithmetic(self) -> DataFrame:
         """The combinations of amount, quantity and price that the repairs could not reconcile."""
-        columns = ("sls_sales", "sls_quantity", "sls_price")
-        amount, quantity, price = map(F.col, columns)
-        adds_up = (quantity > 0) & (price > 0) & (amount == quantity * price)
-        wrong = self.silver[schemas.SALES].where(~adds_up.eqNullSafe(True))
-        return wrong.select(*columns).distinct().orderBy(*columns)
+        wrong = self.silver[schemas.SALES].where(has_bad_arithmetic())
+        return wrong.select(*AMOUNTS).distinct().orderBy(*AMOUNTS)
 
     def birthdate_range(self) -> DataFrame:
         """Birthdates that are implausibly old or lie in the future."""

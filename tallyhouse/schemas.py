@@ -1,6 +1,7 @@
 """Declared schemas of the three layers. Nothing in the warehouse infers a schema."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INT = IntegerType()
 BIGINT = LongType()
+BOOLEAN = BooleanType()
 DOUBLE = DoubleType()
 DATE = DateType()
 TIMESTAMP = TimestampNTZType()
@@ -182,6 +184,8 @@ GOLD = {
 FEED_LINES = schema_of(file_name=TEXT, line_no=BIGINT, feed=TEXT, raw_line=TEXT)
 QUARANTINE = schema_of(file_name=TEXT, line_no=BIGINT, feed=TEXT, reason=TEXT, raw_line=TEXT)
 
+GATED_SALES = schema_of(CLEANED[SALES], reasons=TEXT)
+
 QUALITY = {
     "findings": schema_of(check_name=TEXT, offending_row=TEXT),
     "value_domains": schema_of(table_name=TEXT, column_name=TEXT, value=TEXT, row_count=BIGINT),

@@ -2,6 +2,10 @@
 
 A delivery is a folder of CSV files, or a table in which a collector has landed such files line
 by line. Either way it is a function from a feed's name to its lines (``schemas.FEED_LINES``).
+
+Many tasks read a large file, and none knows how many lines precede its split. So a load takes
+lines that are numbered within their ``SPLIT``, and ``number_within_files`` corrects the few numbers
+that it has to report.
 """
 
 from collections.abc import Callable, Mapping
@@ -10,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.operators.joins import balanced_join, prepare_lookup
+from tallyhouse.operators.joins import balanced_join
 from tallyhouse.runtime.filesystem import Location, input_file_count
 from tallyhouse.runtime.scratch import stage
 from tallyhouse.sources.layer import extract_path
@@ -18,6 +22,8 @@ from tallyhouse.sources.layer import extract_path
 Delivery = Callable[[str], DataFrame]
 
 LINE_TABLE = "feed_lines"
+# The byte at which a line's split of its file starts.
+SPLIT = "split_start"
 # Where the source systems put each feed's files. Names match in upper or lower case.
 FEED_FILES = {
     schemas.CUSTOMERS: "source_crm/cust_info*.csv",
@@ -34,7 +40,7 @@ def open_delivery(spark: SparkSession, folder: str) -> Delivery:
     landed = extract_path(folder, LINE_TABLE)
     if Location(spark, landed).exists():
         return line_table(spark, landed)
-    return csv_folder(spark, folder)
+    return csv_splits(spark, folder)
 
 
 def line_table(spark: SparkSession, path: str) -> Delivery:
@@ -46,21 +52,62 @@ def line_table(spark: SparkSession, path: str) -> Delivery:
     return lines
 
 
-def csv_folder(spark: SparkSession, folder: str, files: Mapping[str, str] = FEED_FILES) -> Delivery:
-    """A delivery of CSV files. Asking for a feed that has no file is an error.
+def csv_splits(spark: SparkSession, folder: str, files: Mapping[str, str] = FEED_FILES) -> Delivery:
+    """A delivery of CSV files as they are scanned, with ``line_no`` counted within each ``SPLIT``.
 
     ``files`` gives each feed's ``subfolder/pattern``, or ``subfolder/**/pattern`` for any depth.
+    Asking for a feed that has no file is an error.
     """
-    root = Location(spark, folder)
+    root = Location(_one_split_per_task(spark), folder)
+
+    def lines(feed: str) -> DataFrame:
+        # A generated id is the task's number in the upper bits, and the row's in the lower 33.
+        row_in_task = F.monotonically_increasing_id() % 2**33
+        return _read_text(root, files[feed]).select(
+            _relative_path("_metadata.file_path", root).alias("file_name"),
+            (row_in_task + 1).alias("line_no"),
+            F.lit(feed).alias("feed"),
+            F.col("value").alias("raw_line"),
+            F.col("_metadata.file_block_start").alias(SPLIT),
+        )
+
+    return lines
+
+
+def csv_folder(spark: SparkSession, folder: str, files: Mapping[str, str] = FEED_FILES) -> Delivery:
+    """``csv_splits`` with every line numbered within its file, at the price of a staged copy."""
+    scan = csv_splits(spark, folder, files)
 
     def lines(feed: str) -> DataFrame:
-        text = _read_text(root, files[feed])
-        origin = {"file_name": _relative_path("file", root), "feed": F.lit(feed)}
-        return _number_lines(text).withColumns(origin).select(*schemas.FEED_LINES.names)
+        staged = stage(scan(feed)).rows
+        return number_within_files(staged, staged).select(*schemas.FEED_LINES.names)
 
     return lines
 
 
+def number_within_files(chosen: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """Shift the numbers of some lines of one scan by the lines in their files' earlier splits."""
+    so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy(SPLIT))
+    split_id = F.xxhash64("file_name", SPLIT).alias("split_id")
+    counts = all_lines.groupBy("file_name", SPLIT).count()
+    shifts = stage(counts.select(split_id, "file_name", (so_far - F.col("count")).alias("shift")))
+    shifted = balanced_join(chosen.select("*", split_id), shifts, on="split_id", also_on=["file_name"])
+    return shifted.withColumn("line_no", F.col("line_no") + F.col("shift"))
+
+
+def _one_split_per_task(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, in which opening a file counts as filling a task."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    return session
+
+
 def _read_text(root: Location, files: str) -> DataFrame:
     subfolder, _, pattern = files.rpartition("/")
     folder = root / subfolder.removesuffix("**")
@@ -76,35 +123,10 @@ def _read_text(root: Location, files: str) -> DataFrame:
     raise FileNotFoundError(f"{root.path} holds no {files}.")
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1, while a large file is still read by many tasks.
-
-    Lines get consecutive ids within their split. They are staged, so that the splits cannot
-    change, and each split is then shifted by the number of lines before it in its file.
-    """
-    lines = stage(
-        text.selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS offset",
-            "spark_partition_id() AS task",
-            "monotonically_increasing_id() AS id",
-            "value AS raw_line",
-        )
-    ).rows.withColumn("file_hash", F.xxhash64("file"))
-    split = ("task", "offset", "file_hash")
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("offset"))
-    shifts = (
-        lines.groupBy("file", *split)
-        .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-        .select(*split, (lines_so_far - F.col("last_id")).alias("shift"))
-    )
-    numbered = balanced_join(lines, prepare_lookup(shifts), on=split[0], also_on=split[1:])
-    return numbered.selectExpr("file", "id + shift AS line_no", "raw_line")
-
-
 def _relative_path(uri: str, root: Location) -> Column:
     """The part of a file's URI below ``root``, decoded. A plus sign in it stands for itself."""
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    path = F.when(F.col(uri).contains("%"), decoded).otherwise(F.col(uri))
     root_part = "/" + root.path.partition(":")[2].lstrip("/") + "/"
     return F.substr(path, F.instr(path, root_part) + len(root_part))
 

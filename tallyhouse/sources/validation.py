@@ -12,10 +12,12 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tallyhouse import schemas
 from tallyhouse.functions.labels import first_match
+from tallyhouse.sources.deliveries import SPLIT
 
 OUTCOME = "outcome"
 LOADED = "loaded"
 REJECTED = "rejected"
+SKIPPED = "skipped"
 
 # How each type must be written. The cast then turns down overflows and impossible days.
 INTEGER = "[+-]?[0-9]+"
@@ -41,19 +43,27 @@ def validate_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = (
     A file's first line is its header and is skipped, as are empty lines. A rejected line has a
     ``reason`` and its columns of ``lines``; a loaded one has only those named in ``keep``.
     Nothing is shuffled, so this works on streams.
+
+    Lines that are numbered within a ``SPLIT`` all keep their file and split, and the skipped ones
+    come back with that outcome, so that the lines of each split can be counted afterwards.
     """
     text = r"if(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)"
+    is_data = F.col("line_no") != 1
+    has_text = ~F.col("raw_line").isin("", "\r")
+    if SPLIT in lines.columns:
+        is_data, keep = is_data | (F.col(SPLIT) > 0), [*keep, "file_name", SPLIT]
+    else:
+        lines = lines.where(is_data & has_text)
     origin = (
-        name if name in keep else f"if(reason IS NULL, NULL, {name}) AS {name}"
-        for name in schemas.FEED_LINES.names
+        name if name in keep else F.when(F.isnotnull("reason"), F.col(name)).alias(name)
+        for name in lines.columns
     )
-    outcome = f"if(reason IS NULL, '{LOADED}', '{REJECTED}') AS {OUTCOME}"
+    outcome = first_match([(~(is_data & has_text), SKIPPED), (F.isnull("reason"), LOADED)], REJECTED)
     return (
-        lines.where(r"line_no != 1 AND raw_line NOT IN ('', '\r')")
-        .selectExpr("*", f"split({text}, ',') AS fields")
+        lines.selectExpr("*", f"split({text}, ',') AS fields")
         .selectExpr("*", *(_typed_value(index, field) for index, field in enumerate(schema)))
         .withColumn("reason", _reason(schema))
-        .selectExpr(*schema.names, *origin, "reason", outcome)
+        .select(*schema.names, *origin, "reason", outcome.alias(OUTCOME))
     )
 
 

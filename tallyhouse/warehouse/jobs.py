@@ -9,18 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.model.cleansing import stamp_load_time
-from tallyhouse.model.reports import report_customers, report_products
+from tallyhouse.model import reports
+from tallyhouse.model.cleansing import SOURCE_CODES, Codes, stamp_load_time
 from tallyhouse.model.silver import clean_layer
 from tallyhouse.model.star import Star
+from tallyhouse.quality.gate import STATUSES, judge_sales
 from tallyhouse.quality.silver_checks import SilverChecks, summarise_findings
 from tallyhouse.runtime.filesystem import Location
-from tallyhouse.sources.deliveries import Delivery, open_delivery
+from tallyhouse.sources.deliveries import SPLIT, Delivery, open_delivery
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.tables import Versions, read_rows, write_rows
 from tallyhouse.sources.validation import LOADED, OUTCOME, REJECTED, validate_lines
 from tallyhouse.warehouse.audit import LayerLoad
-from tallyhouse.warehouse.store import Warehouse, outcome_folder
+from tallyhouse.warehouse.store import (
+    REPORTS,
+    SPLIT_NUMBERS,
+    Warehouse,
+    outcome_folder,
+    status_folder,
+)
 
 FEEDS = tuple(schemas.BRONZE)
 
@@ -47,8 +54,15 @@ def load_bronze(source: str | Delivery, warehouse: Warehouse, feeds: Sequence[st
     def write(feed: str) -> int:
         observation = Observation()
         lines = validate_lines(delivery(feed), schemas.BRONZE[feed])
-        counted = lines.observe(observation, F.count_if(F.isnull("reason")).alias("rows"))
+        in_later_split = F.col(SPLIT) > 0 if SPLIT in lines.columns else F.lit(False)
+        counted = lines.observe(
+            observation,
+            F.count_if(F.col(OUTCOME) == LOADED).alias("rows"),
+            F.bool_or((F.col(OUTCOME) == REJECTED) & in_later_split).alias("split_numbers"),
+        )
         counted.write.partitionBy(OUTCOME).parquet(drafts[feed].path)
+        if observation.get["split_numbers"]:
+            (drafts[feed] / SPLIT_NUMBERS).make_marker()
         for outcome in (LOADED, REJECTED):
             outcome_folder(drafts[feed], outcome).make_folder()
         return observation.get["rows"]
@@ -66,13 +80,14 @@ def load_silver(
     as_of: date,
     loaded_at: datetime | None = None,
     bronze: Layer | None = None,
+    codes: Codes = SOURCE_CODES,
 ) -> None:
     """Replace the silver tables by the cleaned bronze tables, stamped with ``loaded_at``.
 
     The stamp defaults to the current UTC time, and ``bronze`` to the warehouse's own layer.
     """
     loaded_at = loaded_at or datetime.now(UTC)
-    cleaned = clean_layer(bronze or warehouse.bronze(), as_of)
+    cleaned = clean_layer(bronze or warehouse.bronze(), as_of, codes)
     drafts = {feed: warehouse.versions("silver", feed).begin() for feed in FEEDS}
 
     def write(feed: str) -> int:
@@ -103,6 +118,31 @@ def check_silver(
     return summarise_findings(warehouse.quality("findings"))
 
 
+def gate_sales(
+    warehouse: Warehouse, bronze: Layer | None = None, silver: Layer | None = None
+) -> None:
+    """Replace the trusted order lines and their quarantine, which names the rules each line breaks.
+
+    Both tables are written in one pass and take effect together. The layers, which are only read,
+    default to the warehouse's own. ``Warehouse.gated_sales`` reads what was stored.
+    """
+    draft = warehouse.versions("gate").begin()
+
+    def write() -> int:
+        observation = Observation()
+        raw_lines = (bronze or warehouse.bronze())[schemas.SALES]
+        judged = judge_sales(raw_lines, silver or warehouse.silver())
+        counted = judged.observe(observation, F.count("*").alias("rows"))
+        counted.write.partitionBy("status").parquet(draft.path)
+        for status in STATUSES:
+            status_folder(draft, status).make_folder()
+        return observation.get["rows"]
+
+    with LayerLoad(warehouse, "gate", [schemas.SALES]) as attempt:
+        attempt.load({schemas.SALES: write})
+        attempt.commit_together(draft)
+
+
 def publish_gold(
     warehouse: Warehouse,
     as_of: date,
@@ -130,14 +170,34 @@ def publish_gold(
         stored = Star.from_tables(*map(written, ("dim_customers", "dim_products", "fact_sales")))
         attempt.load(
             writers(
-                report_customers=partial(report_customers, stored, as_of),
-                report_products=partial(report_products, stored, as_of),
+                report_customers=partial(reports.report_customers, stored, as_of),
+                report_products=partial(reports.report_products, stored, as_of),
             )
         )
         attempt.commit_together(draft)
         warehouse.catalog.expose("gold", {name: draft / name for name in schemas.GOLD})
 
 
+def refresh_reports(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Move the ages and recency in both published reports to ``as_of``, by default today.
+
+    Only the reports and the customers' birthdates are read, and only the reports are written.
+    """
+    as_of = as_of or date.today()
+    gold, star = warehouse.gold(), warehouse.star()
+    draft = Versions(warehouse.versions("gold").current() / "reports").begin()
+    writers = _writers(
+        draft,
+        schemas.GOLD,
+        report_customers=partial(reports.redate_customers, gold["report_customers"], star, as_of),
+        report_products=partial(reports.redate_products, gold["report_products"], as_of),
+    )
+    with LayerLoad(warehouse, "reports", REPORTS) as attempt:
+        attempt.load(writers)
+        attempt.commit_together(draft)
+        warehouse.catalog.expose("gold", {name: draft / name for name in REPORTS})
+
+
 def _writers(
     draft: Location, declared: Mapping[str, StructType], **builders: Callable[[], DataFrame]
 ) -> dict[str, Callable[[], int]]:

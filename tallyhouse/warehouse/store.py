@@ -6,7 +6,9 @@
     bronze/<feed>/version=N/outcome=rejected    the quarantine of that load
     silver/<feed>/version=N                     cleaned rows
     quality/version=N/<table>                   findings and value domains
+    gate/version=N/status=<status>              trusted and quarantined order lines
     gold/version=N/<relation>                   star and reports, published together
+    gold/version=N/reports/version=M/<report>   the reports as of another day
     audit/<layer>/version=N                     what happened in the layer's Nth load
 """
 
@@ -16,12 +18,16 @@ from tallyhouse import schemas
 from tallyhouse.model.star import Star
 from tallyhouse.operators.frames import union_all
 from tallyhouse.runtime.filesystem import Location
+from tallyhouse.sources.deliveries import SPLIT, number_within_files
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.tables import Table, Versions, read_rows
 from tallyhouse.sources.validation import LOADED, OUTCOME, REJECTED
 from tallyhouse.warehouse.catalog import LAYERS, Catalog
 
-AUDITED_JOBS = ("bronze", "silver", "quality", "gold")
+AUDITED_JOBS = ("bronze", "silver", "quality", "gate", "gold", "reports")
+REPORTS = ("report_customers", "report_products")
+# Marks a bronze load in which some rejects are numbered within a later split of their file.
+SPLIT_NUMBERS = "_SPLIT_NUMBERS"
 
 
 class Warehouse:
@@ -36,8 +42,13 @@ class Warehouse:
         return Versions(self.root / "/".join(parts))
 
     def holds(self, layer: str) -> bool:
-        """Whether a load of the layer has ever been started here."""
-        return (self.root / layer).exists()
+        """Whether bronze has a committed table, silver all of them, or gold a publication."""
+        if not (self.root / layer).exists():
+            return False
+        if layer == "gold":
+            return self.versions(layer).newest() is not None
+        enough = any if layer == "bronze" else all
+        return enough(self.versions(layer, feed).newest() for feed in schemas.BRONZE)
 
     def bronze(self) -> Layer:
         return Layer(self.spark, lambda feed: self._read("bronze", feed))
@@ -47,8 +58,13 @@ class Warehouse:
 
     def gold(self) -> dict[str, DataFrame]:
         """The five gold relations, all from the same publication."""
+        return {name: read_rows(at, schemas.GOLD[name]) for name, at in self.gold_folders().items()}
+
+    def gold_folders(self) -> dict[str, Location]:
+        """The files of the current publication, with its reports as last refreshed."""
         publication = self.versions("gold").current()
-        return {name: read_rows(publication / name, cols) for name, cols in schemas.GOLD.items()}
+        reports = Versions(publication / "reports").newest() or publication
+        return {name: (reports if name in REPORTS else publication) / name for name in schemas.GOLD}
 
     def star(self) -> Star:
         gold = self.gold()
@@ -56,19 +72,20 @@ class Warehouse:
 
     def quarantine(self) -> DataFrame:
         """The lines that were set aside when the current bronze tables were loaded."""
-        paths = [
-            outcome_folder(version, REJECTED).path
-            for feed in schemas.BRONZE
-            for version in self.versions("bronze", feed).live()
-        ]
-        if not paths:
+        loads = [load for feed in schemas.BRONZE for load in self.versions("bronze", feed).live()]
+        if not loads:
             raise FileNotFoundError(f"No feed has been loaded into {self.root.path} yet.")
-        return self.spark.read.schema(schemas.QUARANTINE).parquet(*paths)
+        return union_all(map(_rejected_lines, loads))
 
     def quality(self, table: str) -> DataFrame:
         """``findings`` or ``value_domains`` of the latest run of the checks."""
         return read_rows(self.versions("quality").current() / table, schemas.QUALITY[table])
 
+    def gated_sales(self, status: str) -> DataFrame:
+        """The ``accepted`` or ``quarantined`` order lines of the latest run of the gate."""
+        folder = status_folder(self.versions("gate").current(), status)
+        return read_rows(folder, schemas.GATED_SALES)
+
     def audit_table(self, job: str) -> Table:
         return Table(self.root / f"audit/{job}", schemas.AUDIT)
 
@@ -81,17 +98,15 @@ class Warehouse:
         for layer in ("bronze", "silver"):
             loaded = [feed for feed in schemas.BRONZE if self.versions(layer, feed).live()]
             self.catalog.expose(layer, {feed: self.folder(layer, feed) for feed in loaded})
-        for publication in self.versions("gold").live():
-            self.catalog.expose("gold", {name: publication / name for name in schemas.GOLD})
+        if self.holds("gold"):
+            self.catalog.expose("gold", self.gold_folders())
 
     def superseded(self) -> list[str]:
         """The folders of earlier loads. They can go once no running query uses them."""
         tables = [(layer, feed) for layer in ("bronze", "silver") for feed in schemas.BRONZE]
-        return [
-            version.path
-            for parts in (*tables, ("quality",), ("gold",))
-            for version in self.versions(*parts).superseded()
-        ]
+        histories = [self.versions(*parts) for parts in (*tables, ["quality"], ["gate"], ["gold"])]
+        histories += [Versions(current / "reports") for current in self.versions("gold").live()]
+        return [version.path for history in histories for version in history.superseded()]
 
     def folder(self, layer: str, feed: str) -> Location:
         """The files of a bronze or silver table as it is now."""
@@ -105,3 +120,17 @@ class Warehouse:
 def outcome_folder(version: Location, outcome: str) -> Location:
     """The loaded or the rejected part of one version of a bronze table."""
     return version / f"{OUTCOME}={outcome}"
+
+
+def status_folder(version: Location, status: str) -> Location:
+    """The accepted or the quarantined part of one run of the sales gate."""
+    return version / f"status={status}"
+
+
+def _rejected_lines(load: Location) -> DataFrame:
+    """Only a reject beyond the first split of a CSV file needs the lines before it counted."""
+    stored = schemas.schema_of(schemas.QUARANTINE, **{SPLIT: schemas.BIGINT})
+    rejects = read_rows(outcome_folder(load, REJECTED), stored)
+    if (load / SPLIT_NUMBERS).exists():
+        rejects = number_within_files(rejects, read_rows(load, stored))
+    return rejects.select(*schemas.QUARANTINE.names)

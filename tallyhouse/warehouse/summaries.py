@@ -10,7 +10,7 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.profiling import null_fields, text_length
 from tallyhouse.quality.silver_checks import summarise_findings
 from tallyhouse.sources.layer import Layer
-from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.store import REPORTS, Warehouse
 
 SALES_COLUMNS = {
     "fact_sales": "sales_amount",
@@ -72,6 +72,17 @@ def gold_summary(warehouse: Warehouse) -> DataFrame:
     return union_all(map(summarise, schemas.GOLD))
 
 
+def report_ages(warehouse: Warehouse) -> DataFrame:
+    """Every row of both reports, read by their published names, with what depends on the day."""
+    both = union_all(
+        warehouse.catalog.table("gold", name).withColumn("report_name", F.lit(name))
+        for name in REPORTS
+    )
+    subject = ("report_name", "customer_key", "product_id", "price")
+    ages = ("age", "age_group", "product_age", "last_order_date", "recency")
+    return both.select(*subject, *ages, "total_sales")
+
+
 def status_report(warehouse: Warehouse) -> DataFrame:
     """The state of the whole warehouse: row counts, findings per check and the key metrics."""
     inventory = warehouse.catalog.inventory()

@@ -1,27 +1,36 @@
 """The load jobs, from CSV files to SQL names, with reruns and failures."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
 from tallyhouse import schemas
 from tallyhouse.analytics import magnitudes, trends
 from tallyhouse.incremental.customers import CustomerTable
+from tallyhouse.model import reports
+from tallyhouse.model.silver import clean_layer
 from tallyhouse.plans.index import named_queries, sql_statements
-from tallyhouse.plans.inputs import open_silver
+from tallyhouse.plans.inputs import open_bronze, open_silver
 from tallyhouse.runtime.filesystem import Location
+from tallyhouse.runtime.scratch import shared_folder
+from tallyhouse.sources.tables import Versions, write_rows
+from tallyhouse.sources.validation import LOADED
 from tallyhouse.warehouse import jobs, summaries
 from tallyhouse.warehouse.audit import LoadError
-from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.store import REPORTS, Warehouse, outcome_folder
 from tests.deliveries import FILES, SALES_FILE, write_delivery
 from tests.helpers import (
     AS_OF,
     assert_same_result,
     bag_of,
+    bronze_of,
     frame,
     record,
     rows_of,
     run_sql,
+    sale,
     values_of,
 )
 
@@ -186,6 +195,19 @@ def test_the_fact_is_stored_in_date_order(spark, published):
         assert days == sorted(days)
 
 
+@pytest.fixture(scope="module")
+def loaded(spark, odd_data, tmp_path_factory):
+    """A warehouse with all three layers, whose bronze tables are the odd extracts."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")), "loaded_")
+    for feed, columns in schemas.BRONZE.items():
+        version = warehouse.versions("bronze", feed).begin()
+        write_rows(open_bronze(spark, odd_data)[feed], columns, outcome_folder(version, LOADED))
+        Versions.commit(version)
+    jobs.load_silver(warehouse, AS_OF)
+    jobs.publish_gold(warehouse, AS_OF)
+    return warehouse
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -194,8 +216,90 @@ def test_the_fact_is_stored_in_date_order(spark, published):
         "top_products_by_country",
         "cohort_retention",
         "sales_cube",
+        "report_products",
     ],
 )
 def test_a_published_star_answers_like_a_derived_one(name, spread_spark, odd_data, published):
     expected = run_sql(sql_statements()[name], odd_data)
     assert_same_result(named_queries()[name](spread_spark, published), expected)
+
+
+def test_every_query_that_takes_a_warehouse_answers_as_on_extracts(spark, odd_data, loaded):
+    def compare(name):
+        expected = run_sql(statements[name], odd_data)
+        assert_same_result(named_queries()[name](spark, loaded.root.path), expected)
+
+    statements = sql_statements()
+    need_arriving_files = ("bronze_", "stream_", "load_bronze", "warehouse_refresh")
+    names = [name for name in statements if not name.startswith(need_arriving_files)]
+    with ThreadPoolExecutor(8) as pool:
+        comparisons = {name: pool.submit(compare, name) for name in names}
+    assert {name: run.exception() for name, run in comparisons.items() if run.exception()} == {}
+
+
+def test_a_failed_first_publication_leaves_the_star_to_be_derived(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "unpublished_")
+    jobs.load_bronze(write_delivery(tmp_path / "source"), warehouse)
+    silver = open_silver(spark, warehouse.root.path)
+    broken = silver.with_table(schemas.SALES, unreadable(silver[schemas.SALES]))
+    with pytest.raises(LoadError):
+        jobs.publish_gold(warehouse, AS_OF, broken)
+    assert rows_of(named_queries()["total_sales"](spark, warehouse.root.path)) == [(300,)]
+
+
+def test_reports_follow_the_date_without_touching_the_star(loaded):
+    def reported():
+        return [bag_of(loaded.catalog.table("gold", name)) for name in REPORTS]
+
+    later, star, first = date(2031, 7, 15), loaded.star(), reported()
+    expected = [bag_of(getattr(reports, name)(star, later)) for name in REPORTS]
+    for _ in range(2):
+        jobs.refresh_reports(loaded, later)
+        assert reported() == expected != first
+    loaded.register()
+    assert reported() == expected
+    jobs.refresh_reports(loaded, AS_OF)
+    assert reported() == first
+    assert loaded.star().lines.inputFiles() == star.lines.inputFiles()
+    assert sum("/reports/" in folder for folder in loaded.superseded()) == 2
+
+
+def test_the_gate_names_every_broken_rule_and_a_rerun_replaces_both_tables(spark, tmp_path):
+    good, bad = sale(1, "p1 ", 20240101, 5), ("SO2", "P9", 9, 20240102, 20240101, 0, 5, 0, 5)
+    known = {
+        schemas.CUSTOMERS: [record(schemas.CUSTOMERS, cst_id=1)],
+        schemas.PRODUCTS: [record(schemas.PRODUCTS, prd_key=f"{c}A-BB-P1") for c in "XY"],
+    }
+    warehouse = Warehouse(spark, str(tmp_path), "gated_")
+    every_rule = (
+        "raw_due_date,sales_date_order,sales_arithmetic,sale_without_customer,sale_without_product"
+    )
+    for lines, quarantined in (([good, good, bad], [every_rule]), ([good, good], [])):
+        bronze = bronze_of(spark, crm_sales_details=lines, **known)
+        jobs.gate_sales(warehouse, bronze, clean_layer(bronze, AS_OF))
+        assert values_of(warehouse.gated_sales("accepted"), "reasons") == [None, None]
+        assert values_of(warehouse.gated_sales("quarantined"), "reasons") == quarantined
+
+
+def test_csv_files_load_without_a_copy_and_rejects_keep_their_lines(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    # Deliberately damaged lines, made up for this test.
+    lines = ["" if n % 5 == 0 else "a,b,c" if n % 7 == 0 else f"CN-{n},Perú" for n in range(150)]
+    files = {"source_erp/loc_a101 a+b.csv": lines, "source_erp/LOC_A101.csv": lines[::-1]}
+    source = write_delivery(tmp_path / "source", files | {SALES_FILE: []})
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"), "split_")
+    scratch = Location(spark, shared_folder(spark))
+    staged_before = scratch.names()
+    jobs.load_bronze(source, warehouse, [schemas.SALES, schemas.LOCATIONS])
+    assert scratch.names() == staged_before
+
+    assert warehouse.bronze()[schemas.SALES].count() == 0
+    sound = [tuple(line.split(",")) for line in lines if "CN" in line]
+    assert bag_of(warehouse.bronze()[schemas.LOCATIONS]) == dict.fromkeys(sound, 2)
+    assert sorted(rows_of(warehouse.quarantine().select("file_name", "line_no"))) == sorted(
+        (name, number)
+        for name, texts in files.items()
+        for number, text in enumerate(texts, 2)
+        if text == "a,b,c"
+    )

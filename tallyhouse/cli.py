@@ -9,15 +9,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.incremental.customers import CustomerKeys, CustomerTable
+from tallyhouse.incremental.customers import CustomerTable
+from tallyhouse.incremental.fact import StableFact
+from tallyhouse.incremental.keys import CustomerKeys
 from tallyhouse.incremental.products import ProductHistory
 from tallyhouse.incremental.sales import MonthlySales
-from tallyhouse.model.silver import clean_sales
 from tallyhouse.plans.index import named_queries
 from tallyhouse.plans.inputs import open_star
+from tallyhouse.quality.gate import QUARANTINED
 from tallyhouse.quality.silver_checks import CHECK_NAMES
+from tallyhouse.runtime.filesystem import Location
 from tallyhouse.session import build_session
 from tallyhouse.sources.deliveries import csv_folder
+from tallyhouse.sources.layer import read_extracts
+from tallyhouse.sources.tables import Versions
 from tallyhouse.streaming.base import Arrivals
 from tallyhouse.streaming.customers import CustomerSegments, LatestCustomers
 from tallyhouse.streaming.sales import DailyCategorySales, SalesFact, SalesIngest
@@ -31,6 +36,7 @@ LISTINGS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "inventory": lambda warehouse: warehouse.catalog.inventory(),
     "audit": lambda warehouse: warehouse.audit().orderBy("started_at", "load_order"),
     "quarantine": Warehouse.quarantine,
+    "quarantined-sales": lambda warehouse: warehouse.gated_sales(QUARANTINED),
     "findings": lambda warehouse: warehouse.quality("findings"),
     "value-domains": lambda warehouse: warehouse.quality("value_domains"),
 }
@@ -82,12 +88,22 @@ def check(spark: SparkSession, args: Namespace) -> DataFrame:
     return summary
 
 
+def gate(spark: SparkSession, args: Namespace) -> None:
+    """Store the order lines that break no rule apart from those that do."""
+    jobs.gate_sales(_warehouse(spark, args))
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Replace the star and the reports."""
     warehouse = _warehouse(spark, args)
     jobs.publish_gold(warehouse, args.as_of, erp_gender_fallback=args.erp_gender_fallback)
 
 
+def refresh_reports(spark: SparkSession, args: Namespace) -> None:
+    """Move the published reports to another day, without rebuilding the star."""
+    jobs.refresh_reports(_warehouse(spark, args), args.as_of)
+
+
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the warehouse's status, audit, rejected lines or findings."""
     warehouse = _warehouse(spark, args)
@@ -105,7 +121,13 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
     """Print the folders of earlier loads, for a retention job."""
-    for folder in _warehouse(spark, args).superseded():
+    if args.warehouse:
+        folders = Warehouse(spark, args.warehouse).superseded()
+    else:
+        target = Location(spark, args.target)
+        tables = (Versions(target), Versions(target / "table"))
+        folders = [version.path for table in tables for version in table.superseded()]
+    for folder in folders:
         print(folder)
 
 
@@ -137,13 +159,18 @@ def merge_products(spark: SparkSession, args: Namespace) -> None:
 def load_months(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Store typed order lines by month: all months, or only those that have a late line."""
     table = MonthlySales(spark, args.target)
-    lines = clean_sales(_read_feed(spark, args.source, schemas.SALES))
+    lines = _read_feed(spark, args.source, schemas.SALES)
     if args.late:
-        return table.reload_months(lines, clean_sales(_read_feed(spark, args.late, schemas.SALES)))
+        return table.reload_months(lines, _read_feed(spark, args.late, schemas.SALES))
     table.load(lines)
     return None
 
 
+def load_fact(spark: SparkSession, args: Namespace) -> None:
+    """Extend a fact on stable keys by a folder of typed customers, products and order lines."""
+    StableFact(spark, args.target).load(read_extracts(spark, args.source), args.number)
+
+
 def lines(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a feed's CSV files as numbered lines, to inspect them or land them for a stream."""
     return csv_folder(spark, args.source)(args.feed)
@@ -183,16 +210,20 @@ def build_parser() -> ArgumentParser:
     add(publish, *IN_WAREHOUSE, "--as-of").add_argument(
         "--erp-gender-fallback", action="store_true", help="let the ERP fill unknown genders"
     )
+    add(gate, *IN_WAREHOUSE)
+    add(refresh_reports, *IN_WAREHOUSE, "--as-of")
     add(show, *IN_WAREHOUSE).add_argument("listing", choices=LISTINGS)
     add(sql, *IN_WAREHOUSE).add_argument("statement")
-    add(superseded, *IN_WAREHOUSE)
+    owner = add(superseded).add_mutually_exclusive_group(required=True)
+    for option in ("--warehouse", "--target"):
+        owner.add_argument(option, help=OPTIONS[option]["help"])
 
     commands.add_parser("queries", help="List the ready-made queries.")
     querying = add(query, "--as-of")
     querying.add_argument("name", choices=named_queries(), metavar="name")
     querying.add_argument("--data", required=True, help="a warehouse or a folder of extracts")
 
-    for merge in (merge_customers, assign_keys, merge_products):
+    for merge in (merge_customers, assign_keys, merge_products, load_fact):
         add(merge, "--source", "--target", "--number")
     add(load_months, "--source", "--target").add_argument("--late", help="the late lines alone")
 

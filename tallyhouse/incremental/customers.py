@@ -1,4 +1,4 @@
-"""The silver customer table and the customers' surrogate keys, kept up delivery by delivery."""
+"""The silver customer table, kept up delivery by delivery."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,9 +7,8 @@ from tallyhouse import schemas
 from tallyhouse.functions.labels import first_match
 from tallyhouse.model.cleansing import latest_customer_records
 from tallyhouse.model.silver import tidy_customer_fields
-from tallyhouse.operators.numbering import number_rows
 from tallyhouse.runtime.filesystem import Location
-from tallyhouse.sources.tables import KeyedTable, Table
+from tallyhouse.sources.tables import KeyedTable
 
 CUSTOMER = schemas.CLEANED[schemas.CUSTOMERS]
 # The winning record is also kept as delivered, because ties are settled on raw values.
@@ -19,9 +18,6 @@ STORED_CUSTOMER = schemas.schema_of(
     dwh_first_delivery=schemas.INT,
     dwh_last_delivery=schemas.INT,
 )
-CUSTOMER_KEY = schemas.schema_of(
-    customer_id=schemas.BIGINT, customer_key=schemas.BIGINT, first_load=schemas.INT
-)
 
 
 class CustomerTable:
@@ -65,26 +61,3 @@ class CustomerTable:
             "kept",
         )
         return self.table.read().select(*CUSTOMER.names, action.alias("action"))
-
-
-class CustomerKeys:
-    """Surrogate keys that never change, so that stored facts stay valid from load to load."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = Table(Location(spark, folder), CUSTOMER_KEY)
-
-    def assign(self, records: DataFrame, load: int) -> None:
-        """Give the ids not seen before the next free keys, in ascending order of id."""
-        known = self.read()
-        ids = records.select(F.col("cst_id").alias("customer_id")).dropna().distinct()
-        new_ids = ids.join(known, "customer_id", "left_anti")
-        highest_key = known.agg(F.zeroifnull(F.max("customer_key"))).scalar()
-        numbered = number_rows(new_ids, ["customer_id"], "position").rows
-        self.table.patch(
-            numbered.withColumns(
-                {"customer_key": F.col("position") + highest_key, "first_load": F.lit(load)}
-            )
-        )
-
-    def read(self) -> DataFrame:
-        return self.table.read()

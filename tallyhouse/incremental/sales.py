@@ -1,17 +1,19 @@
 """The silver sales table, partitioned by order month so that late lines rewrite little."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.labels import first_match
+from tallyhouse.model.silver import clean_sales
 from tallyhouse.operators.frames import union_all
 from tallyhouse.runtime.filesystem import Location
 from tallyhouse.sources.tables import PartitionedTable
 
 MONTH = "order_month"
-# A day number on which no month starts, to stand for the null month.
-UNDATED = -1
 STORED_LINE = schemas.schema_of(schemas.CLEANED[schemas.SALES], **{MONTH: schemas.DATE})
 
 
@@ -26,35 +28,58 @@ class MonthlySales:
         self.table = PartitionedTable(Location(spark, folder), STORED_LINE, MONTH)
 
     def load(self, lines: DataFrame) -> None:
-        """Replace the whole table."""
-        self.table.replace(_with_month(lines))
+        """Replace the whole table by the cleaned form of bronze ``lines``."""
+        self.table.replace(_cleaned(lines))
 
     def reload_months(self, all_lines: DataFrame, late_lines: DataFrame) -> DataFrame:
         """Rebuild from ``all_lines`` each month that has a late line, and report on every month."""
-        month_number = F.coalesce(F.unix_date(MONTH), F.lit(UNDATED))
-        late_months = _with_month(late_lines).select(month_number).distinct()
         # The calendar bounds this list, however many lines are late.
-        is_affected = month_number.isin([number for (number,) in late_months.collect()])
+        months = [month for (month,) in _cleaned(late_lines).select(MONTH).distinct().collect()]
         before = self.read()
-        self.table.patch(_with_month(all_lines).where(is_affected))
-        return _compare(before, self.read(), is_affected)
+        self.table.patch(lines_of_months(all_lines, months))
+        return _compare(before, self.table.last_written())
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-def _with_month(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(MONTH, F.trunc("sls_order_dt", "month"))
+def lines_of_months(lines: DataFrame, months: Sequence[date | None]) -> DataFrame:
+    """The cleaned form of the bronze lines that were ordered in the given months.
+
+    Dated months are ranges of the raw date, which let the scan skip the rest of the history. An
+    impossible day can lie anywhere, so only the undated month, null, takes a full scan.
+    """
+    dated = sorted(month for month in months if month)
+    if None in months:
+        return _cleaned(lines).where(F.isnull(MONTH) | F.col(MONTH).isin(dated))
+    first_days = (int(f"{month:%Y%m%d}") for month in dated)
+    ranges = [F.col("sls_order_dt").between(first, first + 30) for first in first_days]
+    return _cleaned(lines.where(_any_of(ranges))).where(F.col(MONTH).isin(dated))
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced OR, which stays shallow however many conditions there are."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+
+
+def _cleaned(lines: DataFrame) -> DataFrame:
+    return clean_sales(lines).withColumn(MONTH, F.trunc("sls_order_dt", "month"))
 
 
-def _compare(before: DataFrame, after: DataFrame, is_affected: Column) -> DataFrame:
+def _compare(before: DataFrame, written: DataFrame) -> DataFrame:
+    """A kept month is counted once, as it stands for both before and after."""
     both = union_all(
-        [before.selectExpr(MONTH, "1 AS was"), after.selectExpr(MONTH, "1 AS now", "sls_sales")]
+        [
+            before.selectExpr(MONTH, "1 AS was", "sls_sales AS old_sales"),
+            written.selectExpr(MONTH, "1 AS now", "sls_sales"),
+        ]
     )
-    action = first_match([(~is_affected, "kept"), (F.count("was") == 0, "added")], "replaced")
+    is_kept = F.count("now") == 0
     return both.groupBy(MONTH).agg(
-        action.alias("action"),
+        first_match([(is_kept, "kept"), (F.count("was") == 0, "added")], "replaced").alias("action"),
         F.count("was").alias("lines_before"),
-        F.count("now").alias("lines_after"),
-        F.sum("sls_sales").alias("total_sales"),
+        F.when(is_kept, F.count("was")).otherwise(F.count("now")).alias("lines_after"),
+        F.when(is_kept, F.sum("old_sales")).otherwise(F.sum("sls_sales")).alias("total_sales"),
     )

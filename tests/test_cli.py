@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.cli import main
-from tallyhouse.incremental.customers import CustomerKeys
+from tallyhouse.incremental.keys import CustomerKeys
 from tallyhouse.streaming.customers import LatestCustomers
 from tallyhouse.streaming.sales import SalesIngest
 from tests.deliveries import SALES_FILE, write_delivery
@@ -15,7 +15,13 @@ def test_layers_load_one_by_one_and_can_be_queried(spark, tmp_path, capsys):
     root = str(tmp_path / "warehouse")
     target = ["--warehouse", root, "--schema-prefix", "cli_"]
     main(["load-bronze", "--source", write_delivery(tmp_path / "source"), *target])
+    main(["show", "inventory", *target])
+    main(["query", "silver_erp_loc_a101", "--data", root])
+    assert "Germany" in capsys.readouterr().out
     main(["load-silver", *target])
+    main(["gate", *target])
+    main(["show", "quarantined-sales", *target])
+    assert "|sales_date_order|" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="findings: sales_date_order$"):
         main(["check", *target, "--fail-on", "customer_key", "sales_date_order"])
     main(["publish", *target, "--as-of", "2030-01-01"])
@@ -28,6 +34,10 @@ def test_layers_load_one_by_one_and_can_be_queried(spark, tmp_path, capsys):
     assert "|loaded|" in printed
     assert "bad_number" in printed
 
+    main(["refresh-reports", *target, "--as-of", "2033-01-01"])
+    main(["sql", "SELECT max(age) FROM cli_gold.report_customers", *target])
+    assert "|43 " in capsys.readouterr().out
+
     main(["query", "revenue_by_category", "--data", root, "--output", str(tmp_path / "out")])
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("Shelter", 300)]
 
@@ -49,6 +59,14 @@ def test_csv_files_are_landed_and_ingested_as_they_come(spark, tmp_path):
     assert rows_of(SalesIngest(spark, target).file_summary()) == [(SALES_FILE, 4, 2, 0, 600)]
 
 
+def test_old_versions_of_a_stream_are_listed(spark, tmp_path, capsys):
+    table = LatestCustomers(spark, str(tmp_path)).table
+    for _ in range(2):
+        table.replace(table.read())
+    main(["superseded", "--target", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [f"file:{tmp_path}/table/version=1"]
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert "The seven headline measures" in capsys.readouterr().out

@@ -2,12 +2,16 @@
 
 from datetime import date, datetime
 
-from tallyhouse.incremental.customers import CustomerKeys, CustomerTable
+import pytest
+
+from tallyhouse.incremental.customers import CustomerTable
+from tallyhouse.incremental.fact import StableFact
+from tallyhouse.incremental.keys import CustomerKeys
 from tallyhouse.incremental.products import ProductHistory
 from tallyhouse.incremental.sales import MonthlySales
 from tallyhouse.model.silver import clean_customers, clean_products, clean_sales
 from tallyhouse.schemas import BRONZE, CUSTOMERS, PRODUCTS, SALES
-from tests.helpers import bag_of, frame, record, rows_of, sale
+from tests.helpers import bag_of, bronze_of, frame, record, rows_of, sale
 from tests.odd_tables import odd_rows
 
 OUT_OF_ORDER_WITH_REPEATS = (2, 0, 2, 1, 0)
@@ -76,7 +80,7 @@ def test_a_late_version_shortens_only_its_predecessor(spark, tmp_path):
 
 def test_late_lines_rewrite_their_months_and_no_others(spark, tmp_path):
     def lines(*days):
-        return clean_sales(frame(spark, [sale(day=day, amount=5) for day in days], BRONZE[SALES]))
+        return frame(spark, [sale(day=day, amount=5) for day in days], BRONZE[SALES])
 
     def january_files():
         return {path for path in table.read().inputFiles() if "2024-01-01" in path}
@@ -95,5 +99,38 @@ def test_late_lines_rewrite_their_months_and_no_others(spark, tmp_path):
     ]
     table.reload_months(lines(*on_time, *late), lines(*late))
     table.reload_months(lines(*on_time, *late), lines())
-    assert bag_of(table.read().drop("order_month")) == bag_of(lines(*on_time, *late))
+    assert bag_of(table.read().drop("order_month")) == bag_of(clean_sales(lines(*on_time, *late)))
     assert january_files() == untouched != set()
+
+
+def test_the_fact_keeps_its_keys_and_repairs_lines_that_waited(spread_spark, tmp_path, monkeypatch):
+    def delivery(customers, products, *lines):
+        return bronze_of(
+            spread_spark,
+            crm_cust_info=[record(CUSTOMERS, cst_id=number) for number in customers],
+            crm_prd_info=[record(PRODUCTS, prd_key=f"AA-BB-{number}") for number in products],
+            crm_sales_details=lines,
+        )
+
+    def state(number):
+        return bag_of(fact.changes(number).select("customer_key", "product_key", "action"))
+
+    def stop(*_):
+        raise OSError("stopped after the keys were stored")
+
+    first = delivery([20], ["q "], sale(20, "Q"), sale(20, "Q"), sale(10, "P"), sale(None, "Q"))
+    second = delivery([10, 20], ["Q"], sale(10, "q"))
+    fact = StableFact(spread_spark, str(tmp_path))
+    fact.load(first, 1)
+    settled = {file for file in fact.read().inputFiles() if "is_waiting=false" in file}
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(fact.table, "patch", stop)
+        fact.load(second, 2)
+    for repeated, number in ((second, 2), (second, 2), (first, 1)):
+        fact.load(repeated, number)
+    untouched = {(1, 1, "kept"): 2, (None, 1, "kept"): 1}
+    assert state(2) == untouched | {(2, None, "updated"): 1, (2, 1, "inserted"): 1}
+
+    fact.load(delivery([], ["p"]), 3)
+    assert state(3) == untouched | {(2, 2, "updated"): 1, (2, 1, "kept"): 1}
+    assert set() < settled < set(fact.read().inputFiles())

@@ -1,16 +1,22 @@
 """Properties of the physical plans that decide whether a job holds up on large data."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tallyhouse import schemas
 from tallyhouse.analytics import magnitudes, trends
+from tallyhouse.incremental.sales import lines_of_months
+from tallyhouse.model.reports import report_products
 from tallyhouse.model.star import Star
+from tallyhouse.operators import joins
+from tallyhouse.operators.skew import hot_keys
 from tallyhouse.plans import checks, tables
 from tallyhouse.plans.index import named_queries
-from tallyhouse.plans.inputs import open_star
+from tallyhouse.plans.inputs import open_bronze, open_star
 from tallyhouse.runtime.scratch import stage
+from tests.helpers import AS_OF
 
 # HotSpot interprets, rather than compiles, any method with more bytes than this.
 JIT_LIMIT = 8000
@@ -77,3 +83,32 @@ def test_a_published_star_joins_no_dimension_that_is_not_asked_for(spark, sample
     fact = stage(derived.sales().to(schemas.GOLD["fact_sales"])).rows
     published = Star.from_tables(derived.customers.select(), derived.products.select(), fact)
     assert "Join" not in plan_of(trends.sales_by_month(published))
+
+
+@pytest.mark.parametrize("is_published", [False, True])
+def test_the_product_report_joins_the_fact_at_most_twice_and_samples_no_join(
+    is_published, wide_spark, sample_data, plan_of, monkeypatch
+):
+    star, samples = open_star(wide_spark, sample_data), []
+    if is_published:
+        fact = stage(star.sales()).rows
+        star = Star.from_tables(star.customers.select(), star.products.select(), fact)
+
+    def sample(sides, key):
+        samples.extend(plan_of(side, "simple") for side in sides)
+        return hot_keys(sides, key)
+
+    monkeypatch.setattr(joins, "hot_keys", sample)
+    plan = plan_of(report_products(star, AS_OF), "simple")
+    assert len(re.findall(r"Join \[_slot", plan)) == (1 if is_published else 2)
+    of_fact = [sampled for sampled in samples if re.search("sls_|order_number", sampled)]
+    assert of_fact
+    assert not any("Join" in sampled for sampled in of_fact)
+
+
+def test_dated_months_are_reloaded_by_ranges_that_reach_the_scan(spark, sample_data, plan_of):
+    lines = open_bronze(spark, sample_data)[schemas.SALES]
+    plan = plan_of(lines_of_months(lines, [date(2021, 2, 1), date(2024, 7, 1)]))
+    for month in ("202102", "202407"):
+        limits = f"(sls_order_dt,{month}01),LessThanOrEqual(sls_order_dt,{month}31)"
+        assert f"GreaterThanOrEqual{limits}" in plan

@@ -20,7 +20,13 @@ from tallyhouse.functions.text import match_key
 from tallyhouse.model import dimensions
 from tallyhouse.operators.aggregation import Measure, grouped_totals
 from tallyhouse.operators.frames import repeat_rows
-from tallyhouse.operators.joins import Lookup, balanced_join, join_on_values, prepare_lookup
+from tallyhouse.operators.joins import (
+    Lookup,
+    balanced_join,
+    join_on_values,
+    prepare_lookup,
+    sparse_join,
+)
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.skew import is_small
 from tallyhouse.runtime.concurrency import side_by_side
@@ -241,7 +247,9 @@ class Star:
         needed = {*columns, *(dimension.link for dimension, _ in lookups)}
         rows = self.lines.select(*(name for name in self.lines.columns if name in needed))
         for dimension, table in lookups:
-            rows = balanced_join(rows, table, on=dimension.link, key_source=self.lines)
+            # A lookup that adds no column holds only the repeated keys, which few lines have.
+            join = balanced_join if dimension.among(columns) else sparse_join
+            rows = join(rows, table, on=dimension.link, key_source=self.lines)
         return rows
 
 

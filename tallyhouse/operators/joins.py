@@ -1,10 +1,12 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.skew import SIDE, WEIGHT, hot_keys, is_small, scatter
 from tallyhouse.runtime import settings
 from tallyhouse.runtime.scratch import Staged, stage
@@ -14,6 +16,9 @@ SALTS = "_salts"
 NULL_SALTS = 2**30
 # Hot keys are cut no finer than into this many slices per task, all of them together.
 SLICES_PER_TASK = 32
+# A bitmap is broadcast as rows of 64 bits. At this many keys a row, it stops 60% of all strangers.
+BITMAP_ROW_BYTES = 24
+MAX_KEYS_PER_WORD = 32
 
 Lookup = DataFrame | Staged
 
@@ -49,6 +54,35 @@ def balanced_join(
     return _salted_join([rows, *others], salts, [on, *also_on], how)
 
 
+def sparse_join(
+    rows: DataFrame,
+    table: Staged,
+    on: str,
+    also_on: Sequence[str] = (),
+    how: str = "left",
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """``balanced_join`` to a table that few of the rows match, shuffling only those that might.
+
+    A table too large to broadcast may still have few enough keys for a bitmap of their hashes that
+    is within the limit by construction. The other rows pass the join by, in a scan of their own.
+    """
+    join = partial(balanced_join, on=on, also_on=also_on, how=how, key_source=key_source)
+    most_words = max(1, settings.broadcast_bytes(rows.sparkSession) // BITMAP_ROW_BYTES)
+    words = max(1, min(table.row_count, most_words))
+    if is_small(table) or table.row_count > words * MAX_KEYS_PER_WORD:
+        return join(rows, table)
+    word = F.pmod(F.shiftright(F.xxhash64(on), 6), F.lit(words)).alias("_word")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{on}`) & 63))")
+    bitmap = table.rows.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    may_match = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    joined = join(marked.where(may_match).drop("_word", "_bits"), table)
+    if how == "inner":
+        return joined
+    return union_all([joined, marked.where(~may_match).drop("_word", "_bits")])
+
+
 def join_on_values(
     rows: DataFrame, table: DataFrame, columns: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -74,7 +108,7 @@ def narrow_lookup(table: Lookup, rows: DataFrame, on: str) -> Lookup:
     if is_small(table):
         return table
     keys = stage(rows.select(on).distinct())
-    return stage(balanced_join(lookup_rows(table), keys, on=on, how="inner"))
+    return stage(sparse_join(lookup_rows(table), keys, on=on, how="inner"))
 
 
 def _plan_salts(hot: Staged, first_side: DataFrame, on: str) -> DataFrame | None:

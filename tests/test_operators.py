@@ -13,7 +13,7 @@ from tallyhouse.operators import frames
 from tallyhouse.operators.aggregation import cube_distinct, totals_with_distinct
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.itemsets import candidate_sets, frequent_itemsets
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, sparse_join
 from tallyhouse.operators.numbering import accumulate_rows, number_rows
 from tallyhouse.operators.skew import WEIGHT, hot_keys, is_small
 from tallyhouse.operators.versions import derive_validity, keep_latest, running_latest
@@ -57,6 +57,16 @@ def test_a_key_on_a_third_of_the_rows_is_spread(wide_spark, hot_key, splits, pay
     assert largest_partition_share(balanced_join(rows, table, on="k")) < 0.12
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_sparse_join_shuffles_few_more_rows_than_match(wide_spark, how):
+    wide_spark.conf.set(settings.BROADCAST_BYTES, "4000")
+    rows = wide_spark.range(30_000).selectExpr("nullif(id % 20000, 100) AS k", "id")
+    table = stage(wide_spark.range(0, 40_000, 100).selectExpr("id % 20000 AS k", "id AS v"))
+    joined = sparse_join(rows, table, on="k", how=how)
+    assert Counter(joined.collect()) == Counter(rows.join(table.rows, "k", how).collect())
+    assert table.row_count < shuffled_rows(joined) < 3000
+
+
 def test_hot_keys_are_weighed_by_their_rows(wide_spark):
     rows = wide_spark.range(30_000).selectExpr("if(id < 3000, -1, if(id < 12000, -2, id)) AS k")
     weights = dict(rows_of(hot_keys([rows], "k").rows.select("k", WEIGHT)))

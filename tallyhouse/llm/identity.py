@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import text_of
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import sparse_join
 from tallyhouse.runtime.scratch import stage
 
 IDENTITY = ("doc_id", "row_hash")
@@ -32,10 +32,10 @@ def join_by_document(
 def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Each document as the struct ``document``, beside the columns that ``findings`` has for it.
 
-    ``findings`` has ``IDENTITY`` and one row for each input row that it concerns. If it is
-    measured small enough to broadcast, the texts stay where they are.
+    ``findings`` has ``IDENTITY`` and one row for each input row that it concerns. As far as the
+    broadcast limit allows, the texts stay where they are.
     """
     boxed_id = F.struct("doc_id").alias("boxed_id")
     lookup = stage(findings.distinct().select(boxed_id, "*").drop("doc_id"))
     rows = documents.select(*identity(), boxed_id, F.struct("*").alias("document"))
-    return balanced_join(rows, lookup, on="row_hash", also_on=["boxed_id"], key_source=findings)
+    return sparse_join(rows, lookup, on="row_hash", also_on=["boxed_id"], key_source=findings)

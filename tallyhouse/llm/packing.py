@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import count_below, long_array
 from tallyhouse.llm.layouts import Layout, plan_layouts
+from tallyhouse.llm.pieces import PIECES
+from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.runtime.scratch import stage
 
@@ -59,6 +61,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return located.select(*(column.alias(name) for name, column in (kept | added).items()))
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int) -> DataFrame:
+    """``pack`` for pieces that hold their ``ids``, which are stored once and kept out of the sort."""
+    stored = stage(pieces.select(*PIECES.names, F.monotonically_increasing_id().alias("key"))).rows
+    places = stage(pack(stored.drop("ids"), capacity).select("key", "sequence_id", "offset"))
+    return balanced_join(stored, places, on="key").drop("key")
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))

@@ -97,8 +97,9 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece of each document in the training sequences."""
-    return packing_list(read_table(spark, folder, "documents"), tokenizer_dir)
+    """The place of each piece of each document in the training sequences, and its checksum."""
+    pieces = training_pieces(read_table(spark, folder, "documents"), tokenizer_dir)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,6 +133,19 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+REPORTS = (
+    url_verdicts,
+    quality_scores,
+    shuffled_shards,
+    archive_round_trip,
+    near_duplicate_groups,
+    token_counts,
+    packed_pieces,
+    benchmark_contamination,
+    license_mentions,
+)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -142,11 +156,10 @@ def quality_model(spark: SparkSession, folder: str) -> Discriminant:
     return fit_quality(read_table(spark, folder, "documents"), labels)
 
 
-def packing_list(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Cut and pack documents, carrying a checksum of each piece's ids in place of the ids."""
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents as token ids, cut to the length of a training sequence."""
     tokenizer_file = _tokenizer_file(tokenizer_dir, PACKING_TOKENIZER)
-    pieces = cut_into_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return cut_into_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_ID)
 
 
 def sql_statement(query: str) -> str:

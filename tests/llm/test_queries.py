@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from tallyhouse.llm import queries
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.license_templates import MAIN_NAMES
+from tallyhouse.llm.packing import assemble
 from tallyhouse.runtime.concurrency import side_by_side
 from tallyhouse.runtime.scratch import stage
 from tests.helpers import assert_same_result, bag_of, rows_of, values_of
@@ -96,18 +98,7 @@ def test_held_out_labels_change_no_score(spark, planted, tmp_path):
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path, tokenizer_dir):
-    reports = (
-        queries.url_verdicts,
-        queries.quality_scores,
-        queries.shuffled_shards,
-        queries.archive_round_trip,
-        queries.near_duplicate_groups,
-        queries.token_counts,
-        queries.packed_pieces,
-        queries.benchmark_contamination,
-        queries.license_mentions,
-        corpus_pipeline.run,
-    )
+    reports = (*queries.REPORTS, corpus_pipeline.run)
     folder = write_corpus(tmp_path)
     runs = (lambda report=report: rows_of(report(spark, folder)) for report in reports)
     assert side_by_side(spark, *runs) == [[]] * len(reports)
@@ -121,6 +112,14 @@ def test_each_stage_drops_what_is_planted_for_it(spark, planted, tokenizer_dir):
         assert bag_of(docs) == bag_of(documents(spark, rows))
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, planted)
     assert sorted(values_of(packed, "doc_id")) == list(range(60))
+    sequences = values_of(assemble(packed), "ids")
+    assert sum(map(len, sequences)) == 4 * sum(values_of(packed, "length"))
+
+
+def test_a_report_can_be_written_from_the_command_line(spark, planted, tmp_path):
+    main(["url_verdicts", "--data", planted, "--output", str(tmp_path / "out")])
+    verdicts = values_of(spark.read.parquet(str(tmp_path / "out")), "verdict")
+    assert Counter(verdicts) == {"allow": 1, "block": 4}
 
 
 def test_the_pipeline_takes_odd_rows(spark, odd, tokenizer_dir):

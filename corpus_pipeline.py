@@ -5,13 +5,18 @@ corpus. All but the last return documents with their columns unchanged. Nulls, e
 repeated rows are treated as the operators in ``tallyhouse.llm`` describe.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import drop_contaminated
+from tallyhouse.llm.packing import pack_with_ids
 from tallyhouse.llm.quality import drop_low_quality
-from tallyhouse.llm.queries import packing_list, quality_model, read_table
+from tallyhouse.llm.queries import SEQUENCE_TOKENS, quality_model, read_table, training_pieces
 from tallyhouse.llm.simhash import drop_near_duplicates
-from tallyhouse.runtime.scratch import stage
+from tallyhouse.runtime.scratch import scratch_folder, scratch_scope
+from tallyhouse.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +35,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence. An empty text is just its end token."""
-    return packing_list(docs)
+    """Each row's token ids in pieces, each placed in a sequence. An empty text is its end token."""
+    packed = pack_with_ids(training_pieces(docs), SEQUENCE_TOKENS)
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -43,8 +49,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, storing each result as Parquet in scratch space."""
+    """Apply the stages to a folder's documents, storing each result as Parquet in scratch space.
+
+    A stage's working tables are freed as soon as its result is stored.
+    """
+    results = scratch_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir)).rows
+    for name, apply_stage in STAGES:
+        with scratch_scope():
+            apply_stage(spark, docs, sf_dir).write.parquet((results / name).path)
+        docs = spark.read.parquet((results / name).path)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -9,7 +9,8 @@ from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.runtime.scratch import scratch_folder
+from tallyhouse.runtime.filesystem import Location, TemporaryFolder
+from tallyhouse.runtime.scratch import shared_folder
 
 PACKAGE = Path(__file__).parents[1]
 ARCHIVE = "tallyhouse-workers.zip"
@@ -33,7 +34,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in PACKAGE.rglob("*.py"):
                 archive.writestr(source.relative_to(PACKAGE.parent).as_posix(), source.read_bytes())
-        target = scratch_folder(spark) / ARCHIVE
+        # Executors that join later fetch this too, so it must outlast any scratch scope.
+        target = TemporaryFolder(Location(spark, shared_folder(spark))) / ARCHIVE
         target.write_bytes(content.getvalue())
         context.addPyFile(target.path)
 

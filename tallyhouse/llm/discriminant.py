@@ -20,7 +20,7 @@ MIN_VARIANCE = 1e-4
 
 @dataclass(frozen=True)
 class Gaussian:
-    """A weighted normal density, kept as the Cholesky factor of its inverse covariance."""
+    """A weighted normal density, kept as the inverse of its covariance's Cholesky factor."""
 
     mean: np.ndarray
     factor: np.ndarray
@@ -52,17 +52,11 @@ class Discriminant:
             raise ValueError("Pooling and shrinkage must lie between 0 and 1.")
         counts, overall = moments[:, 0, 0], moments.sum(axis=0)
         weights = (counts + 1) / (counts.sum() + 2)
-        classes = [_mean_and_covariance(own if counts.all() else overall) for own in moments]
-        pooled = np.average([covariance for _, covariance in classes], axis=0, weights=weights)
-        variances = _mean_and_covariance(overall)[1].diagonal()
-        ridge = np.diag(shrinkage * variances + MIN_VARIANCE)
-
-        def shrunk(covariance: np.ndarray) -> np.ndarray:
-            return (1 - shrinkage) * ((1 - pooling) * covariance + pooling * pooled) + ridge
-
-        return cls(
-            *(Gaussian.of(mean, shrunk(own), weight) for (mean, own), weight in zip(classes, weights))
-        )
+        means, covariances = zip(*(_summary(own if counts.all() else overall) for own in moments))
+        pooled = np.average(covariances, axis=0, weights=weights)
+        ridge = np.diag(shrinkage * _summary(overall)[1].diagonal() + MIN_VARIANCE)
+        blended = (1 - pooling) * np.array(covariances) + pooling * pooled
+        return cls(*map(Gaussian.of, means, (1 - shrinkage) * blended + ridge, weights))
 
     def probability(self, points: np.ndarray) -> np.ndarray:
         """How likely each row of features is to be of the positive class."""
@@ -87,14 +81,16 @@ def class_moments(examples: DataFrame, dimensions: int) -> np.ndarray:
                 sums[label] += points.T @ points
         yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
 
-    partial = examples.select("label", "features").mapInArrow(reduce_rows, "cell long, total double")
+    rows = examples.select("label", "features")
+    partial = rows.mapInArrow(reduce_rows, "cell bigint, total double")
     moments = np.zeros(shape)
     for cell, total in partial.groupBy("cell").agg(F.sum("total")).collect():
         moments.flat[cell] = total
     return moments
 
 
-def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _summary(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and covariance behind one matrix of moments."""
     averages = moments / max(moments[0, 0], 1)
     mean = averages[0, 1:]
     return mean, averages[1:, 1:] - np.outer(mean, mean)

@@ -95,7 +95,7 @@ def _template_grams(templates: DataFrame, gram_words: int) -> DataFrame:
 
 
 def _diagonals(hits: DataFrame, gram_words: int) -> DataFrame:
-    """The ``votes`` of each diagonal. They are bounded by the template, however often rows repeat."""
+    """The ``votes`` of each diagonal, which the template bounds however often rows repeat."""
     words_agree = F.concat_ws(" ", *_gram(gram_words)) == F.col("gram")
     vote = F.struct("position", "offset", "size", words_agree.alias("words_agree"))
     diagonal = (F.col("position") - F.col("offset")).alias("diagonal")
@@ -106,8 +106,9 @@ def _bands(diagonals: DataFrame, max_drift: int) -> DataFrame:
     """Pool the votes of neighbouring diagonals, unless the template must stand word for word."""
     in_order = Window.partitionBy(*IDENTITY, "template").orderBy("diagonal")
     drift = F.when(F.col("words_needed") < F.col("template_words"), max_drift).otherwise(0)
+    distance = F.col("diagonal") - F.lag("diagonal").over(in_order)
     return (
-        diagonals.withColumn("is_apart", F.col("diagonal") - F.lag("diagonal").over(in_order) > drift)
+        diagonals.withColumn("is_apart", distance > drift)
         .withColumn("band", F.count_if("is_apart").over(in_order))
         .groupBy(*IDENTITY, *TEMPLATE, "band")
         .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))

@@ -62,14 +62,14 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_with_ids(pieces: DataFrame, capacity: int) -> DataFrame:
-    """``pack`` for pieces that hold their ``ids``, which are stored once and kept out of the sort."""
+    """``pack`` for pieces that hold their ``ids``, which are stored once and never sorted."""
     stored = stage(pieces.select(*PIECES.names, F.monotonically_increasing_id().alias("key"))).rows
     places = stage(pack(stored.drop("ids"), capacity).select("key", "sequence_id", "offset"))
     return balanced_join(stored, places, on="key").drop("key")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of pieces."""
+    """One row per sequence: its ``ids`` end to end, with ``doc_ids`` and their ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(

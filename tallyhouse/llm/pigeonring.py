@@ -87,10 +87,8 @@ def _into_buckets(rows: DataFrame, max_distance: int) -> DataFrame:
         rings = [ring(mask, max_distance) for mask in masks.dictionary.to_pylist()]
         return pa.array(rings, pa.list_(pa.int64())).take(masks.indices)
 
-    return (
-        rows.withColumn("first", F.explode(segments("settled")))
-        .withColumn("bucket", F.expr("xxhash64(settled, first, fingerprint & (settled | first))"))
-    )
+    bucket = F.expr("xxhash64(settled, first, fingerprint & (settled | first))")
+    return rows.withColumn("first", F.explode(segments("settled"))).withColumn("bucket", bucket)
 
 
 def _search(rows: DataFrame, row_count: int, max_distance: int) -> DataFrame:

@@ -42,8 +42,9 @@ def text_statistics(text: bytes) -> list[float]:
     lines = [line for line in text.splitlines() if line]
     triples = set(map(hash, zip(words, islice(words, 1, None), islice(words, 2, None))))
     word_count, line_count, size = max(len(words), 1), max(len(lines), 1), max(len(text), 1)
+    short_words = (word for word in frequencies if len(word) <= SHORT_WORD_BYTES and word.isalpha())
     of_words = (
-        sum(n for word, n in frequencies.items() if len(word) <= SHORT_WORD_BYTES and word.isalpha()),
+        sum(map(frequencies.get, short_words)),
         max(frequencies.values(), default=1) - 1,
         sum(map(eq, words, islice(words, 1, None))),
         len(words) - len(frequencies),

@@ -46,7 +46,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = literal_table(
         spark, URL_RULES, StructType.fromDDL("verdict string, host string, path string")
     )
-    return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).drop("url")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,11 +75,11 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive the pages in scratch space, and list what the archives give back. A gap is an error."""
+    """Archive the pages in scratch space, and list what is read back. A gap is an error."""
     pages = read_table(spark, folder, "pages")
     manifest = warc.write_archives(pages, scratch_folder(spark).path, datetime.now(UTC))
     complaint = F.format_string("%s at byte %d of %s", "reason", "offset", "file")
-    sound_type = F.when(F.isnull("reason"), F.col("record_type")).otherwise(F.raise_error(complaint))
+    sound_type = F.nvl2("reason", F.raise_error(complaint), "record_type")
     entries = warc.read_archives(manifest).withColumn("record_type", sound_type)
     return warc.archived_pages(entries).drop("url", "payload")
 

@@ -124,7 +124,8 @@ class Salvager:
             raise Damage("wrong length")
         if end - offset > self._limit:
             raise Damage("oversized record")
-        return Record(offset, end - offset, fields, *_checked(fields, self._bytes_at(start, length)))
+        http_head, payload = _checked(fields, self._bytes_at(start, length))
+        return Record(offset, end - offset, fields, http_head, payload)
 
     def _read_fields(self, offset: int) -> dict[str, str]:
         """A header cut short runs into the next record's, so that a required field comes twice."""

@@ -45,14 +45,13 @@ def shuffle_into_shards(
     ship_package(documents.sparkSession)
     row_count, total_bytes = documents.agg(F.count("*"), F.sum(record_size())).first()
     buckets = max(1, math.ceil((total_bytes or 0) / bucket_bytes))
-    hashable = [
-        F.col("record")[name] for name, kind in documents.dtypes if "map<" not in kind
-    ]
+    hashable = [F.col("record")[name] for name, kind in documents.dtypes if "map<" not in kind]
 
     def bucket_of(key: Column) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(buckets))
 
-    rows = documents.select(bucket_of(F.col("doc_id")).alias("bucket"), F.struct("*").alias("record"))
+    records = documents.select(F.struct("*").alias("record"))
+    rows = records.withColumn("bucket", bucket_of(F.col("record.doc_id")))
     census = _census(rows)
     if (census.metrics["fullest"] or 0) > 2 * row_count / buckets + CHANCE_ROWS:
         rows = stage(rows.withColumn("bucket", bucket_of(F.monotonically_increasing_id()))).rows

@@ -150,7 +150,8 @@ def _paired_anchors(one: Column, other: Column) -> Column:
         return F.when(is_pair, F.struct(shift.alias("shift"), ours["at"].alias("start")))
 
     def pairs(merged: Column) -> Column:
-        return F.array_compact(F.transform(merged, lambda item, i: pair(item, F.get(merged, i + 1))))
+        with_next = F.transform(merged, lambda item, index: pair(item, F.get(merged, index + 1)))
+        return F.array_compact(with_next)
 
     complemented = F.transform(other["starts"], lambda start: F.bitwise_not(start))
     both = F.concat(entries(one, one["starts"]), entries(other, complemented))

@@ -32,7 +32,7 @@ from tallyhouse.runtime.scratch import stage
 MANIFEST = "manifest"
 GAP = "gap"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 BUFFER_BYTES = 1 << 20
 ENTRIES = pa.schema(
     {
@@ -172,7 +172,7 @@ def _record(page: dict[str, Any], date: str) -> bytes:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
     original = page["original"]
-    block = HTTP_HEAD.format(len(page["payload"])).encode() + (b"" if original else page["payload"])
+    block = HTTP_HEAD % len(page["payload"]) + BLANK_LINE + (b"" if original else page["payload"])
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": record_id(page),
@@ -192,8 +192,8 @@ def _record(page: dict[str, Any], date: str) -> bytes:
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original["page_id"],
         }
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
-    return "\r\n".join(lines).encode() + BLANK_LINE + block + BLANK_LINE
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    return "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
 
 
 def _target_uri(url: str | None) -> str:
@@ -224,4 +224,5 @@ def _entry(file: str, found: Record | Gap) -> dict[str, Any]:
 
 def _file_system(file: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a name as Spark spells it."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", re.sub("^/", "file:/", file)), ":/@"))
+    uri = f"file:{file}" if file.startswith("/") else re.sub("^s3[an]:", "s3:", file)
+    return FileSystem.from_uri(quote(uri, safe=":/@"))

@@ -57,8 +57,8 @@ def by_scanning(text):
 @pytest.mark.parametrize("session", ["spark", "spread_spark"])
 def test_hits_equal_scanning_every_position(session, request):
     spark = request.getfixturevalue(session)
-    found = Counter()
-    for *counts, spans, items in rows_of(find_contamination(documents(spark, ROWS), benchmark(spark))):
+    result, found = find_contamination(documents(spark, ROWS), benchmark(spark)), Counter()
+    for *counts, spans, items in rows_of(result):
         hit = [at for span in spans for at in range(span["first_word"], span["last_word"] + 1)]
         assert not any(span["first_word"] - 1 in hit for span in spans)
         found[*counts, tuple(hit), tuple(items)] += 1

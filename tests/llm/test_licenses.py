@@ -53,7 +53,8 @@ def test_notices_survive_small_edits_but_not_large_ones(spark):
     ]
     corpus = documents(spark, [(n, " ".join(text)) for n, (text, _) in enumerate(cases)])
     for number, _, matches in rows_of(scan_licenses(corpus, standard_templates(spark))):
-        assert [(m["first_word"], m["last_word"], m["coverage"]) for m in matches] == cases[number][1]
+        spans = [(match["first_word"], match["last_word"], match["coverage"]) for match in matches]
+        assert spans == cases[number][1]
         assert {match["label"] for match in matches} <= {"mit"}
 
 

@@ -28,7 +28,7 @@ TABLES = {
 }
 CLEAN = [(number, prose(number + 100, 30 + 4 * number)) for number in range(60)]
 # Deliberately spoilt texts, copies and leaks, made up for this test.
-JUNK = [(number, prose(number, 9 * number - 500).upper().replace(" ", "!! ")) for number in range(60, 80)]
+JUNK = [(n, prose(n, 9 * n - 500).upper().replace(" ", "!! ")) for n in range(60, 80)]
 COPIES = [(80, CLEAN[5][1]), (81, CLEAN[6][1].replace(", ", ",\n")), CLEAN[7]]
 ITEMS = [(9, prose(1, 25)), (10, prose(1, 25)), (11, None)]
 LEAKS = [(82, f"{prose(2, 70)} {ITEMS[0][1]} {prose(3, 70)} Under the MIT License.")]

@@ -53,7 +53,8 @@ def test_the_order_depends_on_the_seed_and_not_on_the_input_splits(spark):
 
 @pytest.mark.parametrize("hot_id", ["7", "NULL"])
 def test_copies_of_one_row_reach_every_shard(spark, hot_id):
-    rows = spark.range(3000).selectExpr(f"if(id % 3 = 0, {hot_id}, id + 9) AS doc_id", "'x' AS text")
+    doc_id = f"if(id % 3 = 0, {hot_id}, id + 9) AS doc_id"
+    rows = spark.range(3000).selectExpr(doc_id, "'x' AS text")
     sharded = shuffle_into_shards(rows, 5, bucket_bytes=1000)
     assert_even_and_gapless(sharded, 5)
     copies = sharded.where(F.expr(f"doc_id <=> {hot_id}")).groupBy("shard").count()

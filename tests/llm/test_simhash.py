@@ -44,9 +44,8 @@ def groups(values, links):
 
 
 def groups_within(values, distance):
-    return groups(
-        values, ((a, b) for a in values for b in values if ((a ^ b) % 2**64).bit_count() <= distance)
-    )
+    links = ((a, b) for a in values for b in values if ((a ^ b) % 2**64).bit_count() <= distance)
+    return groups(values, links)
 
 
 def flipped(pick, value, bits):

@@ -42,7 +42,8 @@ def test_anchors_equal_the_definition_across_blocks(spark, k, s):
 
 def test_likeness_follows_the_shared_part(spark):
     first, second, third = (prose(seed, 400) for seed in range(3))
-    pairs = [(first, first), (None, ""), (first + second, first + third), (first, second), ("a", "b")]
+    half_shared = (first + second, first + third)
+    pairs = [(first, first), (None, ""), half_shared, (first, second), ("a", "b")]
     are_equal, likeness, _ = zip(*compared(spark, pairs))
     assert are_equal == (True, True, False, False, False)
     assert likeness == pytest.approx((1, 1, 0.5, 0, 0), abs=0.05)

@@ -34,7 +34,7 @@ def test_later_levels_correct_every_mistake_of_the_first(spark):
 
 def test_hosts_paths_and_the_longest_rule(spark):
     expected = [
-        ("http://WWW.Example.com/en/a?b", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        ("x://WWW.Example.com/en/a?b", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
         ("https://m.example.com/en/#x", "m.example.com", "/en/", "example.com/en/", "block"),
         ("https://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("https://example.com/EN/", "example.com", "/EN/", "com/", "allow"),

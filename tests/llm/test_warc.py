@@ -68,7 +68,8 @@ def pages(spark, rows):
 )
 def test_a_gap_is_exactly_the_damaged_bytes(damaged, reason):
     before, after = zipped_record(BODIES[0]), plain_record(BODIES[1])
-    assert salvaged(before + damaged + after) == (BODIES[:2], [Gap(len(before), len(damaged), reason)])
+    gap = Gap(len(before), len(damaged), reason)
+    assert salvaged(before + damaged + after) == (BODIES[:2], [gap])
 
 
 @pytest.mark.parametrize("encode", [plain_record, zipped_record])

@@ -20,7 +20,7 @@ from tallyhouse.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the folder's labels; without any, all stay."""
+    """Drop what a classifier learned from the folder's labels rejects; without any, all stay."""
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 

@@ -63,9 +63,8 @@ def _order_changes(lines: DataFrame) -> DataFrame:
 
     An order is first reduced to one row per order date, so the calendar bounds its window.
     """
-    earlier = (
-        Window.partitionBy("sls_ord_num").orderBy("opens").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_date = Window.partitionBy("sls_ord_num").orderBy("opens")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     return (
         lines.dropna(subset="sls_ord_num")
         .groupBy("sls_ord_num", "opens")

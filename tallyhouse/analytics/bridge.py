@@ -27,7 +27,8 @@ def revenue_bridge(star: Star) -> DataFrame:
         yearly.selectExpr(
             "product_ref",
             "category",
-            "stack(2, order_year, sales, units, NULL, NULL, order_year + 1, NULL, NULL, sales, units)"
+            "stack(2, order_year, sales, units, NULL, NULL,"
+            " order_year + 1, NULL, NULL, sales, units)"
             " AS (order_year, sales, units, sales_before, units_before)",
         )
         .groupBy("product_ref", "category", "order_year")

@@ -77,8 +77,9 @@ def _compare(before: DataFrame, written: DataFrame) -> DataFrame:
         ]
     )
     is_kept = F.count("now") == 0
+    action = first_match([(is_kept, "kept"), (F.count("was") == 0, "added")], "replaced")
     return both.groupBy(MONTH).agg(
-        first_match([(is_kept, "kept"), (F.count("was") == 0, "added")], "replaced").alias("action"),
+        action.alias("action"),
         F.count("was").alias("lines_before"),
         F.when(is_kept, F.count("was")).otherwise(F.count("now")).alias("lines_after"),
         F.when(is_kept, F.sum("old_sales")).otherwise(F.sum("sls_sales")).alias("total_sales"),

@@ -38,6 +38,7 @@ def repeat_purchase_scores(star: Star, year: int) -> DataFrame:
     today = date(year, 1, 1)
     period = _period_days(star, today)
     cut_off = today - timedelta(period)
+    in_period = F.col("order_date").between(cut_off, today - timedelta(1))
     buyers = stage(
         star.dated()
         .sales("customer_key", "order_date", "order_year")
@@ -45,7 +46,7 @@ def repeat_purchase_scores(star: Star, year: int) -> DataFrame:
         .groupBy("customer_key")
         .agg(
             _history_before(cut_off, period).alias("earlier"),
-            F.bool_or(F.col("order_date").between(cut_off, today - timedelta(1))).alias("came_back"),
+            F.bool_or(in_period).alias("came_back"),
             _history_before(today, YEAR_DAYS).alias("latest"),
             F.bool_or(F.col("order_year") == year).alias("bought_again"),
         )

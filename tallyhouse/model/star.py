@@ -132,7 +132,7 @@ class DerivedDimension(Dimension):
 
 
 class TwinnedDimension(Dimension):
-    """Another dimension's keys, and ``FIRST_TWIN``: the lowest key of the rows with equal attributes.
+    """A dimension's keys, and ``FIRST_TWIN``: the lowest key of the rows with equal attributes.
 
     That is null for a row without a twin. It comes with the join that gives a line its key, and a
     fact that already has keys is joined to the twins alone.

@@ -33,7 +33,7 @@ def is_small(table: DataFrame | Staged) -> bool:
 
 
 def hot_keys(sides: Sequence[DataFrame], key: str, threshold: int | None = None) -> Staged:
-    """A table of all non-null values of ``key`` that a side has on about ``threshold`` rows or more.
+    """All non-null values of ``key`` that any side has on about ``threshold`` rows or more.
 
     Each comes with the position of the ``SIDE`` that has it most often, and its estimated number
     of rows there as ``WEIGHT``. The metrics are the total ``weight`` and the ``last_side`` named.

@@ -56,7 +56,7 @@ def has_dates_out_of_order() -> Column:
 
 
 def has_bad_arithmetic() -> Column:
-    """Whether a cleaned line's amount is anything but a positive quantity times a positive price."""
+    """Whether a cleaned line's amount is not a positive quantity times a positive price."""
     amount, quantity, price = map(F.col, AMOUNTS)
     return ~((quantity > 0) & (price > 0) & (amount == quantity * price)).eqNullSafe(True)
 

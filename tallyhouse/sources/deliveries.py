@@ -91,7 +91,8 @@ def number_within_files(chosen: DataFrame, all_lines: DataFrame) -> DataFrame:
     split_id = F.xxhash64("file_name", SPLIT).alias("split_id")
     counts = all_lines.groupBy("file_name", SPLIT).count()
     shifts = stage(counts.select(split_id, "file_name", (so_far - F.col("count")).alias("shift")))
-    shifted = balanced_join(chosen.select("*", split_id), shifts, on="split_id", also_on=["file_name"])
+    located = chosen.select("*", split_id)
+    shifted = balanced_join(located, shifts, on="split_id", also_on=["file_name"])
     return shifted.withColumn("line_no", F.col("line_no") + F.col("shift"))
 
 

@@ -58,7 +58,8 @@ def validate_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = (
         name if name in keep else F.when(F.isnotnull("reason"), F.col(name)).alias(name)
         for name in lines.columns
     )
-    outcome = first_match([(~(is_data & has_text), SKIPPED), (F.isnull("reason"), LOADED)], REJECTED)
+    is_skipped = ~(is_data & has_text)
+    outcome = first_match([(is_skipped, SKIPPED), (F.isnull("reason"), LOADED)], REJECTED)
     return (
         lines.selectExpr("*", f"split({text}, ',') AS fields")
         .selectExpr("*", *(_typed_value(index, field) for index, field in enumerate(schema)))

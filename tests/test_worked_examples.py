@@ -139,7 +139,8 @@ def test_shipping_times(spark):
 
 
 def test_ties_in_rankings_go_to_the_lowest_name_or_key(spark):
-    star = shop(spark, sale(4, "D", amount=9), *(sale(n, p, amount=5) for n, p in zip((3, 2, 1), "CBA")))
+    tied = (sale(customer, product, amount=5) for customer, product in zip((3, 2, 1), "CBA"))
+    star = shop(spark, sale(4, "D", amount=9), *tied)
     ranked = rankings.ranked_products(star, 3).select("rank_products", "product_name")
     assert rows_of(ranked) == [(1, "D"), (2, "A"), (3, "B")]
     assert rows_of(rankings.top_by_revenue(star, "product_name", 2)) == [("D", 9), ("A", 5)]
@@ -178,7 +179,8 @@ def test_limits_of_the_date_order_checks(spark):
 
 
 def test_amounts_that_repairs_cannot_reconcile(spark):
-    amounts = [(6, 2, 3), (7, 2, 3), (6, 2, None), (7, 2, None), (7, 2, 0), (6, -2, 3), (6, None, 3)]
+    reconcilable = [(6, 2, 3), (7, 2, 3), (6, 2, None)]
+    amounts = [*reconcilable, (7, 2, None), (7, 2, 0), (6, -2, 3), (6, None, 3)]
     checks = checks_of(spark, crm_sales_details=[(None,) * 6 + triple for triple in amounts])
     assert rows_of(checks.sales_arithmetic()) == [(0, 2, 3), (6, None, 3), (6, -2, 3), (7, 2, 3)]
 
@@ -227,6 +229,7 @@ def test_codes_and_bands_can_be_replaced(spark):
     bronze = bronze_of(spark, erp_loc_a101=[("1", "fr"), ("2", "DE")])
     silver = clean_layer(bronze, AS_OF, replace(SOURCE_CODES, countries={"FR": "France"}))
     assert values_of(silver[LOCATIONS], "cntry") == ["France", "DE"]
-    star, bands = shop(spark, sale(1, "A", 20240101, 9)), Bands({64: "working"}, "other", {9: "top"}, "rest")
+    star = shop(spark, sale(1, "A", 20240101, 9))
+    bands = Bands({64: "working"}, "other", {9: "top"}, "rest")
     assert values_of(report_customers(star, AS_OF, bands=bands), "age_group") == ["other"]
     assert values_of(report_products(star, AS_OF, bands), "product_performance") == ["top"]

@@ -122,14 +122,20 @@ def measures(star: Star, names: Sequence[str]) -> DataFrame:
         "products": star.products.select,
         "customers": star.customers.select,
     }
-    totals = []
-    for relation, read in readers.items():
-        wanted = {name: MEASURES[name][1:] for name in names if MEASURES[name][0] == relation}
-        if wanted:
-            rows = read(*dict.fromkeys(column for _, column in wanted.values()))
-            totals.append(
-                rows.agg(*(total(column).alias(name) for name, (total, column) in wanted.items()))
-            )
+    wanted = {
+        relation: {name: MEASURES[name][1:] for name in names if MEASURES[name][0] == relation}
+        for relation in readers
+    }
+    columns = {relation: sorted({c for _, c in own.values()}) for relation, own in wanted.items()}
+    star.products.expect(*columns["products"])
+    star.customers.expect(*columns["customers"])
+    totals = [
+        read(*columns[relation]).agg(
+            *(total(column).alias(name) for name, (total, column) in wanted[relation].items())
+        )
+        for relation, read in readers.items()
+        if wanted[relation]
+    ]
     return merge_totals(totals).select(*names)
 
 

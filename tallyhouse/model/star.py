@@ -58,6 +58,11 @@ class Dimension(ABC):
         self.key = f"{entity}_key"
         self.ref = f"{entity}_ref"
         self.link = f"_{entity}_link"
+        self._expected: list[str] = []
+
+    def expect(self, *columns: str) -> None:
+        """Announce a ``select`` that will follow a join, so that one derivation serves both."""
+        self._expected += columns
 
     def among(self, columns: Sequence[str]) -> list[str]:
         """Those of ``columns`` that order lines get from this dimension."""
@@ -110,13 +115,13 @@ class DerivedDimension(Dimension):
         return (staged.rows if staged else self._rows).select(*columns)
 
     def lookup(self, columns: Sequence[str]) -> Lookup:
+        wanted = list(dict.fromkeys([self.link, *columns, *self._expected]))
+        if len(wanted) > 1 and not self._staged_with(wanted):
+            self._staged.append(stage(self._rows.select(*wanted)))
         if columns:
-            wanted = [self.link, *columns]
-            if not self._staged_with(wanted):
-                self._staged.append(stage(self._rows.select(*wanted)))
-            return self._staged_with(wanted).select(*wanted)
+            return self._staged_with(wanted).select(self.link, *columns)
         # With no column to hand over, only a repeated business key matters: it multiplies lines.
-        repeated = self._rows.groupBy(self.link).count().where("count > 1").dropna()
+        repeated = self.select(self.link).groupBy(self.link).count().where("count > 1").dropna()
         return stage(repeat_rows(repeated, "count").select(self.link))
 
     def _staged_with(self, columns: Sequence[str]) -> Staged | None:

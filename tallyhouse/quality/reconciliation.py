@@ -24,6 +24,8 @@ def star_integrity(star: Star, sales: DataFrame) -> DataFrame:
 
     ``sales`` are the bronze or silver order lines that the star was built from.
     """
+    star.customers.expect("customer_id")
+    star.products.expect("product_number", "category")
     fact = star.sales("customer_ref", "product_ref").selectExpr(
         "count(*) AS fact_rows",
         "count_if(customer_ref IS NULL) AS sale_without_customer",

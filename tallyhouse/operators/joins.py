@@ -68,9 +68,8 @@ def sparse_join(
     is within the limit by construction. The other rows pass the join by, in a scan of their own.
     """
     join = partial(balanced_join, on=on, also_on=also_on, how=how, key_source=key_source)
-    most_words = max(1, settings.broadcast_bytes(rows.sparkSession) // BITMAP_ROW_BYTES)
-    words = max(1, min(table.row_count, most_words))
-    if is_small(table) or table.row_count > words * MAX_KEYS_PER_WORD:
+    words = min(table.row_count, settings.broadcast_bytes(rows.sparkSession) // BITMAP_ROW_BYTES)
+    if is_small(table) or table.row_count >= words * MAX_KEYS_PER_WORD:
         return join(rows, table)
     word = F.pmod(F.shiftright(F.xxhash64(on), 6), F.lit(words)).alias("_word")
     bit = F.expr(f"shiftleft(1L, int(xxhash64(`{on}`) & 63))")

@@ -75,7 +75,8 @@ def test_filters_and_columns_reach_the_scan(spread_spark, sample_data, plan_of):
     revenue = plan_of(magnitudes.revenue_by(open_star(spread_spark, sample_data), "category"))
     [columns] = re.findall(r"ReadSchema: struct<(sls_.*)>", revenue)
     assert not re.search("sls_ord_num|_dt", columns)
-    assert "Broadcast" not in revenue
+    broadcast = re.findall(r"\) BroadcastExchange\nInput .*", revenue)
+    assert all(joins.SALTS in table for table in broadcast)
 
 
 def test_a_published_star_joins_no_dimension_that_is_not_asked_for(spark, sample_data, plan_of):

@@ -4,6 +4,7 @@ import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from string import whitespace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,8 +17,10 @@ from tallyhouse.llm.workers import in_batches, ship_package
 
 ID_BYTES = 4
 MAX_CACHED_WORDS = 1_000_000
-# A tokenizer that drops white space encodes this as it does its words one by one.
-SPACING_PROBE = " It's 12\t34 a\nb\r\n\x0b\x0cc  . , ́e 's New York ".encode()
+MAX_CACHED_WORD_BYTES = 40
+CLOSING_MARKS = b'.,;:!?)"*#$%&'
+# A tokenizer that works word by word encodes this just as ``Encoder`` would put it together.
+PROBE = " It's 12\t34 a\nb\r\n\x0b\x0cc  . , \u0301e 's New York, camelCase?! ÉTÉs... a.b)".encode()
 PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -32,34 +35,46 @@ PIECES = pa.schema(
 class Encoder(dict[bytes, bytes]):
     """Encodes UTF-8 texts as little-endian 32-bit ids, without added tokens, padding or cuts.
 
-    If the tokenizer drops white space, a text's ids are those of its words, and most words have
-    been seen before. The mapping remembers them, and starts afresh when it is full.
+    Some tokenizers drop white space, lower-case, and part letters from the marks after them. Then
+    a text's ids are those of its words, and most words have been seen before. The mapping
+    remembers them, and starts afresh when it is full. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._drops_spaces = self._by_words(SPACING_PROBE) == self._whole(SPACING_PROBE) and all(
-            token.content.split() == [token.content] for token in added
+        self._model = self._tokenizer.model
+        added = (t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values())
+        separators = set(CLOSING_MARKS + whitespace.encode())
+        self._is_wordwise = self._by_words(PROBE) == self._whole(PROBE) and not any(
+            token.isalpha() or separators.intersection(token) for token in added
         )
 
     def encode(self, text: bytes) -> bytes:
-        return self._by_words(text) if self._drops_spaces else self._whole(text)
+        return self._by_words(text) if self._is_wordwise else self._whole(text)
 
     def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(CLOSING_MARKS)
+        if stem != word and stem[-1:].isalpha():
+            ids = self[stem] + self[word[len(stem) :]]
+        elif word.isalpha():
+            # Plain letters need no normalising or splitting, which cost more than the model does.
+            ids = _as_bytes([token.id for token in self._model.tokenize(word.lower().decode())])
+        else:
+            ids = self._whole(word)
         if len(self) >= MAX_CACHED_WORDS:
             self.clear()
-        ids = self[word] = self._whole(word)
+        if len(word) <= MAX_CACHED_WORD_BYTES:
+            self[word] = ids
         return ids
 
     def _by_words(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
     def _whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        encoded = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        return _as_bytes(encoded.ids)
 
 
 def cut_into_pieces(
@@ -94,6 +109,10 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, from_arrow_schema(PIECES))
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     """A worker keeps its tokenizer and known words from one task to the next."""

@@ -72,7 +72,7 @@ def test_ids_equal_the_library(tokenizer_dir, name):
     definition = (tokenizer_dir / name).read_text(encoding="utf-8")
     encoder, library = Encoder(definition), Tokenizer.from_str(definition)
     pick = random.Random(2)
-    parts = [*" \t\n\x0b\x1c\x85\xa0\u2003aeΣİ1.'\u0301\x00", "'s", "<|endoftext|>", "Word", "한"]
+    parts = [*" \t\n\x0b\x1c\x85\xa0\u2003aeΣİ1.,!)'\u0301\x00", "'s", "<|endoftext|>", "Word", "한"]
     for _ in range(1500):
         text = "".join(pick.choices(parts, k=pick.randint(0, 14)))
         expected = library.encode(text, add_special_tokens=False).ids

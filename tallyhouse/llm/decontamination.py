@@ -1,4 +1,4 @@
-"""Find the passages of a benchmark in a corpus, through a positional index. Built-in functions only.
+"""Find a benchmark's passages in a corpus, through a positional index. Built-in functions only.
 
 A window is a run of consecutive words of a benchmark item; a shorter item is one window, and one
 without words has none. A document's word is hit if it lies inside an occurrence of any window.
@@ -67,14 +67,15 @@ def _distinct_windows(benchmark: DataFrame, window_words: int) -> Staged:
 
     def windows(words: Column) -> Column:
         last_start = F.greatest(F.array_size(words) - window_words + 1, F.lit(1))
-        return F.transform(F.sequence(F.lit(1), last_start), lambda at: F.slice(words, at, window_words))
+        starts = F.sequence(F.lit(1), last_start)
+        return F.transform(starts, lambda at: F.slice(words, at, window_words))
 
     return stage(
         benchmark.select("item_id", F.explode(bind(words_of(), windows)).alias("terms"))
         .where(F.array_size("terms") > 0)
         .groupBy("terms")
         .agg(F.collect_set("item_id").alias("item_ids"))
-        .withColumn("phrase_id", F.unhex(F.md5(F.array_join("terms", " "))))
+        .withColumn("phrase_id", F.monotonically_increasing_id())
     )
 
 

@@ -1,4 +1,4 @@
-"""A positional inverted index in Parquet, with phrase and proximity search. Built-in functions only.
+"""A stored positional inverted index, with phrase and proximity search. Built-in functions only.
 
 A search starts from the postings of each phrase's rarest word, shifted by that word's offset in
 the phrase, and intersects them with the shifted postings of the next rarest. Few places survive
@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import words_of
 from tallyhouse.llm.identity import IDENTITY, identity, join_by_document
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, sparse_join
 from tallyhouse.runtime.scratch import scratch_folder, stage
 
 # No word is empty, so this term can mark the end of each document. Its position is the length.
@@ -41,8 +41,8 @@ class PositionalIndex:
         identified = documents.select(*identity(), "text")
         postings = identified.select(*IDENTITY, F.posexplode(terms).alias("position", "term"))
         if vocabulary is not None:
-            wanted = vocabulary.select("term").union(spark.range(1).select(F.lit(END))).distinct()
-            postings = balanced_join(postings, stage(wanted), on="term", how="inner")
+            wanted = vocabulary.select("term").union(spark.range(1).select(F.lit(END)))
+            postings = _restricted(postings, wanted, "term")
         folder = folder or (scratch_folder(spark) / "postings").path
         postings.write.parquet(folder)
         return cls(spark.read.schema(postings.schema).parquet(folder))
@@ -62,17 +62,18 @@ class PositionalIndex:
             raise ValueError(f"The slop cannot be negative, but is {slop}.")
         slots = stage(self._rarest_first(phrases)).rows
         rarest = stage(slots.where("rarity = 1").drop("rarity"))
-        candidates = balanced_join(self.postings, rarest, on="term", how="inner").select(
+        candidates = sparse_join(self.postings, rarest, on="term", how="inner").select(
             *IDENTITY,
             "phrase_id",
             (F.col("position") - F.col("offset")).alias("origin"),
             F.col("position").alias("first_word"),
             F.col("position").alias("last_word"),
         )
-        candidates = stage(candidates.distinct()).rows
-        for next_terms in ("rarity = 2", "rarity > 2"):
-            candidates = stage(self._intersect(candidates, slots.where(next_terms), slop)).rows
-        return candidates.select(*IDENTITY, "phrase_id", "first_word", "last_word")
+        seeds = stage(candidates).rows
+        survivors = _intersect(seeds, slots.where("rarity = 2"), self.postings, slop)
+        of_survivors = _restricted(self.postings, survivors, "row_hash")
+        matches = _intersect(survivors, slots.where("rarity > 2"), of_survivors, slop)
+        return matches.select(*IDENTITY, "phrase_id", "first_word", "last_word")
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
         """Each term of each phrase with its ``offset``, and its ``rarity`` there from 1."""
@@ -81,35 +82,34 @@ class PositionalIndex:
         by_count = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         return counted.withColumn("rarity", F.row_number().over(by_count)).drop("count")
 
-    def _intersect(self, candidates: DataFrame, slots: DataFrame, slop: int) -> DataFrame:
-        """The candidates that have every term of ``slots`` in its place."""
-        demands = slots.groupBy("phrase_id").agg(
-            F.collect_list(F.struct("offset", "term")).alias("demands")
-        )
-        asked = balanced_join(candidates, stage(demands), on="phrase_id")
-        place = F.col("origin") + F.col("offset")
-        expected = asked.select(
-            *candidates.columns, F.array_size("demands").alias("needed"), F.inline("demands")
-        ).withColumn("position", F.explode(F.sequence(place - slop, place + slop)))
-
-        postings = self.postings
-        for column, source in (("term", slots), ("row_hash", candidates)):
-            wanted = stage(source.select(column).distinct())
-            postings = balanced_join(postings, wanted, on=column, how="inner")
-        found = join_by_document(expected, postings.distinct(), also_on=["term", "position"])
-        complete = (
-            found.groupBy(*IDENTITY, "phrase_id", "origin", "needed")
-            .agg(
-                _terms_found(slop).alias("found"),
-                F.min(F.least("first_word", "position")).alias("first_word"),
-                F.max(F.greatest("last_word", "position")).alias("last_word"),
-            )
-            .where("found = needed")
+
+def _intersect(
+    candidates: DataFrame, slots: DataFrame, postings: DataFrame, slop: int
+) -> DataFrame:
+    """The distinct candidates for which ``postings`` has every term of ``slots`` in its place."""
+    demands = stage(
+        slots.groupBy("phrase_id").agg(F.collect_list(F.struct("offset", "term")).alias("demands"))
+    )
+    asked = balanced_join(candidates.distinct(), demands, on="phrase_id")
+    place = F.col("origin") + F.col("offset")
+    expected = asked.select(
+        *candidates.columns, F.array_size("demands").alias("needed"), F.inline("demands")
+    ).withColumn("position", F.explode(F.sequence(place - slop, place + slop)))
+    found = join_by_document(expected, _restricted(postings, slots, "term"), ["term", "position"])
+    complete = (
+        found.groupBy(*IDENTITY, "phrase_id", "origin", "needed")
+        .agg(
+            F.count_distinct("offset").alias("found"),
+            F.min(F.least("first_word", "position")).alias("first_word"),
+            F.max(F.greatest("last_word", "position")).alias("last_word"),
         )
-        too_short = asked.where("demands IS NULL")
-        return complete.select(candidates.columns).union(too_short.select(candidates.columns))
+        .where("found = needed")
+        .select(candidates.columns)
+    )
+    too_short = asked.where("demands IS NULL").select(candidates.columns)
+    return stage(complete.union(too_short)).rows
 
 
-def _terms_found(slop: int) -> Column:
-    """Only with slop can one term of a phrase be found in several places."""
-    return F.count_distinct("offset") if slop else F.count("*")
+def _restricted(postings: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The postings whose ``column`` has one of the values that ``wanted`` has there."""
+    return sparse_join(postings, stage(wanted.select(column).distinct()), on=column, how="inner")

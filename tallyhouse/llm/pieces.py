@@ -18,6 +18,8 @@ from tallyhouse.llm.workers import in_batches, ship_package
 ID_BYTES = 4
 MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD_BYTES = 40
+# Latin, Greek and Cyrillic letters, none of which combines with the one before it.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 CLOSING_MARKS = b'.,;:!?)"*#$%&'
 # A tokenizer that works word by word encodes this just as ``Encoder`` would put it together.
 PROBE = " It's 12\t34 a\nb\r\n\x0b\x0cc  . , \u0301e 's New York, camelCase?! ÉTÉs... a.b)".encode()
@@ -35,7 +37,7 @@ PIECES = pa.schema(
 class Encoder(dict[bytes, bytes]):
     """Encodes UTF-8 texts as little-endian 32-bit ids, without added tokens, padding or cuts.
 
-    Some tokenizers drop white space, lower-case, and part letters from the marks after them. Then
+    Some tokenizers drop white space, and part letters from the marks that follow them. Then
     a text's ids are those of its words, and most words have been seen before. The mapping
     remembers them, and starts afresh when it is full. Any other tokenizer gets whole texts.
     """
@@ -45,10 +47,12 @@ class Encoder(dict[bytes, bytes]):
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._model = self._tokenizer.model
+        self._spellings = self._spell_letters()
+        self._letters = frozenset(map(chr, self._spellings))
         added = (t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values())
         separators = set(CLOSING_MARKS + whitespace.encode())
         self._is_wordwise = self._by_words(PROBE) == self._whole(PROBE) and not any(
-            token.isalpha() or separators.intersection(token) for token in added
+            token.decode().isalpha() or separators.intersection(token) for token in added
         )
 
     def encode(self, text: bytes) -> bytes:
@@ -58,9 +62,9 @@ class Encoder(dict[bytes, bytes]):
         stem = word.rstrip(CLOSING_MARKS)
         if stem != word and stem[-1:].isalpha():
             ids = self[stem] + self[word[len(stem) :]]
-        elif word.isalpha():
-            # Plain letters need no normalising or splitting, which cost more than the model does.
-            ids = _as_bytes([token.id for token in self._model.tokenize(word.lower().decode())])
+        elif self._letters.issuperset(letters := word.decode(errors="replace")):
+            tokens = self._model.tokenize(letters.translate(self._spellings))
+            ids = _as_bytes([token.id for token in tokens])
         else:
             ids = self._whole(word)
         if len(self) >= MAX_CACHED_WORDS:
@@ -69,6 +73,21 @@ class Encoder(dict[bytes, bytes]):
             self[word] = ids
         return ids
 
+    def _spell_letters(self) -> dict[int, str]:
+        """How each letter that never parts a word reaches the model, by code point.
+
+        A word of these needs no normalising or splitting, which cost more than the model does.
+        """
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return {}
+
+        def parts(text: str) -> list[str]:
+            return [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        spellings = {ord(letter): "".join(parts(letter)) for letter in LETTERS}
+        return {code: s for code, s in spellings.items() if parts(f"a{code:c}a") == [f"a{s}a"]}
+
     def _by_words(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.layouts import SumIndex, best_fit_layouts, plan_layouts, sequence_count
 from tallyhouse.llm.packing import assemble, pack
-from tallyhouse.llm.pieces import Encoder, cut_into_pieces
+from tallyhouse.llm.pieces import LETTERS, Encoder, cut_into_pieces
 from tests.helpers import bag_of, frame, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -79,6 +79,14 @@ def test_ids_equal_the_library(tokenizer_dir, name):
         assert encoder.encode(text.encode()) == as_bytes(expected)
 
 
+def test_words_of_any_letters_equal_the_library(tokenizer_dir):
+    definition = (tokenizer_dir / "word_bpe_49k.json").read_text(encoding="utf-8")
+    pick = random.Random(3)
+    text = " ".join("".join(pick.choices(LETTERS, k=pick.randint(1, 5))) for _ in range(20_000))
+    expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert Encoder(definition).encode(text.encode()) == as_bytes(expected)
+
+
 def test_sequences_give_back_every_document(spread_spark, tokenizer_dir):
     file = str(tokenizer_dir / "word_bpe_49k.json")
     rows = [*ODD_ROWS, (1, "a " * 255), (2, "a " * 256), *((n, prose(n, n)) for n in range(3, 90))]

@@ -32,8 +32,8 @@ REWRITE_SHARE = 0.5
 class Versions:
     """The version folders under one location.
 
-    The folder is listed once. Numbers are consecutive, so later versions are found by asking for
-    the next, and a long-running writer's work does not grow with the versions behind it.
+    The folder is listed at first and around a full version. Numbers are consecutive, so patches are
+    found by asking for the next, and a stream's work does not grow with the versions behind it.
     """
 
     def __init__(self, folder: Location) -> None:
@@ -83,7 +83,7 @@ class Versions:
                 yield version, kind
 
     def _numbers(self) -> range:
-        if not (self._known and self._at(self._known[-1]).exists()):
+        if not self._ends_with_patches():
             listed = self._listed()
             self._known = range(listed[0], listed[-1] + 1) if listed else range(1, 1)
             return self._known
@@ -91,6 +91,16 @@ class Versions:
             self._known = range(self._known.start, self._known.stop + 1)
         return self._known
 
+    def _ends_with_patches(self) -> bool:
+        """Whether the last known version is a patch on a patch, so that no gap can follow it.
+
+        A table's first or full version outlives the patches after it, which retention removes.
+        """
+        return len(self._known) > 1 and all(
+            any((self._at(number) / kind).exists() for kind in (PATCH, MERGED))
+            for number in self._known[-2:]
+        )
+
     def _listed(self) -> list[int]:
         names = self.folder.names()
         return sorted(version_number(name) for name in names if name.startswith(f"{VERSION}="))

@@ -120,6 +120,16 @@ def test_small_patches_are_merged_without_rewriting_the_table(spark, tmp_path):
     assert not reopened.has_load(4)
 
 
+def test_a_reader_finds_versions_beyond_those_that_retention_removed(spark, tmp_path):
+    reader = Table(Location(spark, str(tmp_path)), PAIR)
+    reader.replace(frame(spark, [("a", 1)], PAIR))
+    assert len(reader.versions.live()) == 1
+    (tmp_path / "version=6").mkdir()
+    (tmp_path / "version=6/_BASE").write_text("1")
+    (tmp_path / "version=6/_MERGED").touch()
+    assert [version_number(version.path) for version in reader.versions.live()] == [1, 6]
+
+
 def test_a_patch_asks_no_more_of_the_folder_after_many_versions(spark, tmp_path, monkeypatch):
     def calls_after(versions):
         folder = tmp_path / str(versions)
@@ -127,7 +137,8 @@ def test_a_patch_asks_no_more_of_the_folder_after_many_versions(spark, tmp_path,
             (folder / f"version={number}").mkdir(parents=True)
             (folder / f"version={number}/_FULL").touch()
         table, calls = KeyedTable(Location(spark, str(folder)), PAIR, ["k"]), Mock()
-        table.patch(frame(spark, [("a", 1)], PAIR))
+        for _ in range(2):
+            table.patch(frame(spark, [("a", 1)], PAIR))
         with monkeypatch.context() as patched:
             for name in ("names", "exists"):
                 spy = create_autospec(getattr(Location, name), side_effect=getattr(Location, name))

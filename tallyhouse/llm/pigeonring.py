@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.workers import ship_package
+from tallyhouse.llm.workers import in_batches, ship_package
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.runtime import settings
@@ -92,16 +92,21 @@ def _into_buckets(rows: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _search(rows: DataFrame, row_count: int, max_distance: int) -> DataFrame:
-    def link(bundle: pd.DataFrame) -> pd.DataFrame:
-        members, nodes = np.unique(bundle["fingerprint"].to_numpy(), return_inverse=True)
-        roots = np.arange(len(members))
+    def close_pairs(bundle: pd.DataFrame) -> Iterator[np.ndarray]:
+        values = bundle["fingerprint"].to_numpy()
         for (settled, first), at in bundle.groupby(["settled", "first"]).indices.items():
             segments = ring(int(settled), max_distance)
             start = segments.index(first)
             chain = segments[start:] + segments[:start]
-            for one, other in _bucket_mates(nodes[at], members[nodes[at]] & (settled | first)):
-                close = within_distance(members[one] ^ members[other], chain, max_distance)
-                roots = _unite(roots, one[close], other[close])
+            for one, other in _bucket_mates(at, values[at] & (settled | first)):
+                close = within_distance(values[one] ^ values[other], chain, max_distance)
+                yield np.array([one[close], other[close]])
+
+    def link(bundle: pd.DataFrame) -> pd.DataFrame:
+        members, nodes = np.unique(bundle["fingerprint"].to_numpy(), return_inverse=True)
+        roots = np.arange(len(members))
+        for pairs in in_batches(close_pairs(bundle), lambda found: found.nbytes):
+            roots = _unite(roots, *nodes[np.hstack(pairs)])
         is_linked = members[roots] != members
         return pd.DataFrame({"one": members[is_linked], "other": members[roots[is_linked]]})
 
@@ -113,7 +118,7 @@ def _search(rows: DataFrame, row_count: int, max_distance: int) -> DataFrame:
 
 
 def _bucket_mates(nodes: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of nodes with equal keys, in rounds that hold fewer pairs than there are nodes."""
+    """The pairs of nodes with equal keys, in steps that hold fewer pairs than there are nodes."""
     order = np.argsort(keys)
     nodes, keys = nodes[order], keys[order]
     mates_ahead = np.searchsorted(keys, keys, side="right") - np.arange(len(keys)) - 1

@@ -51,7 +51,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality score, and whether its label was held out from the learning."""
+    """Each document's quality score, and whether its label was held out (null without an id)."""
     scored = score_quality(read_table(spark, folder, "documents"), quality_model(spark, folder))
     predicted = (F.col("score") >= KEEP_FROM).cast("int")
     return scored.select(

@@ -80,7 +80,7 @@ def state_maps(transducer: Transducer, chunks: np.ndarray) -> tuple[np.ndarray,
 
     Way 0 is the state to which the symbols just before the chunk lead. Any other state in which a
     chunk is left becomes a way into the next one, and into all chunks that share its way 0. So the
-    maps are closed after a few rounds, even along a repetitive text that never forgets its start.
+    maps are closed after a few passes, even along a repetitive text that never forgets its start.
     """
     contexts = np.roll(chunks[:, -CONTEXT_SYMBOLS:], 1, axis=0)
     likely = transducer.run(np.full(len(chunks), START), contexts)[0].tolist()

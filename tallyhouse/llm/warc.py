@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm.expressions import bytes_of
 from tallyhouse.llm.salvage import BLANK_LINE, Gap, Record, Salvager
 from tallyhouse.llm.workers import in_batches, ship_package
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import sparse_join
 from tallyhouse.runtime.filesystem import Location
 from tallyhouse.runtime.scratch import stage
 
@@ -162,7 +162,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .drop("copies")
     )
     is_revisit = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
-    joined = balanced_join(rows, stage(originals), on="digest")
+    joined = sparse_join(rows, stage(originals), on="digest")
     return joined.withColumn("original", F.when(is_revisit, F.col("original")))
 
 

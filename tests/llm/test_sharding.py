@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 from tests.helpers import bag_of, rows_of, values_of
 from tests.llm.corpus import ODD_ROWS, documents
+from tests.test_lost_executors import lose_executor_data
 
 
 def assert_even_and_gapless(sharded, shards):
@@ -51,6 +52,13 @@ def test_the_order_depends_on_the_seed_and_not_on_the_input_splits(spark):
     assert np.mean(np.diff(first) > 0) == pytest.approx(0.5, abs=0.03)
 
 
+def test_places_are_the_same_when_lost_buckets_are_scattered_again(spread_spark):
+    sharded = shuffle_into_shards(documents(spread_spark, ODD_ROWS), 3, bucket_bytes=30_000)
+    first = bag_of(sharded)
+    lose_executor_data(spread_spark)
+    assert bag_of(sharded) == first
+
+
 @pytest.mark.parametrize("hot_id", ["7", "NULL"])
 def test_copies_of_one_row_reach_every_shard(spark, hot_id):
     doc_id = f"if(id % 3 = 0, {hot_id}, id + 9) AS doc_id"

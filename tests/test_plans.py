@@ -32,6 +32,20 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def staged_tables(spark, monkeypatch):
+    """The tables that are staged on the way to a result. Staging observes each as it is written."""
+    seen, frame_type = [], type(spark.range(0))
+    observe = frame_type.observe
+
+    def record(rows, *metrics):
+        seen.append(rows)
+        return observe(rows, *metrics)
+
+    monkeypatch.setattr(frame_type, "observe", record)
+    return seen
+
+
 @pytest.fixture
 def static_spark(spark):
     session = spark.newSession()
@@ -53,9 +67,12 @@ def static_spark(spark):
         "margin_at_order_date",
     ],
 )
-def test_large_results_stay_distributed_and_compiled(name, static_spark, sample_data, plan_of):
+def test_large_results_stay_distributed_and_compiled(
+    name, static_spark, sample_data, plan_of, staged_tables
+):
     result = named_queries()[name](static_spark, sample_data)
-    assert not re.search("SinglePartition|Python|Cartesian|NestedLoop", plan_of(result))
+    for rows in (*staged_tables, result):
+        assert not re.search("SinglePartition|Python|Cartesian|NestedLoop", plan_of(rows))
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
     assert max(map(int, sizes)) < JIT_LIMIT
 

@@ -6,7 +6,7 @@ features' overall variances. See Friedman, "Regularized Discriminant Analysis" (
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,25 +64,27 @@ class Discriminant:
         return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def class_moments(examples: DataFrame, dimensions: int) -> np.ndarray:
-    """For each ``label``, 0 and 1: the summed outer products of its ``features`` with a 1 in front.
+def class_moments(
+    examples: DataFrame, features_of: Callable[[pa.RecordBatch], np.ndarray], dimensions: int
+) -> np.ndarray:
+    """For each ``label``, 0 and 1: the summed outer products of its features with a 1 in front.
 
     That matrix holds the count, the sums and the cross products. Its size is fixed, and tasks
-    reduce their rows to it before anything is shuffled.
+    reduce their rows to it before anything is shuffled. They also compute the features, since a
+    separate UDF would double the Python workers that every executor keeps alive afterwards.
     """
     shape = (2, dimensions + 1, dimensions + 1)
 
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
-            features = batch["features"].flatten().to_numpy().reshape(-1, dimensions)
+            features = features_of(batch)
             for label in (0, 1):
                 points = np.insert(features[batch["label"].to_numpy() == label], 0, 1, axis=1)
                 sums[label] += points.T @ points
         yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
 
-    rows = examples.select("label", "features")
-    partial = rows.mapInArrow(reduce_rows, "cell bigint, total double")
+    partial = examples.mapInArrow(reduce_rows, "cell bigint, total double")
     moments = np.zeros(shape)
     for cell, total in partial.groupBy("cell").agg(F.sum("total")).collect():
         moments.flat[cell] = total

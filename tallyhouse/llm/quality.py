@@ -79,14 +79,9 @@ def fit_quality(
     usable = usable.select("doc_id", F.col("quality").cast("int").alias("label")).distinct()
     lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
     drawn = usable.where(lot * usable.count() <= max_examples).orderBy(lot, "label")
-
-    @F.arrow_udf("array<double>")
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.array(_statistics(texts).tolist(), pa.list_(pa.float64()))
-
     texts = documents.select("doc_id", bytes_of().alias("text"))
     examples = balanced_join(texts, stage(drawn.limit(max_examples)), on="doc_id", how="inner")
-    moments = class_moments(examples.withColumn("features", features("text")), DIMENSIONS)
+    moments = class_moments(examples, lambda batch: _statistics(batch["text"]), DIMENSIONS)
     return Discriminant.fit(moments, pooling, shrinkage)
 
 

@@ -36,7 +36,8 @@ def test_probabilities_equal_those_of_explicit_gaussians(spark):
     groups = [random.normal(size=(size, 3)) @ random.normal(size=(3, 3)) for size in (40, 90)]
     rows = [(label, point.tolist()) for label, group in enumerate(groups) for point in group]
     examples = frame(spark, rows, "label int, features array<double>").repartition(5)
-    fitted = Discriminant.fit(class_moments(examples, 3), pooling=0.3, shrinkage=0.1)
+    moments = class_moments(examples, lambda batch: np.array(batch["features"].to_pylist()), 3)
+    fitted = Discriminant.fit(moments, pooling=0.3, shrinkage=0.1)
 
     weights = np.array([41, 91]) / 132
     own = [np.cov(group.T, bias=True) for group in groups]

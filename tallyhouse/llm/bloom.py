@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tallyhouse.llm.workers import ship_package
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.runtime.scratch import stage
 
 ERROR_RATE = 1 / 16
@@ -96,7 +96,7 @@ class Cascade:
         first level is sized to let through about as many strangers as there are members, so the
         cascade grows with the members and only by a logarithm with the universe.
         """
-        ship_package(members.sparkSession)
+        prepare_workers(members.sparkSession)
         member_count = members.count()
         if not member_count:
             return cls(())

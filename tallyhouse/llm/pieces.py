@@ -13,10 +13,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.expressions import bytes_of
-from tallyhouse.llm.workers import in_batches, ship_package
+from tallyhouse.llm.workers import in_batches, prepare_workers
 
 ID_BYTES = 4
-MAX_CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD_BYTES = 40
 # Latin, Greek and Cyrillic letters, none of which combines with the one before it.
 LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
@@ -42,7 +42,8 @@ class Encoder(dict[bytes, bytes]):
     remembers them, and starts afresh when it is full. Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS) -> None:
+        self._capacity = cached_words
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -67,7 +68,7 @@ class Encoder(dict[bytes, bytes]):
             ids = _as_bytes([token.id for token in tokens])
         else:
             ids = self._whole(word)
-        if len(self) >= MAX_CACHED_WORDS:
+        if len(self) >= self._capacity:
             self.clear()
         if len(word) <= MAX_CACHED_WORD_BYTES:
             self[word] = ids
@@ -97,22 +98,26 @@ class Encoder(dict[bytes, bytes]):
 
 
 def cut_into_pieces(
-    documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int
+    documents: DataFrame,
+    tokenizer_file: str,
+    max_tokens: int,
+    end_id: int,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """Encode each text, append ``end_id``, and cut only what is longer than ``max_tokens``.
 
     A piece has its ``doc_id``, its number ``piece``, the ``start`` and ``length`` of its tokens in
     the document, and its ``ids`` as little-endian unsigned 32-bit numbers. An empty or null text
     is one piece that holds ``end_id``. The tokenizer's JSON file is read only where the
-    application starts.
+    application starts. A worker takes about 150 bytes for each of its ``cached_words``.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
-        encoder = _encoder(definition.value)
+        encoder = _encoder(definition.value, cached_words)
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             ids = encoder.encode(text.as_py()) + end
             for number, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
@@ -133,6 +138,6 @@ def _as_bytes(ids: list[int]) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
+def _encoder(definition: str, cached_words: int) -> Encoder:
     """A worker keeps its tokenizer and known words from one task to the next."""
-    return Encoder(definition)
+    return Encoder(definition, cached_words)

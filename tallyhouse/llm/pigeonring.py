@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.workers import in_batches, ship_package
+from tallyhouse.llm.workers import in_batches, prepare_workers
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.runtime import settings
@@ -39,7 +39,7 @@ def spanning_links(fingerprints: Staged, max_distance: int, bucket_rows: int) ->
     """
     if not 0 <= max_distance < BITS or bucket_rows < 1:
         raise ValueError("The distance must be 0 to 63 bits, and a bucket must hold a row.")
-    ship_package(fingerprints.rows.sparkSession)
+    prepare_workers(fingerprints.rows.sparkSession)
     # A larger bucket has more than max_distance open bits, which leaves one for each segment.
     bucket_rows = max(bucket_rows, min(2**max_distance, fingerprints.row_count))
     pending = fingerprints.rows.select("fingerprint", F.lit(0).cast("bigint").alias("settled"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.discriminant import Discriminant, class_moments
 from tallyhouse.llm.expressions import bytes_of
-from tallyhouse.llm.workers import ship_package
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.runtime.scratch import stage
 
@@ -74,7 +74,7 @@ def fit_quality(
     At most ``max_examples`` labels are used, drawn by a hash of the id. A repeated label counts
     once, and an id with both labels is an example of each. Other values and null ids are ignored.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
     usable = usable.select("doc_id", F.col("quality").cast("int").alias("label")).distinct()
     lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
@@ -87,7 +87,7 @@ def fit_quality(
 
 def score_quality(documents: DataFrame, model: Discriminant) -> DataFrame:
     """Each document's ``doc_id`` and ``score``: the probability that its quality is good."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return documents.select("doc_id", _score(model).alias("score"))
 
 
@@ -95,7 +95,7 @@ def drop_low_quality(
     documents: DataFrame, model: Discriminant, keep_from: float = KEEP_FROM
 ) -> DataFrame:
     """The documents that score ``keep_from`` or more."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return documents.where(_score(model) >= keep_from)
 
 

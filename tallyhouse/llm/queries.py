@@ -19,7 +19,7 @@ from tallyhouse.llm.expressions import as_hex, bytes_of
 from tallyhouse.llm.license_templates import MAIN_NAMES, standard_templates
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.packing import pack
-from tallyhouse.llm.pieces import cut_into_pieces
+from tallyhouse.llm.pieces import CACHED_WORDS, cut_into_pieces
 from tallyhouse.llm.quality import KEEP_FROM, fit_quality, score_quality
 from tallyhouse.llm.sharding import record_size, shuffle_into_shards, write_shards
 from tallyhouse.llm.simhash import near_duplicates
@@ -157,10 +157,12 @@ def quality_model(spark: SparkSession, folder: str) -> Discriminant:
     return fit_quality(read_table(spark, folder, "documents"), labels)
 
 
-def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def training_pieces(
+    documents: DataFrame, tokenizer_dir: str | None = None, cached_words: int = CACHED_WORDS
+) -> DataFrame:
     """Documents as token ids, cut to the length of a training sequence."""
     tokenizer_file = _tokenizer_file(tokenizer_dir, PACKING_TOKENIZER)
-    return cut_into_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_ID)
+    return cut_into_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_ID, cached_words)
 
 
 def sql_statement(query: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.llm.expressions import text_of
-from tallyhouse.llm.workers import ship_package
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.operators.numbering import accumulate_rows
 from tallyhouse.runtime.scratch import Staged, stage
 
@@ -42,7 +42,7 @@ def shuffle_into_shards(
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     row_count, total_bytes = documents.agg(F.count("*"), F.sum(record_size())).first()
     buckets = max(1, math.ceil((total_bytes or 0) / bucket_bytes))
     hashable = [F.col("record")[name] for name, kind in documents.dtypes if "map<" not in kind]

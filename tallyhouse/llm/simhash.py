@@ -16,7 +16,7 @@ from xxhash import xxh64_digest
 from tallyhouse.llm.expressions import bytes_of
 from tallyhouse.llm.identity import IDENTITY, identity, with_findings
 from tallyhouse.llm.pigeonring import BITS, BUCKET_ROWS, spanning_links
-from tallyhouse.llm.workers import ship_package
+from tallyhouse.llm.workers import prepare_workers
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.runtime.scratch import stage
@@ -92,7 +92,7 @@ def _with_leaders(
     """
     if shingle_words < 1:
         raise ValueError(f"A shingle needs at least one word, not {shingle_words}.")
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("bigint")
     def fingerprint(texts: pa.Array) -> pa.Array:

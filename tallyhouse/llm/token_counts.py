@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.expressions import bytes_of
 from tallyhouse.llm.transducer import END_OF_TEXT, START, Merges, Transducer
-from tallyhouse.llm.workers import in_batches, ship_package
+from tallyhouse.llm.workers import in_batches, prepare_workers
 
 CHUNK_SYMBOLS = 256
 CONTEXT_SYMBOLS = 16
@@ -33,7 +33,7 @@ def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
     and the spelling of a special token is ordinary text.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     merges = spark.sparkContext.broadcast(compile_model(model_file))
 
     @F.arrow_udf("bigint")

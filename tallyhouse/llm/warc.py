@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.expressions import bytes_of
 from tallyhouse.llm.salvage import BLANK_LINE, Gap, Record, Salvager
-from tallyhouse.llm.workers import in_batches, ship_package
+from tallyhouse.llm.workers import in_batches, prepare_workers
 from tallyhouse.operators.joins import sparse_join
 from tallyhouse.runtime.filesystem import Location
 from tallyhouse.runtime.scratch import stage
@@ -69,7 +69,7 @@ def write_archives(
     if target.names():
         raise FileExistsError(f"{target.path} is not empty.")
     target.make_folder()
-    ship_package(spark)
+    prepare_workers(spark)
     path, date = target.path, f"{captured.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +101,7 @@ def read_archives(files: DataFrame, max_record_bytes: int = 512 << 20) -> DataFr
     ``fields``, ``http_head`` and ``payload``. Quarantined bytes have the type ``gap`` and a
     ``reason``; so does a record or gzip member that would inflate beyond ``max_record_bytes``.
     """
-    ship_package(files.sparkSession)
+    prepare_workers(files.sparkSession)
 
     def entries(file: str) -> Iterator[dict[str, Any]]:
         system, path = _file_system(file)

@@ -14,6 +14,7 @@ from tallyhouse.runtime.scratch import shared_folder
 
 PACKAGE = Path(__file__).parents[1]
 ARCHIVE = "tallyhouse-workers.zip"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 ITEM_OVERHEAD_BYTES = 512
 
@@ -21,7 +22,17 @@ Item = TypeVar("Item")
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this package and, unless the session says otherwise, small batches.
+
+    By default Spark sends 10,000 texts at once, and holds several copies of them outside its heap.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, str(BATCH_BYTES))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send the package's source to the executors, once for each application.
 
     A package that was imported from an archive came through ``--py-files`` and is there already.

@@ -18,6 +18,9 @@ from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.runtime.scratch import scratch_folder, scratch_scope
 from tallyhouse.session import build_session
 
+# The joins of the earlier stages fill the executors' heaps, so the tokenizer gets a small cache.
+CACHED_WORDS = 250_000
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learned from the folder's labels rejects; without any, all stay."""
@@ -36,7 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids in pieces, each placed in a sequence. An empty text is its end token."""
-    packed = pack_with_ids(training_pieces(docs), SEQUENCE_TOKENS)
+    packed = pack_with_ids(training_pieces(docs, cached_words=CACHED_WORDS), SEQUENCE_TOKENS)
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 

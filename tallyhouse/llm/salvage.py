@@ -3,6 +3,9 @@
 A record must pass every check: gzip checksum, version line, required fields, length, closing
 blank lines and digest. After a failure the walk searches for the next gzip member or version line
 that does pass, and reports the bytes in between as a gap.
+
+A damaged gzip member may hold many records, as when a file was zipped as a whole. It is a gap too,
+but each of its records is rescued if its digest holds and the next record begins right behind it.
 """
 
 from __future__ import annotations
@@ -11,11 +14,12 @@ import base64
 import hashlib
 import io
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import BinaryIO
 
+from tallyhouse.llm.members import Compressed
+
 GZIP_MAGIC = b"\x1f\x8b\x08"
 VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 POSSIBLE_START = re.compile(b"|".join(map(re.escape, (GZIP_MAGIC, *VERSION_LINES))))
@@ -25,6 +29,8 @@ BLANK_LINE = b"\r\n\r\n"
 REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 DIGESTS = ("md5", "sha1", "sha256", "sha512")
 READ_BYTES = 8192
+# A damaged member is inflated in small steps, so that little is lost just before the damage.
+RESCUE_BYTES = 256
 
 
 class Damage(Exception):
@@ -40,6 +46,7 @@ class Record:
     fields: dict[str, str]
     http_head: bytes
     payload: bytes
+    digest_checked: bool
 
 
 @dataclass(frozen=True)
@@ -52,13 +59,14 @@ class Gap:
 
 
 class Salvager:
-    """Reads a seekable stream, plain or in gzip members, holding one record or member at a time."""
+    """Reads a seekable stream, plain or in gzip members, holding one record at a time."""
 
     def __init__(self, stream: BinaryIO, max_record_bytes: int, in_member: bool = False) -> None:
         self._stream = stream
         self._size = stream.seek(0, io.SEEK_END)
         self._limit = max_record_bytes
         self._in_member = in_member
+        self._compressed = Compressed(stream, self._size, READ_BYTES)
 
     def __iter__(self) -> Iterator[Record | Gap]:
         offset, gap = 0, None
@@ -70,11 +78,29 @@ class Salvager:
                 offset = self._next_possible_start(offset + 1)
                 continue
             if gap:
-                yield replace(gap, length=offset - gap.offset)
+                yield from self._close(gap, offset)
             yield from found
             offset, gap = end, None
         if gap:
-            yield replace(gap, length=self._size - gap.offset)
+            yield from self._close(gap, self._size)
+
+    def proven_records(self) -> Iterator[Record]:
+        """The records that can be trusted even though the member around them is damaged."""
+        for found in self:
+            if isinstance(found, Record) and found.digest_checked:
+                if self._bytes_at(found.offset + found.length, START_BYTES) in VERSION_LINES:
+                    yield found
+
+    def _close(self, gap: Gap, end: int) -> Iterator[Record | Gap]:
+        """What can be rescued from the members in a gap, and then the gap itself."""
+        remains, offset = Compressed(self._stream, end, RESCUE_BYTES), gap.offset
+        while offset < end and not self._in_member:
+            if self._bytes_at(offset, len(GZIP_MAGIC)) == GZIP_MAGIC:
+                content = remains.member_at(offset, self._limit).content
+                for record in Salvager(content, self._limit, in_member=True).proven_records():
+                    yield replace(record, offset=gap.offset, length=end - gap.offset)
+            offset = self._next_possible_start(offset + 1)
+        yield replace(gap, length=end - gap.offset)
 
     def _bytes_at(self, offset: int, count: int) -> bytes:
         self._stream.seek(offset)
@@ -94,24 +120,12 @@ class Salvager:
             return iter([record]), offset + record.length
         if self._in_member or not opening.startswith(GZIP_MAGIC):
             raise Damage("no record starts here")
-        content, end = self._inflate(offset)
+        content, end, damage = self._compressed.member_at(offset, self._limit)
+        if damage:
+            raise Damage(damage)
         inside = Salvager(content, self._limit, in_member=True)
         return (replace(item, offset=offset, length=end - offset) for item in inside), end
 
-    def _inflate(self, offset: int) -> tuple[BinaryIO, int]:
-        self._stream.seek(offset)
-        inflater, content = zlib.decompressobj(wbits=31), io.BytesIO()
-        while not inflater.eof:
-            if not (compressed := self._stream.read(READ_BYTES)):
-                raise Damage("truncated gzip member")
-            try:
-                content.write(inflater.decompress(compressed))
-            except zlib.error as error:
-                raise Damage("corrupt gzip member") from error
-            if content.tell() > self._limit:
-                raise Damage("oversized gzip member")
-        return content, self._stream.tell() - len(inflater.unused_data)
-
     def _read_record(self, offset: int) -> Record:
         fields = self._read_fields(offset)
         if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
@@ -124,8 +138,8 @@ class Salvager:
             raise Damage("wrong length")
         if end - offset > self._limit:
             raise Damage("oversized record")
-        http_head, payload = _checked(fields, self._bytes_at(start, length))
-        return Record(offset, end - offset, fields, http_head, payload)
+        block = self._bytes_at(start, length)
+        return Record(offset, end - offset, fields, *_checked(fields, block))
 
     def _read_fields(self, offset: int) -> dict[str, str]:
         """A header cut short runs into the next record's, so that a required field comes twice."""
@@ -148,8 +162,8 @@ class Salvager:
         return fields
 
 
-def _checked(fields: dict[str, str], block: bytes) -> tuple[bytes, bytes]:
-    """A block's HTTP head and payload, if they match the digest that the record states.
+def _checked(fields: dict[str, str], block: bytes) -> tuple[bytes, bytes, bool]:
+    """A block's HTTP head and payload, and whether the record states a digest that they passed.
 
     Crawlers disagree on the payload digest of a chunked transfer, and a revisit states that of
     another record, so it is checked only where no block digest is given and neither is the case.
@@ -158,17 +172,18 @@ def _checked(fields: dict[str, str], block: bytes) -> tuple[bytes, bytes]:
     if fields.get("content-type", "").startswith("application/http"):
         head, _, payload = block.partition(BLANK_LINE)
     if "warc-block-digest" in fields:
-        _check_digest(fields["warc-block-digest"], block)
-    elif fields["warc-type"] != "revisit" and b"transfer-encoding" not in head.lower():
-        _check_digest(fields.get("warc-payload-digest", ""), payload)
-    return head, payload
+        return head, payload, _check_digest(fields["warc-block-digest"], block)
+    if fields["warc-type"] == "revisit" or b"transfer-encoding" in head.lower():
+        return head, payload, False
+    return head, payload, _check_digest(fields.get("warc-payload-digest", ""), payload)
 
 
-def _check_digest(stated: str, content: bytes) -> None:
-    """Digests come in hex or base 32. One of an unknown algorithm cannot be checked."""
+def _check_digest(stated: str, content: bytes) -> bool:
+    """Whether a digest, in hex or base 32, is of a known algorithm; a wrong one is ``Damage``."""
     algorithm, _, value = stated.lower().replace("-", "").partition(":")
     if algorithm in DIGESTS:
         actual = hashlib.new(algorithm, content).digest()
         in_base32 = value.upper().rstrip("=").encode()
         if value != actual.hex() and in_base32 != base64.b32encode(actual).rstrip(b"="):
             raise Damage("digest mismatch")
+    return algorithm in DIGESTS

@@ -99,7 +99,8 @@ def read_archives(files: DataFrame, max_record_bytes: int = 512 << 20) -> DataFr
 
     Each row has its ``file``, ``offset`` and ``length``. A record has its ``record_type``, header
     ``fields``, ``http_head`` and ``payload``. Quarantined bytes have the type ``gap`` and a
-    ``reason``; so does a record or gzip member that would inflate beyond ``max_record_bytes``.
+    ``reason``; so does a record beyond ``max_record_bytes``, and a zip bomb. Records in a gzip
+    member have that member's place, or the gap's if they were rescued from a damaged one.
     """
     prepare_workers(files.sparkSession)
 

@@ -8,13 +8,14 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 from collections import Counter
 from datetime import UTC, datetime
 from itertools import pairwise
 
 import pytest
 
-from tallyhouse.llm import warc
+from tallyhouse.llm import members, warc
 from tallyhouse.llm.salvage import Gap, Record, Salvager
 from tests.helpers import bag_of, frame, rows_of, values_of
 from tests.llm.corpus import prose, with_clashing_columns
@@ -104,6 +105,55 @@ def test_a_file_zipped_as_a_whole_is_read():
     assert salvaged(gzip.compress(b"".join(map(plain_record, BODIES)))) == (BODIES, [])
 
 
+def test_a_member_far_beyond_the_record_limit_is_read_in_little_memory(monkeypatch):
+    monkeypatch.setattr(members, "BLOCK_BYTES", 1 << 19)
+    pick = random.Random(1)
+    bodies = [pick.randbytes(pick.randint(1, 40_000)).hex().encode() for _ in range(400)]
+    content = b"".join(map(plain_record, bodies))
+    stream = io.BytesIO(gzip.compress(content, 1) + zipped_record(b"last"))
+    tracemalloc.start()
+    try:
+        for record, body in zip(Salvager(stream, 100_000), [*bodies, b"last"], strict=True):
+            assert record.payload == body
+        assert tracemalloc.get_traced_memory()[1] < len(content) / 3
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("block_bytes", [1000, 1 << 20])
+def test_records_before_the_cut_in_a_file_zipped_as_a_whole_are_rescued(block_bytes, monkeypatch):
+    monkeypatch.setattr(members, "BLOCK_BYTES", block_bytes)
+    bodies = [prose(number, 400).encode() for number in range(20)]
+    file, ends = io.BytesIO(), []
+    with gzip.GzipFile(fileobj=file, mode="wb") as member:
+        for body in bodies:
+            member.write(plain_record(body))
+            member.flush()
+            ends.append(file.tell())
+    for whole, end in enumerate(ends):
+        cut = file.getvalue()[: end - 100]
+        assert salvaged(cut) == (bodies[:whole], [Gap(0, len(cut), "truncated gzip member")])
+        payloads, [gap] = salvaged(cut + zipped_record(b"next"))
+        assert (payloads, gap.length) == ([*bodies[:whole], b"next"], len(cut))
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_damaged_member_yields_no_wrong_or_repeated_payload(level):
+    pick, sound = random.Random(1), gzip.compress(b"".join(map(plain_record, BODIES)), level)
+    for _ in range(300):
+        data = bytearray(sound)
+        data[pick.randrange(len(data))] ^= pick.randint(1, 255)
+        payloads, gaps = salvaged(bytes(data))
+        assert payloads == [body for body in BODIES if body in payloads]
+        assert gaps or payloads == BODIES
+
+
+def test_records_without_a_digest_are_not_rescued():
+    unproven = b"".join(map(plain_record, BODIES)).replace(b"WARC-Block-Digest", b"Remark")
+    assert salvaged(gzip.compress(unproven))[0] == BODIES
+    assert salvaged(gzip.compress(unproven)[:-20])[0] == []
+
+
 @pytest.mark.parametrize("session", ["spark", "spread_spark"])
 def test_round_trip_with_revisits(session, request, tmp_path):
     copied, short, long = "é" * 50, "x" * 99, prose(1, 30_000) + "\r\n\r\nWARC/1.1\r\n"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import words_of
@@ -57,6 +57,7 @@ class PositionalIndex:
 
         A match has the document's identity, ``phrase_id``, ``first_word`` and ``last_word``. With
         ``slop``, each term may stand that many words from where the rarest term would have it.
+        Equal terms each need a word of their own, and keep their order.
         """
         if slop < 0:
             raise ValueError(f"The slop cannot be negative, but is {slop}.")
@@ -72,7 +73,9 @@ class PositionalIndex:
         seeds = stage(candidates).rows
         survivors = _intersect(seeds, slots.where("rarity = 2"), self.postings, slop)
         of_survivors = _restricted(self.postings, survivors, "row_hash")
-        matches = _intersect(survivors, slots.where("rarity > 2"), of_survivors, slop)
+        # Terms that may move can compete for a word, so the last step places all of them together.
+        remaining = slots if slop else slots.where("rarity > 2")
+        matches = _intersect(survivors, remaining, of_survivors, slop)
         return matches.select(*IDENTITY, "phrase_id", "first_word", "last_word")
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
@@ -87,19 +90,19 @@ def _intersect(
     candidates: DataFrame, slots: DataFrame, postings: DataFrame, slop: int
 ) -> DataFrame:
     """The distinct candidates for which ``postings`` has every term of ``slots`` in its place."""
-    demands = stage(
-        slots.groupBy("phrase_id").agg(F.collect_list(F.struct("offset", "term")).alias("demands"))
-    )
+    reach = F.when(F.col("rarity") > 1, slop).otherwise(0)
+    demand = F.struct("offset", "term", reach.alias("reach"))
+    demands = stage(slots.groupBy("phrase_id").agg(F.collect_list(demand).alias("demands")))
     asked = balanced_join(candidates.distinct(), demands, on="phrase_id")
     place = F.col("origin") + F.col("offset")
     expected = asked.select(
         *candidates.columns, F.array_size("demands").alias("needed"), F.inline("demands")
-    ).withColumn("position", F.explode(F.sequence(place - slop, place + slop)))
+    ).withColumn("position", F.explode(F.sequence(place - F.col("reach"), place + F.col("reach"))))
     found = join_by_document(expected, _restricted(postings, slots, "term"), ["term", "position"])
     complete = (
         found.groupBy(*IDENTITY, "phrase_id", "origin", "needed")
         .agg(
-            F.count_distinct("offset").alias("found"),
+            (_terms_placed() if slop else F.count_distinct("offset")).alias("found"),
             F.min(F.least("first_word", "position")).alias("first_word"),
             F.max(F.greatest("last_word", "position")).alias("last_word"),
         )
@@ -110,6 +113,19 @@ def _intersect(
     return stage(complete.union(too_short)).rows
 
 
+def _terms_placed() -> Column:
+    """How many terms of a group get a word, if equal ones each take the first beyond the last."""
+
+    def place(placed: Column, option: Column) -> Column:
+        last = F.try_element_at(placed, F.lit(-1))
+        is_spent = (option["offset"] == last["offset"]) | (option["position"] <= last["position"])
+        is_refused = (option["term"] == last["term"]) & is_spent
+        return F.when(is_refused, placed).otherwise(F.array_append(placed, option))
+
+    options = F.sort_array(F.collect_set(F.struct("term", "offset", "position")))
+    return F.array_size(F.aggregate(options, F.slice(options, 1, 0), place))
+
+
 def _restricted(postings: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The postings whose ``column`` has one of the values that ``wanted`` has there."""
     return sparse_join(postings, stage(wanted.select(column).distinct()), on=column, how="inner")

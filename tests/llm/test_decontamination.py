@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import chain, combinations, product
 
 import pytest
 
@@ -93,3 +94,34 @@ def test_slop_finds_words_that_have_moved_a_little(spark):
     corpus, items = documents(spark, list(enumerate(texts))), benchmark(spark, [(1, "p q r s")])
     found = find_contamination(corpus, items, slop=1)
     assert dict(rows_of(found.select("doc_id", "n_hit"))) == {0: 4, 1: 5, 2: 4, 3: 0, 4: 0}
+
+
+@pytest.mark.parametrize("slop", [1, 2])
+def test_proximity_matches_equal_trying_every_placement(spark, slop):
+    pick = random.Random(slop)
+    texts = [["c"], *(pick.choices("aaabbcx", k=30) for _ in range(8))]
+    phrases = [["c", "c"], *(pick.choices("abc", k=pick.randint(1, 5)) for _ in range(20))]
+    counts = Counter(chain(*texts))
+
+    def occurs(phrase, text, anchor):
+        rarest = min(range(len(phrase)), key=lambda offset: counts[phrase[offset]])
+
+        def places(offset):
+            home, reach = anchor - rarest + offset, 0 if offset == rarest else slop
+            near = (at for at in range(len(text)) if abs(at - home) <= reach)
+            return [at for at in near if text[at] == phrase[offset]]
+
+        return any(
+            all(one < other for one, other in combinations(chosen, 2) if text[one] == text[other])
+            for chosen in product(*map(places, range(len(phrase))))
+        )
+
+    index = PositionalIndex.build(documents(spark, list(enumerate(map(" ".join, texts)))))
+    asked = frame(spark, list(enumerate(phrases)), "phrase_id int, terms array<string>")
+    assert bag_of(index.search(asked, slop).select("doc_id", "phrase_id")) == Counter(
+        (doc_id, phrase_id)
+        for doc_id, text in enumerate(texts)
+        for phrase_id, phrase in enumerate(phrases)
+        for anchor in range(len(text))
+        if occurs(phrase, text, anchor)
+    )

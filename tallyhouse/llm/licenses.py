@@ -103,15 +103,24 @@ def _diagonals(hits: DataFrame, gram_words: int) -> DataFrame:
 
 
 def _bands(diagonals: DataFrame, max_drift: int) -> DataFrame:
-    """Pool the votes of neighbouring diagonals, unless the template must stand word for word."""
+    """Pool the votes of neighbouring diagonals, unless the template must stand word for word.
+
+    A place in the template that several of them claim goes to the one with the most votes. So a
+    stray hit beside a copy cannot lead it astray, and the template bounds the size of a band.
+    """
     in_order = Window.partitionBy(*IDENTITY, "template").orderBy("diagonal")
     drift = F.when(F.col("words_needed") < F.col("template_words"), max_drift).otherwise(0)
     distance = F.col("diagonal") - F.lag("diagonal").over(in_order)
+    strength = F.struct("support", -F.col("diagonal"))
     return (
         diagonals.withColumn("is_apart", distance > drift)
         .withColumn("band", F.count_if("is_apart").over(in_order))
+        .withColumn("support", F.array_size("votes"))
+        .withColumn("vote", F.explode("votes"))
+        .groupBy(*IDENTITY, *TEMPLATE, "band", "vote.offset")
+        .agg(F.max_by("vote", strength).alias("vote"))
         .groupBy(*IDENTITY, *TEMPLATE, "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
+        .agg(F.sort_array(F.collect_list("vote")).alias("votes"))
     )
 
 

@@ -46,6 +46,10 @@ def test_notices_survive_small_edits_but_not_large_ones(spark):
         (notice[:10] + notice[13:], [(0, size - 4, (size - 3) / size)]),
         (notice[:10] + ["other"] + notice[11:], [(0, size - 1, (size - 1) / size)]),
         (notice + notice, [(0, size - 1, 1.0), (size, 2 * size - 1, 1.0)]),
+        (notice[2:7] + notice, [(5, 5 + size - 1, 1.0)]),
+        (notice[:4] * 500 + notice, [(2000, 2000 + size - 1, 1.0)]),
+        (notice[9:12] + notice[3:6] + notice, [(6, 6 + size - 1, 1.0)]),
+        (notice[13:16] + notice[9:12] + notice[3:6] + notice, [(9, 9 + size - 1, 1.0)]),
         (notice[:15] + filler + notice[15:], []),
         (notice[15:] + notice[:15], []),
         (notice[:9] * 6, []),

@@ -53,13 +53,14 @@ def judge_urls(
 
 
 def _rule_keys(rules: DataFrame) -> DataFrame:
-    """One row for each distinct rule: its ``key``, its shape, and whether it ``blocks``."""
+    """Each distinct rule's ``key`` and ``domain``, its shape, and whether it ``blocks``."""
     host, path = lower_ascii(text_of("host")), text_of("path")
     can_fit = host.rlike("^[^/]+$") & ((path == "") | path.startswith("/"))
     return (
         rules.where(can_fit & F.col("verdict").isin(ALLOW, BLOCK))
         .groupBy(
             F.concat(host, path).alias("key"),
+            host.alias("domain"),
             F.array_size(F.split(host, r"\.")).alias("labels"),
             F.length(path).alias("path_length"),
         )
@@ -70,33 +71,45 @@ def _rule_keys(rules: DataFrame) -> DataFrame:
 def _apply_rules(rows: DataFrame, rules: DataFrame, row_count: int) -> DataFrame:
     """Improve each row's ``best`` rule. The keys that the rows will ask for are the universe.
 
-    A URL asks once for each shape of rule, that is, each number of host labels and path length.
+    A URL first asks which of its domains have any rule, and tries the starts of its path only
+    under those. Most URLs thus ask a few times, however many lengths the rules' paths have.
     """
     spark = rows.sparkSession
-    shapes = rules.select("labels", "path_length").distinct().collect()
-    keys = F.array_distinct(
-        F.zip_with(
-            long_array([shape.labels for shape in shapes]),
-            long_array([shape.path_length for shape in shapes]),
-            _key_of_shape,
-        )
-    )
-    universe = rows.select(F.explode(keys).alias("key"))
-    listed = Cascade.build(rules, universe, row_count * len(shapes))
+    labels, lengths = rules.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
+    domains = F.array_distinct(F.transform(long_array(labels), _domain))
+    ruled_domains = rules.select(F.col("domain").alias("key")).distinct()
+    ruled = Cascade.build(ruled_domains, _universe(rows, domains), row_count * len(labels))
+    rows = rows.withColumn("domains", ruled.members_among(spark, domains))
+
+    keys = _keys_under_domains(lengths)
+    listed = Cascade.build(rules, _universe(rows, keys), row_count * len(labels) * len(lengths))
     blocking = Cascade.build(rules.where("blocks"), rules, rules.count())
-    fitting = listed.members_among(spark, keys)
-    best = F.greatest(
-        "best", _longest(fitting, False), _longest(blocking.members_among(spark, fitting), True)
-    )
-    return rows.withColumn("best", best)
+    rows = rows.withColumn("fitting", listed.members_among(spark, keys))
+    rows = rows.withColumn("blocking", blocking.members_among(spark, F.col("fitting")))
+    best = F.greatest("best", _longest("fitting", False), _longest("blocking", True))
+    return rows.withColumn("best", best).drop("domains", "fitting", "blocking")
+
+
+def _universe(rows: DataFrame, keys: Column) -> DataFrame:
+    return rows.select(F.explode(keys).alias("key"))
+
+
+def _domain(labels: Column) -> Column:
+    return F.call_function("substring_index", F.col("host"), F.lit("."), -labels.cast("int"))
+
+
+def _keys_under_domains(path_lengths: list[int]) -> Column:
+    """Each of the ``domains`` with each start of the path; a UDF cannot take nested lambdas."""
 
+    def key(length: Column, number: Column) -> Column:
+        domain = F.get("domains", (number / len(path_lengths)).cast("int"))
+        return F.concat(domain, F.left("path", length.cast("int")))
 
-def _key_of_shape(labels: Column, path_length: Column) -> Column:
-    domain = F.call_function("substring_index", F.col("host"), F.lit("."), -labels.cast("int"))
-    return F.concat(domain, F.left("path", path_length.cast("int")))
+    lengths = F.flatten(F.array_repeat(long_array(path_lengths), F.array_size("domains")))
+    return F.array_distinct(F.transform(lengths, key))
 
 
-def _longest(keys: Column, blocks: bool) -> Column:
+def _longest(keys: str, blocks: bool) -> Column:
     def ranked(key: Column) -> Column:
         return F.struct(
             F.length(key).alias("length"), F.lit(blocks).alias("blocks"), key.alias("rule")

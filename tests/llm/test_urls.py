@@ -77,3 +77,18 @@ def test_many_rules_equal_brute_force(spark, cascade_bytes):
 def test_no_rules_and_no_pages(spark):
     assert rows_of(judged(spark, ["x://a/"], [])) == [("x://a/", "a", "/", None, "allow")]
     assert rows_of(judged(spark, [], URL_RULES)) == []
+
+
+def test_only_ruled_domains_ask_for_the_starts_of_their_paths(spark, monkeypatch):
+    build, asked = Cascade.build, []
+
+    def counting(members, universe, universe_size):
+        asked.append(universe.count())
+        return build(members, universe, universe_size)
+
+    monkeypatch.setattr(Cascade, "build", counting)
+    rules = [("block", "ruled.org", "/" + "x" * length) for length in range(1, 100)]
+    urls = [f"http://{name}.org/{'x' * 120}" for name in ("ruled", *range(500))]
+    blocked = judged(spark, urls, rules).where("verdict = 'block'")
+    assert rows_of(blocked.select("rule")) == [("ruled.org/" + "x" * 99,)]
+    assert sum(asked) < 2 * len(urls)

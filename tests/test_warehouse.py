@@ -14,7 +14,6 @@ from tallyhouse.model.silver import clean_layer
 from tallyhouse.plans.index import named_queries, sql_statements
 from tallyhouse.plans.inputs import open_bronze, open_silver
 from tallyhouse.runtime.filesystem import Location
-from tallyhouse.runtime.scratch import shared_folder
 from tallyhouse.sources.tables import Versions, write_rows
 from tallyhouse.sources.validation import LOADED
 from tallyhouse.warehouse import jobs, summaries
@@ -281,7 +280,7 @@ def test_the_gate_names_every_broken_rule_and_a_rerun_replaces_both_tables(spark
         assert values_of(warehouse.gated_sales("quarantined"), "reasons") == quarantined
 
 
-def test_csv_files_load_without_a_copy_and_rejects_keep_their_lines(spark, tmp_path):
+def test_csv_files_load_without_a_copy_and_rejects_keep_their_lines(spark, tmp_path, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "200")
     # Deliberately damaged lines, made up for this test.
@@ -289,10 +288,10 @@ def test_csv_files_load_without_a_copy_and_rejects_keep_their_lines(spark, tmp_p
     files = {"source_erp/loc_a101 a+b.csv": lines, "source_erp/LOC_A101.csv": lines[::-1]}
     source = write_delivery(tmp_path / "source", files | {SALES_FILE: []})
     warehouse = Warehouse(session, str(tmp_path / "warehouse"), "split_")
-    scratch = Location(spark, shared_folder(spark))
-    staged_before = scratch.names()
+    scratch = Location(spark, str(tmp_path / "scratch"))
+    monkeypatch.setattr("tallyhouse.runtime.scratch.shared_folder", lambda _: scratch.path)
     jobs.load_bronze(source, warehouse, [schemas.SALES, schemas.LOCATIONS])
-    assert scratch.names() == staged_before
+    assert not scratch.names()
 
     assert warehouse.bronze()[schemas.SALES].count() == 0
     sound = [tuple(line.split(",")) for line in lines if "CN" in line]

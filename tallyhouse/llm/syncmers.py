@@ -54,22 +54,34 @@ def likeness(one: Column, other: Column) -> Column:
 def shared_spans(one: Column, other: Column) -> Column:
     """Where two texts agree, as an array of byte ``start``, ``other_start`` and ``length``.
 
-    Equal anchors are paired, a recurring one at its first place in each text. Pairs that lie at
-    the same distance and overlap or touch make up one span.
+    Every occurrence of an anchor matches every one in the other text. Matches that lie at the same
+    distance and overlap or touch make up one span, so a passage is reported for each two of its
+    copies. Only a span's first and last match are formed: the work grows with the number of
+    anchors and spans, not with that of matches.
     """
-    width = one["width"]
 
-    def are_joined(left: Column, right: Column) -> Column:
-        return (left["shift"] == right["shift"]) & (right["start"] - left["start"] <= width)
+    def spans(groups: Column, width: Column) -> Column:
+        def ends(side: str) -> Column:
+            return F.sort_array(F.flatten(F.transform(groups, lambda same: _span_ends(same, side))))
 
-    def span(first: Column, last: Column) -> Column:
-        return F.struct(
-            first["start"].alias("start"),
-            (first["start"] + first["shift"]).alias("other_start"),
-            (last["start"] - first["start"] + width).alias("length"),
-        )
+        def span(first: Column, last: Column) -> Column:
+            shift, start = F.shiftright(first, 32), first.bitwiseAND(2**32 - 1)
+            return F.struct(
+                start.cast("int").alias("start"),
+                (start + shift).cast("int").alias("other_start"),
+                (last - first + width).cast("int").alias("length"),
+            )
+
+        # Spans at one distance are disjoint, so their first and last matches sort alike.
+        return F.sort_array(F.zip_with(ends("before"), ends("after"), span))
 
-    return F.sort_array(runs_of(F.sort_array(_paired_anchors(one, other)), are_joined, span))
+    def has_unlike_neighbours(same: Column) -> Column:
+        first, last = F.get(same, 0), F.element_at(same, -1)
+        return (first["before"] != last["before"]) | (first["after"] != last["after"])
+
+    both = F.concat(_occurrences(one, is_other=False), _occurrences(other, is_other=True))
+    at_ends = F.filter(_grouped(both, "hash"), has_unlike_neighbours)
+    return bind(at_ends, lambda groups: bind(one["width"], lambda width: spans(groups, width)))
 
 
 def _syncmer_starts(data: Column, k: int, s: int) -> Column:
@@ -134,25 +146,69 @@ def _closed_windows(cells: Column, cell: int, reach: int) -> Column:
     return bind(F.flatten(cells), lambda values: bind(least, lambda minima: search(values, minima)))
 
 
-def _paired_anchors(one: Column, other: Column) -> Column:
-    """The ``shift`` and ``start`` of each shared anchor, by sorting both fingerprints together.
+def _occurrences(anchors: Column, is_other: bool) -> Column:
+    """Each anchor with a code for its neighbours ``before`` and ``after``: their hash and distance.
+
+    A missing neighbour has a different code in each text, so that spans end where a text does.
+    """
+
+    def entries(hashes: Column, starts: Column) -> Column:
+        def entry(start: Column, index: Column) -> Column:
+            def neighbour(at: Column) -> Column:
+                code = F.get(hashes, at).bitwiseXOR(F.get(starts, at) - start)
+                return F.coalesce(code, F.lit(int(is_other)))
+
+            return F.struct(
+                F.get(hashes, index).alias("hash"),
+                neighbour(index - 1).alias("before"),
+                neighbour(index + 1).alias("after"),
+                F.lit(is_other).alias("is_other"),
+                start.alias("start"),
+            )
+
+        return F.transform(starts, entry)
+
+    return bind(anchors, lambda bound: entries(bound["hashes"], bound["starts"]))
 
-    The other text's starts are complemented. That makes them negative, and puts the first
-    occurrences in the two texts next to each other.
+
+def _span_ends(occurrences: Column, side: str) -> Column:
+    """One anchor's matches whose neighbours on a side differ, each as ``shift * 2**32 + start``.
+
+    Neighbouring anchors always overlap, and equal bytes have equal anchors. A span therefore goes
+    on past a match exactly if the neighbours agree. Occurrences with the same neighbour look for
+    partners together, which keeps a line that is repeated many times in a row cheap.
     """
 
-    def entries(anchors: Column, starts: Column) -> Column:
-        return F.arrays_zip(anchors["hashes"], starts).cast("array<struct<hash: bigint, at: int>>")
+    def packed(start: Column, other_start: Column) -> Column:
+        return F.shiftleft((other_start - start).cast("bigint"), 32) + start
+
+    def matches(alike: Column, theirs: Column) -> Column:
+        def with_all(partner: Column) -> Column:
+            return F.transform(alike, lambda own: packed(own["start"], partner["start"]))
+
+        partners = F.filter(theirs, lambda partner: partner[side] != F.get(alike, 0)[side])
+        return F.flatten(F.transform(partners, with_all))
+
+    ours = F.transform(
+        F.filter(occurrences, lambda item: ~item["is_other"]),
+        lambda own: F.struct(own[side].alias(side), own["start"].alias("start")),
+    )
+    return bind(
+        F.filter(occurrences, lambda item: item["is_other"]),
+        lambda theirs: F.flatten(
+            F.transform(_grouped(ours, side), lambda alike: matches(alike, theirs))
+        ),
+    )
 
-    def pair(theirs: Column, ours: Column) -> Column:
-        is_pair = (theirs["hash"] == ours["hash"]) & (theirs["at"] < 0) & (ours["at"] >= 0)
-        shift = F.bitwise_not(theirs["at"]) - ours["at"]
-        return F.when(is_pair, F.struct(shift.alias("shift"), ours["at"].alias("start")))
 
-    def pairs(merged: Column) -> Column:
-        with_next = F.transform(merged, lambda item, index: pair(item, F.get(merged, index + 1)))
-        return F.array_compact(with_next)
+def _grouped(items: Column, key: str) -> Column:
+    """An array of structs as one sorted array for each value of ``key``, their first field."""
+
+    def cut(ordered: Column) -> Column:
+        return runs_of(
+            F.transform(ordered, lambda _, index: index),
+            lambda left, right: F.get(ordered, left)[key] == F.get(ordered, right)[key],
+            lambda first, last: F.slice(ordered, first + 1, last - first + 1),
+        )
 
-    complemented = F.transform(other["starts"], lambda start: F.bitwise_not(start))
-    both = F.concat(entries(one, one["starts"]), entries(other, complemented))
-    return bind(F.sort_array(both), pairs)
+    return bind(F.sort_array(items), cut)

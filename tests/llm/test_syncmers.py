@@ -1,7 +1,8 @@
 """Closed syncmers against their definition, and what they promise about shared passages."""
 
+import random
 import zlib
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,21 @@ def by_definition(text, k=syncmers.KMER_BYTES, s=syncmers.INNER_BYTES):
     return {"starts": starts, "hashes": hashes, "width": width}
 
 
+def spans_from_all_pairs(one, other):
+    prints = [by_definition(text) for text in (one, other)]
+    pairs = product(*(zip(side["hashes"], side["starts"]) for side in prints))
+    matches = sorted((to - at, at) for (ours, at), (theirs, to) in pairs if ours == theirs)
+    spans = []
+    for shift, at in matches:
+        is_joined = spans and spans[-1][0] == shift and at <= spans[-1][2]
+        spans.append((shift, spans.pop()[1] if is_joined else at, at + prints[0]["width"]))
+    return sorted((start, start + shift, end - start) for shift, start, end in spans)
+
+
+def as_tuples(spans):
+    return [(span["start"], span["other_start"], span["length"]) for span in spans]
+
+
 def compared(spark, pairs):
     prints = frame(spark, pairs, "a string, b string").select(
         *(syncmers.fingerprint(F.col(name)).alias(name) for name in "ab")
@@ -61,6 +77,28 @@ def test_moved_passages_are_located_in_both_texts(spark):
         assert len(shared) > len(passage) - 2 * syncmers.KMER_BYTES
 
 
+def test_spans_of_repeated_lines_equal_those_from_all_pairs(spark):
+    lines = [prose(seed, 12) + "\n" for seed in range(4)] + ["ab" * 25, "a" * 45, "no\n"]
+    line, second, third, fourth = lines[:4]
+    pairs = [
+        (line * 20, line * 10 + second),
+        (line, second + line + third + line),
+        (line * 2 + second + line * 5, line + third + line * 3 + fourth + line * 5),
+        *product([None, "", "One", line], repeat=2),
+    ]
+    pick = random.Random(0)
+    pairs += pairwise("".join(pick.choices(lines, k=pick.randint(1, 15))) for _ in range(80))
+    found = [as_tuples(spans) for _, _, spans in compared(spark, pairs)]
+    assert found == [spans_from_all_pairs(*pair) for pair in pairs]
+
+
+def test_a_long_repeat_is_matched_at_every_distance_without_forming_all_pairs(spark):
+    size = 40_000
+    [(_, _, spans)] = compared(spark, [("a" * size, "a" * size)])
+    shifts = range(syncmers.KMER_BYTES - size, size - syncmers.KMER_BYTES + 1)
+    assert as_tuples(spans) == sorted((max(-by, 0), max(by, 0), size - abs(by)) for by in shifts)
+
+
 def test_the_inner_length_must_be_shorter():
     with pytest.raises(ValueError, match="inner length"):
         syncmers.fingerprint(None, 5, 5)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import as_hex, bind, runs_of
 
-KMER_BYTES = 32
+KMER_BYTES = 24
 INNER_BYTES = 5
 # Long texts are searched this many k-mers at a time, which bounds the arrays of inner hashes.
 BLOCK_KMERS = 16_384

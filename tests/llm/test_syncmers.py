@@ -47,7 +47,7 @@ def compared(spark, pairs):
     return rows_of(prints.select(are_equal, syncmers.likeness(a, b), syncmers.shared_spans(a, b)))
 
 
-@pytest.mark.parametrize(("k", "s"), [(32, 5), (24, 4), (7, 6)])
+@pytest.mark.parametrize(("k", "s"), [(32, 5), (24, 5), (24, 4), (7, 6)])
 def test_anchors_equal_the_definition_across_blocks(spark, k, s):
     texts = frame(spark, ODD_ROWS, "doc_id bigint, text string")
     found = rows_of(texts.select("text", syncmers.fingerprint(F.col("text"), k, s)))
@@ -65,6 +65,12 @@ def test_likeness_follows_the_shared_part(spark):
     assert likeness == pytest.approx((1, 1, 0.5, 0, 0), abs=0.05)
 
 
+def test_a_shared_passage_of_42_bytes_is_always_found(spark):
+    passages = [prose(seed, 30).encode("ascii", "ignore")[:42].decode() for seed in range(100)]
+    pairs = [(f"{'<' * 20}{text}{'>' * 20}", f"{'(' * 30}{text}{')' * 10}") for text in passages]
+    assert all(likeness > 0 and spans for _, likeness, spans in compared(spark, pairs))
+
+
 def test_moved_passages_are_located_in_both_texts(spark):
     first, second = prose(1, 100), prose(2, 60)
     one, other = f"{first} {prose(3, 50)} {second}", f"{prose(4, 20)}{second}#{first}"

@@ -249,11 +249,12 @@ class Star:
         self, columns: Sequence[str], lookups: Sequence[tuple[Dimension, Lookup]]
     ) -> DataFrame:
         """Join the order lines, cut down to their share of ``columns``, to prepared lookups."""
+        sized_join = partial(balanced_join, sized_by=self.lines)
         needed = {*columns, *(dimension.link for dimension, _ in lookups)}
         rows = self.lines.select(*(name for name in self.lines.columns if name in needed))
         for dimension, table in lookups:
             # A lookup that adds no column holds only the repeated keys, which few lines have.
-            join = balanced_join if dimension.among(columns) else sparse_join
+            join = sized_join if dimension.among(columns) else sparse_join
             rows = join(rows, table, on=dimension.link, key_source=self.lines)
         return rows
 

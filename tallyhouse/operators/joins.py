@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.skew import SIDE, WEIGHT, hot_keys, is_small, scatter
+from tallyhouse.operators.skew import SIDE, WEIGHT, gather, hot_keys, is_small, scatter, tasks_for
 from tallyhouse.runtime import settings
 from tallyhouse.runtime.scratch import Staged, stage
 
@@ -30,6 +30,7 @@ def balanced_join(
     also_on: Sequence[str] = (),
     how: str = "left",
     key_source: DataFrame | None = None,
+    sized_by: Lookup | None = None,
 ) -> DataFrame:
     """Left or inner join ``rows`` to each of ``tables`` without overloading any task.
 
@@ -39,6 +40,7 @@ def balanced_join(
 
     A salt is a hash of the whole row, so pass only the columns that are needed.
     ``key_source`` is sampled in place of ``rows`` when it has the same keys at a lower cost.
+    ``sized_by`` is a table about as long as ``rows``; a shuffle gets tasks in proportion to it.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"Only left and inner joins can be balanced, not {how!r}.")
@@ -51,7 +53,8 @@ def balanced_join(
     others = [lookup_rows(table) for table in tables]
     sampled = [rows if key_source is None else key_source, *([] if also_on else others)]
     salts = _plan_salts(hot_keys(sampled, on), rows, on)
-    return _salted_join([rows, *others], salts, [on, *also_on], how)
+    tasks = None if sized_by is None else tasks_for(sized_by)
+    return _salted_join([rows, *others], salts, [on, *also_on], how, tasks)
 
 
 def sparse_join(
@@ -132,7 +135,11 @@ def _plan_salts(hot: Staged, first_side: DataFrame, on: str) -> DataFrame | None
 
 
 def _salted_join(
-    sides: Sequence[DataFrame], salts: DataFrame | None, keys: Sequence[str], how: str
+    sides: Sequence[DataFrame],
+    salts: DataFrame | None,
+    keys: Sequence[str],
+    how: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join the first side to the others, given the salts of the first key's hot values.
 
@@ -140,9 +147,14 @@ def _salted_join(
     other sides. Nulls match nothing, so they are only scattered.
     """
     on = keys[0]
-    joined = _with_slot(sides[0], on, salts, 0)
+
+    def slotted(side: DataFrame, position: int) -> DataFrame:
+        side = _with_slot(side, on, salts, position)
+        return gather(side, [SLOT, *keys], tasks) if tasks else side
+
+    joined = slotted(sides[0], 0)
     for position, side in enumerate(sides[1:], start=1):
-        partners = _with_slot(side.dropna(subset=on), on, salts, position).drop(SIDE)
+        partners = slotted(side.dropna(subset=on), position).drop(SIDE)
         joined = joined.join(partners.withColumn("_matched", F.lit(True)), [SLOT, *keys], how)
         if salts is not None:
             # A value that is scattered here does have partners, so a copy that met none is spare.

@@ -4,6 +4,7 @@ Sizes and samples decide only where rows go. They never decide which rows come o
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,21 @@ def has_hot_group(rows: DataFrame, key: str) -> bool:
     return not is_small(rows) and hot_keys([hashes], key).row_count > 0
 
 
+def tasks_for(table: DataFrame | Staged) -> int | None:
+    """How many tasks can hold a table's rows in memory between them; None if one is enough."""
+    if isinstance(table, Staged):
+        spark, row_count = table.rows.sparkSession, table.row_count
+    else:
+        spark, row_count = table.sparkSession, 0 if is_small(table) else table.count()
+    tasks = ceil(row_count / settings.task_rows(spark))
+    return max(tasks, settings.shuffle_partitions(spark)) if tasks > 1 else None
+
+
+def gather(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Bring equal ``keys`` together, so that grouping or joining on them shuffles no more."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def scatter(salts: Column | int, *columns: str) -> Column:
     """A number below ``salts``, from ``columns`` and the input split, which parts even equal rows.
 

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
 HOT_KEY_ROWS = "spark.tallyhouse.hotKeyRows"
+TASK_ROWS = "spark.tallyhouse.taskRows"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -21,6 +22,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The number of order lines that one task can sort or group in memory."""
+    return int(spark.conf.get(TASK_ROWS, "1000000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

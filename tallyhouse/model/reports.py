@@ -14,6 +14,7 @@ from tallyhouse.functions.labels import band_from, band_up_to
 from tallyhouse.functions.text import full_name
 from tallyhouse.model.segments import REPORTED_RULE, SegmentRule
 from tallyhouse.model.star import (
+    CUSTOMER_LINK,
     FIRST_ORDER,
     FIRST_TWIN,
     LAST_ORDER,
@@ -23,6 +24,7 @@ from tallyhouse.model.star import (
     TwinnedDimension,
 )
 from tallyhouse.operators.aggregation import totals_with_distinct
+from tallyhouse.operators.skew import HOT, mark_hot, tasks_for
 
 
 @dataclass(frozen=True)
@@ -64,12 +66,14 @@ def customer_activity(
     Sales without a known customer form one row. Each keyword names a further distinct count and
     the column that it counts.
     """
-    lines = star.dated().sales("customer_key", *ACTIVITY_COLUMNS, *also_distinct.values())
+    columns = (CUSTOMER_LINK, "customer_key", *ACTIVITY_COLUMNS, *also_distinct.values())
     activity = totals_with_distinct(
-        lines,
+        mark_hot(star.dated().sales(*columns), CUSTOMER_LINK, star.lines),
         by=["customer_key"],
         distinct={"total_orders": "order_number", **also_distinct},
         measures={**ACTIVITY, "total_quantity": UNITS},
+        may_be_large=F.col(HOT) | F.isnull("customer_key"),
+        tasks=tasks_for(star.lines),
     )
     segment = rule.segment(F.col("lifespan"), F.col("total_sales"))
     return activity.withColumns(_spans(as_of)).withColumn("customer_segment", segment)

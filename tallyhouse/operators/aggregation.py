@@ -5,7 +5,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arithmetic import sum_or_zero
+from tallyhouse.operators.skew import gather, scatter
+
 LEVEL = "rolled_up"
+SLICE = "_slice"
+SLICES_PER_TASK = 4
 
 # A sum, min or max and the column it reads. Applied to its own results, each gives the same.
 Measure = tuple[Callable[[Column | str], Column], str]
@@ -20,24 +25,45 @@ def grouped_totals(
 
 
 def totals_with_distinct(
-    rows: DataFrame, by: Sequence[str], distinct: Mapping[str, str], measures: Mapping[str, Measure]
+    rows: DataFrame,
+    by: Sequence[str],
+    distinct: Mapping[str, str],
+    measures: Mapping[str, Measure],
+    may_be_large: Column | bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Group ``rows``, count the distinct non-null values of some columns and compute measures.
 
-    Spark would copy each row once per distinct count and once more for the measures. Here the
-    measures travel with the first count. A large group is spread by the values being counted.
+    Spark would copy each row once per distinct count and once more for the measures. Here each row
+    is shuffled once, to one of ``tasks``, where an ordinary group is counted whole. A group that
+    ``may_be_large`` is cut into slices, whose distinct values are then spread and counted.
+
+    ``may_be_large`` must be the same for all rows of a group. Beyond that it changes no result.
     """
-    counted = list(distinct.values())
-    per_value = rows.groupingSets([[*by, column] for column in counted], *by, *counted).agg(
-        (F.grouping(counted[0]) == 0).alias("_is_first"),
-        *(total(source).alias(name) for name, (total, source) in measures.items()),
-    )
+    if len(distinct) == 1:
+        return _totals_with_one_count(rows, by, distinct, measures)
+    slices = scatter(SLICES_PER_TASK * (tasks or 1), *distinct.values())
+    sliced = rows.withColumn(SLICE, F.when(F.lit(may_be_large), slices))
+    sets = {name: (F.collect_set, column) for name, column in distinct.items()}
+    per_slice = grouped_totals(gather(sliced, [*by, SLICE], tasks), [*by, SLICE], sets | measures)
+
+    is_whole = F.isnull(SLICE)
+    values = {name: f"_value_{name}" for name in distinct}
+    entries = per_slice.select(
+        *by,
+        *(F.when(is_whole, F.size(name)).otherwise(0).alias(name) for name in distinct),
+        *measures,
+        F.when(~is_whole, _one_value_each(values)).alias("_entries"),
+    ).select(*by, *distinct, *measures, F.posexplode_outer("_entries").alias("_index", "_entry"))
+    totals = {name: (F.sum, name) for name in distinct}
+    totals |= {name: (total, name) for name, (total, _) in measures.items()}
+    # A slice's totals travel with its first value.
+    carried = (F.when(F.zeroifnull("_index") == 0, F.col(name)).alias(name) for name in totals)
+    unpacked = entries.select(*by, "_entry.*", *carried)
+    per_value = grouped_totals(unpacked, [*by, *values.values()], totals)
     return per_value.groupBy(*by).agg(
-        *(F.count(column).alias(name) for name, column in distinct.items()),
-        *(
-            total(F.when(F.col("_is_first"), F.col(name))).alias(name)
-            for name, (total, _) in measures.items()
-        ),
+        *((sum_or_zero(name) + F.count(value)).alias(name) for name, value in values.items()),
+        *(total(name).alias(name) for name, (total, _) in measures.items()),
     )
 
 
@@ -68,6 +94,34 @@ def cube_distinct(rows: DataFrame, axes: Sequence[str], counted: str, name: str)
     )
 
 
+def _totals_with_one_count(
+    rows: DataFrame, by: Sequence[str], distinct: Mapping[str, str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """One count needs no copies: grouping by its values shrinks the rows and spreads any group."""
+    [(count, column)] = distinct.items()
+    per_value = rows.groupingSets([[*by, column]], *by, column).agg(
+        *(total(source).alias(name) for name, (total, source) in measures.items()),
+        F.isnotnull(column).alias("_counts"),
+    )
+    return per_value.groupBy(*by).agg(
+        F.count_if("_counts").alias(count),
+        *(total(name).alias(name) for name, (total, _) in measures.items()),
+    )
+
+
+def _one_value_each(fields: Mapping[str, str]) -> Column:
+    """The elements of several arrays, each as a struct in which only its array's field is set."""
+
+    def entries(array: str) -> Column:
+        def entry(value: Column) -> Column:
+            own = {array: value}
+            return F.struct(*(F.lit(own.get(name)).alias(field) for name, field in fields.items()))
+
+        return F.transform(array, entry)
+
+    return F.concat(*map(entries, fields))
+
+
 def _sorted_cells_at(axes: Sequence[str], level: int) -> Column:
     left_out = {axis for bit, axis in enumerate(reversed(axes)) if level >> bit & 1}
 

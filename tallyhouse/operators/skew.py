@@ -14,6 +14,7 @@ from tallyhouse.runtime import settings
 from tallyhouse.runtime.filesystem import Location, input_file_count
 from tallyhouse.runtime.scratch import Staged, stage
 
+HOT = "_hot"
 SIDE = "_side"
 WEIGHT = "_weight"
 SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -61,6 +62,17 @@ def has_hot_group(rows: DataFrame, key: str) -> bool:
     return not is_small(rows) and hot_keys([hashes], key).row_count > 0
 
 
+def mark_hot(rows: DataFrame, key: str, key_source: DataFrame) -> DataFrame:
+    """Add ``HOT``: whether the row's ``key`` may be hot in ``key_source``. Equal keys agree."""
+    hot = None if is_small(key_source) else hot_keys([key_source], key).select(key)
+    if hot is None or not hot.row_count:
+        return rows.withColumn(HOT, F.lit(False))
+    if not is_small(hot):
+        return rows.withColumn(HOT, F.lit(True))
+    marks = F.broadcast(hot.rows.withColumn(HOT, F.lit(True)))
+    return rows.join(marks, key, "left").withColumn(HOT, F.isnotnull(HOT))
+
+
 def tasks_for(table: DataFrame | Staged) -> int | None:
     """How many tasks can hold a table's rows in memory between them; None if one is enough."""
     if isinstance(table, Staged):

@@ -2,10 +2,17 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tests.helpers import record, rows_of, sale, star_of
+from tallyhouse.model.reports import report_customers
+from tallyhouse.model.star import Star
+from tallyhouse.operators.aggregation import totals_with_distinct
+from tallyhouse.runtime import settings
+from tests.helpers import AS_OF, bag_of, frame, record, rows_of, sale, shuffled_rows, star_of
+
+LINES = 20_000
 
 
 def derived_star(spark):
@@ -26,3 +33,50 @@ def test_the_fact_is_keyed_in_more_tasks_as_it_grows(wide_spark):
     assert sizes.total() == 4000
     assert len(sizes) > 2
     assert max(sizes.values()) < 1600
+
+
+def published_star(spark):
+    """200 customers and products, with a tenth of the lines on one of each and a few on none."""
+    spark.conf.set(settings.BROADCAST_BYTES, "100000")
+
+    def dimension(name, *numbered):
+        numbers = spark.range(200).select(*(F.col("id").alias(column) for column in numbered))
+        return frame(spark, [], schemas.GOLD[name]).unionByName(numbers, allowMissingColumns=True)
+
+    fact = spark.range(0, LINES, 1, 8).selectExpr(
+        "string(nullif(id div 2, 7)) AS order_number",
+        "if(id % 10 = 1, 0, nullif(pmod(hash(id, 1), 200), 5)) AS product_key",
+        "if(id % 20 < 2, 0, nullif(pmod(hash(id, 2), 200), 5)) AS customer_key",
+        "DATE '2024-01-01' AS order_date",
+        "id % 9 AS sales_amount",
+    )
+    return Star.from_tables(
+        dimension("dim_customers", "customer_key"),
+        dimension("dim_products", "product_key", "product_id"),
+        frame(spark, [], schemas.GOLD["fact_sales"]).unionByName(fact, allowMissingColumns=True),
+    )
+
+
+def test_the_customer_report_shuffles_each_line_once(wide_spark):
+    star = published_star(wide_spark)
+    columns = ("customer_key", "total_orders", "total_products", "total_sales")
+    report = report_customers(star, AS_OF).select(*columns)
+    expected = star.lines.groupBy("customer_key").agg(
+        F.count_distinct("order_number"), F.count_distinct("product_key"), F.sum("sales_amount")
+    )
+    assert Counter(report.collect()) == bag_of(expected)
+    assert shuffled_rows(report) < 1.3 * LINES
+
+
+@pytest.mark.parametrize("may_be_large", ["true", "false", "a <=> 1"])
+def test_distinct_counts_are_the_same_whichever_groups_are_sliced(spark, may_be_large):
+    rows = spark.range(600).selectExpr(
+        "nullif(id % 4, 3) AS a",
+        "if(id % 4 = 2, NULL, string(nullif(id % 7, 0))) AS b",
+        "if(id % 4 > 1, NULL, id % 45) AS v",
+        "nullif(id % 4, 0) AS n",
+    )
+    distinct, measures = {"bs": "b", "vs": "v"}, {"sum": (F.sum, "n"), "min": (F.min, "v")}
+    totals = totals_with_distinct(rows, ["a"], distinct, measures, F.expr(may_be_large), tasks=3)
+    expected = rows.groupBy("a").agg(*map(F.count_distinct, "bv"), F.sum("n"), F.min("v"))
+    assert bag_of(totals) == bag_of(expected)

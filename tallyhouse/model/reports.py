@@ -18,6 +18,7 @@ from tallyhouse.model.star import (
     FIRST_ORDER,
     FIRST_TWIN,
     LAST_ORDER,
+    PRODUCT_LINK,
     REVENUE,
     UNITS,
     Star,
@@ -112,13 +113,17 @@ def report_products(star: Star, as_of: date, bands: Bands = REPORTED_BANDS) -> D
     the report cannot tell apart count as one.
     """
     twinned = replace(star, products=TwinnedDimension(star.products, PRODUCT_ATTRIBUTES))
-    lines = twinned.sales("product_key", FIRST_TWIN, "price", "customer_ref", *ACTIVITY_COLUMNS)
+    columns = (PRODUCT_LINK, "product_key", FIRST_TWIN, "price", "customer_ref", *ACTIVITY_COLUMNS)
+    lines = mark_hot(twinned.sales(*columns), PRODUCT_LINK, star.lines)
     products = star.products.select("product_key", *PRODUCT_ATTRIBUTES)
     activity = totals_with_distinct(
         lines.withColumn("product_key", F.coalesce(FIRST_TWIN, "product_key")),
         by=["product_key", "price"],
         distinct={"total_orders": "order_number", "total_customers": "customer_ref"},
         measures={**ACTIVITY, "total_quantity_sold": UNITS},
+        # Unknown products and twins pool the lines of any number of links.
+        may_be_large=F.col(HOT) | F.isnull("product_key") | F.isnotnull(FIRST_TWIN),
+        tasks=tasks_for(star.lines),
     )
     tier = band_from(F.col("total_sales"), bands.performance_tiers, bands.lowest_performance_tier)
     has_no_orders = F.col("total_orders") == 0

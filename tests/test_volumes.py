@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.model.reports import report_customers
+from tallyhouse.model.reports import report_customers, report_products
 from tallyhouse.model.star import Star
 from tallyhouse.operators.aggregation import totals_with_distinct
 from tallyhouse.runtime import settings
@@ -80,3 +80,14 @@ def test_distinct_counts_are_the_same_whichever_groups_are_sliced(spark, may_be_
     totals = totals_with_distinct(rows, ["a"], distinct, measures, F.expr(may_be_large), tasks=3)
     expected = rows.groupBy("a").agg(*map(F.count_distinct, "bv"), F.sum("n"), F.min("v"))
     assert bag_of(totals) == bag_of(expected)
+
+
+def test_the_product_report_shuffles_each_line_once(wide_spark):
+    star = published_star(wide_spark)
+    columns = ("product_id", "total_orders", "total_customers", "total_sales")
+    report = report_products(star, AS_OF).select(*columns)
+    expected = star.lines.groupBy("product_key").agg(
+        F.count_distinct("order_number"), F.count_distinct("customer_key"), F.sum("sales_amount")
+    )
+    assert Counter(report.collect()) == bag_of(expected)
+    assert shuffled_rows(report) < 1.3 * LINES

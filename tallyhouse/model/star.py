@@ -249,10 +249,17 @@ class Star:
         self, columns: Sequence[str], lookups: Sequence[tuple[Dimension, Lookup]]
     ) -> DataFrame:
         """Join the order lines, cut down to their share of ``columns``, to prepared lookups."""
+
+        def turn(lookup: tuple[Dimension, Lookup]) -> tuple[bool, bool]:
+            """A broadcast that swaps a link for a number narrows the rows for any later shuffle."""
+            dimension, table = lookup
+            added = set(dimension.among(columns))
+            return bool(added), not (added <= {dimension.key, dimension.ref} and is_small(table))
+
         sized_join = partial(balanced_join, sized_by=self.lines)
         needed = {*columns, *(dimension.link for dimension, _ in lookups)}
         rows = self.lines.select(*(name for name in self.lines.columns if name in needed))
-        for dimension, table in lookups:
+        for dimension, table in sorted(lookups, key=turn):
             # A lookup that adds no column holds only the repeated keys, which few lines have.
             join = sized_join if dimension.among(columns) else sparse_join
             rows = join(rows, table, on=dimension.link, key_source=self.lines)

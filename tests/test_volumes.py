@@ -1,5 +1,6 @@
 """How many rows the large jobs shuffle, and how many of them one task has to hold."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.model.reports import report_customers, report_products
-from tallyhouse.model.star import Star
+from tallyhouse.model.star import PRODUCT_LINK, Star
 from tallyhouse.operators.aggregation import totals_with_distinct
 from tallyhouse.runtime import settings
 from tests.helpers import AS_OF, bag_of, frame, record, rows_of, sale, shuffled_rows, star_of
@@ -91,3 +92,11 @@ def test_the_product_report_shuffles_each_line_once(wide_spark):
     )
     assert Counter(report.collect()) == bag_of(expected)
     assert shuffled_rows(report) < 1.3 * LINES
+
+
+def test_lines_swap_their_product_number_for_a_key_before_they_are_shuffled(wide_spark, capsys):
+    wide_spark.conf.set(settings.BROADCAST_BYTES, "1000")
+    derived_star(wide_spark).sales().explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    [lines] = [columns for columns in exchanges if "order_number" in columns]
+    assert PRODUCT_LINK not in lines

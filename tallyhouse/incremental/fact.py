@@ -12,6 +12,7 @@ from tallyhouse.model.silver import clean_sales
 from tallyhouse.model.star import CUSTOMER_LINK, FACT_COLUMNS, PRODUCT_LINK, order_lines
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import Lookup, balanced_join, narrow_lookup
+from tallyhouse.runtime import settings
 from tallyhouse.runtime.concurrency import side_by_side
 from tallyhouse.runtime.filesystem import Location
 from tallyhouse.sources.layer import Layer
@@ -36,7 +37,9 @@ class _FactTable(Table):
         return self._scan(live).where(~F.col(WAITING) | is_newest).drop(VERSION)
 
     def _write(self, rows: DataFrame, version: Location) -> None:
-        rows.write.partitionBy(WAITING).parquet(version.path)
+        """With a file open for each kind of line, a task writes its lines as they come."""
+        with settings.open_files(rows.sparkSession, 2):
+            rows.write.partitionBy(WAITING).parquet(version.path)
 
 
 class StableFact:
@@ -77,7 +80,7 @@ class StableFact:
         )
         keyed = lines.withColumn("stored_keys", keys).drop("customer_key", "product_key")
         for link, table in ((CUSTOMER_LINK, customers), (PRODUCT_LINK, products)):
-            keyed = balanced_join(keyed, table, on=link, key_source=lines)
+            keyed = balanced_join(keyed, table, on=link, key_source=lines, sized_by=lines)
         is_repaired = F.col(WAITING) & (keys != F.col("stored_keys"))
         state = {
             "dwh_updated_by": F.when(is_repaired, number).otherwise(F.col("dwh_updated_by")),

@@ -1,10 +1,14 @@
 """Tuning knobs. They are ordinary Spark settings, so ``--conf`` changes them for a job."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
 HOT_KEY_ROWS = "spark.tallyhouse.hotKeyRows"
 TASK_ROWS = "spark.tallyhouse.taskRows"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -30,3 +34,18 @@ def task_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def open_files(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let each task write to ``count`` partitions at once, instead of sorting its rows by them."""
+    before = spark.conf.get(OPEN_FILES, None)
+    # Spark falls back to sorting as soon as its limit is reached.
+    spark.conf.set(OPEN_FILES, max(int(before or 0), count + 1))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(OPEN_FILES)
+        else:
+            spark.conf.set(OPEN_FILES, before)

@@ -75,6 +75,13 @@ def shuffled_rows(collected: DataFrame) -> int:
     return below(collected._jdf.queryExecution().executedPlan())
 
 
+def last_plan(spark: SparkSession) -> str:
+    """The physical plan of the query or write that ran last."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return executions.last().physicalPlanDescription()
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB, over the extracts in a folder."""
     with duckdb.connect(config={"threads": 2}) as database:

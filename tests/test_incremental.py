@@ -1,5 +1,6 @@
 """Merging deliveries must end where a full load does, in any order and however often."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -11,7 +12,7 @@ from tallyhouse.incremental.products import ProductHistory
 from tallyhouse.incremental.sales import MonthlySales
 from tallyhouse.model.silver import clean_customers, clean_products, clean_sales
 from tallyhouse.schemas import BRONZE, CUSTOMERS, PRODUCTS, SALES
-from tests.helpers import bag_of, bronze_of, frame, record, rows_of, sale
+from tests.helpers import bag_of, bronze_of, frame, last_plan, record, rows_of, sale
 from tests.odd_tables import odd_rows
 
 OUT_OF_ORDER_WITH_REPEATS = (2, 0, 2, 1, 0)
@@ -134,3 +135,15 @@ def test_the_fact_keeps_its_keys_and_repairs_lines_that_waited(spread_spark, tmp
     fact.load(delivery([], ["p"]), 3)
     assert state(3) == untouched | {(2, 2, "updated"): 1, (2, 1, "kept"): 1}
     assert set() < settled < set(fact.read().inputFiles())
+
+
+def test_the_fact_is_written_without_sorting_its_lines(spark, tmp_path):
+    lines = [sale(1, None), sale(2, None), sale(1, None)]
+    customers = [record(CUSTOMERS, cst_id=1)]
+    fact, before = StableFact(spark, str(tmp_path)), spark.conf.getAll
+    fact.load(bronze_of(spark, crm_cust_info=customers, crm_sales_details=lines), 1)
+    write = last_plan(spark)
+    assert "is_waiting" in write
+    assert not re.search(r"\) Sort\b", write)
+    assert bag_of(fact.read().select("customer_key")) == {(1,): 2, (None,): 1}
+    assert spark.conf.getAll == before

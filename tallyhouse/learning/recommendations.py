@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import match_key
 from tallyhouse.model.star import Star
 from tallyhouse.operators.frames import repeat_rows, union_all
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, narrow_lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.ranking import rank_top
+from tallyhouse.operators.skew import gather, tasks_for
 from tallyhouse.runtime.scratch import Staged, stage
 
 ALL_PRODUCTS = "all"
 SUBCATEGORY_SHELF = "to_json(array(subcategory))"
 # How many purchases the general popularity weighs against a customer's tastes.
 POPULARITY_WEIGHT = 20.0
+# Shelves are read in sections of this many places, which spreads a customer who bought very much.
+SECTION_PLACES = 256
 
 
 def product_recommendations(star: Star, n: int = 5) -> DataFrame:
@@ -35,32 +38,77 @@ def product_recommendations(star: Star, n: int = 5) -> DataFrame:
         star.sales("customer_key", "product_key", "subcategory")
         .dropna(subset=["customer_key", "product_key"])
         .distinct()
-    ).rows
-    offers = (
-        union_all([_candidates(star, purchases, n), purchases.drop("subcategory")])
-        .groupBy("customer_key", "product_key")
-        .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
-        .where("is_new")
     )
+    candidates = _candidates(star, purchases, n)
+    offers = candidates.groupBy("customer_key", "product_key").agg(F.max("score").alias("score"))
     best = rank_top(offers, [F.desc("score"), "product_key"], n, "rank", per=["customer_key"])
     return best.select("customer_key", "rank", "product_key", "score")
 
 
-def _candidates(star: Star, purchases: DataFrame, n: int) -> DataFrame:
-    """Score the front of each customer's shelves, far enough to hold ``n`` unbought products."""
-    places = _fill_shelves(star, purchases)
-    visits = _visits(star, purchases, _describe_shelves(places)).selectExpr(
+def _candidates(star: Star, purchases: Staged, n: int) -> DataFrame:
+    """Score the first unbought products on each customer's shelves, gathered by customer."""
+    places = _fill_shelves(star, purchases.rows)
+    shelves = _describe_shelves(places)
+    visits = _visits(star, purchases, shelves).selectExpr(
         "customer_key",
         "front",
         "chance / shelf_popularity AS rate",
         f"least(bought + {n}, length) AS depth",
     )
-    seen = stage(
-        repeat_rows(visits, "depth").selectExpr("customer_key", "rate", "front + copy - 1 AS place")
+    sections = _cut_into_sections(visits)
+    bought = _bought_places(purchases, places, shelves, sections)
+    seen = stage(_unbought_places(sections, bought, n))
+    return balanced_join(
+        gather(seen.rows, ["customer_key"], tasks_for(seen)),
+        narrow_lookup(places.select("place", "product_key", "popularity"), seen.rows, "place"),
+        on="place",
+        key_source=seen.rows,
+        sized_by=seen,
+    ).selectExpr("customer_key", "product_key", "rate * popularity AS score")
+
+
+def _cut_into_sections(visits: DataFrame) -> Staged:
+    """The sections that the visits read, counted from 0 on each shelf, with their end places."""
+    counted = visits.withColumn("sections", F.ceil(F.col("depth") / SECTION_PLACES))
+    return stage(
+        repeat_rows(counted, "sections").selectExpr(
+            "customer_key",
+            "rate",
+            "copy - 1 AS section",
+            f"front + (copy - 1) * {SECTION_PLACES} AS first_place",
+            f"front + least(copy * {SECTION_PLACES}, depth) - 1 AS last_place",
+        )
     )
-    occupants = places.select("place", "product_key", "popularity")
-    return balanced_join(seen.rows, occupants, on="place").selectExpr(
-        "customer_key", "product_key", "rate * popularity AS score"
+
+
+def _bought_places(purchases: Staged, places: Staged, shelves: Staged, sections: Staged) -> Staged:
+    """The places of each customer's purchases, down to the deepest section that they read."""
+    section = F.expr(f"(place - front) div {SECTION_PLACES}").alias("section")
+    shelved = balanced_join(places.rows, shelves.select("shelf", "front"), on="shelf")
+    located = stage(shelved.select("product_key", section, "place"))
+    pairs = purchases.rows.drop("subcategory")
+    bought = balanced_join(pairs, located, on="product_key", how="inner", sized_by=purchases)
+    # Few customers read beyond the first section.
+    later = sections.rows.where("section > 0")
+    reach = stage(later.groupBy("customer_key").agg(F.max("section").alias("deepest")))
+    return stage(
+        balanced_join(bought, reach, on="customer_key", key_source=pairs, sized_by=purchases)
+        .where("section <= coalesce(deepest, 0)")
+        .select("customer_key", "section", "place")
+    )
+
+
+def _unbought_places(sections: Staged, bought: Staged, n: int) -> DataFrame:
+    """The first ``n`` places of each section whose products the customer has not bought."""
+    reader = ["customer_key", "section"]
+    tasks = tasks_for(max(sections, bought, key=lambda table: table.row_count))
+    by_reader = gather(bought.rows, reader, tasks).groupBy(*reader)
+    taken = by_reader.agg(F.collect_list("place").alias("taken"))
+    free = F.array_except(F.sequence("first_place", "last_place"), F.coalesce("taken", F.array()))
+    return (
+        gather(sections.rows, reader, tasks)
+        .join(taken, reader, "left")
+        .select("customer_key", "rate", F.explode(F.slice(free, 1, n)).alias("place"))
     )
 
 
@@ -93,12 +141,13 @@ def _describe_shelves(places: Staged) -> Staged:
     return stage(shelves.withColumn("shelf_share", share))
 
 
-def _visits(star: Star, purchases: DataFrame, shelves: Staged) -> DataFrame:
+def _visits(star: Star, purchases: Staged, shelves: Staged) -> DataFrame:
     """The shelves worth reading for each customer, with how many of their products they bought.
 
     ``chance`` is that of the next purchase coming from the shelf, by popularity or by taste.
     """
-    by_subcategory = purchases.groupBy("customer_key", "subcategory").count()
+    tasks, pair = tasks_for(purchases), ["customer_key", "subcategory"]
+    by_subcategory = gather(purchases.rows, pair, tasks).groupBy(*pair).count()
     counts = union_all(
         [
             by_subcategory.selectExpr("customer_key", f"{SUBCATEGORY_SHELF} AS shelf", "count"),
@@ -110,7 +159,7 @@ def _visits(star: Star, purchases: DataFrame, shelves: Staged) -> DataFrame:
     by_chance = all_bought * F.col("shelf_share") + 1
     weight = POPULARITY_WEIGHT * F.col("shelf_share") + F.col("taste")
     return (
-        balanced_join(counts, shelves, on="shelf", how="inner")
+        balanced_join(gather(counts, ["customer_key"], tasks), shelves, on="shelf", how="inner")
         .withColumn("bought", F.coalesce("count", all_bought))
         .withColumn("taste", F.greatest(F.col("count") - by_chance, F.lit(0.0)))
         .withColumn("chance", weight / (POPULARITY_WEIGHT + F.sum("taste").over(customer)))
